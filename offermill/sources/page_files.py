@@ -16,10 +16,14 @@ from offermill.sources.tables import ANY_FILE_AGE
 
 FILES_PER_TASK = 1000
 
-# Spark hides names that start with '_' or '.', and Hadoop paths cannot hold every character. Such
-# names are written percent-encoded behind this prefix; all other names are used as they are.
+# Spark hides some file names and unpacks others, and a Hadoop path cannot hold every character.
+# Such names are written percent-encoded behind this prefix; all others are used as they are.
 _ENCODED = "encoded~"
-_AWKWARD_NAME = re.compile(rf"\A(?:[_.]|{_ENCODED}|\Z)|[\x00-\x1f/:\\*?\[\]{{}}]|_COPYING_\Z")
+_AWKWARD_NAME = re.compile(
+    rf"\A(?:[_.]|{_ENCODED}|\Z)"
+    r"|[\x00-\x1f/:\\*?\[\]{}]"
+    r"|\.(?i:_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)\Z"
+)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +79,7 @@ def write_page_files(files: DataFrame, folder: str) -> None:
 
 def _name_on_disk(name: str) -> str:
     if _AWKWARD_NAME.search(name):
-        return _ENCODED + quote(name, safe="").replace("_", "%5F")
+        return _ENCODED + quote(name, safe="").replace(".", "%2E")
     return name
 
 
