@@ -47,12 +47,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.ASCII | re.IGNORECASE) for tag in _TEXT_ONLY}
 
-# In an attribute, an entity without its semicolon is left alone when more of a word or a '='
-# follows, which keeps a query string such as '?a=1&copy=2' intact.
-_BARE_ENTITIES = "|".join(name for name in html5 if not name.endswith(";"))
-_ATTRIBUTE_ENTITY = re.compile(
-    rf"&(?:#\w+;?|\w+;|(?:{_BARE_ENTITIES})(?![a-zA-Z0-9=]))", re.ASCII
-)
+# In an attribute only a whole entity name is decoded, which keeps '?a=1&copy=2&region' intact.
+_ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(?P<name>[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -168,5 +164,9 @@ def _end_nearest(tags: list[str], targets: Container[str], shields: Container[st
 def _read(raw_attributes: str, name: str) -> str | None:
     for key, *quotings in _ATTRIBUTE.findall(raw_attributes):
         if key.lower() == name:
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(quotings))
+            return _ATTRIBUTE_ENTITY.sub(_decode_entity, "".join(quotings))
     return None
+
+
+def _decode_entity(entity: re.Match) -> str:
+    return html5.get(entity["name"], entity[0]) if entity["name"] else unescape(entity[0])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offermill import shop
 from offermill.operators import listings, navigation
+from offermill.operators.joins import join_lookup
 from offermill.operators.records import conform
 from offermill.schemas import CRAWL_LEDGER, STORED_PAYLOADS
 from offermill.sources.parts import PartFolder
@@ -24,20 +25,26 @@ class CrawlStore:
         """The pages, one per key, that are not stored yet."""
         return pages.join(self.payloads.read(), list(keys), "left_anti")
 
-    def add_payloads(self, pages: DataFrame, needs_repair: bool = False) -> None:
-        """Store pages that the store lacks. ``needs_repair`` marks the text of saved files."""
-        marked = pages.withColumn("needs_repair", F.lit(needs_repair))
-        self.payloads.write(conform(marked, STORED_PAYLOADS))
+    def add_fetches(self, chosen: DataFrame, listing_pages: DataFrame) -> None:
+        """Store the payloads of new pages, whose ``chosen`` rows each name a ``fetch_id``."""
+        wanted = measure(chosen)
+        if wanted.n_rows:
+            pages = listing_pages.select("fetch_id", "html")
+            fetched = join_lookup(pages, wanted.df, "fetch_id", wanted.n_bytes, "inner")
+            self._add(listings.with_payload(fetched), needs_repair=False)
 
     def adopt_files(self, files: DataFrame) -> None:
-        """Take over the saved page files of an earlier crawl, except names already stored."""
-        pages = self.lacking(files).withColumnRenamed("file_text", "payload")
-        self.add_payloads(pages, needs_repair=True)
+        """Take over an earlier crawl's saved files, except stored names, marked for repair."""
+        self._add(self.lacking(files).withColumnRenamed("file_text", "payload"), needs_repair=True)
 
     def record_finished(self, names: DataFrame) -> None:
         """Add ``(tree_level, href)`` lines to the ledger."""
         self.ledger.write(conform(names, CRAWL_LEDGER))
 
+    def _add(self, pages: DataFrame, needs_repair: bool) -> None:
+        marked = pages.withColumn("needs_repair", F.lit(needs_repair))
+        self.payloads.write(conform(marked, STORED_PAYLOADS))
+
 
 def crawl(
     nav_pages: DataFrame,
@@ -58,7 +65,7 @@ def crawl(
     if visits.n_rows:
         paths = navigation.sub_category_paths(visits.df)
         chosen = listings.pages_to_store(paths, listing_pages, store.payloads.read(), max_pages)
-        store.add_payloads(listings.fetch_payloads(chosen, listing_pages))
+        store.add_fetches(chosen, listing_pages)
         store.record_finished(visits.df)
     return store.payloads.read(after=last_part)
 
@@ -75,5 +82,5 @@ def land_fetches(
     """
     store = CrawlStore(listing_pages.sparkSession, folder)
     earliest = listings.earliest_fetches(listings.accepted_fetches(listing_pages, max_pages), keys)
-    store.add_payloads(listings.fetch_payloads(store.lacking(earliest, keys), listing_pages))
+    store.add_fetches(store.lacking(earliest, keys), listing_pages)
     return store.payloads.read()

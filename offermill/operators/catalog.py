@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.numbers import finite_or_null
 from offermill.operators.dedup import keep_first
-from offermill.operators.hits import catalog_rows, decode_hits, first_hits
+from offermill.operators.hits import HIT_ORDER, catalog_rows, complete_hits, decode_hits, first_hits
 from offermill.operators.joins import join_lookup
 from offermill.operators.payloads import file_results
 from offermill.operators.records import nans_to_null, stack_batches
@@ -54,6 +54,13 @@ def catalog_from_files(files: DataFrame) -> DataFrame:
     return first_hits(rows, FILE_ORDER).select(*CATALOG.names)
 
 
+def catalog_from_hits(hits: DataFrame) -> DataFrame:
+    """The catalog of decoded hits, whose lists are reduced before the only shuffle."""
+    offers = first_hits(catalog_rows(complete_hits(hits), HIT_ORDER)).select(*CATALOG.names)
+    check_columns(offers)
+    return offers
+
+
 def merge_chunks(chunks: DataFrame) -> DataFrame:
     """The first whole row of each offer in a load's batches; nulls are not filled from others."""
     return nans_to_null(keep_first(chunks, ["object_id"], CHUNK_ORDER).select(*CATALOG.names))

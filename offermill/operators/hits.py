@@ -18,8 +18,9 @@ from offermill.schemas import CATALOG, DOUBLE, PRODUCT_HITS, TEXT, TEXTS, record
 
 HIT_ORDER = ("file_name", "hit_pos", "hit_id")
 
-# The fields that hit_features reads besides the title.
-FEATURE_SOURCES = (
+# The fields that hit_features reads.
+_FEATURE_SOURCES = (
+    "title",
     "brand_image_path",
     "thumbnails",
     "catalog_attribute_facet",
@@ -83,11 +84,15 @@ def hit_features() -> dict[str, Column]:
     }
 
 
+def complete_hits(hits: DataFrame) -> DataFrame:
+    """Add, as nulls, the fields at any depth that :func:`hit_features` reads and the hits lack."""
+    others = [field for field in hits.schema if field.name not in _FEATURE_SOURCES]
+    return hits.to(T.StructType(others + [PRODUCT_HITS[name] for name in _FEATURE_SOURCES]))
+
+
 def catalog_rows(hits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Reduce each hit to the ``keep`` and catalog columns. A field the hits lack counts as null."""
-    absent = [PRODUCT_HITS[n] for n in ("title", *FEATURE_SOURCES) if n not in hits.columns]
-    whole = hits.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    return nans_to_null(conform(whole.withColumns(hit_features()), CATALOG, keep))
+    """Reduce each hit to the ``keep`` and catalog columns; one that the hits lack is null."""
+    return nans_to_null(conform(hits.withColumns(hit_features()), CATALOG, keep))
 
 
 def first_hits(hits: DataFrame, order: Sequence[str] = HIT_ORDER) -> DataFrame:

@@ -15,9 +15,7 @@ from offermill.functions.markup import has_match, select_values
 from offermill.functions.text import is_filled
 from offermill.operators.dedup import keep_first
 from offermill.operators.graph import follow_chains
-from offermill.operators.joins import join_lookup
 from offermill.operators.payloads import hit_ids, slice_results
-from offermill.sources.scratch import measure
 
 ACCEPTED = "accepted"
 FAILED = "failed"
@@ -71,13 +69,6 @@ def with_payload(fetches: DataFrame) -> DataFrame:
     return scripts.withColumns(columns).drop("html")
 
 
-def fetch_payloads(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add ``payload`` to rows that each name a different ``fetch_id``."""
-    wanted = measure(chosen)
-    pages = fetches.select("fetch_id", "html")
-    return with_payload(join_lookup(pages, wanted.df, "fetch_id", wanted.n_bytes, "inner"))
-
-
 def request_plan(fetches: DataFrame, site_url: str, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     """Each sub-category's pages up to one past the highest fetched, with their fetch counts."""
     sub_category, page = map(F.col, PAGE_KEY)

@@ -29,8 +29,8 @@ from offermill.sources.tables import name_table
 
 REPORT_WIDTH = 120
 
-# A report line is 'column | nulls | uniques | type | description', with a type 14 characters wide.
-_FIXED_WIDTH = 14 + 4 * len(" | ")
+# A report line is 'column | nulls | uniques | type | description'.
+_TYPE_WIDTH = 14
 _SEPARATOR = ", "
 _SHORTEST_ENTRY = len(" (0%)")
 
@@ -175,8 +175,8 @@ def summarize(df: DataFrame, width: int = REPORT_WIDTH) -> DataFrame:
         raise ValueError("expected a flat table with at least one column")
 
     counts = measure(value_counts(df, df.columns), n_cells=F.sum("n"))
-    n_digits = len(str((counts.totals["n_cells"] or 0) // len(df.columns)))
-    budget = width - _FIXED_WIDTH - sum(report_widths(df.columns, n_digits))
+    n_rows = (counts.totals["n_cells"] or 0) // len(df.columns)
+    budget = width - sum(_field_widths(df.columns, n_rows)) - _TYPE_WIDTH - 4 * len(" | ")
 
     floats, times = columns_of_type(df, *FLOAT_TYPES), columns_of_type(df, *TIME_TYPES)
     name = F.col("column_name")
@@ -197,7 +197,8 @@ def summarize(df: DataFrame, width: int = REPORT_WIDTH) -> DataFrame:
         figures = figures.join(_medians(counts.df), "column_name", "left")
         description = description.when(name.isin(floats), _describe_floats(budget))
     types = F.create_map(*[F.lit(word) for pair in df.dtypes for word in pair])
-    return figures.select(
+    lines = figures.repartition(1).sortWithinPartitions(F.array_position(F.lit(df.columns), name))
+    return lines.select(
         name,
         types[name].alias("column_type"),
         "n_rows",
@@ -207,10 +208,17 @@ def summarize(df: DataFrame, width: int = REPORT_WIDTH) -> DataFrame:
     )
 
 
-def report_widths(columns: Sequence[str], n_digits: int) -> tuple[int, int, int]:
-    """The widths of a report's name, nulls and uniques fields, each at least its heading's."""
-    longest_name = max(map(len, ["column", *columns]))
-    return longest_name, max(n_digits, len("nulls")), max(n_digits, len("uniques"))
+def format_summary(summary: DataFrame) -> str:
+    """Lay out the rows of :func:`summarize`, one per column, as a text report."""
+    rows = summary.collect()
+    name, nulls, uniques = _field_widths([row.column_name for row in rows], rows[0].n_rows)
+    layout = f"{{:>{name}}} | {{:>{nulls}}} | {{:>{uniques}}} | {{:>{_TYPE_WIDTH}}} | {{}}".format
+    lines = [
+        layout(row.column_name, row.n_nulls, row.n_uniques, row.column_type, row.description)
+        for row in rows
+    ]
+    heading = layout("column", "nulls", "uniques", "type", "description")
+    return "\n".join([f"{rows[0].n_rows:,} rows, {len(rows):,} columns", heading, *lines])
 
 
 def key_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -238,6 +246,13 @@ def key_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFra
     )
 
 
+def _field_widths(columns: Sequence[str], n_rows: int) -> tuple[int, int, int]:
+    """The widths of a report's name, nulls and uniques fields, each at least its heading's."""
+    n_digits = len(str(n_rows))
+    longest_name = max(map(len, ["column", *columns]))
+    return longest_name, max(n_digits, len("nulls")), max(n_digits, len("uniques"))
+
+
 def _widened(kind: T.DataType) -> T.DataType:
     if isinstance(kind, FLOAT_TYPES):
         return DOUBLE

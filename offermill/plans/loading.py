@@ -10,7 +10,6 @@ from offermill.operators import catalog, hits, records
 from offermill.operators.dedup import keep_first
 from offermill.plans.crawling import fetch_tables
 from offermill.plans.parsing import page_files
-from offermill.schemas import CATALOG
 from offermill.sources.page_files import write_page_files
 from offermill.sources.scratch import scratch_folder
 from offermill.sources.tables import read_table
@@ -111,11 +110,8 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog of hits that are already decoded. Lists are reduced before the shuffle."""
-    rows = hits.catalog_rows(_hits(spark, data_dir), hits.HIT_ORDER)
-    offers = hits.first_hits(rows).select(*CATALOG.names)
-    catalog.check_columns(offers)
-    return offers
+    """The catalog of hits that are already decoded: derived, conformed and deduplicated."""
+    return catalog.catalog_from_hits(_hits(spark, data_dir))
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:

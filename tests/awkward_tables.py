@@ -19,13 +19,13 @@ from offermill.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from offermill.shop import SITE_URL
 
 # U+FF21 sorts before U+1F600 by code point, but after it in UTF-16.
-TEXTS = ["oak", "Oak", " oak", "oak ", "", "null", "​oak", "é", "é", "Ａ"]
-TEXTS += ["\U0001f600", "\x1c\t topSales_1　", "x_topSales", "topsales", "a.b", "a b", "w" * 70]
+TEXTS = ["oak", "Oak", " oak", "oak\u00a0", "", "null", "\u200boak", "é", "e\u0301", "\uff21"]
+TEXTS += ["\U0001f600", "\x1c\t topSales_1\u3000", "x_topSales", "topsales", "a.b", "a b", "w" * 70]
 DOUBLES = [9.9, 0.0, -0.0, -1.0, 0.25, 0.05, 2.7, -2.7, 120.5, 1e6, math.nan, math.inf, -math.inf]
 HREFS = ["/oak", "xoak", "", "/", "/Oak", "/a+b%20c", "/é&copy=1", "/x-page-2", "/_under", "/a:b/c"]
 HREFS += [f"/s{number}" for number in range(8)]
 ESCAPES = [r"\x82", r"\x99", r"\\x80x82", r"\x\x8082", r"\U0010\x80fc00", r"\'", r'\\"', r'\\\"']
-ESCAPES += [r"\\n", r"é", r"\xa0", r"\\x86", r'\\\\""']
+ESCAPES += [r"\\n", r"\u00e9", r"\xa0", r"\\x86", r'\\\\""']
 BAD_ESCAPES = [r"\x86", r"\x9A", r"\U000f0011", r"\\\x7f"]
 
 ORDER_LINES = record(
@@ -168,8 +168,8 @@ class _Maker(random.Random):
     def page_files(self):
         names = {f"{self.pick(HREFS)[1:]}-page-{self.randrange(1, 12)}.json" for _ in range(150)}
         names |= {"oak-page-01.json", "oak-page-1001.json", "oak-page-3.json\n", "notes.gz", ".x"}
-        names |= {"oak-page-99999999999.json", "encoded~a%20", "a [1]*?{b}", "Ａ", "\U0001f600"}
-        unusable = ["", "[]", ',"state":{ {"rawResults":[]', "﻿line\r\nline\n"]
+        names |= {"oak-page-99999999999.json", "encoded~a%20", "a [1]*?{b}", "\uff21", "\U0001f600"}
+        unusable = ["", "[]", ',"state":{ {"rawResults":[]', "\ufeffline\r\nline\n"]
         files = []
         for name in sorted(names):
             script = self.script([self.json_hit() for _ in range(self.randrange(5))])
@@ -188,7 +188,7 @@ class _Maker(random.Random):
         }
 
     def anchor(self, marker):
-        href = self.pick(["{}", " {}&#10;", " {}"]).format(self.choice(HREFS).replace("&", "&amp;"))
+        href = self.pick(["{}", " {}&#10;", "\u00a0{}"]).format(self.choice(HREFS).replace("&", "&amp;"))
         return self.choice(
             [
                 f'<a title="a > b" href="{href}" data-qa="{marker}">x</a>',
@@ -246,6 +246,6 @@ class _Maker(random.Random):
         return rows
 
     def pages(self):
-        titles = ["<TITLE> A &amp;  b </title>", "<title></title><title>second</title>", ""]
+        titles = ["<TITLE>\u00a0A &amp;  b </title>", "<title></title><title>second</title>", ""]
         htmls = [self.choice(titles) + self.menu(self.choice(["nav", "div"])) for _ in range(20)]
         return [{"page_id": n, "html": html} for n, html in enumerate([*htmls, None, "", "<"])]

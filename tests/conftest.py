@@ -48,6 +48,11 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths of large data: nothing is broadcast and an order has many blocks."""

@@ -1,14 +1,19 @@
-"""Comparing results, and reading plans and files."""
+"""Building small made-up inputs, comparing results, and reading plans and files."""
 
+import json
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
+from offermill.schemas import PAGE_FILES
 from offermill.sources.tables import small_table
 
+NOON = datetime(2024, 6, 3, 12)
+
 
 def table(spark, rows, schema):
     """A DataFrame from tuples, or from dicts that may leave columns out."""
@@ -18,6 +23,33 @@ def table(spark, rows, schema):
     return small_table(spark, rows, schema)
 
 
+def page_table(spark, files):
+    return table(spark, files.items(), PAGE_FILES)
+
+
+def page_file(results):
+    """The text of a saved page file around this results array."""
+    return f"""['window.listing={{"rawResults":{results},"state":{{"page":0}}}};']"""
+
+
+def hits_file(*hits):
+    return page_file(json.dumps([{"hits": hits}]))
+
+
+def fetch(fetch_id, sub_category, page, **changes):
+    """A good fetch of a listing page with one hit, unless ``changes`` spoil it."""
+    script = hits_file({"objectID": f'fetch "{fetch_id}"'})
+    return {
+        "fetch_id": fetch_id,
+        "fetched_at": NOON,
+        "final_url": sub_category,
+        "status": 200,
+        "html": f"<div id=fragment-listing><script>{script}</script></div>",
+        "sub_category": sub_category,
+        "page": page,
+    } | changes
+
+
 def tuples(df):
     return _tuples(df.toArrow())
 
