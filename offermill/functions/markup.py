@@ -5,7 +5,7 @@ over a page's tags that tracks the open elements and serves all selectors, witho
 """
 
 import re
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 # Classes of elements in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_ONLY = frozenset("script style title textarea xmp iframe noembed noframes".split())
+_RAW_TEXT = ("script", "style", "xmp", "iframe", "noembed", "noframes")
+_TEXT_ONLY = (*_RAW_TEXT, "title", "textarea")
 _TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 _BLOCKS = _TABLE_PARTS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
@@ -37,15 +38,21 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
 }
 
+# A page is a series of tags, comments and declarations, each with the text that follows it.
+# A tag that the end of the page cuts off is not whole.
+_TAG = (
+    rf"<(?P<closing>/?)(?P<tag>(?<=<)(?P<text_only>(?i:{'|'.join(_TEXT_ONLY)}))(?=[\s/>])"
+    r"|[a-zA-Z][^\s/>]*)"
+    r"""(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+)(?P<whole>>?)"""
+)
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?"
+_UP_TO_OWN_END_TAG = r"(?:[^<]+|<(?!/(?i:(?P=text_only))[\s/>]))*+"
+_UP_TO_MARKUP = r"(?:[^<]+|<(?![a-zA-Z!?/]))*+"
 _MARKUP = re.compile(
-    r"""<(?: (?P<closing>/?) (?P<tag>[a-zA-Z][^\s/>]*)
-             (?P<attributes>(?: [^>=]+ | =\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*) )*+) (?P<whole>>?)
-           | !--(?:-?>|.*?(?:--!?>|\Z))
-           | [!?/][^>]*>? )""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+    rf"(?:{_TAG}|{_COMMENT})(?P<text>(?(text_only){_UP_TO_OWN_END_TAG}|{_UP_TO_MARKUP}))",
+    re.ASCII | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.ASCII | re.IGNORECASE) for tag in _TEXT_ONLY}
 
 # In an attribute only a whole entity name is decoded, which keeps '?a=1&copy=2&region' intact.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(?P<name>[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
@@ -92,63 +99,52 @@ def has_match(html: Column, selector: Selector) -> Column:
 
 def _select(html: str, selectors: Sequence[Selector]) -> list[list[str]]:
     found = [[] for _ in selectors]
-    for tags, attributes, text in _scan(html, {selector.path[-1] for selector in selectors}):
+    at_start = {selector.path[-1] for selector in selectors if selector.attribute}
+    at_text = {selector.path[-1] for selector in selectors if not selector.attribute}
+    tags, attributes = [""], [""]
+
+    def offer(text: str | None) -> None:
+        """Show the selectors the innermost open element, or a piece of its text."""
         for selector, values in zip(selectors, found):
             root = len(tags) - len(selector.path)
-            if (text is None) == (selector.attribute is None):
-                continue
-            if tuple(tags[root:]) != selector.path:
+            if bool(text) == bool(selector.attribute) or tuple(tags[root:]) != selector.path:
                 continue
             if selector.where and _read(attributes[root], selector.where[0]) != selector.where[1]:
                 continue
-            value = text or _read(attributes[-1], selector.attribute)
-            if value is not None:
+            if (value := text or _read(attributes[-1], selector.attribute)) is not None:
                 values.append(value)
-    return found
 
-
-def _scan(html: str, wanted: set[str]) -> Iterator[tuple[list[str], list[str], str | None]]:
-    """Yield the open tags and their raw attributes at each start and text of a wanted element."""
-    tags, attributes = [""], [""]
-    position = 0
-    while True:
-        markup = _MARKUP.search(html, position)
-        if tags[-1] in wanted and (text := html[position : markup.start() if markup else None]):
-            yield tags, attributes, unescape(text)
-        if markup is None:
-            return
-        position = markup.end()
-        if not markup["whole"]:
-            continue
-        tag = markup["tag"].lower()
-        if markup["closing"]:
+    for closing, name, _, raw_attributes, whole, text in _MARKUP.findall(html):
+        tag = name.lower()
+        if closing:
             _close(tags, tag)
-            continue
-
-        if tag in _IMPLIED_ENDS:
-            _end_nearest(tags, *_IMPLIED_ENDS[tag])
-        if tag in _BLOCKS:
-            _end_nearest(tags, ("p",), _BLOCKS)
-        attributes[len(tags) :] = [markup["attributes"]]
-        tags.append(tag)
-        if tag in wanted:
-            yield tags, attributes, None
-        if tag in _VOID:
-            tags.pop()
-        elif tag in _TEXT_ONLY:
-            closer = _TEXT_ENDS[tag].search(html, position)
-            start, position = position, closer.start() if closer else len(html)
-            if tag in wanted and (text := html[start:position]):
-                yield tags, attributes, unescape(text) if tag in ("title", "textarea") else text
+        elif whole:
+            if tag in _IMPLIED_ENDS:
+                _end_nearest(tags, *_IMPLIED_ENDS[tag])
+            if tag in _BLOCKS and "p" in tags:
+                _end_nearest(tags, ("p",), _BLOCKS)
+            attributes[len(tags) :] = [raw_attributes]
+            tags.append(tag)
+            if tag in at_start:
+                offer(None)
+            if tag in _VOID:
+                tags.pop()
+        if text and tags[-1] in at_text:
+            offer(text if tags[-1] in _RAW_TEXT else unescape(text))
+    return found
 
 
 def _close(tags: list[str], tag: str) -> None:
     """Apply an end tag. A stray one is ignored, and an inline one cannot end a block."""
-    if tag in _TABLE_PARTS:
+    if tag in ("body", "html"):
+        return
+    if tag == tags[-1]:
+        tags.pop()
+    elif tag in _TABLE_PARTS:
         _end_nearest(tags, (tag,), ("table",))
     elif tag == "li":
         _end_nearest(tags, (tag,), ("table", "ol", "ul"))
-    elif tag not in ("body", "html"):
+    else:
         _end_nearest(tags, (tag,), _TABLE_PARTS if tag in _BLOCKS else _BLOCKS)
 
 

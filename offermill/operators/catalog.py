@@ -130,17 +130,19 @@ def lacking_columns(chunks: DataFrame) -> DataFrame:
 def dropped_conflicts(chunks: DataFrame) -> DataFrame:
     """Per column: how often the copies that :func:`merge_chunks` drops differ from the kept row."""
     rows = nans_to_null(chunks.where(F.col("object_id").isNotNull()))
-    kept = measure(merge_chunks(rows).select("object_id", F.struct(*OFFER_FIELDS).alias("kept")))
-    conflicts = [
-        F.when(
-            ~F.col(name).eqNullSafe(F.col("kept")[name]),
-            F.struct(F.lit(name).alias("column_name"), F.col("kept")[name].isNull().alias("gap")),
-        )
+    whole_row = F.struct("row_id", *OFFER_FIELDS).alias("kept")
+    kept = measure(keep_first(rows, ["object_id"], CHUNK_ORDER).select("object_id", whole_row))
+    # Per column: null without a conflict, otherwise whether the kept row has a gap there.
+    gaps = [
+        F.when(~F.col(name).eqNullSafe(F.col("kept")[name]), F.col("kept")[name].isNull()).alias(name)
         for name in OFFER_FIELDS
     ]
     per_offer = (
-        join_lookup(rows, kept.df, "object_id", kept.n_bytes)
-        .select("object_id", F.inline(F.array_compact(F.array(*conflicts))))
+        join_lookup(rows, kept.df, "object_id", kept.n_bytes, "inner")
+        .where(F.col("row_id") != F.col("kept.row_id"))
+        .select("object_id", *gaps)
+        .unpivot("object_id", OFFER_FIELDS, "column_name", "gap")
+        .where(F.col("gap").isNotNull())
         .groupBy("column_name", "object_id", "gap")
         .count()
     )

@@ -17,6 +17,7 @@ from offermill.operators.graph import shortest_depths
 from offermill.operators.joins import join_lookup
 from offermill.operators.ordering import with_position
 from offermill.operators.records import stack_batches
+from offermill.schemas import TEXTS
 from offermill.sources.scratch import Measured, materialize, measure
 from offermill.sources.tables import name_table
 
@@ -74,23 +75,28 @@ def finished_names(ledger: DataFrame, level: str) -> DataFrame:
 def walk_site(links: DataFrame, site_url: str, ledger: DataFrame | None = None) -> DataFrame:
     """Every visit of the walk over :func:`tree_links`.
 
-    Gives ``(tree_level, href, trail, walk_order)``, where ``trail`` lists the hrefs that led there.
-    An href is visited once per level, on the first path that reaches it. What the ledger records
-    as finished is skipped, together with the paths through it.
+    Gives ``(tree_level, href, request_url, trail, walk_order)``, where ``trail`` lists the hrefs
+    that led there. An href is visited once per level, on the first path that reaches it. What the
+    ledger records as finished is skipped, together with the paths through it.
     """
 
-    def visit(level: str, reached: DataFrame) -> DataFrame:
-        visits = keep_first(reached.where(F.col("tree_level") == level), ["href"], ["walk_order"])
+    def visit(level: str, parents: Measured | None = None) -> DataFrame:
+        offered = links.where(F.col("tree_level") == level)
+        if parents is None:
+            reached = offered.where(F.col("request_url") == site_url).withColumns(
+                {"trail": F.array().cast(TEXTS), "walk_order": F.array("link_order")}
+            )
+        else:
+            reached = _links_of(parents, offered)
+        visits = keep_first(reached, ["href"], ["walk_order"])
         if ledger is not None:
             visits = visits.join(finished_names(ledger, level), "href", "left_anti")
-        return visits.select("href", "trail", "walk_order")
+        page = link_url(site_url, F.col("href")).alias("request_url")
+        return visits.select("href", page, "trail", "walk_order")
 
-    from_home = links.where(F.col("request_url") == site_url).withColumns(
-        {"trail": F.array().cast("array<string>"), "walk_order": F.array("link_order")}
-    )
-    groups = measure(visit(shop.GROUP_LEVEL, from_home))
-    categories = measure(visit(shop.CATEGORY_LEVEL, _links_of(groups, links, site_url)))
-    sub_categories = visit(shop.SUB_CATEGORY_LEVEL, _links_of(categories, links, site_url))
+    groups = measure(visit(shop.GROUP_LEVEL))
+    categories = measure(visit(shop.CATEGORY_LEVEL, groups))
+    sub_categories = visit(shop.SUB_CATEGORY_LEVEL, categories)
     levels = zip(LEVEL_LINKS, [groups.df, categories.df, sub_categories])
     return stack_batches([df.select(F.lit(level).alias("tree_level"), "*") for level, df in levels])
 
@@ -132,7 +138,7 @@ def progress_by_group(links: DataFrame, ledger: DataFrame, site_url: str) -> Dat
     )
 
 
-def dead_branches(visits: DataFrame, nav_pages: DataFrame, site_url: str) -> DataFrame:
+def dead_branches(visits: DataFrame, nav_pages: DataFrame) -> DataFrame:
     """The visited groups and categories whose page was never fetched with success."""
     fetches = nav_pages.groupBy("request_url").agg(
         F.count("*").alias("n_fetches"),
@@ -141,7 +147,6 @@ def dead_branches(visits: DataFrame, nav_pages: DataFrame, site_url: str) -> Dat
     )
     return (
         visits.where(F.col("tree_level") != shop.SUB_CATEGORY_LEVEL)
-        .withColumn("request_url", link_url(site_url, F.col("href")))
         .join(fetches, "request_url", "left")
         .fillna(0, ["n_fetches", "n_succeeded"])
         .where(F.col("n_succeeded") == 0)
@@ -172,15 +177,11 @@ def click_depths(nav_pages: DataFrame, site_url: str) -> DataFrame:
     )
 
 
-def _links_of(parents: Measured, links: DataFrame, site_url: str) -> DataFrame:
+def _links_of(parents: Measured, links: DataFrame) -> DataFrame:
     """The links on the parents' pages, with the parents' paths extended by one step."""
-    pages = parents.df.select(
-        link_url(site_url, F.col("href")).alias("request_url"),
-        F.array_append("trail", F.col("href")).alias("trail"),
-        "walk_order",
-    )
-    n_bytes = 2 * parents.n_bytes + parents.n_rows * len(site_url)
-    joined = join_lookup(links, pages, "request_url", n_bytes, "inner")
+    trail = F.array_append("trail", F.col("href")).alias("trail")
+    pages = parents.df.select("request_url", trail, "walk_order")
+    joined = join_lookup(links, pages, "request_url", parents.n_bytes, "inner")
     return joined.withColumn("walk_order", F.array_append("walk_order", F.col("link_order")))
 
 

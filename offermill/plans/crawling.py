@@ -105,7 +105,7 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group and category links that cut off a branch because their page never came."""
     visits = navigation.walk_site(_tree_links(spark, data_dir), shop.SITE_URL)
-    return navigation.dead_branches(visits, _nav_pages(spark, data_dir), shop.SITE_URL)
+    return navigation.dead_branches(visits, _nav_pages(spark, data_dir))
 
 
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+BYTES = T.BinaryType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()

@@ -9,47 +9,41 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from offermill.schemas import TEXT, record
+from offermill.schemas import BYTES, LONG, TEXT, record
 from offermill.sources.filesystem import listed_files, make_folder
 from offermill.sources.tables import ANY_FILE_AGE
 
 FILES_PER_TASK = 1000
 
-# Spark hides some file names and unpacks others, and a Hadoop path cannot hold every character.
+# Spark hides names that start with '_' or '.', and a Hadoop path cannot hold every character.
 # Such names are written percent-encoded behind this prefix; all others are used as they are.
 _ENCODED = "encoded~"
-_AWKWARD_NAME = re.compile(
-    rf"\A(?:[_.]|{_ENCODED}|\Z)"
-    r"|[\x00-\x1f/:\\*?\[\]{}]"
-    r"|\.(?i:_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)\Z"
-)
+_AWKWARD_NAME = re.compile(rf"\A(?:[_.]|{_ENCODED}|\Z)|[\x00-\x1f/:\\*?\[\]{{}}]|\._COPYING_\Z")
+
+_BINARY_FILE = record(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=BYTES)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file of a folder whole, empty files too. Hidden files are passed over."""
-    scan = spark.read.text(folder, wholetext=True)
-    _, n_files = listed_files(scan)
-    return _as_page_files(scan, n_files).unionByName(read_empty_files(spark, folder))
-
-
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files without content, which Spark lists but gives no row for. No file is opened."""
     scan = spark.read.format("binaryFile").load(folder)
     listed, n_files = listed_files(scan)
-    filled = scan.select(_name_in_uri(F.col("_metadata.file_name")))
-    return (
+    filled = _as_page_files(scan, n_files)
+    # Spark lists an empty file but gives no row for it. Asking for names alone opens no file.
+    empty = (
         listed.select(_name_in_uri(F.substring_index("uri", "/", -1)))
-        .join(filled.coalesce(1 + n_files // FILES_PER_TASK), "file_name", "left_anti")
+        .join(filled, "file_name", "left_anti")
         .withColumn("file_text", F.lit(""))
     )
+    return filled.union(empty)
 
 
 def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The non-empty files of a folder as a stream; none is skipped for being old."""
-    reader = spark.readStream.schema(record(value=TEXT))
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_page_files(reader.text(folder, wholetext=True), files_per_batch)
+    return _as_page_files(reader.load(folder), files_per_batch)
 
 
 def write_page_files(files: DataFrame, folder: str) -> None:
@@ -73,7 +67,7 @@ def write_page_files(files: DataFrame, folder: str) -> None:
                 filesystem.move(draft, f"{root}/{_name_on_disk(name)}")
             yield batch.select(["file_name"])
 
-    contents = files.select("file_name", F.col("file_text").cast("binary").alias("content"))
+    contents = files.select("file_name", F.col("file_text").cast(BYTES).alias("content"))
     contents.mapInArrow(write, record(file_name=TEXT)).write.format("noop").mode("append").save()
 
 
@@ -87,7 +81,7 @@ def _as_page_files(scan: DataFrame, n_files: int) -> DataFrame:
     # Spark prices opening a file at megabytes, which would give a task only a few dozen pages.
     n_tasks = max(scan.sparkSession.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
     name = _name_in_uri(F.col("_metadata.file_name"))
-    return scan.select(name, F.col("value").alias("file_text")).coalesce(n_tasks)
+    return scan.select(name, F.col("content").cast(TEXT).alias("file_text")).coalesce(n_tasks)
 
 
 def _name_in_uri(segment: Column) -> Column:
