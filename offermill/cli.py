@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from offermill import shop
 from offermill.jobs import load, modelling
 from offermill.jobs.chunked_load import ChunkedLoad
-from offermill.jobs.crawl import crawl
+from offermill.jobs.crawl import adopt_folder, crawl
 from offermill.ml import offer_models
 from offermill.ml.early_stopping import MAX_ROUNDS
 from offermill.operators.profile import REPORT_WIDTH, format_summary, summarize
 from offermill.session import build_session
-from offermill.sources.page_files import read_page_files
+from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.tables import read_table
 
 
@@ -29,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> str:
     """Crawl tables of fetched pages into a folder, or finish a stopped crawl there."""
+    if args.adopt:
+        adopt_folder(spark, args.adopt, args.folder)
     fetched = [read_table(spark, args.tables, name) for name in ("nav_pages", "listing_pages")]
     stored = crawl(*fetched, args.site_url, args.folder, args.max_pages)
     return f"{stored.count():,} new pages stored"
@@ -40,7 +42,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> str:
         catalog = load.load_crawl(spark, args.folder)
     elif args.in_chunks:
         job = ChunkedLoad(spark, args.folder)
-        job.run(read_page_files(spark, f"{args.folder}/{load.PAGES_SUBFOLDER}"))
+        job.run(read_page_files(spark, f"{args.folder}/{PAGES_SUBFOLDER}"))
         catalog = job.publish()
     else:
         catalog = load.load_folder(spark, args.folder, args.rebuild)
@@ -90,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["crawl"].add_argument("folder", help="where payloads and the ledger are kept")
     commands["crawl"].add_argument("--site-url", default=shop.SITE_URL)
     commands["crawl"].add_argument("--max-pages", type=int, default=shop.MAX_PAGES)
+    commands["crawl"].add_argument("--adopt", help="the folder of a crawl that was kept as files")
 
     commands["load"].add_argument("folder")
     how = commands["load"].add_mutually_exclusive_group()

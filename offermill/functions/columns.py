@@ -9,9 +9,14 @@ TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefinedType)
 
 
+def quoted(name: str) -> str:
+    """A column or field name as an identifier, for SQL and wherever Spark takes a name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def columns_of_type(df: DataFrame, *kinds: type[T.DataType]) -> list[str]:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nan_to_null(value: Column) -> Column:
+def nan_to_null(value: Column | str) -> Column:
     """Treat NaN as missing; Spark would otherwise count it and sort it above every number."""
-    return F.when(~F.isnan(value), value)
+    return F.nanvl(value, F.lit(None))
 
 
 def is_finite(value: Column) -> Column:

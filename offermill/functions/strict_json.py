@@ -9,6 +9,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offermill.functions.columns import quoted
+
 VARIANT = T.VariantType()
 
 JSON_TYPES = ("null", "string", "number", "boolean", "array", "object")
@@ -22,6 +24,14 @@ _VARIANT_TYPES = {
     "OBJE": "object",
 }
 
+# The variant types that each Spark type accepts. Lists and objects fail the cast to a double.
+_FITS = {
+    "string": "= 'STRING'",
+    "boolean": "= 'BOOLEAN'",
+    "bigint": "= 'BIGINT'",
+    "double": "NOT IN ('STRING', 'BOOLEAN')",
+}
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys count; by default the document would be refused.
@@ -54,24 +64,13 @@ def document_get(document: Column, path: str, kind: T.DataType) -> Column:
     return F.try_variant_get(document, f"$[0]{path}", _with_variant_leaves(kind))
 
 
-def decode(value: Column, kind: T.DataType) -> Column:
-    """Decode the scalars in (a part of) a result of :func:`document_get`, giving ``kind``.
+def decode(path: str, kind: T.DataType) -> Column:
+    """Decode the scalars of a column or field that :func:`document_get` made, giving ``kind``.
 
     A scalar of another JSON type gives null. Any number fits a double, but only a number written
     without a fraction or exponent fits a ``bigint``.
     """
-    if kind in (VARIANT, T.ArrayType(VARIANT), T.MapType(T.StringType(), VARIANT)):
-        return value
-    if isinstance(kind, T.StructType):
-        return F.struct(*[decode(value[f.name], f.dataType).alias(f.name) for f in kind])
-    if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda element: decode(element, kind.elementType))
-    if isinstance(kind, T.DoubleType):
-        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(kind))
-    if isinstance(kind, (T.StringType, T.LongType, T.BooleanType)):
-        name = kind.simpleString().upper()
-        return F.when(F.schema_of_variant(value) == name, value.try_cast(kind))
-    raise TypeError(f"no JSON type corresponds to {kind.simpleString()}")
+    return F.expr(_decoding_sql(path, kind))
 
 
 def json_type(value: Column) -> Column:
@@ -80,9 +79,22 @@ def json_type(value: Column) -> Column:
     return F.coalesce(names[F.schema_of_variant(value).substr(1, 4)], F.lit("number"))
 
 
+def _decoding_sql(value: str, kind: T.DataType) -> str:
+    if kind in (VARIANT, T.ArrayType(VARIANT), T.MapType(T.StringType(), VARIANT)):
+        return value
+    if isinstance(kind, T.StructType):
+        kinds = {quoted(field.name): field.dataType for field in kind}
+        fields = [_decoding_sql(f"{value}.{name}", kinds[name]) + f" AS {name}" for name in kinds]
+        return f"struct({', '.join(fields)})"
+    if isinstance(kind, T.ArrayType):
+        return f"transform({value}, element -> {_decoding_sql('element', kind.elementType)})"
+    target = kind.simpleString()
+    return f"if(schema_of_variant({value}) {_FITS[target]}, try_cast({value} AS {target}), NULL)"
+
+
 def _with_variant_leaves(kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
-        fields = [f"`{field.name}`:{_with_variant_leaves(field.dataType)}" for field in kind]
+        fields = [f"{quoted(f.name)}:{_with_variant_leaves(f.dataType)}" for f in kind]
         return f"struct<{','.join(fields)}>"
     if isinstance(kind, T.ArrayType):
         return f"array<{_with_variant_leaves(kind.elementType)}>"

@@ -42,7 +42,7 @@ class ChunkedLoad:
         self.store = CatalogStore(spark, folder)
 
     def run(self, files: DataFrame, max_chunks: int | None = None) -> range:
-        """Store the unfinished chunks, or the first ``max_chunks`` of them; return their numbers."""
+        """Store the unfinished chunks, or the first ``max_chunks``, and return their numbers."""
         self._assign_new_files(files)
         pending = range(self.rows.last_number() + 1, self.plan.last_number() + 1)[:max_chunks]
         step = max(MIN_CHUNKS_PER_JOB, math.ceil(len(pending) / MAX_JOBS))

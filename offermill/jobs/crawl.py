@@ -10,6 +10,8 @@ from offermill.operators import listings, navigation
 from offermill.operators.joins import join_lookup
 from offermill.operators.records import conform
 from offermill.schemas import CRAWL_LEDGER, STORED_PAYLOADS
+from offermill.sources.filesystem import exists
+from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.parts import PartFolder
 from offermill.sources.scratch import measure
 
@@ -70,6 +72,19 @@ def crawl(
     return store.payloads.read(after=last_part)
 
 
+def adopt_folder(spark: SparkSession, earlier: str, folder: str) -> None:
+    """Take over a crawl that was kept as files, so that :func:`crawl` can finish it in ``folder``.
+
+    Such a crawl has its pages in ``data`` and its finished names in one ``LEVEL.txt`` per level.
+    """
+    store = CrawlStore(spark, folder)
+    store.adopt_files(read_page_files(spark, f"{earlier}/{PAGES_SUBFOLDER}"))
+    for level in navigation.LEVEL_LINKS:
+        if exists(spark, path := f"{earlier}/{level}.txt"):
+            lines = spark.read.text(path).select(F.lit(level), "value")
+            store.record_finished(lines.toDF(*CRAWL_LEDGER.names))
+
+
 def land_fetches(
     listing_pages: DataFrame,
     folder: str,

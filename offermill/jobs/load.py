@@ -12,11 +12,10 @@ from offermill.operators.compaction import categorical_report, with_categorical_
 from offermill.operators.hits import first_hits
 from offermill.operators.records import conform, stack_batches
 from offermill.schemas import CATALOG, CATALOG_CHUNKS, REJECTED_PAGES
-from offermill.sources.page_files import read_page_files
+from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.parts import PartFolder
 from offermill.sources.scratch import materialize, measure
-
-PAGES_SUBFOLDER = "data"
+from offermill.sources.tables import spread_if_small
 
 
 class CatalogStore:
@@ -52,7 +51,7 @@ class CatalogStore:
 
 
 def load_folder(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
-    """The catalog of the page files in ``folder/data``, built once and then read from ``folder``."""
+    """The catalog of the page files in ``folder/data``, built once and then kept in ``folder``."""
     store = CatalogStore(spark, folder)
     if store.has_catalog() and not rebuild:
         return store.read()
@@ -62,7 +61,8 @@ def load_folder(spark: SparkSession, folder: str, rebuild: bool = False) -> Data
 
 def load_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the catalog of the crawl in ``folder``; only adopted files are repaired."""
-    stored = CrawlStore(spark, folder).payloads.read().withColumnRenamed("payload", "script")
+    parts = CrawlStore(spark, folder).payloads
+    stored = spread_if_small(parts.read(), parts.path).withColumnRenamed("payload", "script")
     pages = payloads.repair_results(payloads.slice_results(stored, "script"), F.col("needs_repair"))
     store = CatalogStore(spark, folder)
     return _publish_pages(store, pages, ["file_name", "sub_category"], "script")

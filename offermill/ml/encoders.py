@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offermill.functions.aggregates import rows_where
 from offermill.functions.columns import named
 from offermill.functions.numbers import finite_or_null, is_finite
 from offermill.ml.base import Stage, param
@@ -101,7 +102,7 @@ def held_out_errors(df: DataFrame, keys: Sequence[str], value: str, fold: Column
         .groupBy("column_name", "fold")
         .agg(
             F.sum(n).alias("n_rows"),
-            F.sum(F.when(estimate.isNull(), n).otherwise(0)).alias("n_unseen"),
+            rows_where(estimate.isNull()).alias("n_unseen"),
             (F.sum(squared_error) / F.sum(n)).alias("mse"),
         )
     )

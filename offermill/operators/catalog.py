@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offermill.functions.aggregates import rows_where
 from offermill.functions.numbers import finite_or_null
 from offermill.operators.dedup import keep_first
 from offermill.operators.hits import HIT_ORDER, catalog_rows, complete_hits, decode_hits, first_hits
@@ -120,7 +121,7 @@ def lacking_columns(chunks: DataFrame) -> DataFrame:
         .agg(
             F.count("filled").alias("n_chunks"),
             F.count_if(lacking).alias("n_chunks_lacking"),
-            F.sum(F.when(lacking, F.col("n")).otherwise(0)).alias("n_rows_affected"),
+            rows_where(lacking).alias("n_rows_affected"),
             F.min(F.when(lacking, F.col("chunk_no"))).alias("first_chunk_lacking"),
             (F.count_if("filled") == 0).alias("missing_everywhere"),
         )
@@ -134,7 +135,7 @@ def dropped_conflicts(chunks: DataFrame) -> DataFrame:
     kept = measure(keep_first(rows, ["object_id"], CHUNK_ORDER).select("object_id", whole_row))
     # Per column: null without a conflict, otherwise whether the kept row has a gap there.
     gaps = [
-        F.when(~F.col(name).eqNullSafe(F.col("kept")[name]), F.col("kept")[name].isNull()).alias(name)
+        F.when(~F.equal_null(name, f"kept.{name}"), F.isnull(f"kept.{name}")).alias(name)
         for name in OFFER_FIELDS
     ]
     per_offer = (

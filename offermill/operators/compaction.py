@@ -40,15 +40,12 @@ def to_categoricals(df: DataFrame, report: DataFrame | None = None) -> DataFrame
 
 
 def with_categorical_marks(df: DataFrame, categoricals: Collection[str]) -> DataFrame:
-    """Record in each text column's metadata, which Parquet keeps, whether it is categorical."""
-
-    def marked(field: T.StructField) -> Column:
-        if not isinstance(field.dataType, T.StringType):
-            return named(field.name)
-        metadata = field.metadata | {CATEGORICAL_MARK: field.name in categoricals}
-        return named(field.name).alias(field.name, metadata=metadata)
-
-    return df.select(*map(marked, df.schema))
+    """Mark exactly these text columns as categorical, in their metadata, which Parquet keeps."""
+    for name in columns_of_type(df, T.StringType):
+        if (name in categoricals) != (name in categorical_columns(df)):
+            mark = df.schema[name].metadata | {CATEGORICAL_MARK: name in categoricals}
+            df = df.withColumn(name, named(name).alias(name, metadata=mark))
+    return df
 
 
 def categorical_columns(df: DataFrame) -> list[str]:
@@ -77,7 +74,7 @@ def integer_report(df: DataFrame) -> DataFrame:
 
 
 def narrow_integers(df: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    """Cast each integer column to the type that :func:`integer_report`, given or computed, names."""
+    """Cast each integer column to its type in :func:`integer_report`, given or computed."""
     if not columns_of_type(df, T.IntegralType):
         return df
     types = (report or integer_report(df)).select("column_name", "stored_type").collect()

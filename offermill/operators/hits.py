@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill import shop
+from offermill.functions.columns import quoted
 from offermill.functions.lists import collection_size, count_containing, distinct_size, first_label
 from offermill.functions.numbers import nan_to_null
 from offermill.functions.strict_json import VARIANT, decode
@@ -60,7 +61,7 @@ def decode_hits(pages: DataFrame, keep: Sequence[str], original: str | None = No
         rows = judged.select(*keep, reason.alias("reason"), text.alias("original_text"), "hits")
         rows = rows.select("*", F.posexplode_outer("hits").alias("hit_pos", "hit")).drop("hits")
 
-    fields = {f.name: decode(F.col("hit")[f.name], f.dataType) for f in _JSON_HIT}
+    fields = {f.name: decode(f"hit.{quoted(f.name)}", f.dataType) for f in _JSON_HIT}
     fields["object_id"] = fields.pop("objectID")
     for group, kind in _LABEL_GROUPS.items():
         nested = fields[group]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.columns import named
+from offermill.functions.columns import named, quoted
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
@@ -28,7 +28,7 @@ def join_lookup(
     else:
         joined = _salted_join(rows, lookup, key, how)
     added = [name for name in joined.columns if name not in rows.columns]
-    return joined.select(*map(named, rows.columns + added))
+    return joined.select(*map(quoted, rows.columns + added))
 
 
 def join_groups(

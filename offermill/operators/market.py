@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill import shop
+from offermill.functions.aggregates import most_frequent
 from offermill.functions.lists import first_label
 from offermill.functions.numbers import finite_or_null, is_finite
 from offermill.functions.text import is_filled, strip_text
@@ -31,7 +32,7 @@ def rank_sellers(catalog: DataFrame) -> DataFrame:
         .groupBy("seller_name", "categories_l0")
         .agg(F.count("*").alias("n"))
         .groupBy("seller_name")
-        .agg(F.sum("n").alias("n_offers"), _most_frequent("categories_l0").alias("main_category")),
+        .agg(F.sum("n").alias("n_offers"), most_frequent("categories_l0").alias("main_category")),
         all_offers=F.sum("n_offers"),
     )
     all_offers = F.lit(sellers.totals["all_offers"])
@@ -117,7 +118,7 @@ def attribute_usage(offers: DataFrame) -> DataFrame:
             F.sum("n").alias("n_offers"),
             F.sum("n_first").alias("n_first"),
             F.count("value").alias("n_values"),
-            _most_frequent("value").alias("top_value"),
+            most_frequent("value").alias("top_value"),
         )
     )
     sizes = measure(labels.groupBy("category").agg(F.sum("n_first").alias("all_offers")))
@@ -190,8 +191,3 @@ def group_families(catalog: DataFrame) -> DataFrame:
 
 def _is_filed() -> Column:
     return F.col("model_id") != shop.UNFILED_MODEL
-
-
-def _most_frequent(value: str) -> Column:
-    """Over rows with a count ``n``: the non-null value with the highest, ties to the first."""
-    return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col("n"), value)))[value]

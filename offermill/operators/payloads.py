@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from offermill import shop
 from offermill.functions import strict_json
 from offermill.functions.text import between_markers, character_escapes, replace_escapes
-from offermill.schemas import INT, TEXT, record
+from offermill.schemas import INT, TEXT, TEXTS, record
 from offermill.sources.scratch import measure
 
 ACCEPTED = "accepted"
@@ -77,7 +77,7 @@ def is_rejected() -> Column:
 
 def hit_ids(pages: DataFrame) -> DataFrame:
     """Add ``hit_ids``, the offer ids of a page in order; null for a rejected page."""
-    ids = F.transform("hits", lambda hit: strict_json.decode(hit["objectID"], TEXT))
+    ids = strict_json.decode("hits.objectID", TEXTS)
     return judge_results(pages).withColumn("hit_ids", ids).drop("hits")
 
 

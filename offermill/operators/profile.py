@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offermill.functions.aggregates import rows_where
 from offermill.functions.columns import (
     FLOAT_TYPES,
     TIME_TYPES,
     columns_of_type,
     named,
+    quoted,
     scalar_columns,
 )
 from offermill.functions.numbers import nan_to_null
@@ -47,7 +49,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     blank = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
     cells = []
     for index, (name, kind) in enumerate(zip(columns, kinds)):
-        value = named(name).cast(kind)
+        value = quoted(name) if df.schema[name].dataType == kind else named(name).cast(kind)
         filled = blank | {slots[kind]: nan_to_null(value) if kind == DOUBLE else value}
         cells += [F.lit(index), *filled.values()]
 
@@ -77,7 +79,7 @@ def float_ranges(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     columns = columns or columns_of_type(df, *FLOAT_TYPES)
     counts = materialize(value_counts(df, columns))
     ranges = _per_column(counts, columns).agg(
-        _rows_where(F.col("value_number").isNotNull()).alias("n_values"),
+        rows_where(F.col("value_number").isNotNull()).alias("n_values"),
         F.min("value_number").alias("min_value"),
         F.max("value_number").alias("max_value"),
     )
@@ -134,10 +136,10 @@ def describe_top_values(counts: DataFrame, budget: int, by: Sequence[str] = ())
     groups = [*by, "column_name"]
     most_entries = max(budget + len(_SEPARATOR), 0) // (_SHORTEST_ENTRY + len(_SEPARATOR))
     text = F.col("value_text")
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(text.isNull(), F.desc("n"), text))
+    by_frequency = Window.partitionBy(*groups).orderBy(text.isNull(), F.desc("n"), text)
     leader = F.when(text.isNotNull(), F.struct("rank", text, "n"))
     leaders = (
-        counts.withColumn("rank", rank)
+        counts.withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= max(most_entries, 1))
         .groupBy(*groups)
         .agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
@@ -231,18 +233,18 @@ def key_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFra
         value_counts(stack_batches(sides), columns, by=["_is_new"])
         .groupBy("column_name", "value_text", "value_number")
         .agg(
-            _rows_where(~F.col("_is_new")).alias("n_old"),
-            _rows_where(F.col("_is_new")).alias("n_new"),
+            rows_where(~F.col("_is_new")).alias("n_old"),
+            rows_where(F.col("_is_new")).alias("n_new"),
         )
     )
     n_old, n_new = F.col("n_old"), F.col("n_new")
     unseen = ~_is_missing() & (n_old == 0)
     return _per_column(per_value, columns).agg(
-        F.try_divide(_rows_where(_is_missing(), "n_old"), F.sum(n_old)).alias("old_null_share"),
-        F.try_divide(_rows_where(_is_missing(), "n_new"), F.sum(n_new)).alias("new_null_share"),
+        F.try_divide(rows_where(_is_missing(), "n_old"), F.sum(n_old)).alias("old_null_share"),
+        F.try_divide(rows_where(_is_missing(), "n_new"), F.sum(n_new)).alias("new_null_share"),
         F.count_if(unseen).alias("n_unseen_values"),
         F.count_if(~_is_missing() & (n_new == 0)).alias("n_lost_values"),
-        _rows_where(unseen, "n_new").alias("n_unseen_rows"),
+        rows_where(unseen, "n_new").alias("n_unseen_rows"),
     )
 
 
@@ -281,14 +283,10 @@ def _is_missing() -> Column:
     return F.col("value_text").isNull() & F.col("value_number").isNull()
 
 
-def _rows_where(condition: Column, count: str = "n") -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
-
-
 def _count_figures() -> list[Column]:
     return [
-        _rows_where(F.lit(True)).alias("n_rows"),
-        _rows_where(_is_missing()).alias("n_nulls"),
+        rows_where(F.lit(True)).alias("n_rows"),
+        rows_where(_is_missing()).alias("n_nulls"),
         F.count_if(~_is_missing()).alias("n_uniques"),
     ]
 

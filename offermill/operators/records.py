@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offermill.functions.columns import FLOAT_TYPES, columns_of_type, named
+from offermill.functions.columns import FLOAT_TYPES, columns_of_type, named, quoted
 from offermill.functions.numbers import nan_to_null
 
 
@@ -54,19 +54,21 @@ def flatten_structs(df: DataFrame, separator: str = "_") -> DataFrame:
 
 
 def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, then exactly those of ``schema``; an absent one is all null."""
+    """The ``keep`` columns, then exactly those of ``schema``.
+
+    An absent column is all null, and so is a value that cannot be cast to its column's type.
+    """
     present = set(df.columns)
-    columns = [
-        (named(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema
-    ]
-    return df.select(*keep, *columns)
+    columns = [quoted(f.name) if f.name in present else F.lit(None).alias(f.name) for f in schema]
+    chosen = df.select(*keep, *columns)
+    retyped = [f for f in schema if chosen.schema[f.name].dataType != f.dataType]
+    return chosen.withColumns({f.name: named(f.name).try_cast(f.dataType) for f in retyped})
 
 
 def nans_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every float column."""
     floats = columns_of_type(df, *FLOAT_TYPES)
-    return df.withColumns({name: nan_to_null(named(name)) for name in floats})
+    return df.withColumns({name: nan_to_null(quoted(name)) for name in floats})
 
 
 def stack_batches(batches: Sequence[DataFrame]) -> DataFrame:

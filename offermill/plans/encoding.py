@@ -40,15 +40,15 @@ def convert_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ASCII column name of each attribute label, and whether another label shares it."""
-    hits = read_table(spark, data_dir, "product_hits")
-    return check_labels(hits.select(F.explode(F.map_keys("catalog_attribute_facet")).alias("label")))
+    label = F.explode(F.map_keys("catalog_attribute_facet")).alias("label")
+    return check_labels(read_table(spark, data_dir, "product_hits").select(label))
 
 
 def count_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit with the number of catalog offers of its seller and of its model."""
-    encoders = Pipeline(stages=[CountEncoder(keyCol="seller_name"), CountEncoder(keyCol="model_id")])
+    stages = [CountEncoder(keyCol="seller_name"), CountEncoder(keyCol="model_id")]
     hits = read_table(spark, data_dir, "product_hits").select("hit_id", "seller_name", "model_id")
-    return encoders.fit(_catalog(spark, data_dir)).transform(hits)
+    return Pipeline(stages=stages).fit(_catalog(spark, data_dir)).transform(hits)
 
 
 def mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from offermill.operators import catalog, hits, records
 from offermill.operators.dedup import keep_first
 from offermill.plans.crawling import fetch_tables
 from offermill.plans.parsing import page_files
-from offermill.sources.page_files import write_page_files
+from offermill.sources.page_files import PAGES_SUBFOLDER, write_page_files
 from offermill.sources.scratch import scratch_folder
 from offermill.sources.tables import read_table
 
@@ -18,7 +18,7 @@ from offermill.sources.tables import read_table
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the saved pages to a folder and load that into a stored catalog."""
     folder = scratch_folder(spark)
-    write_page_files(page_files(spark, data_dir), f"{folder}/{load.PAGES_SUBFOLDER}")
+    write_page_files(page_files(spark, data_dir), f"{folder}/{PAGES_SUBFOLDER}")
     return load.load_folder(spark, folder)
 
 

@@ -43,7 +43,8 @@ def _json_labels(group: str, key: str) -> str:
 
 
 def _json_column(name: str) -> str:
-    return f"{json_scalar(json_field('hit', name), CATALOG[name].dataType.simpleString())} AS {name}"
+    value = json_scalar(json_field("hit", name), CATALOG[name].dataType.simpleString())
+    return f"{value} AS {name}"
 
 
 _FEATURES = f"""
@@ -190,10 +191,9 @@ FROM product_hits
 """
 
 FACETS_TO_PAIRS = """
-WITH once AS (SELECT DISTINCT ON (hit_id) hit_id, catalog_attribute_facet AS facet FROM product_hits)
 SELECT hit_id, (generate_subscripts(map_keys(facet), 1) - 1)::INT AS pos,
        unnest(map_keys(facet)) AS label, unnest(map_values(facet)) AS facet_value
-FROM once
+FROM (SELECT DISTINCT ON (hit_id) hit_id, catalog_attribute_facet AS facet FROM product_hits)
 """
 
 DERIVE_HIT_FEATURES = f"SELECT hit_id, {_FEATURES} FROM ({_HITS})"

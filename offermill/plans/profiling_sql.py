@@ -46,8 +46,9 @@ def _description(table: str, name: str, kind: str) -> str:
         choices = f"'[min=' || {low} || ', q50%=' || {middle} || ', max=' || {high} || ']'"
         choices += f", 'q50%=' || {middle}"
     elif kind == "timestamp":
+        layout = "'%Y-%m-%d %H:%M:%S.%f'"
         low, high = (
-            f"coalesce(replace(strftime({figure}(v), '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''), 'NaT')"
+            f"coalesce(replace(strftime({figure}(v), {layout}), '.000000', ''), 'NaT')"
             for figure in ("min", "max")
         )
         choices = f"'[' || {low} || ' to ' || {high} || ']'"

@@ -45,7 +45,7 @@ def stream_latest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_encoder_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-seller count and mean price lookups, kept current from a stream of hits."""
     job = SellerEncodings(spark, scratch_folder(spark))
-    return replay_table(job, read_table(spark, data_dir, "product_hits"))
+    return replay_table(job, read_table(spark, data_dir, "product_hits").select(*job.columns))
 
 
 def stream_predict_prices(spark: SparkSession, data_dir: str) -> DataFrame:

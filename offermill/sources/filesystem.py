@@ -19,9 +19,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all the files below a folder."""
+    """The size of a file, or of all the files below a folder; 0 where there is nothing."""
     filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -15,6 +15,7 @@ from offermill.schemas import BYTES, LONG, TEXT, record
 from offermill.sources.filesystem import listed_files, make_folder
 from offermill.sources.tables import ANY_FILE_AGE
 
+PAGES_SUBFOLDER = "data"
 FILES_PER_TASK = 1000
 
 # Spark hides names that start with '_' or '.', and a Hadoop path cannot hold every character.
@@ -27,18 +28,15 @@ _BINARY_FILE = record(path=TEXT, modificationTime=T.TimestampType(), length=LONG
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file of a folder whole, empty files too. Hidden files are passed over."""
-    scan = spark.read.format("binaryFile").load(folder)
-    listed, n_files = listed_files(scan)
-    filled = _as_page_files(scan, n_files)
-    # Spark lists an empty file but gives no row for it. Asking for names alone opens no file.
-    empty = (
-        listed.select(_name_in_uri(F.substring_index("uri", "/", -1)))
-        .join(filled, "file_name", "left_anti")
-        .withColumn("file_text", F.lit(""))
-    )
+    filled, empty = _filled_and_empty_files(spark, folder)
     return filled.union(empty)
 
 
+def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the empty files of a folder, found without opening any file."""
+    return _filled_and_empty_files(spark, folder)[1]
+
+
 def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The non-empty files of a folder as a stream; none is skipped for being old."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
@@ -77,6 +75,15 @@ def _name_on_disk(name: str) -> str:
     return name
 
 
+def _filled_and_empty_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Spark lists an empty file but gives no row for it, so those are found by difference."""
+    scan = spark.read.format("binaryFile").load(folder)
+    listed, n_files = listed_files(scan)
+    filled = _as_page_files(scan, n_files)
+    names = listed.select(_name_in_uri(F.substring_index("uri", "/", -1)))
+    return filled, names.join(filled, "file_name", "left_anti").withColumn("file_text", F.lit(""))
+
+
 def _as_page_files(scan: DataFrame, n_files: int) -> DataFrame:
     # Spark prices opening a file at megabytes, which would give a task only a few dozen pages.
     n_tasks = max(scan.sparkSession.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)

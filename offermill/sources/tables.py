@@ -17,21 +17,22 @@ BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 ANY_FILE_AGE = "36500d"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
-) -> DataFrame:
-    """Read a table, with its declared schema if it has one.
-
-    ``spread`` is for work that costs far more than reading. Pages compress so well that minutes
-    of parsing can arrive as one split, so a table too small to give each core a split is dealt
-    out first. Larger tables are never shuffled.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read a table, with its declared schema if it has one; see also :func:`spread_if_small`."""
     path = f"{data_dir}/{name}.parquet"
     table = (spark.read.schema(TABLES[name]) if name in TABLES else spark.read).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and size_in_bytes(spark, path) < cores * SMALL_TABLE_BYTES_PER_CORE:
-        return table.repartition(cores)
-    return table
+    return spread_if_small(table, path) if spread else table
+
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal the table at ``path`` out to all cores if it is too small to give each a split.
+
+    This is for work that costs far more than reading: pages compress so well that a long parse
+    can arrive as a single split. Larger tables are never shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = size_in_bytes(table.sparkSession, path) < cores * SMALL_TABLE_BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

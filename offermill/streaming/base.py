@@ -74,12 +74,13 @@ class UpsertTable:
         self.snapshots = PartFolder(spark, f"{path}/snapshots", schema)
         self.merge = merge
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store a batch. Returns False, without computing it, for a batch that is replayed."""
-        is_new = self.changes.write(rows, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is a replay of one that is stored."""
+        if not self.changes.write(rows, batch_id):
+            # A stream's state only moves on when its batch is computed.
+            rows.write.format("noop").mode("append").save()
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
             self.snapshots.write(self.read(), batch_id)
-        return is_new
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -110,10 +111,7 @@ class RunningAggregate(StreamJob):
         return self.table.read().drop("batch_id")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        if not self.table.upsert(stamped, batch_id):
-            # The table has this batch, but the state only moves on when the batch is computed.
-            changed.write.format("noop").mode("append").save()
+        self.table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast(LONG)), batch_id)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.keys, [F.desc("batch_id")])

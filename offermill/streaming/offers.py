@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from offermill.functions.numbers import finite_or_null
 from offermill.jobs.modelling import load_model
 from offermill.ml.offer_models import with_price_label
 from offermill.operators import catalog
 from offermill.operators.hits import first_hits
-from offermill.operators.payloads import file_results
+from offermill.operators.payloads import NO_PAYLOAD, file_results
 from offermill.operators.records import nans_to_null
 from offermill.schemas import (
     CATALOG,
@@ -23,8 +23,13 @@ from offermill.schemas import (
     TEXT,
     record,
 )
+from offermill.session import session_options
+from offermill.sources.page_files import read_empty_files, stream_page_files
 from offermill.sources.parts import PartFolder
-from offermill.streaming.base import RunningAggregate, StreamJob, UpsertTable
+from offermill.sources.scratch import measure
+from offermill.streaming.base import StreamJob, UpsertTable
+
+FILES_PER_BATCH = 1000
 
 
 class CatalogIngest(StreamJob):
@@ -39,6 +44,25 @@ class CatalogIngest(StreamJob):
         schema = record(record(file_name=TEXT, hit_pos=INT), CATALOG)
         self.hits = UpsertTable(spark, f"{folder}/ingested_hits", schema, self._first_hits)
         self.rejected_pages = PartFolder(spark, f"{folder}/ingest_rejects", REJECTED_PAGES)
+        self.empty_pages = PartFolder(spark, f"{folder}/ingest_rejects/empty", REJECTED_PAGES)
+
+    def ingest(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+        """Catch up with the files in a folder. Empty ones, which no stream shows, are rejected."""
+        # Spark would otherwise start one task per file of a batch just to look up its size.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(files_per_batch)}
+        with session_options(self.spark, listing):
+            query = self.catch_up(stream_page_files(self.spark, inbox, files_per_batch))
+
+        empty = read_empty_files(self.spark, inbox)
+        unrecorded = measure(empty.join(self.empty_pages.read(), "file_name", "left_anti"))
+        if unrecorded.n_rows:
+            rejected = unrecorded.df.select("file_name", F.lit(NO_PAYLOAD), "file_text")
+            self.empty_pages.write(rejected.toDF(*REJECTED_PAGES.names))
+        return query
+
+    def rejects(self) -> DataFrame:
+        """The files that could not be read, each with its reason and text."""
+        return self.rejected_pages.read().union(self.empty_pages.read())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = catalog.read_pages(file_results(stream), ["file_name"], "file_text")
@@ -103,15 +127,14 @@ class LatestOffers(StreamJob):
         )
 
 
-class SellerEncodings(RunningAggregate):
+class SellerEncodings(StreamJob):
     """The per-seller count and mean price lookups, with each ``hit_id`` counted once.
 
-    A hit may be redelivered at any time, so every id is remembered. That state grows with the
-    stream and is kept in RocksDB, off the heap.
+    A hit may be redelivered at any time, so every hit is remembered. That state grows with the
+    stream and is kept in RocksDB, off the heap. Each batch adds its new hits' totals to the table.
     """
 
-    schema = record(seller_name=TEXT, seller_name_count=LONG, seller_name_price_average=DOUBLE)
-    keys = ["seller_name"]
+    columns = ("hit_id", "seller_name", "price")
     options = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -119,19 +142,41 @@ class SellerEncodings(RunningAggregate):
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        mean_price = F.coalesce(F.avg(finite_or_null(F.col("price"))), F.lit(0.0))
-        return (
-            rows.where(F.col("seller_name").isNotNull())
-            .select("hit_id", "seller_name", "price")
-            .dropDuplicates(["hit_id"])
-            .groupBy("seller_name")
-            .agg(
-                F.count("*").alias("seller_name_count"),
-                mean_price.alias("seller_name_price_average"),
-            )
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = record(seller_name=TEXT, n_hits=LONG, n_prices=LONG, price_sum=DOUBLE)
+        self.totals = UpsertTable(spark, f"{folder}/seller_totals", schema, self._add_up)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Unlike dropDuplicates, an aggregate merges copies before the shuffle. The clock stands
+        # still during a batch, so a hit is new as long as all its deliveries carry the same time.
+        hits = (
+            stream.where(F.col("seller_name").isNotNull())
+            .withColumn("delivered_at", F.current_timestamp())
+            .groupBy(*self.columns)
+            .agg((F.min("delivered_at") == F.max("delivered_at")).alias("is_new"))
+        )
+        return hits.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        return self.totals.read().select(
+            "seller_name",
+            F.col("n_hits").alias("seller_name_count"),
+            F.zeroifnull(F.try_divide("price_sum", "n_prices")).alias("seller_name_price_average"),
         )
 
+    def _store(self, hits: DataFrame, batch_id: int) -> None:
+        price = finite_or_null(F.col("price"))
+        new_hits = hits.where("is_new").withColumns(
+            {"n_hits": F.lit(1), "n_prices": price.isNotNull().cast(INT), "price_sum": price}
+        )
+        self.totals.upsert(self._add_up(new_hits), batch_id)
+
+    @staticmethod
+    def _add_up(totals: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("n_hits", "n_prices", "price_sum")]
+        return totals.groupBy("seller_name").agg(*sums)
+
 
 class PriceScoring(StreamJob):
     """Append a prediction for each arriving catalog row, with a model that is loaded once."""

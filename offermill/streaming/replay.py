@@ -7,15 +7,14 @@ job is stopped and restarted between them, so it meets disorder and restarts as
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.session import session_options
 from offermill.sources.filesystem import glob, move
-from offermill.sources.page_files import stream_page_files, write_page_files
+from offermill.sources.page_files import write_page_files
 from offermill.sources.scratch import scratch_folder
 from offermill.sources.tables import stream_table
 from offermill.streaming.base import StreamJob
+from offermill.streaming.offers import CatalogIngest
 
 N_DELIVERIES = 3
-FILES_PER_BATCH = 1000
 
 
 def replay_table(job: StreamJob, table: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
@@ -27,15 +26,14 @@ def replay_table(job: StreamJob, table: DataFrame, n_deliveries: int = N_DELIVER
     return job.result()
 
 
-def replay_files(job: StreamJob, files: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+def replay_files(
+    job: CatalogIngest, files: DataFrame, n_deliveries: int = N_DELIVERIES
+) -> DataFrame:
     """Deliver ``(file_name, file_text)`` rows to the job as files, and return the job's result."""
     inbox = scratch_folder(job.spark)
-    # Spark would otherwise start one task per file of a batch just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(FILES_PER_BATCH)}
-    with session_options(job.spark, listing):
-        for delivery in _deal(files, n_deliveries):
-            write_page_files(job.spark.read.schema(files.schema).parquet(delivery), inbox)
-            job.catch_up(stream_page_files(job.spark, inbox, FILES_PER_BATCH))
+    for delivery in _deal(files, n_deliveries):
+        write_page_files(job.spark.read.schema(files.schema).parquet(delivery), inbox)
+        job.ingest(inbox)
     return job.result()
 
 

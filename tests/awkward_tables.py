@@ -188,7 +188,8 @@ class _Maker(random.Random):
         }
 
     def anchor(self, marker):
-        href = self.pick(["{}", " {}&#10;", "\u00a0{}"]).format(self.choice(HREFS).replace("&", "&amp;"))
+        padded = self.pick(["{}", " {}&#10;", "\u00a0{}"])
+        href = padded.format(self.choice(HREFS).replace("&", "&amp;"))
         return self.choice(
             [
                 f'<a title="a > b" href="{href}" data-qa="{marker}">x</a>',

@@ -66,8 +66,11 @@ def as_if_large(spark, monkeypatch):
 
 
 @pytest.fixture
-def data_dir(request):
+def data_dir(request, spark):
     if request.param != AWKWARD:
-        return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+        yield str(Path(os.environ["TEST_DATA_DIR"], request.param))
+        return
     request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("awkward_dir")
+    # Some of the awkward timestamps fall in the hour that this zone skips in spring.
+    with session_options(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        yield request.getfixturevalue("awkward_dir")

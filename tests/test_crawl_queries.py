@@ -4,7 +4,7 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
-from offermill.plans import crawling, loading, streams
+from offermill.plans import auditing, crawling, loading, streams
 from offermill.shop import SITE_URL
 from tests import brute_force as brute
 from tests.helpers import assert_rows, read_rows, tuples
@@ -117,6 +117,20 @@ def test_dead_links(spark, data_dir, nav):
     assert_rows(crawling.dead_links(spark, data_dir), expected)
 
 
+def test_ledger_audit(spark, data_dir, nav, ledger, files):
+    levels = defaultdict(list)
+    for *trail, href in brute.walk(nav):
+        levels[href].append(list(brute.LINK_PATHS)[len(trail)])
+    lines, expected = Counter((line["tree_level"], line["href"].strip()) for line in ledger), []
+    for (level, href), n_lines in lines.items():
+        is_saved = any(brute.file_name(href, page) in files for page in range(1, 1001))
+        if level not in levels[href]:
+            expected.append((level, href, n_lines, "wrong_level" if levels[href] else "not_linked"))
+        elif level == "sub_categories" and not is_saved:
+            expected.append((level, href, n_lines, "nothing_saved"))
+    assert_rows(auditing.ledger_audit(spark, data_dir), expected)
+
+
 def test_link_depth(spark, data_dir, nav):
     links = defaultdict(set)
     for fetch in filter(brute.succeeded, nav):

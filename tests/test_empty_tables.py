@@ -38,6 +38,8 @@ def test_reports_still_cover_every_column(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, STATED_IN_SQL[query])
 
 
-@pytest.mark.parametrize("query", [crawling.category_tree, crawling.link_depth, loading.site_to_catalog])
+@pytest.mark.parametrize(
+    "query", [crawling.category_tree, crawling.link_depth, loading.site_to_catalog]
+)
 def test_a_site_without_pages_gives_nothing(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

@@ -97,4 +97,5 @@ def test_bytes_that_are_not_utf8_do_no_harm(spark):
 @given(st.lists(st.text("<>/!-=\"' &#;apli9x"), min_size=100))
 def test_no_text_makes_the_scan_fail(spark, pages):
     rows = table(spark, [(page,) for page in pages], "html string")
-    assert len(tuples(rows.select(select_values(F.col("html"), LINKS, Selector(("p",)))))) == len(pages)
+    matches = rows.select(select_values(F.col("html"), LINKS, Selector(("p",))))
+    assert len(tuples(matches)) == len(pages)

@@ -67,8 +67,8 @@ def test_summary_refuses_what_is_not_a_flat_table(spark):
 
 def test_categorical_marks_survive_storage_and_change_no_value(spark, tmp_path):
     rows = list(zip("aaabbbcc", "aabbccdd", [None] * 8, [1] * 8))
-    marked = compaction.to_categoricals(table(spark, rows, "`th.ree` string, four string, no string, n int"))
-    stored = write_table(marked, str(tmp_path / "marked"))
+    plain = table(spark, rows, "`th.ree` string, four string, no string, n int")
+    stored = write_table(compaction.to_categoricals(plain), str(tmp_path / "marked"))
     assert compaction.categorical_columns(stored) == ["th.ree", "no"]
     assert_rows(stored, rows)
 

@@ -3,6 +3,8 @@
 import pytest
 
 from offermill.plans import (
+    auditing,
+    auditing_sql,
     crawling,
     crawling_sql,
     encoding,
@@ -75,6 +77,8 @@ STATED_IN_SQL = {
     streams.incremental_ingest: loading_sql.LOAD_CATALOG,
     streams.stream_latest_offers: streams_sql.LATEST_OFFERS,
     streams.stream_encoder_stats: streams_sql.SELLER_ENCODINGS,
+    auditing.price_outliers: auditing_sql.PRICE_OUTLIERS,
+    auditing.name_variants: auditing_sql.NAME_VARIANTS,
 }
 
 

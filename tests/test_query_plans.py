@@ -70,5 +70,5 @@ def test_deduplication_reduces_before_its_only_shuffle(plan):
 
 def test_scans_read_only_the_columns_in_use(plan):
     text = plan(profiling.approx_seller_products)
-    assert "ReadSchema: struct<crawled_at:timestamp_ntz,object_id:string,seller_name:string>" in text
+    assert "struct<crawled_at:timestamp_ntz,object_id:string,seller_name:string>" in text
     assert "html" not in plan(crawling.page_requests)

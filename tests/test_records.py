@@ -38,7 +38,8 @@ def test_a_dotted_name_and_a_nested_field_flatten_to_one_column(spark):
 
 
 def test_hits_that_lack_fields_still_give_every_catalog_column(spark):
-    hits = table(spark, [("a", 3, {"l0": ["x"]})], "object_id string, price int, categories struct<l0: array<string>>")
+    schema = "object_id string, price int, categories struct<l0: array<string>>"
+    hits = table(spark, [("a", 3, {"l0": ["x"]})], schema)
     offers = catalog_rows(complete_hits(hits))
     check_columns(offers)
     filled = {name: value for name, value in offers.first().asDict().items() if value}

@@ -60,7 +60,7 @@ def test_medians_are_exact_wherever_the_blocks_are_cut(spark):
 
 
 def test_a_median_between_two_blocks(spark):
-    counts = table(spark, [("g", float(value), 1) for value in range(8)], "g string, v double, n long")
+    counts = table(spark, [("g", float(v), 1) for v in range(8)], "g string, v double, n long")
     assert_rows(ordering.exact_medians(counts, ["g"], "v", "n"), [("g", 3.5)])
 
 

@@ -8,7 +8,6 @@ import pytest
 
 from offermill.jobs.modelling import NotFittedError
 from offermill.schemas import LISTING_PAGES, PRODUCT_HITS
-from offermill.sources.page_files import stream_page_files
 from offermill.sources.tables import stream_table
 from offermill.streaming import base
 from offermill.streaming.fetches import FetchHealth, PaginationProgress, PayloadLanding
@@ -100,7 +99,7 @@ def test_a_late_file_with_an_earlier_name_takes_over_its_offers(spark, folder):
     def deliver(**files):
         for name, text in files.items():
             (inbox / name).write_text(text)
-        query = job.catch_up(stream_page_files(spark, str(inbox), files_per_batch=2))
+        query = job.ingest(str(inbox), files_per_batch=2)
         return [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
 
     def priced(object_id, price):
@@ -108,13 +107,13 @@ def test_a_late_file_with_an_earlier_name_takes_over_its_offers(spark, folder):
 
     assert deliver(b=priced("1", 2), c=priced("2", 3), d="[]") == [2, 1]
     assert deliver(a=priced("1", 1), e=priced("2", 5)) == [2]
-    assert deliver() == []
     forget_last_commit(folder)
-    deliver()
+    deliver(f="")
+    assert deliver() == []
 
     assert_rows(job.result().select("object_id", "price"), [("1", 1.0), ("2", 3.0)])
     assert_rows(job.hits.changes.read().select("file_name"), zip("abce"))
-    assert_rows(job.rejected_pages.read(), [("d", "no_payload", "[]")])
+    assert_rows(job.rejects(), [("d", "no_payload", "[]"), ("f", "no_payload", "")])
 
 
 def test_scoring_refuses_to_start_without_a_model(spark, folder):
