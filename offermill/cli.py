@@ -13,7 +13,7 @@ from offermill.jobs.chunked_load import ChunkedLoad
 from offermill.jobs.crawl import adopt_folder, crawl
 from offermill.ml import offer_models
 from offermill.ml.early_stopping import MAX_ROUNDS
-from offermill.operators.profile import REPORT_WIDTH, format_summary, summarize
+from offermill.operators.profile import REPORT_WIDTH, summary_report
 from offermill.session import build_session
 from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.tables import read_table
@@ -51,7 +51,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> str:
     """Profile a table in one line per column."""
-    return format_summary(summarize(_read(spark, args.table), args.width))
+    return summary_report(_read(spark, args.table), args.width)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> str:

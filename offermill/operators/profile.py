@@ -199,8 +199,7 @@ def summarize(df: DataFrame, width: int = REPORT_WIDTH) -> DataFrame:
         figures = figures.join(_medians(counts.df), "column_name", "left")
         description = description.when(name.isin(floats), _describe_floats(budget))
     types = F.create_map(*[F.lit(word) for pair in df.dtypes for word in pair])
-    lines = figures.repartition(1).sortWithinPartitions(F.array_position(F.lit(df.columns), name))
-    return lines.select(
+    return figures.select(
         name,
         types[name].alias("column_type"),
         "n_rows",
@@ -210,10 +209,10 @@ def summarize(df: DataFrame, width: int = REPORT_WIDTH) -> DataFrame:
     )
 
 
-def format_summary(summary: DataFrame) -> str:
-    """Lay out the rows of :func:`summarize`, one per column, as a text report."""
-    rows = summary.collect()
-    name, nulls, uniques = _field_widths([row.column_name for row in rows], rows[0].n_rows)
+def summary_report(df: DataFrame, width: int = REPORT_WIDTH) -> str:
+    """:func:`summarize` as text, with the columns in table order."""
+    rows = sorted(summarize(df, width).collect(), key=lambda row: df.columns.index(row.column_name))
+    name, nulls, uniques = _field_widths(df.columns, rows[0].n_rows)
     layout = f"{{:>{name}}} | {{:>{nulls}}} | {{:>{uniques}}} | {{:>{_TYPE_WIDTH}}} | {{}}".format
     lines = [
         layout(row.column_name, row.n_nulls, row.n_uniques, row.column_type, row.description)

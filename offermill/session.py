@@ -1,8 +1,10 @@
 """Spark sessions and session settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_OPTIONS = {
@@ -40,3 +42,12 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side[Result](
+    spark: SparkSession, steps: Sequence[Callable[[], Result]]
+) -> list[Result]:
+    """Run independent steps at once, so that their many short Spark jobs fill each other's gaps."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -45,7 +45,7 @@ def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int) ->
 
 
 def write_page_files(files: DataFrame, folder: str) -> None:
-    """Write each row as a file, from the executors.
+    """Write each row as a file, from the executors. A file that is there already is kept.
 
     A file gets its name only when it is whole, so a stream never reads half a page and a retried
     task does no harm.
@@ -60,9 +60,11 @@ def write_page_files(files: DataFrame, folder: str) -> None:
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                filesystem.move(draft, f"{root}/{_name_on_disk(name)}")
+                target = f"{root}/{_name_on_disk(name)}"
+                if filesystem.get_file_info(target).type == fs.FileType.NotFound:
+                    with filesystem.open_output_stream(draft, compression=None) as stream:
+                        stream.write(content.as_py())
+                    filesystem.move(draft, target)
             yield batch.select(["file_name"])
 
     contents = files.select("file_name", F.col("file_text").cast(BYTES).alias("content"))

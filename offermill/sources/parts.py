@@ -34,13 +34,13 @@ class PartFolder:
 
     def write(self, df: DataFrame, number: int | None = None) -> bool:
         """Add a part, by default the next. Returns False, writing nothing, if it is there."""
-        finished = self.finished()
         if number is None:
-            number = max(finished, default=-1) + 1
-        if number in finished:
+            number = self.last_number() + 1
+        attempts = f"{self.path}/part-{number:010d}"
+        if glob(self.spark, f"{attempts}-*/_SUCCESS"):
             return False
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/part-{number:010d}-{uuid.uuid4().hex}")
+        writer.parquet(f"{attempts}-{uuid.uuid4().hex}")
         return True
 
     def read(self, after: int = -1) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offermill.functions.columns import NESTED_TYPES, columns_of_type, named
+from offermill.functions.columns import NESTED_TYPES, quoted
 from offermill.sources.filesystem import make_transient_folder
 
 
@@ -70,8 +70,16 @@ def measure(df: DataFrame, **totals: Column) -> Measured:
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """The uncompressed size of a row, counting a nested value as its text."""
-    size = F.lit(8 + 16 * len(df.columns)).cast("bigint")
-    for name in columns_of_type(df, T.StringType, T.BinaryType, *NESTED_TYPES):
-        size += F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0))
-    return size
+    """The uncompressed size of a row, counting a list or map as its text."""
+    return F.expr(_size_sql(df.schema, ""))
+
+
+def _size_sql(fields: T.StructType, prefix: str) -> str:
+    terms = [f"{8 + 16 * len(fields)}L"]
+    for field in fields:
+        path = prefix + quoted(field.name)
+        if isinstance(field.dataType, T.StructType):
+            terms.append(_size_sql(field.dataType, f"{path}."))
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType, *NESTED_TYPES)):
+            terms.append(f"coalesce(octet_length(cast({path} AS string)), 0)")
+    return " + ".join(terms)

@@ -26,12 +26,14 @@ def descriptions(df, **options):
     return dict(tuples(profile.summarize(df, **options).select("column_name", "description")))
 
 
-def test_summary_describes_each_kind_of_column_in_table_order(eight_rows):
-    assert tuples(profile.summarize(eight_rows)) == [
-        ("price", "double", 8, 2, 5, "[min=0.2, q50%=3.0, max=10.0]"),
-        ("brand", "string", 8, 2, 2, "a (62%), b (12%)"),
-        ("n", "bigint", 8, 0, 2, "1 (75%), 200 (25%)"),
-        ("ts", "timestamp_ntz", 8, 0, 8, "[2024-01-01 00:00:00 to 2024-01-08 00:00:00]"),
+def test_the_report_describes_each_kind_of_column_in_table_order(eight_rows):
+    assert profile.summary_report(eight_rows).splitlines() == [
+        "8 rows, 4 columns",
+        "column | nulls | uniques |           type | description",
+        " price |     2 |       5 |         double | [min=0.2, q50%=3.0, max=10.0]",
+        " brand |     2 |       2 |         string | a (62%), b (12%)",
+        "     n |     0 |       2 |         bigint | 1 (75%), 200 (25%)",
+        "    ts |     0 |       8 |  timestamp_ntz | [2024-01-01 00:00:00 to 2024-01-08 00:00:00]",
     ]
 
 

@@ -36,6 +36,7 @@ def test_any_file_name_survives_a_round_trip_and_stays_inside_the_folder(spark,
     names = ["plain+%41.json", "_a", ".b", "../c", "d:e", "", "f.gz", "g._COPYING_", "encoded~%41"]
     files = {name: name for name in names}
     write_page_files(page_table(spark, files), str(tmp_path / "my pages"))
+    write_page_files(page_table(spark, {names[0]: "later"}), str(tmp_path / "my pages"))
     assert_rows(read_page_files(spark, str(tmp_path / "my pages")), files.items())
     assert [path.name for path in tmp_path.iterdir()] == ["my pages"]
     assert (tmp_path / "my pages" / names[0]).read_text() == names[0]
