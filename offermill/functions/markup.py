@@ -57,6 +57,9 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # In an attribute only a whole entity name is decoded, which keeps '?a=1&copy=2&region' intact.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(?P<name>[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 
+# Python refuses numbers with thousands of digits, and eight already lie beyond Unicode.
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -130,7 +133,7 @@ def _select(html: str, selectors: Sequence[Selector]) -> list[list[str]]:
             if tag in _VOID:
                 tags.pop()
         if text and tags[-1] in at_text:
-            offer(text if tags[-1] in _RAW_TEXT else unescape(text))
+            offer(text if tags[-1] in _RAW_TEXT else _decode_text(text))
     return found
 
 
@@ -165,4 +168,8 @@ def _read(raw_attributes: str, name: str) -> str | None:
 
 
 def _decode_entity(entity: re.Match) -> str:
-    return html5.get(entity["name"], entity[0]) if entity["name"] else unescape(entity[0])
+    return html5.get(entity["name"], entity[0]) if entity["name"] else _decode_text(entity[0])
+
+
+def _decode_text(text: str) -> str:
+    return unescape(_DECIMAL_ENTITY.sub(r"&#\1", text))

@@ -22,8 +22,12 @@ def is_filled(text: Column) -> Column:
 
 def between_markers(text: Column, start: str, end: str) -> Column:
     """The text after the first ``start`` and before the last ``end``; null without both."""
-    pattern = rf"(?s)\A(?>.*?{re.escape(start)})(.*){re.escape(end)}"
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    # Searching from both ends and cutting by bytes leaves the long middle of the text unread.
+    n_before = F.octet_length(F.substring_index(text, start, 1)) + len(start.encode())
+    n_after = F.octet_length(F.substring_index(text, end, -1)) + len(end.encode())
+    n_between = F.octet_length(text) - n_before - n_after
+    between = F.substr(text.cast("binary"), n_before + 1, n_between).cast("string")
+    return F.when(n_between >= 0, between)
 
 
 def replace_escapes(text: Column, rules: Sequence[tuple[str, str]]) -> Column:

@@ -14,7 +14,7 @@ from offermill.operators.ordering import with_position
 from offermill.operators.payloads import file_results
 from offermill.schemas import CATALOG, INT, LONG, REJECTED_PAGES, TEXT, record
 from offermill.sources.parts import PartFolder
-from offermill.sources.scratch import materialize, measure
+from offermill.sources.scratch import materialize, measure, scratch_scope
 
 FILES_PER_CHUNK = 1000
 
@@ -41,6 +41,7 @@ class ChunkedLoad:
         self.rows = PartFolder(spark, f"{folder}/chunks", _ROWS)
         self.store = CatalogStore(spark, folder)
 
+    @scratch_scope()
     def run(self, files: DataFrame, max_chunks: int | None = None) -> range:
         """Store the unfinished chunks, or the first ``max_chunks``, and return their numbers."""
         self._assign_new_files(files)
@@ -54,6 +55,7 @@ class ChunkedLoad:
         """The stored rows: ``chunk_no``, where the hit was found, and the catalog columns."""
         return catalog.hits_among(self.rows.read())
 
+    @scratch_scope()
     def publish(self) -> DataFrame:
         """Merge the stored chunks into the folder's catalog, and return it."""
         if self.rows.last_number() < self.plan.last_number():

@@ -13,7 +13,7 @@ from offermill.schemas import CRAWL_LEDGER, STORED_PAYLOADS
 from offermill.sources.filesystem import exists
 from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.parts import PartFolder
-from offermill.sources.scratch import measure
+from offermill.sources.scratch import measure, scratch_scope
 
 
 class CrawlStore:
@@ -48,6 +48,7 @@ class CrawlStore:
         self.payloads.write(conform(marked, STORED_PAYLOADS))
 
 
+@scratch_scope()
 def crawl(
     nav_pages: DataFrame,
     listing_pages: DataFrame,
@@ -85,6 +86,7 @@ def adopt_folder(spark: SparkSession, earlier: str, folder: str) -> None:
             store.record_finished(lines.toDF(*CRAWL_LEDGER.names))
 
 
+@scratch_scope()
 def land_fetches(
     listing_pages: DataFrame,
     folder: str,

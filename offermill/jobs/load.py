@@ -14,7 +14,7 @@ from offermill.operators.records import conform, stack_batches
 from offermill.schemas import CATALOG, CATALOG_CHUNKS, REJECTED_PAGES
 from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.parts import PartFolder
-from offermill.sources.scratch import materialize, measure
+from offermill.sources.scratch import materialize, measure, scratch_scope
 from offermill.sources.tables import spread_if_small
 
 
@@ -101,6 +101,7 @@ def quarantine_files(files: DataFrame, folder: str) -> DataFrame:
     return judged.df.drop("original_text")
 
 
+@scratch_scope()
 def merge_batches(batches: Sequence[DataFrame], folder: str) -> DataFrame:
     """Store the catalog of a load's batches, which have ``chunk_no`` and ``row_id`` for order."""
     chunks = stack_batches([conform(batch, CATALOG_CHUNKS) for batch in batches])
@@ -120,6 +121,7 @@ def upsert_load(chunks: DataFrame, folder: str) -> DataFrame:
     return merged
 
 
+@scratch_scope()
 def _publish_pages(
     store: CatalogStore, pages: DataFrame, page_order: Sequence[str], original: str
 ) -> DataFrame:

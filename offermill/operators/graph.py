@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.joins import join_lookup
-from offermill.sources.scratch import Measured, measure, row_bytes
+from offermill.operators.records import stack_batches
+from offermill.sources.scratch import Measured, materialize, measure, row_bytes
+
+FIRST_PRUNING_DEPTH = 8
 
 
 def follow_chains(pointers: DataFrame) -> Measured:
@@ -15,10 +18,8 @@ def follow_chains(pointers: DataFrame) -> Measured:
     Gives ``(node, target, n_hops, ended)``, where ``ended`` is false for a node on or leading to a
     loop. Each step jumps to the target's target, so a chain of n hops takes about log2(n) steps.
     """
-    state = measure(
-        pointers.select("node", "target", F.lit(1).cast("bigint").alias("n_hops"))
-        .withColumn("ended", F.lit(False))
-    )
+    first_hop = {"n_hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    state = measure(pointers.select("node", "target").withColumns(first_hop))
     n_ended = 0
     while n_ended < state.n_rows:
         onward = state.df.select(
@@ -42,18 +43,28 @@ def follow_chains(pointers: DataFrame) -> Measured:
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, depth)`` for each node that ``(source, target)`` edges lead to from ``starts``.
 
-    The edges are read once per level, so they should be materialized.
+    The edges are read once per level, so they should be materialized. Most of a site lies a few
+    links deep, so now and then the part already reached is set aside, and the long paths that
+    remain are followed on what is left of the graph.
     """
-    reached = starts.select("node", F.lit(0).alias("depth"))
+    reached, settled = starts.select("node", F.lit(0).alias("depth")), []
     for depth in count():
         is_frontier = F.col("depth") == depth
         step = measure(reached, frontier_bytes=F.sum(F.when(is_frontier, row_bytes(reached))))
-        if step.totals["frontier_bytes"] is None:
-            return step.df
-        frontier = step.df.where(is_frontier).select(F.col("node").alias("source"))
-        leaving = join_lookup(edges, frontier, "source", step.totals["frontier_bytes"], "semi")
+        reached, frontier_bytes = step.df, step.totals["frontier_bytes"]
+        if frontier_bytes is None:
+            return stack_batches([*settled, reached])
+
+        if depth == FIRST_PRUNING_DEPTH * 2 ** len(settled):
+            targets = reached.select(F.col("node").alias("target"))
+            edges = materialize(join_lookup(edges, targets, "target", step.n_bytes, "anti"))
+            settled.append(reached.where(~is_frontier))
+            reached = reached.where(is_frontier)
+
+        frontier = reached.where(is_frontier).select(F.col("node").alias("source"))
+        leaving = join_lookup(edges, frontier, "source", frontier_bytes, "semi")
         reached = (
-            step.df.union(leaving.select("target", F.lit(depth + 1)))
+            reached.union(leaving.select("target", F.lit(depth + 1)))
             .groupBy("node")
             .agg(F.min("depth").alias("depth"))
         )

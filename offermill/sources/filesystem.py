@@ -6,6 +6,20 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+class TransientFolder:
+    """A new folder with a name of its own. It lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = make_folder(spark, f"{parent}/offermill-{uuid.uuid4().hex}")
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _resolve(spark, path)
@@ -31,14 +45,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a name of its own, which is removed when the application ends."""
-    path = make_folder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    filesystem, location = _resolve(spark, path)
-    filesystem.deleteOnExit(location)
-    return path
-
-
 def move(spark: SparkSession, path: str, destination: str) -> None:
     """Rename a file or folder within its file system."""
     filesystem, location = _resolve(spark, path)

@@ -6,7 +6,9 @@ optimizer true sizes, which also stops size estimates from exploding in iterativ
 """
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill.functions.columns import NESTED_TYPES, quoted
-from offermill.sources.filesystem import make_transient_folder
+from offermill.sources.filesystem import TransientFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -36,13 +40,24 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(make_transient_folder(spark, tempfile.gettempdir(), "offermill"))
+    context.setCheckpointDir(TransientFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return make_transient_folder(spark, shared_folder(spark), "offermill")
+    """A new shared folder that lasts as long as its :func:`scratch_scope`, or the application."""
+    folder = TransientFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken by a block or function that stores its results elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from offermill.schemas import (
 from offermill.session import session_options
 from offermill.sources.page_files import read_empty_files, stream_page_files
 from offermill.sources.parts import PartFolder
-from offermill.sources.scratch import measure
+from offermill.sources.scratch import measure, scratch_scope
 from offermill.streaming.base import StreamJob, UpsertTable
 
 FILES_PER_BATCH = 1000
@@ -46,6 +46,7 @@ class CatalogIngest(StreamJob):
         self.rejected_pages = PartFolder(spark, f"{folder}/ingest_rejects", REJECTED_PAGES)
         self.empty_pages = PartFolder(spark, f"{folder}/ingest_rejects/empty", REJECTED_PAGES)
 
+    @scratch_scope()
     def ingest(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Catch up with the files in a folder. Empty ones, which no stream shows, are rejected."""
         # Spark would otherwise start one task per file of a batch just to look up its size.

@@ -24,6 +24,7 @@ def test_attributes_are_read_as_a_browser_does(spark):
         '<a href="/a&amp;b&#10;&eacute;&#x41;">': ["/a&b\néA"],
         '<a href="/a?x=1&copy=2&region&notanentity;&copy">': ["/a?x=1&copy=2&region&notanentity;©"],
         '<a href="/whole"><a href="/cut': ["/whole"],
+        f"<a href=&#{'0' * 5000}65;&#{'9' * 5000};>": ["A\N{REPLACEMENT CHARACTER}"],
         None: [],
     }
     check(spark, LINKS, expected)

@@ -46,7 +46,8 @@ def test_row_by_row_work_stays_in_the_jvm_and_does_not_shuffle(plan, query):
 )
 def test_a_payload_is_cut_and_parsed_once(plan, query):
     text = plan(query)
-    assert text.count("rawResults") == text.count("parseJson") == 1
+    assert sum("rawResults" in operator for operator in text.splitlines()) == 1
+    assert text.count("parseJson") == 1
 
 
 @pytest.mark.parametrize(

@@ -83,9 +83,11 @@ def test_components_of_long_shuffled_paths_and_a_star(spark):
     assert_rows(roots.select("node", "target"), expected)
 
 
-def test_depths_take_the_shortest_way_through_cycles(spark):
+def test_depths_take_the_shortest_way_also_after_pruning(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FIRST_PRUNING_DEPTH", 2)
     edges = [(0, 1), (1, 2), (2, 3), (3, 0), (0, 3), (3, 4), (4, 4), (8, 9), (9, 0)]
+    edges += [(4, 5), (5, 1), (5, 6), (6, 4), (6, 7), (7, 0), (7, 5)]
     depths = graph.shortest_depths(
         table(spark, edges, "source int, target int"), table(spark, [(0,)], "node int")
     )
-    assert_rows(depths, [(0, 0), (1, 1), (2, 2), (3, 1), (4, 2)])
+    assert_rows(depths, [(0, 0), (1, 1), (2, 2), (3, 1), (4, 2), (5, 3), (6, 4), (7, 5)])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from offermill.schemas import LONG, record
 from offermill.sources import scratch
+from offermill.sources.filesystem import exists
 from offermill.sources.page_files import read_page_files, write_page_files
 from offermill.sources.parts import PartFolder
 from tests.helpers import assert_rows, page_table, table
@@ -51,6 +52,14 @@ def test_measuring_counts_rows_and_uncompressed_bytes(spark):
     assert all(str(shared) in uri for uri in measured.df.inputFiles())
 
 
+def test_a_scope_frees_only_the_scratch_space_taken_inside_it(spark):
+    before = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark)
+    after = scratch.scratch_folder(spark)
+    assert [exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
