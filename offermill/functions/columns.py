@@ -1,4 +1,4 @@
-"""References to columns whose names may hold dots, spaces or backticks."""
+"""Picking columns by type, or by names that may hold dots, spaces or backticks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -48,7 +48,7 @@ def replace_escapes(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
             repaired = F.replace(repaired, F.lit(escape), F.lit(replacement))
         return F.when(piece.startswith("\\"), repaired).otherwise(piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(rf"[^\\]++|[{alphabet}]++"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(rf"[^\\]+|[{alphabet}]+"), 0)
     return F.array_join(F.transform(pieces, repair), "")
 
 

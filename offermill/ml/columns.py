@@ -10,9 +10,13 @@ from pyspark.sql import types as T
 from offermill.functions.columns import FLOAT_TYPES, named
 from offermill.functions.names import clean_name, clean_names
 from offermill.ml.base import Stage, param
+from offermill.operators.compaction import categorical_columns, with_categorical_marks
 from offermill.operators.joins import join_lookup
+from offermill.schemas import TEXT
 from offermill.sources.scratch import materialize, measure
 
+CATEGORY = "category"
+
 
 def _type_name(kind: str | T.DataType | type[T.DataType]) -> str:
     if isinstance(kind, type):
@@ -27,14 +31,17 @@ def _type_name(kind: str | T.DataType | type[T.DataType]) -> str:
 class TypeConverter(Stage, Transformer):
     """Cast every column whose type is exactly ``fromType`` to ``toType``.
 
-    Both are Spark types or their names. A value that does not fit gives null, never an error.
+    Both are Spark types or their names, where ``"category"`` stands for text that is marked as
+    categorical. A value that does not fit gives null, never an error.
     """
 
     fromType = param("fromType", "the type of the columns to convert", _type_name)
     toType = param("toType", "the type that they get", _type_name)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        source, target = (T.DataType.fromDDL(self.setting(n)) for n in ("fromType", "toType"))
+        names = self.setting("fromType"), self.setting("toType")
+        from_category, to_category = (name == CATEGORY for name in names)
+        source, target = (TEXT if name == CATEGORY else T.DataType.fromDDL(name) for name in names)
 
         def convert(value: Column) -> Column:
             if isinstance(source, FLOAT_TYPES) and isinstance(target, T.LongType):
@@ -42,8 +49,11 @@ class TypeConverter(Stage, Transformer):
                 value = F.when(value < 2.0**63, value)
             return value.try_cast(target)
 
-        chosen = [field.name for field in df.schema if field.dataType == source]
-        return df.withColumns({name: convert(named(name)) for name in chosen})
+        marked = set(categorical_columns(df))
+        chosen = marked if from_category else {f.name for f in df.schema if f.dataType == source}
+        unmarked = with_categorical_marks(df, marked - chosen)
+        converted = unmarked.withColumns({name: convert(named(name)) for name in chosen})
+        return with_categorical_marks(converted, marked | chosen) if to_category else converted
 
 
 class NameCleaner(Stage, Transformer):

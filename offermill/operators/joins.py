@@ -23,7 +23,7 @@ def join_lookup(
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), key, how)
     elif rows.isStreaming:
-        # A stream cannot be surveyed for hot keys, but its batch size bounds them.
+        # A stream cannot be searched for hot keys, but its batch size bounds them.
         joined = rows.join(lookup, key, how)
     else:
         joined = _salted_join(rows, lookup, key, how)

@@ -14,6 +14,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A row can be a whole page, so the usual 4,096 rows would make a batch of gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording a Python call site for every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

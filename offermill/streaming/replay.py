@@ -1,4 +1,4 @@
-"""Feeding a stored table to a streaming job, to backfill it or to rehearse it.
+"""Feeding a stored table to a streaming job, to see what the job makes of a past crawl.
 
 Every row is delivered once and unchanged. The rows are dealt at random into deliveries, and the
 job is stopped and restarted between them, so it meets disorder and restarts as it would live.
@@ -7,6 +7,7 @@ job is stopped and restarted between them, so it meets disorder and restarts as
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offermill.session import session_options
 from offermill.sources.filesystem import glob, move
 from offermill.sources.page_files import write_page_files
 from offermill.sources.scratch import scratch_folder
@@ -19,10 +20,13 @@ N_DELIVERIES = 3
 
 def replay_table(job: StreamJob, table: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """Deliver a table to the job as Parquet files, and return the job's result."""
-    inbox = scratch_folder(job.spark)
-    for number, delivery in enumerate(_deal(table, n_deliveries)):
-        move(job.spark, delivery, f"{inbox}/delivery-{number}")
-        job.catch_up(stream_table(job.spark, inbox, table.schema))
+    spark, inbox = job.spark, scratch_folder(job.spark)
+    # A stream's partitions are never coalesced, and a replay needs no room to grow.
+    n_partitions = spark.sparkContext.defaultParallelism
+    with session_options(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        for number, delivery in enumerate(_deal(table, n_deliveries)):
+            move(spark, delivery, f"{inbox}/delivery-{number}")
+            job.catch_up(stream_table(spark, inbox, table.schema))
     return job.result()
 
 

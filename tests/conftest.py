@@ -16,6 +16,7 @@ def pytest_addoption(parser):
         default=f"sf0.01,{AWKWARD}",
         help=f"folders of TEST_DATA_DIR to check the queries on; '{AWKWARD}' is built by the tests",
     )
+    parser.addoption("--awkward-seed", type=int, default=0, help="draws other awkward tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -29,6 +30,8 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests are thousands of tiny jobs, which the optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", options)
@@ -42,9 +45,9 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(tmp_path_factory, pytestconfig):
     folder = tmp_path_factory.mktemp(AWKWARD)
-    write_awkward_tables(folder)
+    write_awkward_tables(folder, pytestconfig.getoption("--awkward-seed"))
     return str(folder)
 
 
