@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from offermill.jobs.load import CatalogStore
 from offermill.operators import catalog
-from offermill.operators.dedup import keep_first
 from offermill.operators.hits import first_hits
 from offermill.operators.joins import join_lookup
 from offermill.operators.ordering import with_position
@@ -83,9 +82,6 @@ class ChunkedLoad:
         # The range of names reaches the scan, so most other files are not even read.
         nearby = files.where(F.col("file_name").between(plan.totals["first"], plan.totals["last"]))
         pages = file_results(join_lookup(nearby, plan.df, "file_name", plan.n_bytes, "inner"))
-        # The one row of a page without hits is a group of its own.
-        rows = catalog.read_pages(pages, ["chunk_no", "file_name"], "file_text").withColumn(
-            "bare_page", F.when(F.col("hit_pos").isNull(), F.col("file_name"))
-        )
-        kept = keep_first(rows, ["chunk_no", "object_id", "bare_page"], catalog.FILE_ORDER)
-        self.rows.write(kept.drop("bare_page"), numbers[-1])
+        rows = catalog.read_pages(pages, ["chunk_no", "file_name"], "file_text")
+        kept = catalog.without_later_hits(rows, catalog.FILE_ORDER, by=["chunk_no"])
+        self.rows.write(kept, numbers[-1])

@@ -9,7 +9,6 @@ from offermill import shop
 from offermill.jobs.crawl import CrawlStore, crawl
 from offermill.operators import catalog, payloads
 from offermill.operators.compaction import categorical_report, with_categorical_marks
-from offermill.operators.hits import first_hits
 from offermill.operators.records import conform, stack_batches
 from offermill.schemas import CATALOG, CATALOG_CHUNKS, REJECTED_PAGES
 from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
@@ -125,7 +124,7 @@ def upsert_load(chunks: DataFrame, folder: str) -> DataFrame:
 def _publish_pages(
     store: CatalogStore, pages: DataFrame, page_order: Sequence[str], original: str
 ) -> DataFrame:
-    rows = materialize(catalog.read_pages(pages, page_order, original))
-    store.rejected_pages.write(catalog.rejects_among(rows))
-    offers = first_hits(catalog.hits_among(rows), [*page_order, "hit_pos"])
-    return store.publish(materialize(offers.select(*CATALOG.names)))
+    rows = catalog.read_pages(pages, page_order, original)
+    kept = materialize(catalog.without_later_hits(rows, [*page_order, "hit_pos"]))
+    store.rejected_pages.write(catalog.rejects_among(kept))
+    return store.publish(catalog.hits_among(kept).select(*CATALOG.names))

@@ -1,10 +1,14 @@
 """How offers change from crawl to crawl."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.numbers import is_finite
+from offermill.operators.joins import has_hot_key
 from offermill.operators.ordering import BLOCK, into_blocks
+from offermill.schemas import TEXT
 
 _SIGHTING_ORDER = ("crawled_at", "hit_id")
 
@@ -12,12 +16,31 @@ _SIGHTING_ORDER = ("crawled_at", "hit_id")
 def price_spells(hits: DataFrame) -> DataFrame:
     """One row per offer and stretch of unchanged price. A redelivered hit counts once.
 
-    A sponsored offer can hold a large share of all hits, so no window spans an offer's hits.
-    Spells are found inside evenly sized blocks, then joined where one runs across a cut.
+    Ordinary offers take one shuffle. A sponsored offer can hold a large share of all hits, so hot
+    offers are cut into evenly sized blocks, and their spells joined where they run across a cut.
     """
     priced = hits.where(F.col("object_id").isNotNull() & is_finite(F.col("price")))
-    sightings = priced.select("object_id", *_SIGHTING_ORDER, "price").distinct()
-    pieces = _pieces(into_blocks(sightings, ["object_id", *_SIGHTING_ORDER]))
+    sightings = priced.select("object_id", *_SIGHTING_ORDER, "price")
+    is_hot = has_hot_key(sightings, "object_id", TEXT)
+    return _whole_spells(sightings.where(~is_hot)).union(_joined_spells(sightings.where(is_hot)))
+
+
+def _whole_spells(sightings: DataFrame) -> DataFrame:
+    pieces = _pieces(sightings.repartition("object_id").distinct(), ["object_id"])
+    next_start = F.lead("valid_from").over(Window.partitionBy("object_id").orderBy("piece_no"))
+    return pieces.select(
+        "object_id",
+        F.col("piece_no").cast("int").alias("spell_no"),
+        "price",
+        "valid_from",
+        next_start.alias("valid_to"),
+        "n_hits",
+    )
+
+
+def _joined_spells(sightings: DataFrame) -> DataFrame:
+    blocks = into_blocks(sightings.distinct(), ["object_id", *_SIGHTING_ORDER])
+    pieces = _pieces(blocks, ["object_id", BLOCK])
     numbered = pieces.join(_spells_before_block(pieces), ["object_id", BLOCK]).withColumn(
         "spell_no", (F.col("spells_before") + F.col("piece_no")).cast("int")
     )
@@ -38,13 +61,13 @@ def price_spells(hits: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(blocks: DataFrame) -> DataFrame:
-    """The runs of equal price of each offer inside each block, numbered from 1."""
-    in_block = Window.partitionBy("object_id", BLOCK).orderBy(*_SIGHTING_ORDER)
+def _pieces(sightings: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The runs of equal price inside each group, numbered from 1."""
+    in_order = Window.partitionBy(*groups).orderBy(*_SIGHTING_ORDER)
     return (
-        blocks.withColumn("changed", ~F.col("price").eqNullSafe(F.lag("price").over(in_block)))
-        .withColumn("piece_no", F.count_if("changed").over(in_block))
-        .groupBy("object_id", BLOCK, "piece_no", "price")
+        sightings.withColumn("changed", ~F.col("price").eqNullSafe(F.lag("price").over(in_order)))
+        .withColumn("piece_no", F.count_if("changed").over(in_order))
+        .groupBy(*groups, "piece_no", "price")
         .agg(F.min("crawled_at").alias("valid_from"), F.count("*").alias("n_hits"))
     )
 

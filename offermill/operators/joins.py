@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offermill.functions.columns import named, quoted
 
@@ -40,12 +41,20 @@ def join_groups(
     return left.select(packed, "*").join(right, "_group", how).drop("_group")
 
 
+def has_hot_key(rows: DataFrame, key: str, kind: T.DataType) -> Column:
+    """A test that holds for every key with ``HOT_KEY_SHARE`` of the rows, and for few others.
+
+    It comes from a one-pass sketch of the key column, which reports at most ``1 / HOT_KEY_SHARE``
+    keys. Keys are read as ``kind``, so the test means the same on both sides of a join.
+    """
+    key_hash = F.xxhash64(named(key).try_cast(kind))
+    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return key_hash.isin(frequent)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Spread each hot key over all tasks, and copy its one lookup row to each of them."""
-    # A one-pass sketch of the key column, which reports at most 1 / HOT_KEY_SHARE keys.
-    key_hash = F.xxhash64(named(key))
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
+    is_hot = has_hot_key(rows, key, lookup.schema[key].dataType)
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # The input partition makes a salt that a retried task repeats and that equal rows do not share.

@@ -9,10 +9,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from offermill.operators import graph, ordering
+from offermill.operators import graph, joins, ordering
 from offermill.operators.dedup import keep_first
+from offermill.operators.history import price_spells
 from offermill.operators.joins import join_lookup
-from tests.helpers import assert_rows, plan_text, table, tuples
+from offermill.plans.marketplace_sql import PRICE_HISTORY
+from offermill.sources.tables import read_table
+from tests.helpers import assert_matches_sql, assert_rows, plan_text, table, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -38,6 +41,18 @@ def test_a_large_lookup_spreads_a_hot_key_even_if_its_rows_are_equal(spark, hot)
     assert max(Counter(tuples(joined.select(F.spark_partition_id()))).values()) < 3500
 
 
+def test_a_salted_join_matches_keys_of_different_integer_types(spark):
+    rows = table(spark, [(7,)] * 100, "key smallint").repartition(8)
+    lookup = table(spark, [(7, "found")], "key bigint, value string")
+    assert_rows(join_lookup(rows, lookup, "key", lookup_bytes=100), [(7, "found")] * 100)
+
+
+def test_price_spells_of_hot_and_ordinary_offers(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
+    spells = price_spells(read_table(spark, awkward_dir, "product_hits"))
+    assert_matches_sql(spells, awkward_dir, PRICE_HISTORY)
+
+
 def test_positions_and_running_totals_carry_across_blocks(spark):
     values = random.Random(0).sample(range(10_000), 900)
     rows, order = table(spark, [(value,) for value in values], "value int"), [F.desc("value")]
