@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offermill.functions.columns import named, quoted
+from offermill.functions.columns import named, quoted, scalar_columns
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
@@ -57,8 +57,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
     is_hot = has_hot_key(rows, key, lookup.schema[key].dataType)
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    # The input partition makes a salt that a retried task repeats and that equal rows do not share.
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    # Unlike a random salt, this one is the same when a task is retried. A table's first column
+    # tends to tell its rows apart, and the input partition spreads even equal rows.
+    leading = [quoted(name) for name in scalar_columns(rows) if name != key][:1]
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *leading), n_salts)).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", salts), [key, "_salt"], how).drop("_salt")
