@@ -11,6 +11,9 @@ from offermill.functions.columns import named, quoted, scalar_columns
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
 
+# Salts are hashed to tasks, so a handful of them would load the tasks unevenly.
+MIN_SALTS = 64
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, how: str = "left"
@@ -55,12 +58,13 @@ def has_hot_key(rows: DataFrame, key: str, kind: T.DataType) -> Column:
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Spread each hot key over all tasks, and copy its one lookup row to each of them."""
     is_hot = has_hot_key(rows, key, lookup.schema[key].dataType)
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
 
     # Unlike a random salt, this one is the same when a task is retried. A table's first column
     # tends to tell its rows apart, and the input partition spreads even equal rows.
-    leading = [quoted(name) for name in scalar_columns(rows) if name != key][:1]
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *leading), n_salts)).otherwise(0)
+    leading = next((name for name in scalar_columns(rows) if name != key), key)
+    mixed = F.hash(quoted(leading)).cast("bigint") + F.spark_partition_id()
+    salt = F.when(is_hot, F.pmod(mixed, n_salts)).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", salts), [key, "_salt"], how).drop("_salt")
