@@ -1,0 +1,49 @@
+"""Building blocks for array expressions that stay in the JVM."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SCAN_CHUNK = 256
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where a lambda in the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def indexes(count: Column) -> Column:
+    """The array 0, 1, ..., ``count`` - 1; empty unless the count is positive."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which stays exact where doubles would round."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def scan(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``start`` followed by each running result of folding ``step`` over an array.
+
+    Appending copies an array, so the results are gathered in chunks to keep long arrays cheap.
+    """
+
+    def extend(results: Column, value: Column) -> Column:
+        return F.concat(results, F.array(step(F.element_at(results, -1), value)))
+
+    def chunked(items: Column) -> Column:
+        def add_chunk(chunks: Column, number: Column) -> Column:
+            chunk = F.slice(items, number * _SCAN_CHUNK + 1, _SCAN_CHUNK)
+            results = F.aggregate(chunk, F.slice(F.element_at(chunks, -1), -1, 1), extend)
+            return F.concat(chunks, F.array(F.slice(results, 2, _SCAN_CHUNK)))
+
+        n_chunks = F.ceil(F.size(items) / _SCAN_CHUNK).cast("int")
+        return F.flatten(F.aggregate(indexes(n_chunks), F.array(F.array(start)), add_chunk))
+
+    return let(values, chunked)
+
+
+def total(values: Column, term: Callable[[Column], Column]) -> Column:
+    """The sum of an integer term over an array."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + term(value))
