@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offermill.ml.offer_models import SCORING_ROUNDS
 from offermill.plans.crawling import STORED_PAGE_COLUMNS
 from offermill.plans.modelling import saved_price_model
 from offermill.sources.scratch import scratch_folder
@@ -48,7 +49,9 @@ def stream_encoder_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(job, read_table(spark, data_dir, "product_hits").select(*job.columns))
 
 
-def stream_predict_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict_prices(
+    spark: SparkSession, data_dir: str, n_rounds: int = SCORING_ROUNDS
+) -> DataFrame:
     """Exactly one predicted price for each row of a load whose batches arrive one by one."""
-    job = PriceScoring(spark, scratch_folder(spark), saved_price_model(spark, data_dir))
+    job = PriceScoring(spark, scratch_folder(spark), saved_price_model(spark, data_dir, n_rounds))
     return replay_table(job, read_table(spark, data_dir, "catalog_chunks"))
