@@ -20,15 +20,18 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = ("script", "style", "xmp", "iframe", "noembed", "noframes")
 _TEXT_ONLY = (*_RAW_TEXT, "title", "textarea")
 _TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
-_BLOCKS = _TABLE_PARTS | frozenset(
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
-    "figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section ul".split()
-)
+    "figure footer form header hr li main menu nav ol p pre section ul".split()
+).union(_TABLE_PARTS, _HEADINGS)
+_ONLY_IN_TABLES = _TABLE_PARTS - {"table"}
 
 # For each start tag: the open elements that it ends, and those that shield them from it.
 _ITEM_SHIELDS = _BLOCKS - {"address", "div", "p"}
 _IMPLIED_ENDS = {
     "a": ({"a"}, _BLOCKS),
+    "button": ({"button"}, _TABLE_PARTS),
     "option": ({"option"}, _BLOCKS),
     "li": ({"li"}, _ITEM_SHIELDS),
     "dd": ({"dd", "dt"}, _ITEM_SHIELDS),
@@ -42,7 +45,7 @@ _IMPLIED_ENDS = {
 # A tag that the end of the page cuts off is not whole.
 _TAG = (
     rf"<(?P<closing>/?)(?P<tag>(?<=<)(?P<text_only>(?i:{'|'.join(_TEXT_ONLY)}))(?=[\s/>])"
-    r"|[a-zA-Z][^\s/>]*)"
+    r"(?![^>]*/>)|[a-zA-Z][^\s/>]*)"
     r"""(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+)(?P<whole>>?)"""
 )
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?"
@@ -52,6 +55,7 @@ _MARKUP = re.compile(
     rf"(?:{_TAG}|{_COMMENT})(?P<text>(?(text_only){_UP_TO_OWN_END_TAG}|{_UP_TO_MARKUP}))",
     re.ASCII | re.DOTALL,
 )
+_CONTENT_OF = {tag: re.compile(rf"(?ais).*?(?=</{tag}[\s/>]|\Z)") for tag in _TEXT_ONLY}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 # In an attribute only a whole entity name is decoded, which keeps '?a=1&copy=2&region' intact.
@@ -117,11 +121,13 @@ def _select(html: str, selectors: Sequence[Selector]) -> list[list[str]]:
             if (value := text or _read(attributes[-1], selector.attribute)) is not None:
                 values.append(value)
 
-    for closing, name, _, raw_attributes, whole, text in _MARKUP.findall(html):
-        tag = name.lower()
+    position = 0
+    while markup := _MARKUP.search(html, position):
+        closing, name, text_only, raw_attributes, whole, text = markup.groups("")
+        tag, position = name.lower(), markup.end()
         if closing:
             _close(tags, tag)
-        elif whole:
+        elif whole and (tag not in _ONLY_IN_TABLES or "table" in tags):
             if tag in _IMPLIED_ENDS:
                 _end_nearest(tags, *_IMPLIED_ENDS[tag])
             if tag in _BLOCKS and "p" in tags:
@@ -130,8 +136,12 @@ def _select(html: str, selectors: Sequence[Selector]) -> list[list[str]]:
             tags.append(tag)
             if tag in at_start:
                 offer(None)
-            if tag in _VOID:
+            if tag in _VOID or raw_attributes.endswith("/") and ("svg" in tags or "math" in tags):
                 tags.pop()
+            elif tag in _CONTENT_OF and not text_only:
+                # Outside drawings and formulas, '/>' closes nothing.
+                content = _CONTENT_OF[tag].match(html, markup.start("text"))
+                text, position = content[0], content.end()
         if text and tags[-1] in at_text:
             offer(text if tags[-1] in _RAW_TEXT else _decode_text(text))
     return found
@@ -145,10 +155,12 @@ def _close(tags: list[str], tag: str) -> None:
         tags.pop()
     elif tag in _TABLE_PARTS:
         _end_nearest(tags, (tag,), ("table",))
+    elif tag in _HEADINGS:
+        _end_nearest(tags, _HEADINGS, _TABLE_PARTS)
     elif tag == "li":
         _end_nearest(tags, (tag,), ("table", "ol", "ul"))
     else:
-        _end_nearest(tags, (tag,), _TABLE_PARTS if tag in _BLOCKS else _BLOCKS)
+        _end_nearest(tags, (tag,), _TABLE_PARTS if tag in _BLOCKS or tag == "button" else _BLOCKS)
 
 
 def _end_nearest(tags: list[str], targets: Container[str], shields: Container[str]) -> None:

@@ -69,6 +69,36 @@ def test_scripts_are_taken_as_written(spark):
     check(spark, shop.PAYLOAD_SCRIPTS, expected)
 
 
+def test_icons_and_misplaced_tags_hide_no_later_match(spark):
+    noise = ['<svg class="i"/>', "<math/>", "<svg><title/></svg>", "<svg><g/><style/><a/></svg>"]
+    noise += [
+        "<h1>T</h2>",
+        "<button><p>x</button>",
+        "<button>a<button>b</button>",
+        "<td>",
+        "<tr><th>",
+    ]
+    menu, listing = "<div><ul><li><ul><li>", "<div id=fragment-listing>"
+    check(spark, shop.GROUP_LINKS, {f'{menu}{tags}<a href="/g">': ["/g"] for tags in noise})
+    check(
+        spark, shop.PAYLOAD_SCRIPTS, {f"{listing}{tags}<script>a</script>": ["a"] for tags in noise}
+    )
+    notices = {
+        f'{tags}<div class="products-no-results">': ["products-no-results"] for tags in noise
+    }
+    check(spark, shop.NO_RESULTS_NOTICE, notices)
+
+
+def test_a_slash_closes_no_ordinary_element(spark):
+    listing = "<div id=fragment-listing>"
+    expected = {
+        f"{listing}<span/><script>inside</script>": [],
+        f"{listing}<script/><b>a</script><script>b</script>": ["<b>a", "b"],
+        f"{listing}<script title='/>'><b>a</SCRIPT>": ["<b>a"],
+    }
+    check(spark, shop.PAYLOAD_SCRIPTS, expected)
+
+
 def test_text_selectors_give_an_elements_own_decoded_text(spark):
     check(spark, Selector(("title",)), {"<title> a &lt; <b> </title>": [" a < <b> "]})
     cells = {"<table><tr><td>1<b>bold</b>&amp;<td>2<tr><td>3</table>4": ["1", "&", "2", "3"]}
