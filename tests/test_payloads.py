@@ -32,6 +32,25 @@ def test_a_payload_must_be_exactly_one_json_value(spark):
     assert outcomes(spark, bad) == dict.fromkeys(bad, "bad_json")
 
 
+def test_valid_pages_beyond_the_parsers_limits_keep_their_hits(spark):
+    def page(unread):
+        return page_file(f'[{{"hits":[{{"x":{unread},"objectID":"[1","price":1.{"5" * 1001}}}]}}]')
+
+    deep, long_key = '[{"a":' * 3000 + "%s" + "}]" * 3000, f'{{"{"k" * 50_001}%s" :1}}'
+    valid = [
+        deep % '"]"',
+        "[" * 1001 + "]" * 1001,
+        "9" * 1001,
+        long_key % "",
+        f'"{"s" * 21_000_000}"',
+    ]
+    broken = [deep % "1,", deep % "[}", deep[:-1] % 1, "0" * 1001, long_key % r"\q", "1]}],[{"]
+    files = page_table(spark, {str(n): page(unread) for n, unread in enumerate(valid + broken)})
+    hits = decode_hits(payloads.file_results(files), ["file_name"])
+    expected = [(str(n), "[1", 14 / 9) for n in range(len(valid))]
+    assert_rows(hits.select("file_name", "object_id", "price"), expected)
+
+
 def test_only_a_list_under_the_first_results_last_hits_key_counts(spark):
     lacking = ["null", "[]", '{"hits":[]}', '[[{"hits":[]}]]', '[5,{"hits":[]}]', '[{"Hits":[]}]']
     lacking += ['[{"hits":[],"hits":5}]', '[{"hits":"[]"}]']
@@ -113,6 +132,7 @@ def test_error_context_surrounds_the_syntax_error(spark):
         "nan": '["NaN",NaN]',
         "empty": "",
         "deep": "[" * 2000 + "]" * 2000,
+        "deep and cut off": "[" * 100_000,
         "fine": "[]",
     }
     files = page_table(spark, {name: page_file(text) for name, text in results.items()})
@@ -121,7 +141,7 @@ def test_error_context_surrounds_the_syntax_error(spark):
         ("escape", 52, "é" * 40, r"\x86" + "b" * 36),
         ("nan", 7, '["NaN",', "NaN]"),
         ("empty", 0, "", ""),
-        ("deep", None, None, None),
+        ("deep and cut off", None, None, None),
     ]
     assert_rows(errors.select("file_name", "error_pos", "text_before", "text_after"), expected)
 
