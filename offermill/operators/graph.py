@@ -1,15 +1,15 @@
-"""Iterative graph operators. Each runs until nothing changes and materializes every step."""
+"""Iterative graph operators. Each runs until nothing changes and keeps no superseded step."""
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.joins import join_lookup
 from offermill.operators.records import stack_batches
-from offermill.sources.scratch import Measured, materialize, measure, row_bytes
+from offermill.sources.scratch import Measured, measure
 
-FIRST_PRUNING_DEPTH = 8
+FIRST_PRUNING_DEPTH = 4
 
 
 def follow_chains(pointers: DataFrame) -> Measured:
@@ -32,7 +32,7 @@ def follow_chains(pointers: DataFrame) -> Measured:
             (F.col("n_hops") + F.coalesce("next.n_hops", F.lit(0))).alias("n_hops"),
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        state = measure(jumped, n_ended=F.count_if("ended"))
+        state = _superseding(jumped, state, n_ended=F.count_if("ended"))
         # Any open chain with an end has a node just one jump from it, so the rest are loops.
         if state.totals["n_ended"] == n_ended:
             break
@@ -43,31 +43,29 @@ def follow_chains(pointers: DataFrame) -> Measured:
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, depth)`` for each node that ``(source, target)`` edges lead to from ``starts``.
 
-    The edges are read once per level, so they should be materialized. Most of a site lies a few
-    links deep, so now and then the part already reached is set aside, and the long paths that
-    remain are followed on what is left of the graph.
+    The edges are read once per level, so they should be materialized. A level stores only its new
+    nodes. Most of a site lies a few links deep, so at every doubling of the depth the edges into
+    the part already reached are dropped, and long paths are followed on what is left.
     """
-    reached, settled = starts.select("node", F.lit(0).alias("depth")), []
-    for depth in count():
-        is_frontier = F.col("depth") == depth
-        step = measure(reached, frontier_bytes=F.sum(F.when(is_frontier, row_bytes(reached))))
-        reached, frontier_bytes = step.df, step.totals["frontier_bytes"]
-        if frontier_bytes is None:
-            return stack_batches([*settled, reached])
-
+    frontier = measure(starts.select("node", F.lit(0).alias("depth")).distinct())
+    settled, recent, pruned = [], [], []
+    for depth in count(1):
+        if not frontier.n_rows:
+            return stack_batches([*settled, *recent, frontier.df])
+        recent.append(frontier.df)
         if depth == FIRST_PRUNING_DEPTH * 2 ** len(settled):
-            targets = reached.select(F.col("node").alias("target"))
-            edges = materialize(join_lookup(edges, targets, "target", step.n_bytes, "anti"))
-            settled.append(reached.where(~is_frontier))
-            reached = reached.where(is_frontier)
-
-        frontier = reached.where(is_frontier).select(F.col("node").alias("source"))
-        leaving = join_lookup(edges, frontier, "source", frontier_bytes, "semi")
-        reached = (
-            reached.union(leaving.select("target", F.lit(depth + 1)))
-            .groupBy("node")
-            .agg(F.min("depth").alias("depth"))
-        )
+            done = measure(stack_batches(recent))
+            targets = done.df.select(F.col("node").alias("target"))
+            onward = join_lookup(edges, targets, "target", done.n_bytes, "anti")
+            pruned = [_superseding(onward, *pruned)]
+            settled, recent, edges = [*settled, done.df], [], pruned[0].df
+
+        sources = frontier.df.select(F.col("node").alias("source"))
+        leaving = join_lookup(edges, sources, "source", frontier.n_bytes, "semi")
+        found = leaving.select(F.col("target").alias("node"), F.lit(depth).alias("depth"))
+        # Unlike an anti join, an aggregation folds a much-linked page before the shuffle.
+        nodes = stack_batches([found, *recent]).groupBy("node")
+        frontier = measure(nodes.agg(F.min("depth").alias("depth")).where(F.col("depth") == depth))
 
 
 def connected_components(edges: DataFrame) -> Measured:
@@ -77,16 +75,16 @@ def connected_components(edges: DataFrame) -> Measured:
     its smallest neighbour and the resulting trees shrink to their roots, which at least halves the
     number of nodes every two steps.
     """
-    edges = _between_distinct_nodes(edges)
-    roots = follow_chains(_smallest_neighbours(edges.df))
-    merges = [roots]
-    while (edges := _between_distinct_nodes(_moved_to_roots(edges.df, roots))).n_rows:
-        roots = follow_chains(_smallest_neighbours(edges.df))
-        merges.append(roots)
-
-    for earlier in reversed(merges[:-1]):
+    left = _between_distinct_nodes(edges)
+    merges = [follow_chains(_smallest_neighbours(left.df))]
+    while (left := _between_distinct_nodes(_moved_to_roots(left.df, merges[-1]), left)).n_rows:
+        merges.append(follow_chains(_smallest_neighbours(left.df)))
+    left.release()
+
+    roots = merges.pop()
+    for earlier in reversed(merges):
         moved = replace_by_root(earlier.df.select("node", "target"), "target", roots)
-        roots = measure(moved.union(roots.df.select("node", "target")))
+        roots = _superseding(moved.union(roots.df.select("node", "target")), earlier, roots)
     return roots
 
 
@@ -97,9 +95,17 @@ def replace_by_root(df: DataFrame, column: str, roots: Measured) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
-def _between_distinct_nodes(edges: DataFrame) -> Measured:
+def _superseding(df: DataFrame, *earlier: Measured, **totals: Column) -> Measured:
+    """Store a step, then free the earlier ones that it replaces."""
+    step = measure(df, **totals)
+    for table in earlier:
+        table.release()
+    return step
+
+
+def _between_distinct_nodes(edges: DataFrame, *earlier: Measured) -> Measured:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return measure(ordered.where(F.col("a") != F.col("b")).distinct())
+    return _superseding(ordered.where(F.col("a") != F.col("b")).distinct(), *earlier)
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill.functions.columns import named, quoted, scalar_columns
+from offermill.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-HOT_KEY_SHARE = 0.001
+
+# Spark's sketch of frequent values takes no smaller share.
+MIN_HOT_KEY_SHARE = 0.0001
 
 # Salts are hashed to tasks, so a handful of them would load the tasks unevenly.
 MIN_SALTS = 64
 
 
+def can_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, how: str = "left"
 ) -> DataFrame:
@@ -24,7 +32,7 @@ def join_lookup(
     where they are; a larger one is joined by shuffle, with the hot keys salted. ``how`` is any
     join that does not keep unmatched lookup rows. Null keys match nothing.
     """
-    if lookup_bytes <= MAX_BROADCAST_BYTES:
+    if can_broadcast(lookup_bytes):
         joined = rows.join(F.broadcast(lookup), key, how)
     elif rows.isStreaming:
         # A stream cannot be searched for hot keys, but its batch size bounds them.
@@ -45,20 +53,21 @@ def join_groups(
 
 
 def has_hot_key(rows: DataFrame, key: str, kind: T.DataType) -> Column:
-    """A test that holds for every key with ``HOT_KEY_SHARE`` of the rows, and for few others.
+    """A test that holds for every key with half a partition's share of the rows, and few others.
 
-    It comes from a one-pass sketch of the key column, which reports at most ``1 / HOT_KEY_SHARE``
-    keys. Keys are read as ``kind``, so the test means the same on both sides of a join.
+    It comes from a one-pass sketch of the key column, which reports at most two keys per shuffle
+    partition. Keys are read as ``kind``, so the test means the same on both sides of a join.
     """
     key_hash = F.xxhash64(named(key).try_cast(kind))
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_KEY_SHARE)
+    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
     return key_hash.isin(frequent)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Spread each hot key over all tasks, and copy its one lookup row to each of them."""
     is_hot = has_hot_key(rows, key, lookup.schema[key].dataType)
-    n_salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    n_salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
 
     # Unlike a random salt, this one is the same when a task is retried. A table's first column
     # tends to tell its rows apart, and the input partition spreads even equal rows.

@@ -1,7 +1,7 @@
 """Spark sessions and session settings."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -31,6 +31,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL options for the length of a block, then put the earlier values back."""
@@ -48,9 +53,19 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 
 
 def side_by_side[Result](
-    spark: SparkSession, steps: Sequence[Callable[[], Result]]
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 32
 ) -> list[Result]:
-    """Run independent steps at once, so that their many short Spark jobs fill each other's gaps."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in started]
+    """Run independent steps together, so that their many short Spark jobs fill each other's gaps.
+
+    Steps are taken only as places come free. After a failure, the running ones end and none starts.
+    """
+    started, running = [], set()
+    with ThreadPoolExecutor(at_once) as pool:
+        for step in steps:
+            if len(running) == at_once:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                if any(earlier.exception() for earlier in ended):
+                    break
+            started.append(pool.submit(inheritable_thread_target(spark)(step)))
+            running.add(started[-1])
+    return [step.result() for step in started]

@@ -30,6 +30,11 @@ class Measured:
     n_rows: int
     n_bytes: int
     totals: Mapping[str, Any]
+    folder: TransientFolder
+
+    def release(self) -> None:
+        """Free the table's space now. Nothing may read it afterwards."""
+        self.folder.remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,10 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as its :func:`scratch_scope`, or the application."""
-    folder = TransientFolder(spark, shared_folder(spark))
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -62,9 +64,7 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once, store it in scratch space and return it without its lineage."""
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored_in(_new_folder(df.sparkSession), df)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -77,11 +77,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def measure(df: DataFrame, **totals: Column) -> Measured:
     """Materialize a table and, in the same pass, find its size and any named aggregates."""
-    observation = Observation()
+    observation, folder = Observation(), _new_folder(df.sparkSession)
     figures = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes(df)), **totals}
-    stored = materialize(df.observe(observation, *[c.alias(name) for name, c in figures.items()]))
-    observed = observation.get
-    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes") or 0, observed)
+    watched = df.observe(observation, *[figure.alias(name) for name, figure in figures.items()])
+    stored, observed = _stored_in(folder, watched), observation.get
+    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes") or 0, observed, folder)
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -89,6 +89,18 @@ def row_bytes(df: DataFrame) -> Column:
     return F.expr(_size_sql(df.schema, ""))
 
 
+def _new_folder(spark: SparkSession) -> TransientFolder:
+    folder = TransientFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+def _stored_in(folder: TransientFolder, df: DataFrame) -> DataFrame:
+    df.write.parquet(path := f"{folder.path}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _size_sql(fields: T.StructType, prefix: str) -> str:
     terms = [f"{8 + 16 * len(fields)}L"]
     for field in fields:

@@ -14,6 +14,10 @@ from offermill.operators.dedup import keep_first
 from offermill.operators.history import price_spells
 from offermill.operators.joins import join_lookup
 from offermill.plans.marketplace_sql import PRICE_HISTORY
+from offermill.schemas import LONG
+from offermill.session import session_options
+from offermill.sources.filesystem import glob
+from offermill.sources.scratch import shared_folder
 from offermill.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_rows, plan_text, table, tuples
 
@@ -48,11 +52,18 @@ def test_a_salted_join_matches_keys_of_different_integer_types(spark):
 
 
 def test_price_spells_of_hot_and_ordinary_offers(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
+    monkeypatch.setattr(joins, "MIN_HOT_KEY_SHARE", 0.2)
     spells = price_spells(read_table(spark, awkward_dir, "product_hits"))
     assert_matches_sql(spells, awkward_dir, PRICE_HISTORY)
 
 
+def test_with_many_partitions_a_key_below_a_thousandth_of_the_rows_is_hot(spark):
+    rows = spark.range(60_000).select(F.expr("if(id % 1500 = 0, -1, id)").alias("key"))
+    with session_options(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        is_hot = joins.has_hot_key(rows.coalesce(1), "key", LONG)
+    assert rows.where(is_hot & (F.col("key") == -1)).count() == 40
+
+
 def test_positions_and_running_totals_carry_across_blocks(spark):
     values = random.Random(0).sample(range(10_000), 900)
     rows, order = table(spark, [(value,) for value in values], "value int"), [F.desc("value")]
@@ -93,7 +104,9 @@ def test_components_of_long_shuffled_paths_and_a_star(spark):
     edges = [pair for part in parts for pair in zip(part, part[1:])]
     edges += [(999, leaf) for leaf in range(500, 560)] + [(2000, 2000)]
     parts.append([*range(500, 560), 999])
+    before = glob(spark, f"{shared_folder(spark)}/offermill-*")
     roots = graph.connected_components(table(spark, edges, "a int, b int")).df
+    assert len(glob(spark, f"{shared_folder(spark)}/offermill-*")) == len(before) + 1
     expected = [(node, min(part)) for part in parts for node in part if node != min(part)]
     assert_rows(roots.select("node", "target"), expected)
 
