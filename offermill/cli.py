@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offermill import shop
 from offermill.jobs import load, modelling
-from offermill.jobs.chunked_load import ChunkedLoad
+from offermill.jobs.chunked_load import FILES_PER_CHUNK
 from offermill.jobs.crawl import adopt_folder, crawl
 from offermill.ml import offer_models
 from offermill.ml.early_stopping import MAX_ROUNDS
 from offermill.operators.profile import REPORT_WIDTH, summary_report
 from offermill.session import build_session
-from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.tables import read_table
 
 
@@ -37,15 +36,12 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Build a folder's catalog, by default from the page files in FOLDER/data."""
+    """Build a folder's catalog or finish a stopped build, by default from FOLDER/data."""
     if args.from_crawl:
-        catalog = load.load_crawl(spark, args.folder)
-    elif args.in_chunks:
-        job = ChunkedLoad(spark, args.folder)
-        job.run(read_page_files(spark, f"{args.folder}/{PAGES_SUBFOLDER}"))
-        catalog = job.publish()
+        catalog = load.load_crawl(spark, args.folder, narrow=args.narrow)
     else:
-        catalog = load.load_folder(spark, args.folder, args.rebuild)
+        options = {"narrow": args.narrow, "files_per_chunk": args.files_per_chunk}
+        catalog = load.load_folder(spark, args.folder, args.rebuild, **options)
     return f"{catalog.count():,} offers in the catalog"
 
 
@@ -95,9 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     commands["crawl"].add_argument("--adopt", help="the folder of a crawl that was kept as files")
 
     commands["load"].add_argument("folder")
+    commands["load"].add_argument("--files-per-chunk", type=int, default=FILES_PER_CHUNK)
+    commands["load"].add_argument("--narrow", action="store_true", help="shrink integer types")
     how = commands["load"].add_mutually_exclusive_group()
     how.add_argument("--rebuild", action="store_true", help="ignore a stored catalog")
-    how.add_argument("--in-chunks", action="store_true", help="store progress for a restart")
     how.add_argument("--from-crawl", action="store_true", help="read the folder's crawl instead")
 
     for name in ("summary", "train", "predict"):

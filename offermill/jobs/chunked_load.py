@@ -1,69 +1,116 @@
 """A load in chunks of files, which a restart continues instead of repeating."""
 
-import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.jobs.load import CatalogStore
+from offermill.jobs.catalog_store import CatalogStore
 from offermill.operators import catalog
 from offermill.operators.hits import first_hits
-from offermill.operators.joins import join_lookup
 from offermill.operators.ordering import with_position
 from offermill.operators.payloads import file_results
 from offermill.schemas import CATALOG, INT, LONG, REJECTED_PAGES, TEXT, record
+from offermill.session import session_options, side_by_side
+from offermill.sources.page_files import list_page_files, listing_in_place, read_listed_files
 from offermill.sources.parts import PartFolder
 from offermill.sources.scratch import materialize, measure, scratch_scope
+from offermill.sources.tables import name_table
 
 FILES_PER_CHUNK = 1000
 
-# Chunks are stored many to a Spark job: enough to fill a cluster, and so many that a large load
-# goes over its input a bounded number of times.
-MIN_CHUNKS_PER_JOB = 1000
-MAX_JOBS = 20
+# Each chunk is a Spark job of its own, with a thread that waits for it.
+MAX_CHUNKS_AT_ONCE = 64
 
 _PLAN = record(file_name=TEXT, chunk_no=LONG)
 _ROWS = record(record(chunk_no=LONG), REJECTED_PAGES, record(hit_pos=INT), CATALOG)
 
 
 class ChunkedLoad:
-    """The chunks of one load, kept in a folder.
+    """The chunks of the load that will become a folder's next catalog.
 
     Files are assigned to chunks once, in name order, and the assignment is stored: files that turn
-    up later form further chunks and shift nothing. A part of the plan or of the rows is numbered
-    by the last chunk it covers, so progress is known without reading any.
+    up later form further chunks and shift nothing. Every chunk is committed by itself, so a crash
+    costs only the chunks that were being written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_chunk: int = FILES_PER_CHUNK):
+        self.spark = spark
         self.files_per_chunk = files_per_chunk
-        self.plan = PartFolder(spark, f"{folder}/chunk_plan", _PLAN)
-        self.rows = PartFolder(spark, f"{folder}/chunks", _ROWS)
         self.store = CatalogStore(spark, folder)
+        work = f"{folder}/loads/{self.store.versions.last_number() + 1}"
+        self.plan = PartFolder(spark, f"{work}/plan", _PLAN)
+        self.rows = PartFolder(spark, f"{work}/chunks", _ROWS)
 
     @scratch_scope()
-    def run(self, files: DataFrame, max_chunks: int | None = None) -> range:
-        """Store the unfinished chunks, or the first ``max_chunks``, and return their numbers."""
-        self._assign_new_files(files)
-        pending = range(self.rows.last_number() + 1, self.plan.last_number() + 1)[:max_chunks]
-        step = max(MIN_CHUNKS_PER_JOB, math.ceil(len(pending) / MAX_JOBS))
-        for start in range(0, len(pending), step):
-            self._store_chunks(files, pending[start : start + step])
-        return pending
+    def run(self, files: DataFrame, max_chunks: int | None = None) -> list[int]:
+        """Store a table's unfinished chunks, or the first ``max_chunks``; gives their numbers.
+
+        A chunk's range of names reaches the scan, so a large table should be sorted by name.
+        """
+
+        def read(chunk: Sequence[Row]) -> DataFrame:
+            names = [row.file_name for row in chunk]
+            nearby = files.where(F.col("file_name").between(min(names), max(names)))
+            own = F.broadcast(name_table(self.spark, "file_name", names))
+            return nearby.join(own, "file_name", "semi")
+
+        return self._run(files.select("file_name"), read, max_chunks)
+
+    @scratch_scope()
+    def run_folder(self, folder: str, max_chunks: int | None = None) -> list[int]:
+        """Like :meth:`run` for a folder of page files. A chunk opens only its own files."""
+        listing = materialize(list_page_files(self.spark, folder))
+        with session_options(self.spark, listing_in_place(self.files_per_chunk)):
+            return self._run(listing, partial(read_listed_files, self.spark), max_chunks)
+
+    def unfinished(self) -> list[int]:
+        """The numbers of the planned chunks that are not stored."""
+        return sorted(set(range(self.plan.last_number() + 1)) - self.rows.finished().keys())
 
     def chunks(self) -> DataFrame:
         """The stored rows: ``chunk_no``, where the hit was found, and the catalog columns."""
         return catalog.hits_among(self.rows.read())
 
     @scratch_scope()
-    def publish(self) -> DataFrame:
+    def publish(self, narrow: bool = False) -> DataFrame:
         """Merge the stored chunks into the folder's catalog, and return it."""
-        if self.rows.last_number() < self.plan.last_number():
+        if self.unfinished():
             raise RuntimeError("the load has unfinished chunks; run it to the end first")
         self.store.rejected_pages.write(catalog.rejects_among(self.rows.read()))
         offers = first_hits(self.chunks(), catalog.FILE_ORDER).select(*CATALOG.names)
-        return self.store.publish(materialize(offers))
+        return self.store.publish(materialize(offers), narrow)
+
+    def _run(
+        self, listing: DataFrame, read: Callable[[Sequence[Row]], DataFrame], max_chunks: int | None
+    ) -> list[int]:
+        self._assign_new_files(listing)
+        pending = set(self.unfinished()[:max_chunks])
+        if not pending:
+            return []
+        # The names are fetched a partition at a time, as their chunks come up.
+        chunks = (
+            self.plan.read()
+            .where(F.col("chunk_no").between(min(pending), max(pending)))
+            .join(listing, "file_name", "left")
+            .groupBy("chunk_no")
+            .agg(F.collect_list(F.struct(*listing.columns)))
+            .toLocalIterator()
+        )
+
+        def store(number: int, chunk: Sequence[Row]) -> None:
+            pages = file_results(read(chunk)).withColumn("chunk_no", F.lit(number).cast(LONG))
+            rows = catalog.read_pages(pages, ["chunk_no", "file_name"], "file_text")
+            self.rows.write(catalog.without_later_hits(rows, catalog.FILE_ORDER), number)
+
+        steps = (partial(store, number, chunk) for number, chunk in chunks if number in pending)
+        at_once = min(self.spark.sparkContext.defaultParallelism, MAX_CHUNKS_AT_ONCE)
+        side_by_side(self.spark, steps, at_once)
+        return sorted(pending)
 
     def _assign_new_files(self, files: DataFrame) -> None:
+        """A part of the plan is numbered by its last chunk, so its end is known without reading."""
         names = measure(files.select("file_name").join(self.plan.read(), "file_name", "left_anti"))
         if not names.n_rows:
             return
@@ -72,16 +119,3 @@ class ChunkedLoad:
             "file_name", F.floor(F.col("file_no") / self.files_per_chunk).alias("chunk_no")
         )
         self.plan.write(plan, (start + names.n_rows - 1) // self.files_per_chunk)
-
-    def _store_chunks(self, files: DataFrame, numbers: range) -> None:
-        plan = measure(
-            self.plan.read().where(F.col("chunk_no").between(numbers[0], numbers[-1])),
-            first=F.min("file_name"),
-            last=F.max("file_name"),
-        )
-        # The range of names reaches the scan, so most other files are not even read.
-        nearby = files.where(F.col("file_name").between(plan.totals["first"], plan.totals["last"]))
-        pages = file_results(join_lookup(nearby, plan.df, "file_name", plan.n_bytes, "inner"))
-        rows = catalog.read_pages(pages, ["chunk_no", "file_name"], "file_text")
-        kept = catalog.without_later_hits(rows, catalog.FILE_ORDER, by=["chunk_no"])
-        self.rows.write(kept, numbers[-1])

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from offermill import shop
 from offermill.operators import listings, navigation
-from offermill.operators.joins import join_lookup
 from offermill.operators.records import conform
-from offermill.schemas import CRAWL_LEDGER, STORED_PAYLOADS
+from offermill.schemas import CRAWL_LEDGER, INT, STORED_PAYLOADS, TEXT, record
 from offermill.sources.filesystem import exists
 from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
-from offermill.sources.parts import PartFolder
+from offermill.sources.parts import PartFolder, TieredParts
 from offermill.sources.scratch import measure, scratch_scope
 
+_PAGE_KEYS = record(file_name=TEXT, sub_category=TEXT, page=INT)
+
 
 class CrawlStore:
     """A crawl's folder. ``payloads`` and ``ledger`` only grow, by parts that appear whole."""
@@ -22,18 +23,26 @@ class CrawlStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.payloads = PartFolder(spark, f"{folder}/payloads", STORED_PAYLOADS)
         self.ledger = PartFolder(spark, f"{folder}/ledger", CRAWL_LEDGER)
+        # Only the keys are merged into tiers, so a payload is never rewritten.
+        self.keys = TieredParts(spark, self.payloads.path, _PAGE_KEYS)
 
     def lacking(self, pages: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
         """The pages, one per key, that are not stored yet."""
-        return pages.join(self.payloads.read(), list(keys), "left_anti")
+        return pages.join(self.keys.read(), list(keys), "left_anti")
 
     def add_fetches(self, chosen: DataFrame, listing_pages: DataFrame) -> None:
         """Store the payloads of new pages, whose ``chosen`` rows each name a ``fetch_id``."""
         wanted = measure(chosen)
         if wanted.n_rows:
-            pages = listing_pages.select("fetch_id", "html")
-            fetched = join_lookup(pages, wanted.df, "fetch_id", wanted.n_bytes, "inner")
-            self._add(listings.with_payload(fetched), needs_repair=False)
+            self._add(listings.payloads_of(wanted, listing_pages), needs_repair=False)
+
+    @scratch_scope()
+    def land(
+        self, fetches: DataFrame, keys: Sequence[str], max_pages: int = shop.MAX_PAGES
+    ) -> None:
+        """Store the earliest accepted fetch of each page that is new."""
+        earliest = listings.earliest_fetches(listings.accepted_fetches(fetches, max_pages), keys)
+        self.add_fetches(self.lacking(earliest, keys), fetches)
 
     def adopt_files(self, files: DataFrame) -> None:
         """Take over an earlier crawl's saved files, except stored names, marked for repair."""
@@ -45,7 +54,7 @@ class CrawlStore:
 
     def _add(self, pages: DataFrame, needs_repair: bool) -> None:
         marked = pages.withColumn("needs_repair", F.lit(needs_repair))
-        self.payloads.write(conform(marked, STORED_PAYLOADS))
+        self.keys.write(conform(marked, STORED_PAYLOADS), self.keys.next_number())
 
 
 @scratch_scope()
@@ -67,7 +76,7 @@ def crawl(
     visits = measure(navigation.walk_site(links, site_url, store.ledger.read()))
     if visits.n_rows:
         paths = navigation.sub_category_paths(visits.df)
-        chosen = listings.pages_to_store(paths, listing_pages, store.payloads.read(), max_pages)
+        chosen = listings.pages_to_store(paths, listing_pages, store.keys.read(), max_pages)
         store.add_fetches(chosen, listing_pages)
         store.record_finished(visits.df)
     return store.payloads.read(after=last_part)
@@ -86,7 +95,6 @@ def adopt_folder(spark: SparkSession, earlier: str, folder: str) -> None:
             store.record_finished(lines.toDF(*CRAWL_LEDGER.names))
 
 
-@scratch_scope()
 def land_fetches(
     listing_pages: DataFrame,
     folder: str,
@@ -98,6 +106,5 @@ def land_fetches(
     Unlike :func:`crawl`, this ignores the category tree and gaps between pages.
     """
     store = CrawlStore(listing_pages.sparkSession, folder)
-    earliest = listings.earliest_fetches(listings.accepted_fetches(listing_pages, max_pages), keys)
-    store.add_fetches(store.lacking(earliest, keys), listing_pages)
+    store.land(listing_pages, keys, max_pages)
     return store.payloads.read()

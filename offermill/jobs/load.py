@@ -6,65 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill import shop
+from offermill.jobs.catalog_store import CatalogStore
+from offermill.jobs.chunked_load import FILES_PER_CHUNK, ChunkedLoad
 from offermill.jobs.crawl import CrawlStore, crawl
 from offermill.operators import catalog, payloads
-from offermill.operators.compaction import categorical_report, with_categorical_marks
 from offermill.operators.records import conform, stack_batches
 from offermill.schemas import CATALOG, CATALOG_CHUNKS, REJECTED_PAGES
-from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
-from offermill.sources.parts import PartFolder
+from offermill.sources.page_files import PAGES_SUBFOLDER
 from offermill.sources.scratch import materialize, measure, scratch_scope
 from offermill.sources.tables import spread_if_small
 
 
-class CatalogStore:
-    """A catalog's folder. Each load adds a version, and readers see the last whole one."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.versions = PartFolder(spark, f"{folder}/catalog", CATALOG)
-        self.rejected_pages = PartFolder(spark, f"{folder}/rejected_pages", REJECTED_PAGES)
-        self.rejected_rows = PartFolder(spark, f"{folder}/rejected_rows", CATALOG_CHUNKS)
-
-    def has_catalog(self) -> bool:
-        """Whether a version has been written to the end."""
-        return bool(self.versions.finished())
-
-    def read(self) -> DataFrame:
-        """The current catalog, with its categorical marks."""
-        return self.versions.read_last()
-
-    def publish(self, offers: DataFrame) -> DataFrame:
-        """Validate a table, mark its categorical columns and make it the current catalog.
-
-        The table is read twice, so it should be materialized. One count of its text columns both
-        proves ``object_id`` unique and decides the marks.
-        """
-        catalog.check_columns(offers)
-        report = {row.column_name: row for row in categorical_report(offers).collect()}
-        ids = report["object_id"]
-        if n_repeats := ids.n_rows - ids.n_uniques - min(ids.n_nulls, 1):
-            raise catalog.InvalidCatalogError(f"{n_repeats} rows repeat an object_id")
-        categoricals = {name for name, row in report.items() if row.is_categorical}
-        self.versions.write(with_categorical_marks(offers, categoricals))
-        return self.read()
-
+def load_folder(
+    spark: SparkSession,
+    folder: str,
+    rebuild: bool = False,
+    *,
+    narrow: bool = False,
+    files_per_chunk: int = FILES_PER_CHUNK,
+) -> DataFrame:
+    """The catalog of the page files in ``folder/data``, built once and then kept in ``folder``.
 
-def load_folder(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
-    """The catalog of the page files in ``folder/data``, built once and then kept in ``folder``."""
-    store = CatalogStore(spark, folder)
-    if store.has_catalog() and not rebuild:
-        return store.read()
-    pages = payloads.file_results(read_page_files(spark, f"{folder}/{PAGES_SUBFOLDER}"))
-    return _publish_pages(store, pages, ["file_name"], "file_text")
+    A build that was stopped goes on from its finished chunks. With ``narrow``, a new catalog's
+    integer columns get the narrowest types that hold them.
+    """
+    job = ChunkedLoad(spark, folder, files_per_chunk)
+    if job.store.has_catalog() and not rebuild:
+        return job.store.read()
+    job.run_folder(f"{folder}/{PAGES_SUBFOLDER}")
+    return job.publish(narrow)
 
 
-def load_crawl(spark: SparkSession, folder: str) -> DataFrame:
+@scratch_scope()
+def load_crawl(spark: SparkSession, folder: str, *, narrow: bool = False) -> DataFrame:
     """Build and store the catalog of the crawl in ``folder``; only adopted files are repaired."""
     parts = CrawlStore(spark, folder).payloads
     stored = spread_if_small(parts.read(), parts.path).withColumnRenamed("payload", "script")
     pages = payloads.repair_results(payloads.slice_results(stored, "script"), F.col("needs_repair"))
+    order = ["file_name", "sub_category"]
+    rows = catalog.read_pages(pages, order, "script")
+    kept = materialize(catalog.without_later_hits(rows, [*order, "hit_pos"]))
     store = CatalogStore(spark, folder)
-    return _publish_pages(store, pages, ["file_name", "sub_category"], "script")
+    store.rejected_pages.write(catalog.rejects_among(kept))
+    return store.publish(catalog.hits_among(kept).select(*CATALOG.names), narrow)
 
 
 def load_site(
@@ -114,17 +98,8 @@ def upsert_load(chunks: DataFrame, folder: str) -> DataFrame:
     The result is a new version, so the earlier catalog stays readable whatever happens midway.
     """
     store = CatalogStore(chunks.sparkSession, folder)
-    merged = materialize(catalog.upsert_offers(store.read(), catalog.identified_offers(chunks)))
+    stored = conform(store.read(), CATALOG)
+    merged = materialize(catalog.upsert_offers(stored, catalog.identified_offers(chunks)))
     store.rejected_rows.write(chunks.where(F.col("object_id").isNull()))
     store.publish(merged.drop("merge_action"))
     return merged
-
-
-@scratch_scope()
-def _publish_pages(
-    store: CatalogStore, pages: DataFrame, page_order: Sequence[str], original: str
-) -> DataFrame:
-    rows = catalog.read_pages(pages, page_order, original)
-    kept = materialize(catalog.without_later_hits(rows, [*page_order, "hit_pos"]))
-    store.rejected_pages.write(catalog.rejects_among(kept))
-    return store.publish(catalog.hits_among(kept).select(*CATALOG.names))

@@ -1,7 +1,7 @@
 """Fetched listing pages: which to accept, how far paging goes and what they hold.
 
-Decisions are made on narrow rows. A page's HTML or payload crosses a shuffle at most once, and
-only when that page is wanted.
+Decisions are made on narrow rows. A page's HTML never crosses a shuffle, and its payload at most
+once.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,9 @@ from offermill.functions.markup import has_match, select_values
 from offermill.functions.text import is_filled
 from offermill.operators.dedup import keep_first
 from offermill.operators.graph import follow_chains
+from offermill.operators.joins import can_broadcast
 from offermill.operators.payloads import hit_ids, slice_results
+from offermill.sources.scratch import Measured
 
 ACCEPTED = "accepted"
 FAILED = "failed"
@@ -34,13 +36,11 @@ def with_verdict(fetches: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFra
     A fetch that ended outside its sub-category is refused because the shop sends requests past
     the last page elsewhere, and paging would never end.
     """
-    answered = (F.col("status") < 400) & is_filled(F.col("html"))
-    stayed = F.col("final_url").contains(F.col("sub_category"))
     verdict = (
         F.when(~F.col("page").between(1, max_pages), OVER_LIMIT)
-        .when(~answered.eqNullSafe(True), FAILED)
+        .when(~_answered().eqNullSafe(True), FAILED)
         .when(has_match(F.col("html"), shop.NO_RESULTS_NOTICE), NO_RESULTS)
-        .when(~stayed.eqNullSafe(True), REDIRECTED)
+        .when(~_stayed().eqNullSafe(True), REDIRECTED)
         .otherwise(ACCEPTED)
     )
     return fetches.withColumn("verdict", verdict)
@@ -69,6 +69,18 @@ def with_payload(fetches: DataFrame) -> DataFrame:
     return scripts.withColumns(columns).drop("html")
 
 
+def payloads_of(wanted: Measured, fetches: DataFrame) -> DataFrame:
+    """Add the payload to rows that each name the ``fetch_id`` of an accepted fetch.
+
+    If they are too many to broadcast, every fetch that may have been accepted is reduced to its
+    payload before the join.
+    """
+    pages = fetches.where(_answered() & _stayed()).select("fetch_id", "html")
+    if can_broadcast(wanted.n_bytes):
+        return with_payload(pages.join(F.broadcast(wanted.df), "fetch_id"))
+    return with_payload(pages).join(wanted.df, "fetch_id")
+
+
 def request_plan(fetches: DataFrame, site_url: str, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     """Each sub-category's pages up to one past the highest fetched, with their fetch counts."""
     sub_category, page = map(F.col, PAGE_KEY)
@@ -201,5 +213,13 @@ def redirect_ends(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _answered() -> Column:
+    return (F.col("status") < 400) & is_filled(F.col("html"))
+
+
+def _stayed() -> Column:
+    return F.col("final_url").contains(F.col("sub_category"))
+
+
 def _in_page_order() -> WindowSpec:
     return Window.partitionBy("sub_category").orderBy("page")

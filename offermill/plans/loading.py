@@ -24,7 +24,7 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_chunks_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one chunk of files, stop, let a fresh job load the rest, and list the stored chunks."""
-    files, folder = page_files(spark, data_dir), scratch_folder(spark)
+    files, folder = read_table(spark, data_dir, "page_files"), scratch_folder(spark)
     ChunkedLoad(spark, folder).run(files, max_chunks=1)
     restarted = ChunkedLoad(spark, folder)
     restarted.run(files)

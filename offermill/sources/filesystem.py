@@ -1,10 +1,13 @@
 """File metadata through the session's Hadoop client, so any path that Spark can read works."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_URIS_PER_TASK = 5000
+
 
 class TransientFolder:
     """A new folder with a name of its own. It lasts no longer than the application."""
@@ -52,16 +55,35 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise OSError(f"cannot move {path} to {destination}")
 
 
+def files_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of a folder's own files whose names match a glob pattern."""
+    filesystem, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
+    found = filesystem.globStatus(location) or []
+    return [status.getPath().toString() for status in found if status.isFile()]
+
+
+def literal_glob(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def copy(spark: SparkSession, path: str, destination: str) -> None:
+    """Copy a file, also between file systems."""
+    places = *_resolve(spark, path), *_resolve(spark, destination)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
     """The URIs that Spark listed for a file scan, as a table ``(uri)``, and their number.
 
-    This is ``scan.inputFiles()`` without carrying each name into Python and back.
+    Each task gets a slice of Spark's own list, so the names enter neither Python nor a query plan.
     """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    table = DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)
-    return table.toDF("uri"), uris.size()
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
+    slices = spark._jsc.parallelize(uris, len(uris) // _URIS_PER_TASK + 1).rdd()
+    table = spark._jsparkSession.createDataset(slices, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri"), len(uris)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

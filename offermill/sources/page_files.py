@@ -1,19 +1,28 @@
 """Folders with one UTF-8 file per saved page, seen as tables ``(file_name, file_text)``."""
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offermill.schemas import BYTES, LONG, TEXT, record
-from offermill.sources.filesystem import listed_files, make_folder
-from offermill.sources.tables import ANY_FILE_AGE
+from offermill.schemas import BYTES, LONG, PAGE_FILES, TEXT, record
+from offermill.sources.filesystem import (
+    copy,
+    files_matching,
+    listed_files,
+    literal_glob,
+    make_folder,
+)
+from offermill.sources.scratch import scratch_folder
+from offermill.sources.tables import ANY_FILE_AGE, small_table
 
 PAGES_SUBFOLDER = "data"
 FILES_PER_TASK = 1000
@@ -23,22 +32,49 @@ FILES_PER_TASK = 1000
 _ENCODED = "encoded~"
 _AWKWARD_NAME = re.compile(rf"\A(?:[_.]|{_ENCODED}|\Z)|[\x00-\x1f/:\\*?\[\]{{}}]|\._COPYING_\Z")
 
+# Markers, checksums and half-written files, which lie among pages but are none.
+_BOOKKEEPING_NAME = re.compile(r"_SUCCESS|\..*\.crc|\.draft-[0-9a-f]{32}|.*\._COPYING_")
+
 _BINARY_FILE = record(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=BYTES)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each file of a folder whole, empty files too. Hidden files are passed over."""
-    filled, empty = _filled_and_empty_files(spark, folder)
-    return filled.union(empty)
+    """Read each file of a folder whole, also those that are empty or start with '_' or '.'."""
+    scan = _scan(spark, [folder, *_visible_copies(spark, folder)])
+    empty, n_files = _empty_files(scan)
+    return _as_page_files(scan, n_files).union(empty)
+
+
+def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, path)`` for the same files, without opening them. An empty one has no path."""
+    scan = _scan(spark, [folder, *_visible_copies(spark, folder)])
+    filled = scan.select(_name_in_uri(F.col("_metadata.file_name")), "path")
+    return filled.union(_empty_files(scan)[0].select("file_name", F.lit(None)))
+
 
+def read_listed_files(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
+    """Read the files that some rows of :func:`list_page_files` name."""
+    empty = small_table(spark, [(name, "") for name, path in listed if not path], PAGE_FILES)
+    paths = [path for _, path in listed if path]
+    # One projection over both kinds of files keeps later steps from being planned twice.
+    files = _as_page_files(_scan(spark, paths), len(paths)).union(empty) if paths else empty
+    return files.coalesce(_n_tasks(spark, len(listed)))
 
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Only the empty files of a folder, found without opening any file."""
-    return _filled_and_empty_files(spark, folder)[1]
+
+def read_unstreamed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder that :func:`stream_page_files` does not show."""
+    empty, _ = _empty_files(_scan(spark, [folder]))
+    hidden = [read_page_files(spark, copies) for copies in _visible_copies(spark, folder)]
+    return reduce(DataFrame.union, hidden, empty)
+
+
+def listing_in_place(n_files: int) -> dict[str, str]:
+    """The option that stops Spark from starting a task per named file just to find its size."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(n_files)}
 
 
 def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The non-empty files of a folder as a stream; none is skipped for being old."""
+    """A folder's files as a stream, however old, less the empty ones and those Spark hides."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return _as_page_files(reader.load(folder), files_per_batch)
@@ -77,20 +113,39 @@ def _name_on_disk(name: str) -> str:
     return name
 
 
-def _filled_and_empty_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Spark lists an empty file but gives no row for it, so those are found by difference."""
-    scan = spark.read.format("binaryFile").load(folder)
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load([literal_glob(path) for path in paths])
+
+
+def _visible_copies(spark: SparkSession, folder: str) -> list[str]:
+    """If Spark would hide some of a folder's pages, a scratch folder with renamed copies."""
+    hidden = {posixpath.basename(path): path for path in files_matching(spark, folder, "[_.]*")}
+    pages = [name for name in hidden if not _BOOKKEEPING_NAME.fullmatch(name)]
+    if not pages:
+        return []
+    copies = scratch_folder(spark)
+    for name in pages:
+        copy(spark, hidden[name], f"{copies}/{_name_on_disk(name)}")
+    return [copies]
+
+
+def _empty_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """Spark lists an empty file but gives no row for it. Also gives the number of all files."""
     listed, n_files = listed_files(scan)
-    filled = _as_page_files(scan, n_files)
     names = listed.select(_name_in_uri(F.substring_index("uri", "/", -1)))
-    return filled, names.join(filled, "file_name", "left_anti").withColumn("file_text", F.lit(""))
+    empty = names.join(_as_page_files(scan, n_files), "file_name", "left_anti")
+    return empty.withColumn("file_text", F.lit("")), n_files
 
 
 def _as_page_files(scan: DataFrame, n_files: int) -> DataFrame:
-    # Spark prices opening a file at megabytes, which would give a task only a few dozen pages.
-    n_tasks = max(scan.sparkSession.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
     name = _name_in_uri(F.col("_metadata.file_name"))
-    return scan.select(name, F.col("content").cast(TEXT).alias("file_text")).coalesce(n_tasks)
+    files = scan.select(name, F.col("content").cast(TEXT).alias("file_text"))
+    return files.coalesce(_n_tasks(scan.sparkSession, n_files))
+
+
+def _n_tasks(spark: SparkSession, n_files: int) -> int:
+    # Spark prices opening a file at megabytes, which would give a task only a few dozen pages.
+    return max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
 
 
 def _name_in_uri(segment: Column) -> Column:

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Callable, Sequence
+from itertools import batched, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from pyspark.sql import types as T
 
 from offermill.sources.filesystem import glob
 
+# A part's number has this many decimal digits, and each tier above the parts drops the last one.
+_DIGITS = 10
+_PARTS_PER_MERGE = 10
+
 
 class PartFolder:
     """Numbered Parquet parts, each visible only once it is whole.
@@ -23,11 +29,21 @@ class PartFolder:
         self.path = path
         self.schema = schema
 
-    def finished(self) -> dict[int, str]:
-        """The path of each whole part, by its number."""
-        folders = map(posixpath.dirname, glob(self.spark, f"{self.path}/part-*/_SUCCESS"))
+    def finished(self, prefix: str = "") -> dict[int, str]:
+        """The path of each whole part, by its number; or of those whose digits start so."""
+        folders = map(posixpath.dirname, glob(self.spark, f"{self.path}/part-{prefix}*/_SUCCESS"))
         return {int(posixpath.basename(folder).split("-")[1]): folder for folder in folders}
 
+    def finished_from(self, first: int) -> list[str]:
+        """The paths of the whole parts from a number up to the first gap, fetched ten at a time."""
+        paths, nearby = [], {}
+        for number in count(first):
+            if number == first or number % 10 == 0:
+                nearby = self.finished(f"{number:0{_DIGITS}d}"[:-1])
+            if number not in nearby:
+                return paths
+            paths.append(nearby[number])
+
     def last_number(self) -> int:
         """The highest number of a whole part, or -1."""
         return max(self.finished(), default=-1)
@@ -36,7 +52,7 @@ class PartFolder:
         """Add a part, by default the next. Returns False, writing nothing, if it is there."""
         if number is None:
             number = self.last_number() + 1
-        attempts = f"{self.path}/part-{number:010d}"
+        attempts = f"{self.path}/part-{number:0{_DIGITS}d}"
         if glob(self.spark, f"{attempts}-*/_SUCCESS"):
             return False
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -45,7 +61,10 @@ class PartFolder:
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of all parts numbered above ``after``, for parts that add to each other."""
-        paths = [path for number, path in self.finished().items() if number > after]
+        return self.read_paths([path for n, path in self.finished().items() if n > after])
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of the parts at these paths, if any."""
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
 
     def read_last(self) -> DataFrame:
@@ -56,3 +75,64 @@ class PartFolder:
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)
+
+
+class TieredParts:
+    """Parts numbered from 0 without gaps, of which a reader opens few however many there are.
+
+    Every ten parts are merged into one part of the next tier. With n parts, a reader opens at most
+    9 log10(n) and a row is rewritten log10(n) times. ``merge`` may reduce rows, but must give the
+    same result in steps as at once. The schema may name only some of the parts' columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.parts = PartFolder(spark, path, schema)
+        self.merge = merge
+        upper = (PartFolder(spark, f"{path}.tiers/{n}", schema) for n in range(1, _DIGITS))
+        self._tiers = [self.parts, *upper]
+
+    def write(self, rows: DataFrame, number: int) -> bool:
+        """Add a part. Returns False, without computing the rows, if it is there."""
+        is_new = self.parts.write(rows, number)
+        if (number + 1) % _PARTS_PER_MERGE == 0:
+            self._merge_tiers()
+        return is_new
+
+    def next_number(self) -> int:
+        """The number of whole parts."""
+        first, paths = self._unmerged()[0]
+        return first + len(paths)
+
+    def read(self) -> DataFrame:
+        """The merged rows of all parts."""
+        paths = [path for _, own in self._unmerged() for path in own]
+        return self.merge(self.parts.read_paths(paths))
+
+    def superseded(self) -> list[str]:
+        """The paths that :meth:`read` no longer needs, for whoever expires old files."""
+        tiers = zip(self._tiers, self._unmerged())
+        return [p for tier, (first, _) in tiers for n, p in tier.finished().items() if n < first]
+
+    def _unmerged(self) -> list[tuple[int, list[str]]]:
+        """Per tier in use, the first number that no higher tier covers and the paths from there."""
+        height = 1 + len(glob(self.parts.spark, f"{self.parts.path}.tiers/*"))
+        tiers, first = [], 0
+        for tier in reversed(self._tiers[:height]):
+            tiers.insert(0, (first, paths := tier.finished_from(first)))
+            first = (first + len(paths)) * _PARTS_PER_MERGE
+        return tiers
+
+    def _merge_tiers(self) -> None:
+        for height, upper in enumerate(self._tiers[1:]):
+            first, paths = self._unmerged()[height]
+            tens = [ten for ten in batched(paths, _PARTS_PER_MERGE) if len(ten) == _PARTS_PER_MERGE]
+            if not tens:
+                return
+            for number, ten in enumerate(tens, start=first // _PARTS_PER_MERGE):
+                upper.write(self.merge(upper.read_paths(ten)).hint("rebalance"), number)

@@ -4,7 +4,7 @@ No job uses a watermark. A crawl's late rows are as good as any others, so none
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from offermill.operators.dedup import keep_first
 from offermill.schemas import LONG, record
 from offermill.session import session_options
-from offermill.sources.parts import PartFolder
-
-BATCHES_PER_SNAPSHOT = 50
+from offermill.sources.parts import TieredParts
 
 
 class StreamJob(ABC):
@@ -56,37 +54,17 @@ class StreamJob(ABC):
         return query
 
 
-class UpsertTable:
+class UpsertTable(TieredParts):
     """A keyed table on plain Parquet, where a batch costs only the rows that it changes.
 
-    Each batch is stored once under its id, and ``merge`` reduces any rows to one per key on
-    reading. Now and then the merged table is stored too, so a reader needs few batches.
+    Each batch is a part, and ``merge`` reduces any rows to the current one of each key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        merge: Callable[[DataFrame], DataFrame],
-    ):
-        self.changes = PartFolder(spark, f"{path}/changes", schema)
-        self.snapshots = PartFolder(spark, f"{path}/snapshots", schema)
-        self.merge = merge
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is a replay of one that is stored."""
-        if not self.changes.write(rows, batch_id):
+        if not self.write(rows, batch_id):
             # A stream's state only moves on when its batch is computed.
             rows.write.format("noop").mode("append").save()
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self.snapshots.write(self.read(), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        covered = self.snapshots.last_number()
-        snapshot = self.snapshots.read(after=covered - 1)
-        return self.merge(snapshot.union(self.changes.read(after=covered)))
 
 
 class RunningAggregate(StreamJob):

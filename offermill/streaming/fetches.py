@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offermill import shop
-from offermill.jobs.crawl import CrawlStore, land_fetches
+from offermill.jobs.crawl import CrawlStore
 from offermill.operators.listings import PAGE_KEY, VERDICTS, is_accepted, with_verdict
 from offermill.schemas import INSTANT, INT, LONG, TEXT, record
 from offermill.streaming.base import RunningAggregate, StreamJob
@@ -25,7 +25,7 @@ class PayloadLanding(StreamJob):
         return CrawlStore(self.spark, self.folder).payloads.read()
 
     def _store(self, fetches: DataFrame, _batch_id: int) -> None:
-        land_fetches(fetches, self.folder, PAGE_KEY)
+        CrawlStore(fetches.sparkSession, self.folder).land(fetches, PAGE_KEY)
 
 
 class PaginationProgress(RunningAggregate):

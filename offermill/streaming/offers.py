@@ -24,8 +24,8 @@ from offermill.schemas import (
     record,
 )
 from offermill.session import session_options
-from offermill.sources.page_files import read_empty_files, stream_page_files
-from offermill.sources.parts import PartFolder
+from offermill.sources.page_files import listing_in_place, read_unstreamed_files, stream_page_files
+from offermill.sources.parts import TieredParts
 from offermill.sources.scratch import measure, scratch_scope
 from offermill.streaming.base import StreamJob, UpsertTable
 
@@ -43,34 +43,32 @@ class CatalogIngest(StreamJob):
         super().__init__(spark, folder)
         schema = record(record(file_name=TEXT, hit_pos=INT), CATALOG)
         self.hits = UpsertTable(spark, f"{folder}/ingested_hits", schema, self._first_hits)
-        self.rejected_pages = PartFolder(spark, f"{folder}/ingest_rejects", REJECTED_PAGES)
-        self.empty_pages = PartFolder(spark, f"{folder}/ingest_rejects/empty", REJECTED_PAGES)
+        self.rejected_pages = TieredParts(spark, f"{folder}/ingest_rejects", REJECTED_PAGES)
+        parsed = record(REJECTED_PAGES, record(hit_pos=INT), CATALOG)
+        self.unstreamed = TieredParts(spark, f"{folder}/unstreamed_files", parsed)
 
     @scratch_scope()
     def ingest(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Catch up with the files in a folder. Empty ones, which no stream shows, are rejected."""
-        # Spark would otherwise start one task per file of a batch just to look up its size.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(files_per_batch)}
-        with session_options(self.spark, listing):
+        """Catch up with a folder's files, also the empty and hidden ones that no stream shows."""
+        with session_options(self.spark, listing_in_place(files_per_batch)):
             query = self.catch_up(stream_page_files(self.spark, inbox, files_per_batch))
 
-        empty = read_empty_files(self.spark, inbox)
-        unrecorded = measure(empty.join(self.empty_pages.read(), "file_name", "left_anti"))
+        others = read_unstreamed_files(self.spark, inbox)
+        unrecorded = measure(others.join(self.unstreamed.read(), "file_name", "left_anti"))
         if unrecorded.n_rows:
-            rejected = unrecorded.df.select("file_name", F.lit(NO_PAYLOAD), "file_text")
-            self.empty_pages.write(rejected.toDF(*REJECTED_PAGES.names))
+            self.unstreamed.write(self._parsed(unrecorded.df), self.unstreamed.next_number())
         return query
 
     def rejects(self) -> DataFrame:
         """The files that could not be read, each with its reason and text."""
-        return self.rejected_pages.read().union(self.empty_pages.read())
+        return self.rejected_pages.read().union(catalog.rejects_among(self.unstreamed.read()))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = catalog.read_pages(file_results(stream), ["file_name"], "file_text")
-        return rows.writeStream.foreachBatch(self._store)
+        return self._parsed(stream).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self.hits.read().select(*CATALOG.names)
+        hits = self.hits.read().unionByName(catalog.hits_among(self.unstreamed.read()))
+        return self._first_hits(hits).select(*CATALOG.names)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
@@ -80,6 +78,10 @@ class CatalogIngest(StreamJob):
         finally:
             rows.unpersist()
 
+    @staticmethod
+    def _parsed(files: DataFrame) -> DataFrame:
+        return catalog.read_pages(file_results(files), ["file_name"], "file_text")
+
     @staticmethod
     def _first_hits(hits: DataFrame) -> DataFrame:
         return first_hits(hits, catalog.FILE_ORDER)
@@ -104,7 +106,7 @@ class LatestOffers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.offers = UpsertTable(spark, f"{folder}/latest_offers", self.schema, self._merge)
-        self.rejected_hits = PartFolder(spark, f"{folder}/rejected_hits", PRODUCT_HITS)
+        self.rejected_hits = TieredParts(spark, f"{folder}/rejected_hits", PRODUCT_HITS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._store)
@@ -131,7 +133,7 @@ class LatestOffers(StreamJob):
 class SellerEncodings(StreamJob):
     """The per-seller count and mean price lookups, with each ``hit_id`` counted once.
 
-    A hit may be redelivered at any time, so every hit is remembered. That state grows with the
+    A hit may be redelivered at any time, so every id is remembered. That state grows with the
     stream and is kept in RocksDB, off the heap. Each batch adds its new hits' totals to the table.
     """
 
@@ -149,15 +151,8 @@ class SellerEncodings(StreamJob):
         self.totals = UpsertTable(spark, f"{folder}/seller_totals", schema, self._add_up)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Unlike dropDuplicates, an aggregate merges copies before the shuffle. The clock stands
-        # still during a batch, so a hit is new as long as all its deliveries carry the same time.
-        hits = (
-            stream.where(F.col("seller_name").isNotNull())
-            .withColumn("delivered_at", F.current_timestamp())
-            .groupBy(*self.columns)
-            .agg((F.min("delivered_at") == F.max("delivered_at")).alias("is_new"))
-        )
-        return hits.writeStream.outputMode("update").foreachBatch(self._store)
+        hits = stream.where(F.col("seller_name").isNotNull()).select(*self.columns)
+        return hits.dropDuplicates(["hit_id"]).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self.totals.read().select(
@@ -168,7 +163,7 @@ class SellerEncodings(StreamJob):
 
     def _store(self, hits: DataFrame, batch_id: int) -> None:
         price = finite_or_null(F.col("price"))
-        new_hits = hits.where("is_new").withColumns(
+        new_hits = hits.withColumns(
             {"n_hits": F.lit(1), "n_prices": price.isNotNull().cast(INT), "price_sum": price}
         )
         self.totals.upsert(self._add_up(new_hits), batch_id)
@@ -187,7 +182,7 @@ class PriceScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self.model = load_model(spark, model_path)
-        self.predictions = PartFolder(spark, f"{folder}/predictions", self.schema)
+        self.predictions = TieredParts(spark, f"{folder}/predictions", self.schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         scored = self.model.transform(with_price_label(stream)).select(*self.schema.names)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -83,6 +84,13 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df):
+    """The names of the columns that cross a shuffle in the plan of a DataFrame."""
+    utilities = df.sparkSession._jvm.PythonSQLUtils
+    plan = utilities.explainString(df._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
 def file_stamps(folder):
     """Each file below a folder with its modification time, to show that none was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -30,5 +30,5 @@ def test_from_fetched_pages_to_scored_offers(spark, sample_dir, folder, capsys):
 def test_loading_a_folder_of_files_in_chunks(spark, folder, capsys):
     Path(folder, "data").mkdir()
     Path(folder, "data", "oak-page-1.json").write_text(hits_file({"objectID": "1"}, {}))
-    main(["load", folder, "--in-chunks"])
+    main(["load", folder, "--files-per-chunk", "1", "--narrow"])
     assert capsys.readouterr().out == "2 offers in the catalog\n"

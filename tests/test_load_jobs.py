@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offermill.jobs import load
@@ -11,7 +12,16 @@ from offermill.operators.catalog import InvalidCatalogError, catalog_from_files
 from offermill.operators.compaction import categorical_columns
 from offermill.operators.records import conform
 from offermill.schemas import CATALOG, CATALOG_CHUNKS
-from tests.helpers import assert_rows, file_stamps, hits_file, page_table, table, tuples
+from offermill.sources.parts import PartFolder
+from tests.helpers import (
+    assert_rows,
+    file_stamps,
+    hits_file,
+    page_table,
+    shuffled_columns,
+    table,
+    tuples,
+)
 
 
 def offer(object_id, price):
@@ -108,13 +118,13 @@ def test_an_upsert_sets_aside_rows_without_id_and_can_be_stopped_or_repeated(spa
 def test_a_restarted_chunked_load_neither_reads_nor_rewrites_finished_chunks(spark, folder):
     files = page_table(spark, FILES).repartition(2)
     job = ChunkedLoad(spark, folder, files_per_chunk=2)
-    assert job.run(files, max_chunks=2) == range(2)
+    assert job.run(files, max_chunks=2) == [0, 1]
     with pytest.raises(RuntimeError, match="unfinished"):
         job.publish()
 
     finished = file_stamps(folder)
     guarded = F.when(files.file_name == "e.json", files.file_text).otherwise(F.raise_error("read"))
-    assert job.run(files.withColumn("file_text", guarded)) == range(2, 3)
+    assert job.run(files.withColumn("file_text", guarded)) == [2]
     assert not job.run(files)
     assert finished.items() < file_stamps(folder).items()
 
@@ -129,6 +139,46 @@ def test_a_half_written_chunk_is_redone_and_late_files_shift_no_chunk(spark, fol
     job.run(page_table(spark, FILES), max_chunks=1)
     leave_unfinished(job.rows)
 
-    assert job.run(page_table(spark, FILES | {"0.json": hits_file(offer("3", 9))})) == range(3)
+    assert job.run(page_table(spark, FILES | {"0.json": hits_file(offer("3", 9))})) == [0, 1, 2]
     assert_rows(job.chunks().groupBy("chunk_no").count(), [(0, 3), (1, 2), (2, 1)])
     assert_rows(prices(job.publish()), [*PRICES[:3], ("3", 9.0)])
+
+
+def test_a_crash_in_one_chunk_costs_no_other_and_no_text_is_shuffled(
+    spark, folder, as_if_large, monkeypatch
+):
+    shuffled, write = set(), PartFolder.write
+
+    def watched(parts, rows, number=None):
+        shuffled.update(shuffled_columns(rows))
+        return write(parts, rows, number)
+
+    def unreadable(*names):
+        text = F.when(F.col("file_name").isin(*names), F.raise_error("unreadable"))
+        return files.withColumn("file_text", text.otherwise(F.col("file_text")))
+
+    monkeypatch.setattr(PartFolder, "write", watched)
+    page_table(spark, FILES).write.parquet(f"{folder}/files")
+    files = spark.read.parquet(f"{folder}/files")
+    with pytest.raises(PySparkException, match="unreadable"):
+        ChunkedLoad(spark, folder, files_per_chunk=2).run(unreadable("e.json"))
+
+    job, finished = ChunkedLoad(spark, folder, files_per_chunk=2), file_stamps(folder)
+    assert job.run(unreadable(*list(FILES)[:4])) == [2]
+    assert finished.items() < file_stamps(folder).items()
+    assert_rows(prices(job.publish()), PRICES)
+    assert "object_id" in shuffled and not {"file_text", "payload"} & shuffled
+
+
+def test_the_default_load_resumes_reads_any_name_and_can_narrow_integers(spark, folder):
+    awkward = {
+        "_a-page-1.json": hits_file(offer("8", 8)),
+        "z [1]{*} %41.json": hits_file(offer("9", 9)),
+    }
+    save_files(folder, FILES | awkward)
+    assert ChunkedLoad(spark, folder, 2).run_folder(f"{folder}/data", max_chunks=1) == [0]
+    save_files(folder, {"a.json": "changed after its chunk was finished"})
+
+    catalog = load.load_folder(spark, folder, narrow=True, files_per_chunk=2)
+    assert_rows(prices(catalog), [*PRICES, ("8", 8.0), ("9", 9.0)])
+    assert dict(catalog.dtypes)["n_thumbnails"] == "tinyint"

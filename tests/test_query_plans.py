@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from offermill.operators import listings
 from offermill.plans import crawling, encoding, loading, marketplace, parsing, profiling
 from offermill.sources import tables
-from tests.helpers import plan_text
+from offermill.sources.scratch import measure
+from tests.helpers import plan_text, shuffled_columns
 
 
 @pytest.fixture
@@ -73,3 +75,10 @@ def test_scans_read_only_the_columns_in_use(plan):
     text = plan(profiling.approx_seller_products)
     assert "struct<crawled_at:timestamp_ntz,object_id:string,seller_name:string>" in text
     assert "html" not in plan(crawling.page_requests)
+
+
+def test_html_crosses_no_shuffle_when_the_wanted_pages_are_many(spark, awkward_dir, as_if_large):
+    fetches = tables.read_table(spark, awkward_dir, "listing_pages")
+    chosen = listings.earliest_fetches(listings.accepted_fetches(fetches))
+    shuffled = shuffled_columns(listings.payloads_of(measure(chosen), fetches))
+    assert "payload" in shuffled and "html" not in shuffled | shuffled_columns(chosen)

@@ -8,8 +8,8 @@ from offermill.schemas import LONG, record
 from offermill.sources import scratch
 from offermill.sources.filesystem import exists
 from offermill.sources.page_files import read_page_files, write_page_files
-from offermill.sources.parts import PartFolder
-from tests.helpers import assert_rows, page_table, table
+from offermill.sources.parts import PartFolder, TieredParts
+from tests.helpers import assert_rows, file_stamps, page_table, table
 
 
 def test_a_part_counts_only_when_it_is_whole_and_is_written_once(spark, tmp_path):
@@ -25,8 +25,35 @@ def test_a_part_counts_only_when_it_is_whole_and_is_written_once(spark, tmp_path
     assert_rows(parts.read_last(), [(20,)])
 
 
+def test_many_parts_are_read_through_few_and_old_tiers_are_not_rewritten(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def batch(number):
+        return table(spark, [(number % 2, number)], schema)
+
+    schema = record(key=LONG, n=LONG)
+    totals = TieredParts(spark, str(tmp_path / "totals"), schema, add_up)
+    for number in range(10):
+        totals.write(batch(number), number)
+    # As after a crash during the merge: the parts still count, and the replay merges them.
+    next(tmp_path.glob("totals.tiers/1/*/_SUCCESS")).unlink()
+    assert_rows(totals.read(), [(0, 20), (1, 25)])
+    assert not totals.write(batch(9), 9)
+
+    earlier = file_stamps(tmp_path)
+    while (number := totals.next_number()) < 32:
+        totals.write(batch(number), number)
+    assert earlier.items() < file_stamps(tmp_path).items()
+    assert_rows(totals.read(), [(0, 240), (1, 256)])
+    in_use = {Path(uri).parent.name for uri in totals.read().inputFiles()}
+    superseded = {Path(path).name for path in totals.superseded()}
+    assert (len(in_use), len(superseded), in_use & superseded) == (5, 30, set())
+
+
 def test_a_folder_of_pages_is_read_whole_under_exact_names(spark, tmp_path):
     files = {"a+b%20c&d.json": "one\r\ntwo\n", "é x.json": "", "Copy": "é", "copy": "é"}
+    files |= {"_a-page-1.json": "a", ".b-page-1.json": "b", "_empty": ""}
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     (tmp_path / "_SUCCESS").touch()

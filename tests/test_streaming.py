@@ -9,7 +9,6 @@ import pytest
 from offermill.jobs.modelling import NotFittedError
 from offermill.schemas import LISTING_PAGES, PRODUCT_HITS
 from offermill.sources.tables import stream_table
-from offermill.streaming import base
 from offermill.streaming.fetches import FetchHealth, PaginationProgress, PayloadLanding
 from offermill.streaming.offers import CatalogIngest, LatestOffers, PriceScoring, SellerEncodings
 from tests.helpers import NOON, assert_rows, fetch, hits_file, table, tuples
@@ -72,15 +71,13 @@ def test_a_landed_page_never_changes(spark, folder):
     assert_rows(stored.select("page", "fetch_id"), [(1, 5), (2, 7)])
 
 
-def test_a_late_hit_moves_first_seen_but_replaces_no_newer_hit(spark, folder, monkeypatch):
-    monkeypatch.setattr(base, "BATCHES_PER_SNAPSHOT", 2)
+def test_a_late_hit_moves_first_seen_but_replaces_no_newer_hit(spark, folder):
     feed = Feed(spark, folder, LatestOffers, PRODUCT_HITS)
     feed.deliver(hit(1, "a", 5.0), hit(2, "a", math.nan), hit(3, None, 1.0), hit(4, "b", 1.0))
     feed.deliver(hit(9, "a", 4.0, LAST_YEAR))
     offers = feed.deliver(hit(1, "a", 5.0), hit(5, "b", 2.0)).drop("seller_name", "on_sale")
 
     assert_rows(offers, [("a", 2, None, LAST_YEAR, NOON), ("b", 5, 2.0, NOON, NOON)])
-    assert len({uri.rsplit("/", 1)[0] for uri in offers.inputFiles()}) == 2
     assert_rows(feed.job.rejected_hits.read().select("hit_id"), [(3,)])
 
 
@@ -108,11 +105,11 @@ def test_a_late_file_with_an_earlier_name_takes_over_its_offers(spark, folder):
     assert deliver(b=priced("1", 2), c=priced("2", 3), d="[]") == [2, 1]
     assert deliver(a=priced("1", 1), e=priced("2", 5)) == [2]
     forget_last_commit(folder)
-    deliver(f="")
+    deliver(f="", _g=priced("3", 7))
     assert deliver() == []
 
-    assert_rows(job.result().select("object_id", "price"), [("1", 1.0), ("2", 3.0)])
-    assert_rows(job.hits.changes.read().select("file_name"), zip("abce"))
+    assert_rows(job.result().select("object_id", "price"), [("1", 1.0), ("2", 3.0), ("3", 7.0)])
+    assert_rows(job.hits.parts.read().select("file_name"), zip("abce"))
     assert_rows(job.rejects(), [("d", "no_payload", "[]"), ("f", "no_payload", "")])
 
 
