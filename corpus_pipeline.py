@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, storing each result as Parquet for the next to read."""
+    """Take ``documents`` through all stages, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents", spread=True)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
