@@ -15,9 +15,11 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offermill.functions.arrays import indexes, let, scan, total
+from offermill.functions.numbers import whole_quotient
 from offermill.llm.documents import document_key, without
-from offermill.llm.expressions import indexes, let, scan, total, whole_quotient
 from offermill.operators.joins import join_lookup
+from offermill.session import shuffle_partitions
 from offermill.sources.scratch import Measured, materialize, measure
 
 BITS = 64
@@ -189,8 +191,7 @@ def _suspect_tiles(
     suspect_texts = join_lookup(texts, suspects.df, "doc", suspects.n_bytes, "inner")
     tiles = suspect_texts.select(F.inline(let(_words(F.col("text")), cut_tiles)))
     # A tile is small to store but costly to fingerprint, so the partitions must not be merged.
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(n_partitions, "tile").dropDuplicates(["tile"])
+    return tiles.repartition(shuffle_partitions(docs.sparkSession), "tile").dropDuplicates(["tile"])
 
 
 def _windows(sizes: list[int], min_similarity: float) -> Column:

@@ -21,7 +21,7 @@ def merge_skip(entries: list[int], bounds: list[int], least: int) -> Iterator[tu
     """Each value that ``least`` or more sorted lists hold, in order, with the number that do.
 
     The lists lie end to end between ``bounds``. When too few lists have the smallest value, the
-    ``least - 1`` lowest lists all jump to the head of the next, since nothing before it can qualify.
+    ``least - 1`` lowest lists all jump to the head of the next: nothing before it can qualify.
     """
     heap = [(entries[at], at, end) for at, end in zip(bounds, bounds[1:]) if at < end]
     heapify(heap)

@@ -12,6 +12,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def valid_text() -> Column:
+    """The ``text`` with any bytes that are not UTF-8 replaced, which Python could not read."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def wrap(docs: DataFrame, **working: Column) -> DataFrame:
     """Move all columns into the struct ``row``, where no working column can clash with them."""
     return docs.select(F.struct("*").alias("row"), *[c.alias(name) for name, c in working.items()])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.llm.batches import locate, run_sums, small_batches, text_slices, to_bytes
-from offermill.llm.documents import unwrap, wrap
+from offermill.llm.documents import unwrap, valid_text, wrap
 from offermill.sources.scratch import measure
 
 UNDETERMINED = "und"
@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return pa.concat_arrays([shared.value.classify(texts[s]) for s in text_slices(texts)])
 
         # Unless it is marked so, a filter on the verdict would have every text coded twice.
-        classified = classify.asNondeterministic()(F.col("text").cast("string"))
+        classified = classify.asNondeterministic()(valid_text())
         verdict = F.when(F.col("text").rlike(r"\p{L}"), classified).otherwise(verdict)
     judged = wrap(docs, verdict=verdict)
     names = judged.schema["verdict"].dataType.names
@@ -164,8 +164,8 @@ def keep_identified(
 
 
 def _training_texts(labelled: DataFrame, max_bytes: int) -> DataFrame:
-    texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    texts = texts.where(F.col("text") != "")
+    usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
+    texts = usable.select(F.col("lang").cast("string"), "text")
     size, draw = F.octet_length("text"), F.xxhash64("text") / 2.0**64 + 0.5
     languages = measure(texts.groupBy("lang").agg(F.sum(size).alias("n"), F.min(draw).alias("low")))
     if languages.n_rows > MAX_LANGUAGES:
@@ -175,7 +175,7 @@ def _training_texts(labelled: DataFrame, max_bytes: int) -> DataFrame:
     return (
         texts.join(F.broadcast(languages.df), "lang")
         .where(draw <= F.col("low") + 2 * share / F.col("n"))
-        .select("lang", "text")
+        .select("lang", valid_text())
         .distinct()
         .withColumn("filled", F.sum(size).over(Window.partitionBy("lang").orderBy(draw, "text")))
         .where(F.col("filled") - size < share)

@@ -175,7 +175,9 @@ def _each(features: NgramFeatures, texts: Sequence[str]) -> list[np.ndarray]:
     return np.split(found, offsets[1:])[:-1]
 
 
-def _fitted(spark: SparkSession, model: LicenceModel, examples: list[tuple[str, int]]) -> LicenceModel:
+def _fitted(
+    spark: SparkSession, model: LicenceModel, examples: list[tuple[str, int]]
+) -> LicenceModel:
     texts, labels = zip(*examples)
     counts = Counter(zip(labels, (tuple(own.tolist()) for own in _each(model.features, texts))))
     rows = [
@@ -191,7 +193,7 @@ def _fitted(spark: SparkSession, model: LicenceModel, examples: list[tuple[str,
 
 
 def _calibrated(model: LicenceModel, examples: list[tuple[str, int]]) -> LicenceModel:
-    """Choose the temperature and the shift of the unknown class with the least held-out log loss."""
+    """Choose the temperature and the shift of the unknown class by held-out log loss."""
     texts, labels = zip(*examples)
     logits = model.logits(*model.features.extract(pa.array(texts)))
     is_unknown = np.arange(len(model.families)) == 0

@@ -19,7 +19,11 @@ NAMES = {
     "agpl": ["the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0"],
     "mpl": ["the Mozilla Public License", "the Mozilla Public License, version 2.0", "MPL-2.0"],
     "cc-by": ["CC BY 3.0", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "cc-by-sa": ["CC BY-SA 3.0", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike License"],
+    "cc-by-sa": [
+        "CC BY-SA 3.0",
+        "CC BY-SA 4.0",
+        "a Creative Commons Attribution-ShareAlike License",
+    ],
     "cc-by-nd": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License"],
     "cc-by-nc": [
         "CC BY-NC 3.0",
@@ -44,7 +48,9 @@ DECLARATIONS = [
 
 # Sentences from the standard headers and texts of the licences.
 STANDARD_WORDING = {
-    "apache": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "apache": [
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    ],
     "mit": [
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "

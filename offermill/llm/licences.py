@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from offermill.llm.batches import from_bytes, offsets_of, text_slices, to_bytes
-from offermill.llm.documents import unwrap, wrap
+from offermill.llm.documents import unwrap, valid_text, wrap
 from offermill.llm.licence_model import LicenceModel, softmax
 from offermill.llm.licence_notices import UNKNOWN
 
@@ -53,8 +53,8 @@ def scan_licences(
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
     def find_notices(texts: pa.Array) -> pa.Array:
-        limits = min_probability, min_template_match
-        return pa.concat_arrays([_notices(texts[s], shared.value, *limits) for s in text_slices(texts)])
+        settings = shared.value, min_probability, min_template_match
+        return pa.concat_arrays([_notices(texts[rows], *settings) for rows in text_slices(texts)])
 
     standings = F.transform(
         F.filter("notices", lambda notice: notice["confirmed"]),
@@ -66,7 +66,7 @@ def scan_licences(
     )
     best = F.array_max(standings)
     return unwrap(
-        wrap(docs, notices=find_notices(F.col("text").cast("string"))),
+        wrap(docs, notices=find_notices(valid_text())),
         licence=F.coalesce(best["family"], F.lit(UNKNOWN)),
         licence_probability=best["probability"],
         notices=F.col("notices"),

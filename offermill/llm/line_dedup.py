@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offermill.functions.arrays import let, total
 from offermill.llm.documents import document_key, unwrap, wrap
-from offermill.llm.expressions import let, total
 from offermill.llm.suffix_array import in_stretch, suffix_array
 from offermill.operators.joins import join_lookup
 from offermill.operators.ordering import with_running_totals
@@ -54,7 +54,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """``(sequence, at, needed)`` for each shortest long enough run that is not the first of its kind.
+    """``(sequence, at, needed)`` for each shortest long enough run that has occurred before.
 
     The suffixes that begin with the same such run are an interval of the suffix array, within
     which every ``lcp`` reaches the run's length. A longer repeat is the union of these runs.
@@ -66,7 +66,7 @@ def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFr
         suffixes.withColumn("before", before)
         .withColumns({"needed": needed, "covered": F.sum("n_chars").over(opening)})
         .where((F.col("covered") >= min_chars) & (F.col("at") + F.col("needed") <= F.col("end")))
-        .select("index", "sequence", "at", "needed", (F.col("lcp") < F.col("needed")).alias("opens"))
+        .select("index", "sequence", "at", "needed", F.expr("lcp < needed").alias("opens"))
     )
     intervals = with_running_totals(long_enough, ["index"], interval=F.col("opens").cast("int"))
     firsts = intervals.groupBy("interval").agg(F.min(F.struct("sequence", "at")).alias("place"))
@@ -91,5 +91,5 @@ def _merged(copies: DataFrame) -> DataFrame:
 def _without_runs(lines: Column, runs: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), runs["end"])
     ends = F.concat(runs["start"], F.array(F.size(lines)))
-    kept = F.zip_with(starts, ends, lambda start, end: F.when(start < end, F.sequence(start, end - 1)))
+    kept = F.zip_with(starts, ends, lambda a, b: F.when(a < b, F.sequence(a, b - 1)))
     return F.array_join(F.transform(F.flatten(F.array_compact(kept)), lambda i: lines[i]), "\n")

@@ -11,8 +11,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offermill.functions.arrays import indexes
+from offermill.functions.numbers import whole_quotient
 from offermill.llm.documents import unwrap, wrap
-from offermill.llm.expressions import indexes, whole_quotient
 from offermill.operators.joins import join_lookup
 from offermill.sources.scratch import Measured, materialize, measure
 

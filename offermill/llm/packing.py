@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm.batches import offsets_of, ranges, run_sums, small_batches, to_lists
+from offermill.llm.documents import valid_text
 from offermill.llm.tokenizer import ColumnEncoder, Vocabulary
 from offermill.sources.tables import write_table
 
@@ -97,7 +98,7 @@ def pack_sequences(
                 yield rows.add_column(0, "sequence_id", pa.array(next_id + np.arange(len(rows))))
                 next_id += len(rows)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     return texts.mapInArrow(pack, SEQUENCES)
 
 

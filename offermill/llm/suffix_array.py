@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from offermill.llm.expressions import whole_quotient
+from offermill.functions.numbers import whole_quotient
 from offermill.operators.joins import join_lookup
 from offermill.operators.ordering import with_position, with_running_totals
 from offermill.sources.scratch import measure
@@ -92,12 +92,12 @@ def _ranked_by_doubling(stretches: DataFrame, n_suffixes: int) -> DataFrame:
 
 def _split_groups(suffixes: DataFrame, width: int, n_suffixes: int) -> DataFrame:
     """For each ``pair``, the suffixes of its rank that sort before it, and whether it can split."""
-    longest = F.max(F.col("end") - F.col("at"))
+    can_split = (F.count("*") > 1) & (F.max(F.col("end") - F.col("at")) > 2 * width)
     band = whole_quotient(F.col("pair.onward"), math.isqrt(n_suffixes) + 1)
     in_band = Window.partitionBy("rank", "band")
     pairs = (
         suffixes.groupBy("pair")
-        .agg(F.count("*").alias("n"), ((F.count("*") > 1) & (longest > 2 * width)).alias("can_split"))
+        .agg(F.count("*").alias("n"), can_split.alias("can_split"))
         .withColumns({"rank": F.col("pair.rank"), "band": band})
         .withColumn("before", F.sum("n").over(in_band.orderBy("pair")) - F.col("n"))
     )
@@ -106,8 +106,8 @@ def _split_groups(suffixes: DataFrame, width: int, n_suffixes: int) -> DataFrame
         .count()
         .withColumn("through", F.sum("count").over(Window.partitionBy("rank").orderBy("band")))
     )
-    n_passed = F.col("through") - F.col("count") + F.col("before")
-    return pairs.join(bands, ["rank", "band"]).select("pair", n_passed.alias("n_passed"), "can_split")
+    n_passed = (F.col("through") - F.col("count") + F.col("before")).alias("n_passed")
+    return pairs.join(bands, ["rank", "band"]).select("pair", n_passed, "can_split")
 
 
 def _with_common_prefixes(ordered: DataFrame) -> DataFrame:

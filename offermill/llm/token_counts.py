@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.llm.batches import text_slices, to_lists
+from offermill.llm.documents import valid_text
 from offermill.llm.tokenizer import ColumnEncoder, Vocabulary
 from offermill.sources.filesystem import TransientFolder, exists, glob, make_folder, move
 
@@ -35,7 +36,7 @@ def signed_counts(changes: DataFrame, vocabularies: Sequence[Vocabulary]) -> Dat
     tokens. Every row counts, repeated or not, unless its type is null. A type outside ``SIGNS`` is
     an error. Other columns are ignored.
     """
-    kind, text = F.col("change_type"), F.col("text").cast("string")
+    kind, text = F.col("change_type"), valid_text()
     signs = F.create_map(*[F.lit(part) for entry in SIGNS.items() for part in entry])
     sign = F.coalesce(signs[kind], F.raise_error(F.concat(F.lit("unknown change type: "), kind)))
     counts = F.map_from_arrays(

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offermill.functions.arrays import indexes
 from offermill.llm.documents import one_row_per_id
-from offermill.llm.expressions import indexes
 from offermill.llm.kd_tree import KdTree
 from offermill.sources.scratch import Measured, materialize, measure
 
@@ -68,7 +68,9 @@ def top_inner_products(
 
     all_blocks = indexes(F.lit(n_blocks))
     asked = queries.df.select(
-        F.col("vec_id").alias("query_id"), "vector", F.pmod(F.hash("vec_id"), n_blocks).alias("block")
+        F.col("vec_id").alias("query_id"), "vector", F.pmod(
+            F.hash("vec_id"), n_blocks
+        ).alias("block")
     )
     no_floor = F.lit(None).cast("struct<score: long, vec_id: long>")
     pilots = asked.withColumns({"shard": F.col("block") % n_shards, "floor": no_floor})
@@ -107,7 +109,8 @@ def _search_shard(
     if (np.abs(queries, dtype=float) @ np.abs(points, dtype=float).max(axis=0)).max() >= 2.0**63:
         raise OverflowError("the vectors are too large for 64-bit inner products")
     tree, found = KdTree(shard["vec_id"].to_numpy(), points), []
-    for own_id, kth, query in zip(asked["query_id"].to_pylist(), asked["floor"].to_pylist(), queries):
+    ids, floors = asked["query_id"].to_pylist(), asked["floor"].to_pylist()
+    for own_id, kth, query in zip(ids, floors, queries):
         floor = (kth["score"], -kth["vec_id"]) if kth else None
         best = tree.search(query, k, own_id if exclude_own_id else None, floor)
         found += [(own_id, -negated_id, score) for score, negated_id in best]
