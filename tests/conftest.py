@@ -25,6 +25,12 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {
@@ -41,7 +47,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,7 +77,7 @@ def as_if_large(spark, monkeypatch):
 @pytest.fixture
 def data_dir(request, spark):
     if request.param != AWKWARD:
-        yield str(Path(os.environ["TEST_DATA_DIR"], request.param))
+        yield sample_tables(request.param)
         return
     request.getfixturevalue("as_if_large")
     # Some of the awkward timestamps fall in the hour that this zone skips in spring.
