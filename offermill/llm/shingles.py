@@ -41,9 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words[ranges(starts[:-1], n_words)] = hashes[spelling_of[is_word]]
     shingles = np.zeros(starts[-1], np.uint64)
     for i in range(width):
-        shingles ^= words[i : i + len(shingles)]
-        shingles *= _ODD_MULTIPLIER
-        shingles ^= shingles >> np.uint64(32)
+        shingles = _mixed(shingles ^ words[i : i + len(shingles)])
     counts = np.maximum(n_words - width + 1, n_words > 0)
     signed = shingles.view(np.int64)
     return [_distinct(signed[at : at + n]) for at, n in zip(starts.tolist(), counts.tolist())]
@@ -52,19 +50,24 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def private_shingles(texts: DataFrame, width: int) -> DataFrame:
     """``(doc_id, n_private)``: a lower bound on the shingles that only this document has.
 
-    Ids must be unique and filled. Shingles travel in arrays, one per batch and bucket of hashes.
-    Those that a batch repeats are folded first, so a common passage weighs on no bucket.
+    Ids must be unique and filled. Shingles travel in arrays to their bucket of hashes, and the
+    counts travel in arrays to their bucket of ids. Shingles that a batch repeats are folded first,
+    so a common passage weighs on no bucket.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, cores)
     parcels = "bucket long, shingles array<long>, owners array<long>, shared array<long>"
+
+    def count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _counts_by_bucket(_private_owners(batches), n_buckets)
+
     return (
         texts.mapInArrow(partial(_parcels, width=width, n_buckets=n_buckets), parcels)
         .groupBy("bucket")
-        .applyInArrow(_count_private, "doc_id long, n long")
-        .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_private"))
+        .applyInArrow(count_private, "bucket long, owners array<long>, counts array<long>")
+        .groupBy("bucket")
+        .applyInArrow(_add_counts, "doc_id long, n_private long")
     )
 
 
@@ -93,15 +96,29 @@ def _parcels(
         )
 
 
-def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _private_owners(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     parts, n_new = [], 0
     for batch in batches:
         parts.append([batch[c].flatten().to_numpy() for c in ("shingles", "owners", "shared")])
         n_new += len(parts[-1][0]) + len(parts[-1][2])
         if n_new > _FOLD_EVERY:
             parts, n_new = [_fold(*map(np.concatenate, zip(*parts)))], 0
-    _, owners, _ = _fold(*map(np.concatenate, zip(*parts)))
-    yield pa.record_batch(list(np.unique(owners, return_counts=True)), ["doc_id", "n"])
+    return _fold(*map(np.concatenate, zip(*parts)))[1]
+
+
+def _counts_by_bucket(owners: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    ids, counts = np.unique(owners, return_counts=True)
+    buckets = _mixed(ids.view(np.uint64)).view(np.int64) % n_buckets
+    order = np.argsort(buckets, kind="stable")
+    names, lengths = np.unique(buckets, return_counts=True)
+    lists = [to_lists(values[order], offsets_of(lengths)) for values in (ids, counts)]
+    return pa.record_batch([names, *lists], ["bucket", "owners", "counts"])
+
+
+def _add_counts(parcels: pa.Table) -> pa.Table:
+    owners, counts = (pc.list_flatten(parcels[name]) for name in ("owners", "counts"))
+    sums = pa.table({"doc_id": owners, "n": counts}).group_by("doc_id").aggregate([("n", "sum")])
+    return sums.rename_columns({"n_sum": "n_private"})
 
 
 def _fold(shingles: np.ndarray, owners: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -113,6 +130,11 @@ def _fold(shingles: np.ndarray, owners: np.ndarray, shared: np.ndarray) -> tuple
     return shingles[~is_shared], owners[~is_shared], shared
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    product = hashes * _ODD_MULTIPLIER
+    return product ^ (product >> np.uint64(32))
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered, is_new = np.sort(values), np.ones(len(values), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]
