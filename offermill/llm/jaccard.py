@@ -14,12 +14,12 @@ A pair that is already connected is never compared, so the links of a group are
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.numbers import whole_quotient
@@ -132,12 +132,12 @@ def _blocks_of_distinct_sets(sets: DataFrame, settings: _Settings) -> DataFrame:
 
 def _merge_linked(sets: DataFrame, settings: _Settings) -> list[Measured]:
     """Tables that, applied in turn, lead each ``group`` to the smallest id of its component."""
-    prefixes = materialize(_crossing_prefixes(sets, settings))
-    nearby = prefixes.groupBy("doc_id", "size").agg(F.min("first_block").alias("block"))
-    first_visits = sets.select("doc_id", "size", "block").union(nearby)
-    merges = _search(sets, first_visits, settings)
-    last_visits = _remaining_visits(materialize(_regrouped(prefixes, merges)), settings)
-    return merges + _search(_regrouped(sets, merges), last_visits, settings)
+    prefixes = _crossing_prefixes(sets, settings)
+    elsewhere = prefixes.where(F.col("first_block") != F.col("block"))
+    nearby = elsewhere.groupBy("doc_id", "size").agg(F.min("first_block").alias("block"))
+    merges = _search(sets, nearby, settings, at_home=True)
+    remaining = _remaining_visits(materialize(_regrouped(prefixes, merges)), settings)
+    return merges + _search(_regrouped(sets, merges), remaining, settings, at_home=False)
 
 
 def _crossing_prefixes(sets: DataFrame, settings: _Settings) -> DataFrame:
@@ -146,21 +146,36 @@ def _crossing_prefixes(sets: DataFrame, settings: _Settings) -> DataFrame:
     Only shingles of several blocks count, from the rarest on. ``rest`` is the number of them from
     this one to the last, and so the most that an overlap beginning here can hold.
     """
-    postings = sets.select("doc_id", "size", "block", "group", F.explode("shingles").alias("shingle"))
+    postings = sets.repartition("block").select("block", F.explode("shingles").alias("shingle"))
+    held = measure(postings.groupBy("block", "shingle").count())
+    first_block = F.when(F.count("*") > 1, F.min("block")).alias("first_block")
     crossing = measure(
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("n"), F.min("block").alias("first_block"), F.max("block").alias("last"))
-        .where(F.col("first_block") < F.col("last"))
-        .drop("last")
-    )
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
-    part, whole = settings.threshold.as_integer_ratio()
-    return (
-        join_lookup(postings, crossing.df, "shingle", crossing.n_bytes, "inner")
-        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
-        .where(whole * F.col("rest") >= part * F.col("size"))
-        .drop("n")
+        held.df.groupBy("shingle").agg(F.sum("count").alias("n"), first_block).dropna()
     )
+    by_block = join_lookup(held.df.drop("count"), crossing.df, "shingle", crossing.n_bytes, "inner")
+
+    def cut_prefixes(members: pa.Table, shingles: pa.Table) -> pa.Table:
+        return _prefixes_of_block(members, shingles, settings.threshold)
+
+    columns = "doc_id long, size long, block long, shingle long, first_block long, rest long"
+    paired = sets.groupBy("block").cogroup(by_block.groupBy("block"))
+    prefixes = materialize(paired.applyInArrow(cut_prefixes, columns))
+    held.release()
+    return prefixes.withColumn("group", F.col("doc_id"))
+
+
+def _prefixes_of_block(members: pa.Table, crossing: pa.Table, threshold: Fraction) -> pa.Table:
+    commonest_first = crossing.sort_by([("n", "descending"), ("shingle", "ascending")])
+    sizes, postings = members["size"].to_numpy(), pc.list_flatten(members["shingles"])
+    places = pc.index_in(postings, commonest_first["shingle"]).fill_null(-1).to_numpy()
+    owners, places = np.repeat(np.arange(len(sizes)), sizes)[places >= 0], places[places >= 0]
+    places = places[np.lexsort((places, owners))]
+    rest = np.arange(len(owners)) - np.searchsorted(owners, owners) + 1
+    in_prefix = threshold.denominator * rest >= threshold.numerator * sizes[owners]
+    columns = {name: members[name].take(owners[in_prefix]) for name in ("doc_id", "size", "block")}
+    for name in ("shingle", "first_block"):
+        columns[name] = commonest_first[name].take(places[in_prefix])
+    return pa.table(columns | {"rest": rest[in_prefix]})
 
 
 def _remaining_visits(prefixes: DataFrame, settings: _Settings) -> DataFrame:
@@ -189,60 +204,56 @@ def _remaining_visits(prefixes: DataFrame, settings: _Settings) -> DataFrame:
     return visits.select("doc_id", "size", F.col("host").alias("block"))
 
 
-def _search(sets: DataFrame, visits: DataFrame, settings: _Settings) -> list[Measured]:
-    """Let sets query the blocks that they visit; gives the merge of their groups, if any visit."""
+def _search(
+    sets: DataFrame, visits: DataFrame, settings: _Settings, *, at_home: bool
+) -> list[Measured]:
+    """Let sets query the blocks that they visit, and ``at_home`` their own; gives the merges."""
     visits = measure(visits.distinct())
-    if not visits.n_rows:
+    if not visits.n_rows and not at_home:
         return []
-    n_shifts = F.ceil(F.sum(_load()) / (_QUERY_BLOCKS_PER_TASK * settings.block_shingles))
-    shifts = measure(visits.df.groupBy("block").agg(n_shifts.alias("n_shifts")))
-
-    def with_shifts(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, shifts.df, "block", shifts.n_bytes, "inner")
+    last_shift = whole_quotient(F.sum(_load()), _QUERY_BLOCKS_PER_TASK * settings.block_shingles)
+    shifts = measure(visits.df.groupBy("block").agg(last_shift.alias("last_shift")))
 
-    indexed = with_shifts(sets).withColumn("shift", F.explode(F.expr("sequence(0, n_shifts - 1)")))
-    queries = (
-        with_shifts(visits.df)
-        .withColumn("shift", F.pmod(F.xxhash64("doc_id"), "n_shifts"))
-        .join(sets.drop("block", "size"), "doc_id")
+    indexed = (
+        join_lookup(sets, shifts.df, "block", shifts.n_bytes, "left" if at_home else "inner")
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.zeroifnull("last_shift"))))
+        .withColumns({"is_indexed": F.lit(True), "is_query": (F.col("shift") == 0) & at_home})
     )
-    links = (
-        indexed.withColumn("is_query", F.lit(False))
-        .unionByName(queries.withColumn("is_query", F.lit(True)))
-        .groupBy("block", "shift")
-        .applyInArrow(_block_search(settings.threshold), "a long, b long")
+    routes = visits.df.select("doc_id", "block")
+    visitors = join_lookup(sets.drop("block"), routes, "doc_id", visits.n_bytes, "inner")
+    queries = (
+        join_lookup(visitors, shifts.df, "block", shifts.n_bytes, "inner")
+        .withColumn("shift", F.pmod(F.xxhash64("doc_id"), F.col("last_shift") + 1))
+        .withColumns({"is_indexed": F.lit(False), "is_query": F.lit(True)})
     )
-    return [connected_components(links)]
-
 
-def _block_search(threshold: Fraction):
-    def search(rows: pa.Table) -> pa.Table:
-        links = np.array(list(_new_links(rows.sort_by("doc_id"), threshold)), np.int64)
-        return pa.table(list(links.reshape(-1, 2).T), ["a", "b"])
+    def search_block(rows: pa.Table) -> pa.Table:
+        before, after = rows["group"].to_numpy(), _groups_after_search(rows, settings.threshold)
+        return pa.table({"a": before[before != after], "b": after[before != after]})
 
-    return search
+    tasks = indexed.unionByName(queries).groupBy("block", "shift")
+    return [connected_components(tasks.applyInArrow(search_block, "a long, b long"))]
 
 
-def _new_links(rows: pa.Table, threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """The pairs of groups that a block's queries link, leaving out those connected by then."""
-    ids, labels, is_query = (rows[name].to_numpy() for name in ("doc_id", "group", "is_query"))
-    shingles = rows["shingles"].combine_chunks().flatten().to_numpy()
-    sets = np.split(shingles, np.cumsum(rows["size"].to_numpy())[:-1])
-    index = InvertedLists([sets[row] for row in np.flatnonzero(~is_query)])
-    members, groups = set(ids[~is_query].tolist()), labels[~is_query]
+def _groups_after_search(rows: pa.Table, threshold: Fraction) -> np.ndarray:
+    """Each row's group once the queries have been answered. No query looks into its own group."""
+    names = "doc_id", "size", "group", "is_indexed", "is_query"
+    ids, sizes, groups, is_indexed, is_query = (rows[name].to_numpy().copy() for name in names)
+    sets = np.split(pc.list_flatten(rows["shingles"]).to_numpy(), np.cumsum(sizes)[:-1])
+    members, member_ids = np.flatnonzero(is_indexed), set(ids[is_indexed].tolist())
+    index = InvertedLists([sets[row] for row in members])
     part, whole = threshold.as_integer_ratio()
 
-    labels = labels.copy()
     for row in np.flatnonzero(is_query):
-        lists = index.lists_of(sets[row], ids[row] in members)
-        required = -(-part * (len(sets[row]) + index.sizes) // (part + whole))
-        search = partial(index.search, lists, required)
-        wanted = groups != labels[row]
-        while (found := next(search(wanted), None)) is not None:
-            own, other = labels[row], groups[found]
-            yield own, other
-            wanted[:found] = wanted[groups == other] = False
-            groups[groups == other] = labels[labels == other] = own
+        lists = index.lists_of(sets[row], ids[row] in member_ids)
+        required = -(-part * (sizes[row] + index.sizes) // (part + whole))
+        wanted = groups[members] != groups[row]
+        while (found := next(index.search(lists, required, wanted), None)) is not None:
+            lower, higher = sorted(groups[[row, members[found]]])
+            groups[groups == higher] = lower
+            wanted[:found] = False
+            wanted &= groups[members] != lower
+    return groups
 
 
 def _regrouped(rows: DataFrame, merges: list[Measured]) -> DataFrame:
