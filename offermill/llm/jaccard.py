@@ -3,8 +3,8 @@
 1. Documents with too many shingles of their own cannot link, and equal sets are searched once.
 2. The other sets are cut into blocks of bounded size, with similar ones mostly side by side. Each
    block has inverted lists, on which DivideSkip finds the sets that overlap a query enough.
-3. Every set searches its own block and one more that shares its rarest shingles. That joins up
-   even a huge group of near copies with work in proportion to its size.
+3. Every set searches its own block, and the block that has most of one of its rarest shingles. That
+   joins up even a huge group of near copies with work in proportion to its size.
 4. Any link that is still missing joins two groups through a shingle in the prefix of both sets. So
    for each such shingle, the sets outside its largest group search the blocks that hold it.
 
@@ -38,6 +38,8 @@ _LEAST_LOAD = 64
 # One task answers queries of this many times a block's size; a busier block is copied.
 _QUERY_BLOCKS_PER_TASK = 4
 
+_MAX_BLOCKS = 2**40
+
 
 @dataclass(frozen=True)
 class _Settings:
@@ -133,8 +135,8 @@ def _blocks_of_distinct_sets(sets: DataFrame, settings: _Settings) -> DataFrame:
 def _merge_linked(sets: DataFrame, settings: _Settings) -> list[Measured]:
     """Tables that, applied in turn, lead each ``group`` to the smallest id of its component."""
     prefixes = _crossing_prefixes(sets, settings)
-    elsewhere = prefixes.where(F.col("first_block") != F.col("block"))
-    nearby = elsewhere.groupBy("doc_id", "size").agg(F.min("first_block").alias("block"))
+    elsewhere = prefixes.where(F.col("fullest_block") != F.col("block"))
+    nearby = elsewhere.groupBy("doc_id", "size").agg(F.min("fullest_block").alias("block"))
     merges = _search(sets, nearby, settings, at_home=True)
     remaining = _remaining_visits(materialize(_regrouped(prefixes, merges)), settings)
     return merges + _search(_regrouped(sets, merges), remaining, settings, at_home=False)
@@ -148,16 +150,19 @@ def _crossing_prefixes(sets: DataFrame, settings: _Settings) -> DataFrame:
     """
     postings = sets.repartition("block").select("block", F.explode("shingles").alias("shingle"))
     held = measure(postings.groupBy("block", "shingle").count())
-    first_block = F.when(F.count("*") > 1, F.min("block")).alias("first_block")
+    # The count and the block are packed into one number, which keeps the aggregation hashed.
+    fullest = F.pmod(F.min(F.col("block") - F.col("count") * _MAX_BLOCKS), F.lit(_MAX_BLOCKS))
     crossing = measure(
-        held.df.groupBy("shingle").agg(F.sum("count").alias("n"), first_block).dropna()
+        held.df.groupBy("shingle")
+        .agg(F.sum("count").alias("n"), F.when(F.count("*") > 1, fullest).alias("fullest_block"))
+        .dropna()
     )
     by_block = join_lookup(held.df.drop("count"), crossing.df, "shingle", crossing.n_bytes, "inner")
 
     def cut_prefixes(members: pa.Table, shingles: pa.Table) -> pa.Table:
         return _prefixes_of_block(members, shingles, settings.threshold)
 
-    columns = "doc_id long, size long, block long, shingle long, first_block long, rest long"
+    columns = "doc_id long, size long, block long, shingle long, fullest_block long, rest long"
     paired = sets.groupBy("block").cogroup(by_block.groupBy("block"))
     prefixes = materialize(paired.applyInArrow(cut_prefixes, columns))
     held.release()
@@ -173,7 +178,7 @@ def _prefixes_of_block(members: pa.Table, crossing: pa.Table, threshold: Fractio
     rest = np.arange(len(owners)) - np.searchsorted(owners, owners) + 1
     in_prefix = threshold.denominator * rest >= threshold.numerator * sizes[owners]
     columns = {name: members[name].take(owners[in_prefix]) for name in ("doc_id", "size", "block")}
-    for name in ("shingle", "first_block"):
+    for name in ("shingle", "fullest_block"):
         columns[name] = commonest_first[name].take(places[in_prefix])
     return pa.table(columns | {"rest": rest[in_prefix]})
 

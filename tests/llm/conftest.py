@@ -3,6 +3,15 @@ import random
 import pytest
 
 from offermill.llm.tokenizer import Vocabulary
+from offermill.session import session_options
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """The operators take many small steps, whose cost here is mostly per task."""
+    options = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "2"}
+    with session_options(spark, options):
+        yield
 
 
 @pytest.fixture
