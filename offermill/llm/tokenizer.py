@@ -4,7 +4,6 @@ import base64
 import hashlib
 import os
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +20,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_CACHED_WORDS = 2**18
-_LONGEST_CACHED_WORD = 32
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -59,13 +55,13 @@ class ColumnEncoder:
     """Gives the ids that encoding each text would, but merges each distinct word only once.
 
     No token crosses the point before a space that something other than white space follows, so
-    texts are cut into words there.
+    texts can be cut into words there, and words can be strung together in any other order.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._id_type = vocabulary.id_type
-        self._encode_rare = partial(_encode_word, vocabulary.encoding(), self._id_type)
-        self._encode_common = lru_cache(_CACHED_WORDS)(self._encode_rare)
+        self._id_type, self._encoding = vocabulary.id_type, vocabulary.encoding()
+        self._token_bytes = np.zeros(vocabulary.end_id, np.int64)
+        self._token_bytes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text; null has none."""
@@ -81,21 +77,23 @@ class ColumnEncoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The distinct words' ids and lengths, the words in text order, and each text's range."""
         data, offsets = to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+        is_cut = _is_word_start(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
-        common, rare = self._encode_common, self._encode_rare
-        encoded = [
-            common(word) if len(word) <= _LONGEST_CACHED_WORD else rare(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids = np.frombuffer(b"".join(encoded), self._id_type)
-        lengths = np.fromiter(map(len, encoded), np.int64) // self._id_type.itemsize
-        return ids, lengths, words.indices.to_numpy(), np.searchsorted(cuts, offsets)
-
-
-def _encode_word(encoding: tiktoken.Encoding, id_type: np.dtype, word: str) -> bytes:
-    return np.array(encoding.encode_ordinary(word), id_type).tobytes()
+
+        # The distinct words are encoded in long strings. Only a text's first word starts a new one.
+        spelt, bounds = to_bytes(words.dictionary)
+        can_follow = _is_word_start(spelt)[bounds] & (np.diff(bounds, append=bounds[-1]) > 1)
+        strings = from_bytes(spelt, np.append(0, bounds[~can_follow])).to_pylist()
+        ids = np.concatenate([self._encoding.encode_to_numpy(string) for string in strings])
+        lengths = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+        word_offsets = np.searchsorted(cuts, offsets)
+        return ids.astype(self._id_type), lengths, words.indices.to_numpy(), word_offsets
+
+
+def _is_word_start(data: np.ndarray) -> np.ndarray:
+    """For each offset, the last included, whether a space and then no white space stand there."""
+    is_start, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+    is_start[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    return is_start
