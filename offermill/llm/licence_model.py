@@ -150,11 +150,14 @@ def fit_licence_model(
 def _background_lines(docs: DataFrame, limit: int, seed: int) -> list[str]:
     """One line from each of the documents whose texts hash lowest."""
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    # Without this cut every partition would send its own lowest lines, not just a few in all.
+    is_low = draw / 2.0**64 + 0.5 < 2 * limit / max(docs.count(), 1)
     lines = F.split("text", "\n")
     line = lines[F.pmod("draw", F.size(lines)).cast("int")]
-    drawn = docs.where(F.col("text").isNotNull()).select(draw.alias("draw"), "text")
+    drawn = docs.where(F.col("text").isNotNull() & is_low).select(draw.alias("draw"), "text")
     short = drawn.select("draw", F.substring(line, 1, _LONGEST_BACKGROUND_LINE).alias("line"))
-    return sorted({row.line for row in short.orderBy("draw", "line").limit(limit).collect()})
+    lowest = short.distinct().orderBy("draw", "line").limit(limit)
+    return sorted({row.line for row in lowest.collect()})
 
 
 def _examples(
