@@ -5,6 +5,7 @@ import pytest
 
 from offermill.operators import joins
 from offermill.session import build_session, session_options
+from offermill.sources import scratch
 from tests.awkward_tables import write_awkward_tables
 
 AWKWARD = "awkward"
@@ -62,6 +63,14 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def own_scratch(tmp_path_factory, monkeypatch):
+    """Scratch space that no other test or session writes to."""
+    shared = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(shared))
+    return shared
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths of large data: nothing is broadcast and an order has many blocks."""

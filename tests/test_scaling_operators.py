@@ -16,8 +16,6 @@ from offermill.operators.joins import join_lookup
 from offermill.plans.marketplace_sql import PRICE_HISTORY
 from offermill.schemas import LONG
 from offermill.session import session_options
-from offermill.sources.filesystem import glob
-from offermill.sources.scratch import shared_folder
 from offermill.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_rows, plan_text, table, tuples
 
@@ -98,15 +96,14 @@ def test_long_chains_end_and_loops_do_not(spark):
     assert_rows(ends.where("not ended").select("node"), [(node,) for node, _ in loops])
 
 
-def test_components_of_long_shuffled_paths_and_a_star(spark):
+def test_components_of_long_shuffled_paths_and_a_star(spark, own_scratch):
     nodes = random.Random(0).sample(range(400), 400)
     parts = [nodes[:250], nodes[250:]]
     edges = [pair for part in parts for pair in zip(part, part[1:])]
     edges += [(999, leaf) for leaf in range(500, 560)] + [(2000, 2000)]
     parts.append([*range(500, 560), 999])
-    before = glob(spark, f"{shared_folder(spark)}/offermill-*")
     roots = graph.connected_components(table(spark, edges, "a int, b int")).df
-    assert len(glob(spark, f"{shared_folder(spark)}/offermill-*")) == len(before) + 1
+    assert len(list(own_scratch.iterdir())) == 1
     expected = [(node, min(part)) for part in parts for node in part if node != min(part)]
     assert_rows(roots.select("node", "target"), expected)
 
