@@ -46,14 +46,23 @@ _JSON_HIT = record(
 )
 
 
-def decode_hits(pages: DataFrame, keep: Sequence[str], original: str | None = None) -> DataFrame:
+def decode_hits(
+    pages: DataFrame,
+    keep: Sequence[str],
+    original: str | None = None,
+    *,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per hit in ``payload``: the ``keep`` columns, ``hit_pos`` and the hit's fields.
 
     Naming the column with a page's ``original`` text adds one row for each page without hits,
     with a null ``hit_pos``. For a rejected page that row has a ``reason`` and the
     ``original_text``, so one parse yields both hits and rejects.
+
+    Spark cannot prune fields out of the parse, so a job that needs few names them in ``only``.
     """
-    judged = judge_results(pages, _JSON_HIT)
+    wanted = _JSON_HIT if only is None else _json_fields(only)
+    judged = judge_results(pages, wanted)
     if original is None:
         rows = judged.select(*keep, F.posexplode("hits").alias("hit_pos", "hit"))
     else:
@@ -61,11 +70,11 @@ def decode_hits(pages: DataFrame, keep: Sequence[str], original: str | None = No
         rows = judged.select(*keep, reason.alias("reason"), text.alias("original_text"), "hits")
         rows = rows.select("*", F.posexplode_outer("hits").alias("hit_pos", "hit")).drop("hits")
 
-    fields = {f.name: decode(f"hit.{quoted(f.name)}", f.dataType) for f in _JSON_HIT}
+    fields = {f.name: decode(f"hit.{quoted(f.name)}", f.dataType) for f in wanted}
     fields["object_id"] = fields.pop("objectID")
-    for group, kind in _LABEL_GROUPS.items():
-        nested = fields[group]
-        lists = [F.coalesce(fields.pop(f"{group}.{k}"), nested[k]).alias(k) for k in kind.names]
+    for group in _LABEL_GROUPS.keys() & fields:
+        nested, keys = fields[group], _LABEL_GROUPS[group].names
+        lists = [F.coalesce(fields.pop(f"{group}.{key}"), nested[key]).alias(key) for key in keys]
         fields[group] = F.struct(*lists)
     return rows.withColumns(fields).drop("hit")
 
@@ -99,3 +108,10 @@ def catalog_rows(hits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def first_hits(hits: DataFrame, order: Sequence[str] = HIT_ORDER) -> DataFrame:
     """The first whole hit of each offer. File names sort as text: page 10 comes before page 2."""
     return keep_first(hits, ["object_id"], order)
+
+
+def _json_fields(names: Sequence[str]) -> T.StructType:
+    """The part of a hit's JSON that holds its id and these fields, in either spelling."""
+    if unknown := set(names) - {"object_id", *_JSON_HIT.names}:
+        raise ValueError(f"a hit has no field {min(unknown)!r}")
+    return T.StructType([f for f in _JSON_HIT if f.name.split(".")[0] in ("objectID", *names)])

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill.operators import market
-from offermill.operators.catalog import catalog_from_files
 from offermill.operators.history import price_spells
-from offermill.operators.hits import first_hits
+from offermill.operators.hits import decode_hits, first_hits
+from offermill.operators.payloads import file_results
 from offermill.plans.parsing import page_files
 from offermill.sources.tables import read_table
 
 
 def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight from raw page files: each seller's distinct offers, brands and mean price."""
-    return market.seller_totals(catalog_from_files(page_files(spark, data_dir)))
+    pages = file_results(page_files(spark, data_dir))
+    hits = decode_hits(pages, ["file_name"], only=["seller_name", "brand_name", "price"])
+    return market.seller_totals(first_hits(hits, ["file_name", "hit_pos"]))
 
 
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

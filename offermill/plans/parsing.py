@@ -56,8 +56,9 @@ def parse_error_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed hit, with the file and position where it was found."""
-    hits = decode_hits(_results(spark, data_dir), ["file_name"])
-    return hits.select("file_name", "hit_pos", "object_id", "title", "price", "seller_name")
+    fields = ["object_id", "title", "price", "seller_name"]
+    hits = decode_hits(_results(spark, data_dir), ["file_name"], only=fields)
+    return hits.select("file_name", "hit_pos", *fields)
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:

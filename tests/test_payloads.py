@@ -120,6 +120,17 @@ def test_a_field_of_the_wrong_type_is_null_and_spoils_no_other(spark):
     assert {name: value for name, value in row.items() if value} == {"seller_name": "Acme"}
 
 
+def test_only_the_named_fields_are_decoded(spark):
+    hit = '{"objectID":"a","title":"t","price":2,"banner.categories":["x"]}'
+    pages = payloads.file_results(page_table(spark, {"f": page_file(f'[{{"hits":[{hit},7]}}]')}))
+    hits = decode_hits(pages, [], only=["price", "banner"])
+    assert set(hits.columns) == {"hit_pos", "object_id", "price", "banner"}
+    found = hits.select("hit_pos", "object_id", "price", hits["banner.categories"][0])
+    assert_rows(found, [(0, "a", 2.0, "x"), (1, None, None, None)])
+    with pytest.raises(ValueError, match="colour"):
+        decode_hits(pages, [], only=["colour"])
+
+
 def test_files_give_the_catalog_of_a_sequential_load(spark, data_dir):
     files = sorted(read_rows(data_dir, "page_files"), key=lambda file: file["file_name"])
     expected = brute.catalog(brute.repair(brute.cut(file["file_text"])) for file in files)
