@@ -16,8 +16,8 @@ from offermill.llm.mixing import mix_sources
 from offermill.llm.packing import pack_sequences
 from offermill.llm.queries import TRAINING_MIX
 from offermill.llm.tokenizer import Vocabulary
-from offermill.sources.scratch import materialize
-from offermill.sources.tables import read_table
+from offermill.sources.scratch import scratch_folder, scratch_scope
+from offermill.sources.tables import read_table, write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents", spread=True)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Take ``documents`` through all stages, storing each result as Parquet for the next.
+
+    A stage's working tables are freed as soon as its result is stored.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents", spread=True), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
