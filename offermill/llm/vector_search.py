@@ -67,11 +67,8 @@ def top_inner_products(
         return block % n_shards == F.col("shard")
 
     all_blocks = indexes(F.lit(n_blocks))
-    asked = queries.df.select(
-        F.col("vec_id").alias("query_id"), "vector", F.pmod(
-            F.hash("vec_id"), n_blocks
-        ).alias("block")
-    )
+    own_block = F.pmod(F.hash("vec_id"), n_blocks).alias("block")
+    asked = queries.df.select(F.col("vec_id").alias("query_id"), "vector", own_block)
     no_floor = F.lit(None).cast("struct<score: long, vec_id: long>")
     pilots = asked.withColumns({"shard": F.col("block") % n_shards, "floor": no_floor})
     first = materialize(_ranked(answers(pilots, F.filter(all_blocks, is_pilot)), k))
