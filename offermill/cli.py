@@ -45,6 +45,15 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{catalog.count():,} offers in the catalog"
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Fill a crawl's missing and unreadable pages from later fetches, and rebuild its catalog."""
+    if args.adopt:
+        adopt_folder(spark, args.adopt, args.folder)
+    fetches = read_table(spark, args.tables, "listing_pages")
+    offers = load.backfill_catalog(fetches, args.folder, args.max_pages)
+    return f"{offers.where('is_recovered').count():,} of {offers.count():,} offers were recovered"
+
+
 def _summary(spark: SparkSession, args: argparse.Namespace) -> str:
     """Profile a table in one line per column."""
     return summary_report(_read(spark, args.table), args.width)
@@ -79,16 +88,18 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_crawl, _load, _summary, _train, _predict):
+    for command in (_crawl, _load, _backfill, _summary, _train, _predict):
         name, about = command.__name__.removeprefix("_"), command.__doc__
         commands[name] = subparsers.add_parser(name, help=about, description=about)
         commands[name].set_defaults(command=command)
 
     commands["crawl"].add_argument("tables", help="a folder with nav_pages and listing_pages")
-    commands["crawl"].add_argument("folder", help="where payloads and the ledger are kept")
     commands["crawl"].add_argument("--site-url", default=shop.SITE_URL)
-    commands["crawl"].add_argument("--max-pages", type=int, default=shop.MAX_PAGES)
-    commands["crawl"].add_argument("--adopt", help="the folder of a crawl that was kept as files")
+    commands["backfill"].add_argument("tables", help="a folder with a later crawl's listing_pages")
+    for name in ("crawl", "backfill"):
+        commands[name].add_argument("folder", help="where payloads and the ledger are kept")
+        commands[name].add_argument("--max-pages", type=int, default=shop.MAX_PAGES)
+        commands[name].add_argument("--adopt", help="the folder of a crawl that was kept as files")
 
     commands["load"].add_argument("folder")
     commands["load"].add_argument("--files-per-chunk", type=int, default=FILES_PER_CHUNK)

@@ -32,12 +32,20 @@ class ChunkedLoad:
 
     Files are assigned to chunks once, in name order, and the assignment is stored: files that turn
     up later form further chunks and shift nothing. Every chunk is committed by itself, so a crash
-    costs only the chunks that were being written.
+    costs only the chunks that were being written. ``prepare`` is applied to each chunk's files
+    before they are parsed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_chunk: int = FILES_PER_CHUNK):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        files_per_chunk: int = FILES_PER_CHUNK,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.files_per_chunk = files_per_chunk
+        self.prepare = prepare or (lambda files: files)
         self.store = CatalogStore(spark, folder)
         work = f"{folder}/loads/{self.store.versions.last_number() + 1}"
         self.plan = PartFolder(spark, f"{work}/plan", _PLAN)
@@ -100,7 +108,8 @@ class ChunkedLoad:
         )
 
         def store(number: int, chunk: Sequence[Row]) -> None:
-            pages = file_results(read(chunk)).withColumn("chunk_no", F.lit(number).cast(LONG))
+            files = self.prepare(read(chunk))
+            pages = file_results(files).withColumn("chunk_no", F.lit(number).cast(LONG))
             rows = catalog.read_pages(pages, ["chunk_no", "file_name"], "file_text")
             self.rows.write(catalog.without_later_hits(rows, catalog.FILE_ORDER), number)
 

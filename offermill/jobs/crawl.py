@@ -6,29 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill import shop
-from offermill.operators import listings, navigation
+from offermill.operators import listings, navigation, payloads
 from offermill.operators.records import conform
 from offermill.schemas import CRAWL_LEDGER, INT, STORED_PAYLOADS, TEXT, record
 from offermill.sources.filesystem import exists
 from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
 from offermill.sources.parts import PartFolder, TieredParts
 from offermill.sources.scratch import measure, scratch_scope
+from offermill.sources.tables import spread_if_small
 
 _PAGE_KEYS = record(file_name=TEXT, sub_category=TEXT, page=INT)
 
 
 class CrawlStore:
-    """A crawl's folder. ``payloads`` and ``ledger`` only grow, by parts that appear whole."""
+    """A crawl's folder. Its tables only grow, by parts that appear whole.
+
+    A page in ``backfills`` takes the place of any unreadable one of its name in ``payloads``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.payloads = PartFolder(spark, f"{folder}/payloads", STORED_PAYLOADS)
+        self.backfills = PartFolder(spark, f"{folder}/backfills", STORED_PAYLOADS)
         self.ledger = PartFolder(spark, f"{folder}/ledger", CRAWL_LEDGER)
         # Only the keys are merged into tiers, so a payload is never rewritten.
         self.keys = TieredParts(spark, self.payloads.path, _PAGE_KEYS)
 
+    def pages(self) -> DataFrame:
+        """The stored pages, less those that a backfill has replaced."""
+        return self.unreplaced(self.payloads.read()).unionByName(self.backfills.read())
+
+    def unreplaced(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` has not been backfilled."""
+        return rows.join(self.backfills.read(), "file_name", "left_anti").select(rows.columns)
+
+    def results(self) -> DataFrame:
+        """Every entry, replaced or not, with ``is_backfill``, its ``script`` and its ``payload``.
+
+        The payload is the script's results array, repaired where the entry needs it.
+        """
+        first = spread_if_small(self.payloads.read(), self.payloads.path)
+        later = self.backfills.read().withColumn("is_backfill", F.lit(True))
+        entries = first.withColumn("is_backfill", F.lit(False)).unionByName(later)
+        sliced = payloads.slice_results(entries.withColumnRenamed("payload", "script"), "script")
+        return payloads.repair_results(sliced, F.col("needs_repair"))
+
+    def stored_keys(self) -> DataFrame:
+        """The ``file_name``, ``sub_category`` and ``page`` of every entry."""
+        return self.keys.read().unionByName(self.backfills.read().select(_PAGE_KEYS.names))
+
     def lacking(self, pages: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
         """The pages, one per key, that are not stored yet."""
-        return pages.join(self.keys.read(), list(keys), "left_anti")
+        return pages.join(self.stored_keys(), list(keys), "left_anti")
 
     def add_fetches(self, chosen: DataFrame, listing_pages: DataFrame) -> None:
         """Store the payloads of new pages, whose ``chosen`` rows each name a ``fetch_id``."""
@@ -53,8 +81,7 @@ class CrawlStore:
         self.ledger.write(conform(names, CRAWL_LEDGER))
 
     def _add(self, pages: DataFrame, needs_repair: bool) -> None:
-        marked = pages.withColumn("needs_repair", F.lit(needs_repair))
-        self.keys.write(conform(marked, STORED_PAYLOADS), self.keys.next_number())
+        self.keys.write(_as_stored(pages, needs_repair), self.keys.next_number())
 
 
 @scratch_scope()
@@ -76,7 +103,7 @@ def crawl(
     visits = measure(navigation.walk_site(links, site_url, store.ledger.read()))
     if visits.n_rows:
         paths = navigation.sub_category_paths(visits.df)
-        chosen = listings.pages_to_store(paths, listing_pages, store.keys.read(), max_pages)
+        chosen = listings.pages_to_store(paths, listing_pages, store.stored_keys(), max_pages)
         store.add_fetches(chosen, listing_pages)
         store.record_finished(visits.df)
     return store.payloads.read(after=last_part)
@@ -107,4 +134,28 @@ def land_fetches(
     """
     store = CrawlStore(listing_pages.sparkSession, folder)
     store.land(listing_pages, keys, max_pages)
-    return store.payloads.read()
+    return store.pages()
+
+
+@scratch_scope()
+def backfill(listing_pages: DataFrame, folder: str, max_pages: int = shop.MAX_PAGES) -> DataFrame:
+    """Fill the store's missing and unreadable pages from a later crawl, and return those stored.
+
+    A page comes from its earliest accepted fetch that parses; without one it stays as it is.
+    Readable pages are never touched, so a second run stores nothing.
+    """
+    store = CrawlStore(listing_pages.sparkSession, folder)
+    last_part = store.backfills.last_number()
+    best_outcome = F.min_by("outcome", payloads.is_rejected()).alias("outcome")
+    judged = payloads.judge_results(store.results()).groupBy("file_name").agg(best_outcome)
+    lost = measure(listings.lost_pages(judged, max_pages).select(*listings.PAGE_KEY))
+    if lost.n_rows:
+        chosen = measure(listings.readable_fetches(lost, listing_pages, max_pages))
+        if chosen.n_rows:
+            pages = listings.payloads_of(chosen, listing_pages)
+            store.backfills.write(_as_stored(pages, needs_repair=False))
+    return store.backfills.read(after=last_part)
+
+
+def _as_stored(pages: DataFrame, needs_repair: bool) -> DataFrame:
+    return conform(pages.withColumn("needs_repair", F.lit(needs_repair)), STORED_PAYLOADS)

@@ -1,20 +1,22 @@
 """The load: from saved pages to the stored, deduplicated product catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill import shop
 from offermill.jobs.catalog_store import CatalogStore
 from offermill.jobs.chunked_load import FILES_PER_CHUNK, ChunkedLoad
-from offermill.jobs.crawl import CrawlStore, crawl
+from offermill.jobs.crawl import CrawlStore, backfill, crawl
 from offermill.operators import catalog, payloads
+from offermill.operators.hits import first_hits
 from offermill.operators.records import conform, stack_batches
 from offermill.schemas import CATALOG, CATALOG_CHUNKS, REJECTED_PAGES
 from offermill.sources.page_files import PAGES_SUBFOLDER
 from offermill.sources.scratch import materialize, measure, scratch_scope
-from offermill.sources.tables import spread_if_small
+
+_CRAWL_ORDER = ("file_name", "sub_category", "hit_pos")
 
 
 def load_folder(
@@ -24,13 +26,15 @@ def load_folder(
     *,
     narrow: bool = False,
     files_per_chunk: int = FILES_PER_CHUNK,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The catalog of the page files in ``folder/data``, built once and then kept in ``folder``.
 
     A build that was stopped goes on from its finished chunks. With ``narrow``, a new catalog's
-    integer columns get the narrowest types that hold them.
+    integer columns get the narrowest types that hold them. ``prepare`` may clean or check each
+    chunk's ``(file_name, file_text)`` rows before they are parsed.
     """
-    job = ChunkedLoad(spark, folder, files_per_chunk)
+    job = ChunkedLoad(spark, folder, files_per_chunk, prepare)
     if job.store.has_catalog() and not rebuild:
         return job.store.read()
     job.run_folder(f"{folder}/{PAGES_SUBFOLDER}")
@@ -40,15 +44,26 @@ def load_folder(
 @scratch_scope()
 def load_crawl(spark: SparkSession, folder: str, *, narrow: bool = False) -> DataFrame:
     """Build and store the catalog of the crawl in ``folder``; only adopted files are repaired."""
-    parts = CrawlStore(spark, folder).payloads
-    stored = spread_if_small(parts.read(), parts.path).withColumnRenamed("payload", "script")
-    pages = payloads.repair_results(payloads.slice_results(stored, "script"), F.col("needs_repair"))
-    order = ["file_name", "sub_category"]
-    rows = catalog.read_pages(pages, order, "script")
-    kept = materialize(catalog.without_later_hits(rows, [*order, "hit_pos"]))
-    store = CatalogStore(spark, folder)
-    store.rejected_pages.write(catalog.rejects_among(kept))
-    return store.publish(catalog.hits_among(kept).select(*CATALOG.names), narrow)
+    offers = _first_crawled_hits(spark, folder).select(*CATALOG.names)
+    return CatalogStore(spark, folder).publish(offers, narrow)
+
+
+def backfill_catalog(
+    listing_pages: DataFrame, folder: str, max_pages: int = shop.MAX_PAGES
+) -> DataFrame:
+    """Backfill the crawl in ``folder`` from later fetches, then rebuild and store its catalog.
+
+    Returns the offers with the ``file_name``, ``hit_pos`` and ``fetch_id`` of their kept hit, and
+    ``is_recovered``: whether only backfilled pages list them.
+    """
+    spark = listing_pages.sparkSession
+    backfill(listing_pages, folder, max_pages)
+    # An offer is down to two hits here, so the window is small however often it is listed.
+    hits = _first_crawled_hits(spark, folder, by=["is_backfill"])
+    is_recovered = F.min("is_backfill").over(Window.partitionBy("object_id"))
+    offers = materialize(first_hits(hits.withColumn("is_recovered", is_recovered), _CRAWL_ORDER))
+    CatalogStore(spark, folder).publish(offers.select(*CATALOG.names))
+    return offers.select(*CATALOG.names, "file_name", "hit_pos", "fetch_id", "is_recovered")
 
 
 def load_site(
@@ -103,3 +118,14 @@ def upsert_load(chunks: DataFrame, folder: str) -> DataFrame:
     store.rejected_rows.write(chunks.where(F.col("object_id").isNull()))
     store.publish(merged.drop("merge_action"))
     return merged
+
+
+def _first_crawled_hits(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Parse a stored crawl once, store its rejects, and give each offer's first hit per ``by``."""
+    store = CrawlStore(spark, folder)
+    origin = ["file_name", "sub_category", "fetch_id", "is_backfill"]
+    rows = catalog.read_pages(store.results(), origin, "script")
+    kept = materialize(catalog.without_later_hits(rows, _CRAWL_ORDER, by))
+    # A replaced page has no hits, so only the rejects need to be joined to leave it out.
+    CatalogStore(spark, folder).rejected_pages.write(store.unreplaced(catalog.rejects_among(kept)))
+    return catalog.hits_among(kept)

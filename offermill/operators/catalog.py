@@ -39,11 +39,11 @@ def read_pages(pages: DataFrame, keep: Sequence[str], original: str) -> DataFram
     return catalog_rows(hits, [*keep, "reason", "original_text", "hit_pos"])
 
 
-def without_later_hits(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """From :func:`read_pages`, the rejects and each offer's first hit."""
+def without_later_hits(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """From :func:`read_pages`, the rejects and each offer's first hit in each group of ``by``."""
     # The one row of a page without hits is a group of its own.
     grouped = rows.withColumn("_page", F.when(F.col("hit_pos").isNull(), F.struct(*order)))
-    return keep_first(grouped, ["object_id", "_page"], order).drop("_page")
+    return keep_first(grouped, ["object_id", "_page", *by], order).drop("_page")
 
 
 def hits_among(rows: DataFrame) -> DataFrame:

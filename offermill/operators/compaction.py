@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from offermill.functions.columns import columns_of_type, named
 from offermill.operators.profile import count_values
+from offermill.schemas import FLAG, INT, LONG, TEXT, record
+from offermill.sources.tables import small_table
 
 CATEGORICAL_MARK = "categorical"
 
@@ -24,6 +26,9 @@ STORED_TYPES = {
     "bigint": INT_CLASSES["int64"],
 }
 
+_LAYOUT = record(column_name=TEXT, column_no=INT, stored_type=TEXT, is_categorical=FLAG)
+_EXTREMES = record(column_name=TEXT, min_value=LONG, max_value=LONG)
+
 
 def categorical_report(df: DataFrame) -> DataFrame:
     """The counts of each text column, which is categorical below one value per two rows."""
@@ -81,6 +86,25 @@ def narrow_integers(df: DataFrame, report: DataFrame | None = None) -> DataFrame
     return df.withColumns({name: named(name).cast(kind) for name, kind in types})
 
 
+def storage_report(df: DataFrame) -> DataFrame:
+    """Per column of a flat table: the type and mark that it has, and the figures behind them.
+
+    ``column_no`` is its place from 0. ``min_value`` and ``max_value`` are filled only for an
+    integer column with values.
+    """
+    spark, marked = df.sparkSession, categorical_columns(df)
+    layout = [(name, n, kind, name in marked) for n, (name, kind) in enumerate(df.dtypes)]
+    has_integers = bool(columns_of_type(df, T.IntegralType))
+    extremes = integer_report(df) if has_integers else small_table(spark, [], _EXTREMES)
+    figures = ("n_rows", "n_nulls", "n_uniques", "min_value", "max_value")
+    return (
+        small_table(spark, layout, _LAYOUT)
+        .join(count_values(df), "column_name", "left")
+        .join(extremes.select(_EXTREMES.names), "column_name", "left")
+        .select("column_name", "column_no", *figures, "stored_type", "is_categorical")
+    )
+
+
 def _narrowest(ranges: dict[str, tuple[int, int]]) -> Column:
     largest = STORED_TYPES["bigint"][1]
     fitting = [

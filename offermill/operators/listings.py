@@ -16,7 +16,7 @@ from offermill.functions.text import is_filled
 from offermill.operators.dedup import keep_first
 from offermill.operators.graph import follow_chains
 from offermill.operators.joins import can_broadcast
-from offermill.operators.payloads import hit_ids, slice_results
+from offermill.operators.payloads import hit_ids, is_rejected, judge_results, slice_results
 from offermill.sources.scratch import Measured
 
 ACCEPTED = "accepted"
@@ -81,6 +81,22 @@ def payloads_of(wanted: Measured, fetches: DataFrame) -> DataFrame:
     return with_payload(pages).join(wanted.df, "fetch_id")
 
 
+def readable_fetches(
+    wanted: Measured, fetches: DataFrame, max_pages: int = shop.MAX_PAGES
+) -> DataFrame:
+    """For each wanted page, the earliest accepted fetch whose payload parses without repair.
+
+    Gives ``sub_category``, ``page``, ``file_name`` and ``fetch_id``. If the wanted pages are too
+    many to broadcast, every fetch is judged and only these columns are shuffled.
+    """
+    key = list(PAGE_KEY)
+    if can_broadcast(wanted.n_bytes):
+        fetches = fetches.join(F.broadcast(wanted.df), key, "semi")
+    judged = judge_results(slice_results(with_payload(accepted_fetches(fetches, max_pages))))
+    readable = judged.where(~is_rejected()).select(*key, "file_name", *FETCH_ORDER)
+    return earliest_fetches(readable).join(wanted.df, key, "semi").drop("fetched_at")
+
+
 def request_plan(fetches: DataFrame, site_url: str, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     """Each sub-category's pages up to one past the highest fetched, with their fetch counts."""
     sub_category, page = map(F.col, PAGE_KEY)
@@ -158,7 +174,7 @@ def saved_pages(files: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     return files.withColumns(parts).where(F.col("page").between(1, max_pages))
 
 
-def refetch_list(judged: DataFrame, site_url: str, max_pages: int = shop.MAX_PAGES) -> DataFrame:
+def lost_pages(judged: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     """The pages, up to a sub-category's highest saved one, whose file is absent or rejected."""
     sub_category, page = map(F.col, PAGE_KEY)
     saved = saved_pages(judged, max_pages).select(
@@ -172,10 +188,15 @@ def refetch_list(judged: DataFrame, site_url: str, max_pages: int = shop.MAX_PAG
         .withColumn("page", F.explode("stretch"))
         .select(*PAGE_KEY, reason.alias("reason"))
         .where(F.col("reason") != ACCEPTED)
-        .withColumn("request_url", addresses.page_url(site_url, sub_category, page))
     )
 
 
+def refetch_list(judged: DataFrame, site_url: str, max_pages: int = shop.MAX_PAGES) -> DataFrame:
+    """The :func:`lost_pages`, each with the ``request_url`` that fetches it again."""
+    url = addresses.page_url(site_url, *map(F.col, PAGE_KEY))
+    return lost_pages(judged, max_pages).withColumn("request_url", url)
+
+
 def repeated_pages(fetches: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     """Pages that list the same offers, in the same order, as a lower page of their sub-category.
 

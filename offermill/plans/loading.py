@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offermill import shop
 from offermill.jobs import load
 from offermill.jobs.chunked_load import ChunkedLoad
+from offermill.jobs.crawl import CrawlStore
 from offermill.operators import catalog, hits, records
 from offermill.operators.dedup import keep_first
 from offermill.plans.crawling import fetch_tables
@@ -38,6 +39,15 @@ def site_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_site(*fetch_tables(spark, data_dir), shop.SITE_URL, scratch_folder(spark))
 
 
+def backfill_lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a copy of the saved pages from a later crawl, and show which offers that recovers."""
+    folder = scratch_folder(spark)
+    CrawlStore(spark, folder).adopt_files(read_table(spark, data_dir, "page_files"))
+    offers = load.backfill_catalog(read_table(spark, data_dir, "listing_pages"), folder)
+    kept_hit = ("object_id", "file_name", "hit_pos", "title", "price", "seller_name")
+    return offers.select(*kept_hit, "fetch_id", "is_recovered")
+
+
 def merge_catalog_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a load's batches into a validated, stored catalog with one row per offer."""
     return load.merge_batches([_chunks(spark, data_dir)], scratch_folder(spark))

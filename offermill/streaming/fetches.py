@@ -22,7 +22,7 @@ class PayloadLanding(StreamJob):
         return stream.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return CrawlStore(self.spark, self.folder).payloads.read()
+        return CrawlStore(self.spark, self.folder).pages()
 
     def _store(self, fetches: DataFrame, _batch_id: int) -> None:
         CrawlStore(fetches.sparkSession, self.folder).land(fetches, PAGE_KEY)

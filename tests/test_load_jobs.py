@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offermill.jobs import load
 from offermill.jobs.chunked_load import ChunkedLoad
 from offermill.operators.catalog import InvalidCatalogError, catalog_from_files
-from offermill.operators.compaction import categorical_columns
+from offermill.operators.compaction import categorical_columns, storage_report
 from offermill.operators.records import conform
 from offermill.schemas import CATALOG, CATALOG_CHUNKS
 from offermill.sources.parts import PartFolder
@@ -182,3 +182,25 @@ def test_the_default_load_resumes_reads_any_name_and_can_narrow_integers(spark,
     catalog = load.load_folder(spark, folder, narrow=True, files_per_chunk=2)
     assert_rows(prices(catalog), [*PRICES, ("8", 8.0), ("9", 9.0)])
     assert dict(catalog.dtypes)["n_thumbnails"] == "tinyint"
+
+
+def test_a_load_that_fails_while_preparing_a_chunk_ends_as_a_compact_catalog(spark, folder):
+    def load_refusing(*names):
+        text = F.when(F.col("file_name").isin(*names), F.raise_error("refused"))
+        text = text.otherwise(F.col("file_text"))
+        options = {"narrow": True, "files_per_chunk": 2}
+        return load.load_folder(
+            spark, folder, prepare=lambda files: files.withColumn("file_text", text), **options
+        )
+
+    # The second hit of offer 3 is dropped, so its model number must not widen the column.
+    models = [{"objectID": "3", "model_id": -129}, {"objectID": "3", "model_id": 2**40}]
+    save_files(folder, FILES | {"e.json": hits_file(*models)})
+    with pytest.raises(PySparkException, match="refused"):
+        load_refusing("e.json")
+    report = {row[0]: row[1:] for row in tuples(storage_report(load_refusing(*list(FILES)[:4])))}
+    assert report.keys() == set(CATALOG.names)
+    assert report["object_id"] == (0, 4, 1, 3, None, None, "string", False)
+    assert report["model_id"] == (1, 4, 3, 1, -129, -129, "smallint", False)
+    assert report["article_id"] == (2, 4, 4, 0, None, None, "bigint", False)
+    assert report["seller_name"] == (10, 4, 1, 1, None, None, "string", True)
