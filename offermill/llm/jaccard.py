@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reduced to the groups that its links form.
+"""An exact Jaccard self-join on word shingles, as its links or as the groups that they form.
 
 1. Documents with too many shingles of their own cannot link, and equal sets are searched once.
 2. The other sets are cut into blocks of bounded size, with similar ones mostly side by side. Each
@@ -8,7 +8,8 @@
 4. Any link that is still missing joins two groups through a shingle in the prefix of both sets. So
    for each such shingle, the sets outside its largest group search the blocks that hold it.
 
-A pair that is already connected is never compared, so the links of a group are never all listed.
+For groups, a pair that is already connected is never compared, so their links are never all listed.
+For links, step 3 is left out and each set is a group of its own in step 4.
 """
 
 from collections.abc import Iterator
@@ -19,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offermill.functions.numbers import whole_quotient
-from offermill.llm.batches import offsets_of, small_batches, to_lists
+from offermill.llm.batches import locate, offsets_of, small_batches, to_lists
 from offermill.llm.divide_skip import InvertedLists
 from offermill.llm.documents import one_row_per_id, without
 from offermill.llm.shingles import private_shingles, shingle_sets
@@ -48,6 +49,32 @@ class _Settings:
     block_shingles: int
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All links of a corpus, with documents of equal shingle sets folded into one class.
+
+    ``members`` is ``(doc_id, n_shingles, class_id)``, where a class is named by its smallest id.
+    ``pairs`` is ``(class_a, class_b, n_shared, similarity)``, once each and the smaller id first.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The members with ``n_links``, the number of other documents that each links with."""
+        sizes = measure(self.members.groupBy("class_id").count().where(F.col("count") > 1))
+        both_ways = F.array(F.array("class_a", "class_b"), F.array("class_b", "class_a"))
+        ends = self.pairs.select(F.explode(both_ways).alias("ends")).select(
+            F.col("ends")[0].alias("own"), F.col("ends")[1].alias("class_id")
+        )
+        outside = join_lookup(ends, sizes.df, "class_id", sizes.n_bytes).select(
+            F.col("own").alias("class_id"), F.coalesce("count", F.lit(1)).alias("n")
+        )
+        inside = sizes.df.select("class_id", (F.col("count") - 1).alias("n"))
+        links = measure(outside.union(inside).groupBy("class_id").agg(F.sum("n").alias("n_links")))
+        return join_lookup(self.members, links.df, "class_id", links.n_bytes).fillna(0, "n_links")
+
+
 def similarity_groups(
     docs: DataFrame,
     *,
@@ -65,31 +92,69 @@ def similarity_groups(
     with the greatest of their texts. A row without an id gets its size and no component. Other
     columns are ignored.
     """
+    settings = _checked(shingle_words, min_similarity, block_shingles)
+    members, distinct_sets = _classes(docs, settings)
+    grouped = _regrouped(members, _merge_linked(distinct_sets, settings))
+    return grouped.select(
+        "doc_id", F.col("size").alias("n_shingles"), F.col("group").alias("component_id")
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
+    """Keep the document with the smallest id of each of the :func:`similarity_groups`."""
+    docs = one_row_per_id(docs, "doc_id", "text")
+    later = similarity_groups(docs, **options).where(F.col("doc_id") != F.col("component_id"))
+    return without(docs, F.col("doc_id"), later.select("doc_id"))
+
+
+def similarity_join(
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    min_similarity: float = 0.8,
+    block_shingles: int = 100_000,
+) -> SimilarityJoin:
+    """Every link behind :func:`similarity_groups`, with the same options and odd rows.
+
+    Copies cost nothing, but the work grows with the links between different texts. Where only the
+    groups matter, :func:`similarity_groups` is far cheaper.
+    """
+    settings = _checked(shingle_words, min_similarity, block_shingles)
+    members, sets = _classes(docs, settings)
+    visits = measure(_remaining_visits(_crossing_prefixes(sets, settings), settings).distinct())
+
+    def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _links_found(pa.Table.from_batches(batches), settings.threshold)
+
+    found = _search_tasks(sets, visits, settings, at_home=True).applyInArrow(
+        search_block, "class_a long, class_b long, n_shared long, similarity double"
+    )
+    classes = members.toDF("doc_id", "n_shingles", "class_id")
+    return SimilarityJoin(classes, materialize(found.distinct()))
+
+
+def _checked(shingle_words: int, min_similarity: float, block_shingles: int) -> _Settings:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
+    if shingle_words < 1 or block_shingles < 1:
+        raise ValueError("shingle_words and block_shingles must be positive")
     threshold = Fraction(min_similarity).limit_denominator(10**6)
-    settings = _Settings(shingle_words, threshold, block_shingles)
+    return _Settings(shingle_words, threshold, block_shingles)
+
+
+def _classes(docs: DataFrame, settings: _Settings) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, size, group)`` by equal sets, and one set in its block per group that may link."""
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sets = materialize(_described(one_row_per_id(texts, "doc_id", "text"), settings))
 
     blocks = measure(_blocks_of_distinct_sets(sets, settings))
     homes = blocks.df.select("doc_id", "block")
     searched = join_lookup(sets.drop("digest", "anchor"), homes, "doc_id", blocks.n_bytes, "inner")
-    merges = _merge_linked(searched.withColumn("group", F.col("doc_id")), settings)
 
     firsts = blocks.df.select("digest", F.col("doc_id").alias("group"))
     members = join_lookup(sets.select("doc_id", "size", "digest"), firsts, "digest", blocks.n_bytes)
-    grouped = _regrouped(members.withColumn("group", F.coalesce("group", "doc_id")), merges)
-    return grouped.select(
-        "doc_id", F.col("size").alias("n_shingles"), F.col("group").alias("component_id")
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """Keep the document with the smallest id of each of the :func:`similarity_groups`."""
-    docs = one_row_per_id(docs, "doc_id", "text")
-    later = similarity_groups(docs, **options).where(F.col("doc_id") != F.col("component_id"))
-    return without(docs, F.col("doc_id"), later.select("doc_id"))
+    group = F.coalesce("group", "doc_id").alias("group")
+    return members.select("doc_id", "size", group), searched.withColumn("group", F.col("doc_id"))
 
 
 def _described(texts: DataFrame, settings: _Settings) -> DataFrame:
@@ -216,6 +281,19 @@ def _search(
     visits = measure(visits.distinct())
     if not visits.n_rows and not at_home:
         return []
+
+    def search_block(rows: pa.Table) -> pa.Table:
+        before, after = rows["group"].to_numpy(), _groups_after_search(rows, settings.threshold)
+        return pa.table({"a": before[before != after], "b": after[before != after]})
+
+    tasks = _search_tasks(sets, visits, settings, at_home=at_home)
+    return [connected_components(tasks.applyInArrow(search_block, "a long, b long"))]
+
+
+def _search_tasks(
+    sets: DataFrame, visits: Measured, settings: _Settings, *, at_home: bool
+) -> GroupedData:
+    """Each block's indexed sets with a bounded share of its queries."""
     last_shift = whole_quotient(F.sum(_load()), _QUERY_BLOCKS_PER_TASK * settings.block_shingles)
     shifts = measure(visits.df.groupBy("block").agg(last_shift.alias("last_shift")))
 
@@ -231,27 +309,54 @@ def _search(
         .withColumn("shift", F.pmod(F.xxhash64("doc_id"), F.col("last_shift") + 1))
         .withColumns({"is_indexed": F.lit(False), "is_query": F.lit(True)})
     )
-
-    def search_block(rows: pa.Table) -> pa.Table:
-        before, after = rows["group"].to_numpy(), _groups_after_search(rows, settings.threshold)
-        return pa.table({"a": before[before != after], "b": after[before != after]})
-
-    tasks = indexed.unionByName(queries).groupBy("block", "shift")
-    return [connected_components(tasks.applyInArrow(search_block, "a long, b long"))]
+    return indexed.unionByName(queries).groupBy("block", "shift")
+
+
+class _Task:
+    """The rows of one search task, with inverted lists over those that are its ``members``."""
+
+    def __init__(self, rows: pa.Table):
+        names = "doc_id", "size", "is_indexed", "is_query"
+        self.ids, self.sizes, is_indexed, self._is_query = (rows[name].to_numpy() for name in names)
+        postings = pc.list_flatten(rows["shingles"]).to_numpy()
+        self.sets = np.split(postings, np.cumsum(self.sizes)[:-1])
+        self.members = np.flatnonzero(is_indexed)
+        self.index = InvertedLists([self.sets[row] for row in self.members])
+
+    def queries(self, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's row, its lists, and the overlap that it needs with each member."""
+        part, whole = threshold.as_integer_ratio()
+        is_member = np.isin(self.ids, self.ids[self.members])
+        for row in np.flatnonzero(self._is_query):
+            required = -(-part * (self.sizes[row] + self.index.sizes) // (part + whole))
+            yield row, self.index.lists_of(self.sets[row], is_member[row]), required
+
+
+def _links_found(rows: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Each query's links. Two members meet only when the one with the smaller id asks."""
+    task = _Task(rows)
+    member_ids = task.ids[task.members]
+    for row, lists, required in task.queries(threshold):
+        own_id = task.ids[row]
+        wanted = (member_ids > own_id) | (own_id not in member_ids)
+        found = task.members[list(task.index.search(lists, required, wanted))]
+        if len(found):
+            shared = np.array([locate(task.sets[row], task.sets[n])[0].sum() for n in found])
+            yield pa.record_batch(
+                {
+                    "class_a": np.minimum(own_id, task.ids[found]),
+                    "class_b": np.maximum(own_id, task.ids[found]),
+                    "n_shared": shared,
+                    "similarity": shared / (task.sizes[row] + task.sizes[found] - shared),
+                }
+            )
 
 
 def _groups_after_search(rows: pa.Table, threshold: Fraction) -> np.ndarray:
     """Each row's group once the queries have been answered. No query looks into its own group."""
-    names = "doc_id", "size", "group", "is_indexed", "is_query"
-    ids, sizes, groups, is_indexed, is_query = (rows[name].to_numpy().copy() for name in names)
-    sets = np.split(pc.list_flatten(rows["shingles"]).to_numpy(), np.cumsum(sizes)[:-1])
-    members, member_ids = np.flatnonzero(is_indexed), set(ids[is_indexed].tolist())
-    index = InvertedLists([sets[row] for row in members])
-    part, whole = threshold.as_integer_ratio()
-
-    for row in np.flatnonzero(is_query):
-        lists = index.lists_of(sets[row], ids[row] in member_ids)
-        required = -(-part * (sizes[row] + index.sizes) // (part + whole))
+    task, groups = _Task(rows), rows["group"].to_numpy().copy()
+    index, members = task.index, task.members
+    for row, lists, required in task.queries(threshold):
         wanted = groups[members] != groups[row]
         while (found := next(index.search(lists, required, wanted), None)) is not None:
             lower, higher = sorted(groups[[row, members[found]]])
