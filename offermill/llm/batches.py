@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # Working arrays take some tens of bytes per byte of text, so this sets a worker's memory.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Spark's own batches are tens of megabytes, of which the JVM and the worker each hold copies.
+SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a column into runs of whole texts, each of ``SLICE_BYTES`` plus one text at most."""

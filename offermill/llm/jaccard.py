@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offermill.functions.numbers import whole_quotient
-from offermill.llm.batches import locate, offsets_of, small_batches, to_lists
+from offermill.llm.batches import SMALL_TRANSFERS, locate, offsets_of, small_batches, to_lists
 from offermill.llm.divide_skip import InvertedLists
 from offermill.llm.documents import one_row_per_id, without
 from offermill.llm.shingles import private_shingles, shingle_sets
 from offermill.operators.graph import connected_components, replace_by_root
 from offermill.operators.joins import join_lookup
 from offermill.operators.ordering import with_running_totals
+from offermill.session import session_options
 from offermill.sources.scratch import Measured, materialize, measure
 
 # A set takes at least this much of a block, which bounds the number of sets in one.
@@ -145,7 +146,8 @@ def _checked(shingle_words: int, min_similarity: float, block_shingles: int) ->
 def _classes(docs: DataFrame, settings: _Settings) -> tuple[DataFrame, DataFrame]:
     """``(doc_id, size, group)`` by equal sets, and one set in its block per group that may link."""
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sets = materialize(_described(one_row_per_id(texts, "doc_id", "text"), settings))
+    with session_options(docs.sparkSession, SMALL_TRANSFERS):
+        sets = materialize(_described(one_row_per_id(texts, "doc_id", "text"), settings))
 
     blocks = measure(_blocks_of_distinct_sets(sets, settings))
     homes = blocks.df.select("doc_id", "block")
