@@ -10,6 +10,7 @@ That leaves only the few tiles of text around benchmark wording. All steps are D
 expressions.
 """
 
+from functools import partial
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 from offermill.functions.arrays import indexes, let, scan, total
 from offermill.functions.numbers import whole_quotient
 from offermill.llm.documents import document_key, without
+from offermill.llm.simhash import BITS, Ballot
 from offermill.operators.joins import join_lookup
 from offermill.session import shuffle_partitions
 from offermill.sources.scratch import Measured, materialize, measure
 
-BITS = 64
-
 # A weighted shingle is one long: its hash, with the weight less 1 in place of the lowest bits.
 _WEIGHT_BITS = 4
 MAX_WEIGHT = 1 << _WEIGHT_BITS
@@ -140,12 +140,14 @@ def _weigh_benchmark(benchmark: DataFrame, width: int) -> tuple[Measured, Measur
     n_items = F.lit(max(rows.totals["n_items"], 1))
     rarity = F.log1p(n_items / F.count_distinct("item")) / F.log1p(n_items)
     known = measure(rows.df.groupBy("shingle").agg(F.ceil(MAX_WEIGHT * rarity).alias("weight")))
-    votes = F.aggregate("shingles", _no_votes(), _add_votes)
+    ballot = Ballot()
+    votes = F.aggregate("shingles", ballot.empty(), partial(_vote, ballot))
+    fingerprint = let(votes, lambda tally: ballot.fingerprint(tally, ballot.empty()))
     items = (
         join_lookup(rows.df, known.df, "shingle", known.n_bytes, "inner")
         .groupBy("item", "item_id")
         .agg(F.collect_list(_weighted(F.col("shingle"), F.col("weight"))).alias("shingles"))
-        .withColumns({"size": F.size("shingles"), "fingerprint": _majority(votes, _no_votes())})
+        .withColumns({"size": F.size("shingles"), "fingerprint": fingerprint})
     )
     return known, measure(items, sizes=F.collect_set("size"))
 
@@ -196,9 +198,10 @@ def _suspect_tiles(
 
 def _windows(sizes: list[int], min_similarity: float) -> Column:
     """``(start, size, fingerprint)`` of a tile's windows, as differences of running votes."""
+    ballot = Ballot.holding(MAX_WEIGHT * (_tile_stride(sizes) + sizes[-1]))
     running = F.struct(
         scan(F.col("is_known"), F.lit(0), lambda n, known: n + known.cast("int")).alias("known"),
-        scan(F.col("shingles"), _no_votes(), _add_votes).alias("votes"),
+        scan(F.col("shingles"), ballot.empty(), partial(_vote, ballot)).alias("votes"),
     )
 
     def all_sizes(before: Column) -> Column:
@@ -208,7 +211,7 @@ def _windows(sizes: list[int], min_similarity: float) -> Column:
                 return n_known / size >= min_similarity
 
             def window(start: Column) -> Column:
-                bits = _majority(before["votes"][start + size], before["votes"][start])
+                bits = ballot.fingerprint(before["votes"][start + size], before["votes"][start])
                 return F.struct(start.alias("start"), size.alias("size"), bits.alias("fingerprint"))
 
             return F.transform(F.filter(indexes(F.lit(_tile_stride(sizes))), may_match), window)
@@ -248,20 +251,8 @@ def _weight(weighted: Column) -> Column:
     return weighted.bitwiseAND(MAX_WEIGHT - 1) + 1
 
 
-def _no_votes() -> Column:
-    return F.array_repeat(F.lit(0).cast("bigint"), BITS)
-
-
-def _add_votes(votes: Column, weighted: Column) -> Column:
-    """Each bit of a shingle's hash votes with the shingle's weight, for or against."""
-    bits, weight = F.xxhash64(weighted), _weight(weighted)
-    return F.transform(votes, lambda n, i: n + (2 * F.bit_get(bits, i) - 1) * weight)
-
-
-def _majority(votes: Column, earlier: Column) -> Column:
-    """The fingerprint of the votes that were cast since an earlier tally."""
-    gained = F.zip_with(votes, earlier, lambda now, then: (now > then).cast("bigint"))
-    return F.aggregate(gained, F.lit(0).cast("bigint"), lambda f, b: F.shiftleft(f, 1).bitwiseOR(b))
+def _vote(ballot: Ballot, tally: Column, weighted: Column) -> Column:
+    return ballot.vote(tally, F.xxhash64(weighted), _weight(weighted))
 
 
 def _numbered(shingles: Column) -> Column:
