@@ -18,7 +18,7 @@ def test_packed_counters_give_the_fingerprint_of_counting_bit_by_bit(spark, rng,
 
     full, tied = [(-1, 1), (-1, capacity - 1)], [(0, 1), (-1, 3), (0, 3)]
     cases = [full, tied, [(-1, 1), (5, capacity - 1)], *map(votes, range(1, 40))]
-    rows = table(spark, [(case,) for case in cases], "votes array<struct<hash: long, weight: long>>")
+    rows = table(spark, zip(cases), "votes array<struct<hash: long, weight: long>>")
 
     ballot = Ballot.holding(capacity)
     tallies = scan(rows.votes, ballot.empty(), lambda t, v: ballot.vote(t, v["hash"], v["weight"]))
