@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from offermill import cli
 from offermill.jobs.crawl import CrawlStore, backfill, land_fetches
 from offermill.jobs.load import CatalogStore, backfill_catalog
 from offermill.plans.loading import backfill_lost_pages
@@ -113,6 +114,12 @@ def test_no_html_is_shuffled_and_a_later_landing_keeps_the_backfill(
     assert_rows(landed, [(1, 4), (3, 7), (7, 10)])
 
 
+def test_the_command_counts_the_recovered_offers(folder, store, fetches, capsys):
+    fetches.write.parquet(f"{folder}/later/listing_pages.parquet")
+    cli.main(["backfill", f"{folder}/later", f"{folder}/store"])
+    assert "2 of 4 offers were recovered" in capsys.readouterr().out
+
+
 def test_an_empty_store_has_nothing_to_fill(spark, folder):
     write_tables(folder, {})
     assert backfill_lost_pages(spark, folder).count() == 0
