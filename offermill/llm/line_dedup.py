@@ -54,29 +54,40 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """``(sequence, at, needed)`` for each shortest long enough run that has occurred before.
+    """``(sequence, at, length)`` of runs that together cover every long enough repeat, whole.
+
+    A maximal repeat is the union of the shortest long enough runs that start at its lines and the
+    shortest one that ends at its last line. So a suffix is tried at each length from its own
+    shortest run until the next suffix has one, which makes at most two runs a line in all.
 
     The suffixes that begin with the same such run are an interval of the suffix array, within
-    which every ``lcp`` reaches the run's length. A longer repeat is the union of these runs.
+    which every ``lcp`` reaches the run's length. All but the earliest of them are later copies.
     """
-    before = F.sum("n_chars").over(in_stretch().orderBy("at")) - F.col("n_chars")
+    in_order = in_stretch().orderBy("at")
+    before = F.sum("n_chars").over(in_order) - F.col("n_chars")
     opening = in_stretch().orderBy("before").rangeBetween(0, min_chars - 1)
     needed = F.greatest(F.count("*").over(opening).cast("int"), F.lit(min_lines))
+    remaining = F.col("end") - F.col("at")
+    longest = F.greatest("needed", F.coalesce(F.lead("needed").over(in_order), remaining))
     long_enough = materialize(
         suffixes.withColumn("before", before)
         .withColumns({"needed": needed, "covered": F.sum("n_chars").over(opening)})
-        .where((F.col("covered") >= min_chars) & (F.col("at") + F.col("needed") <= F.col("end")))
-        .select("index", "sequence", "at", "needed", F.expr("lcp < needed").alias("opens"))
+        .where((F.col("covered") >= min_chars) & (F.col("needed") <= remaining))
+        .withColumn("longest", longest)
+        .withColumn("length", F.explode(F.sequence("needed", "longest")))
+        .select("index", "sequence", "at", "length", F.expr("lcp < length").alias("opens"))
     )
-    intervals = with_running_totals(long_enough, ["index"], interval=F.col("opens").cast("int"))
-    firsts = intervals.groupBy("interval").agg(F.min(F.struct("sequence", "at")).alias("place"))
-    return long_enough.join(firsts.select("place.*"), ["sequence", "at"], "anti")
+    opens = F.col("opens").cast("int")
+    intervals = with_running_totals(long_enough, ["length", "index"], interval=opens)
+    run = ["sequence", "at", "length"]
+    firsts = intervals.groupBy("interval").agg(F.min(F.struct(*run)).alias("run"))
+    return long_enough.join(firsts.select("run.*"), run, "anti").select(run)
 
 
 def _merged(copies: DataFrame) -> DataFrame:
     """Each document's ``runs``: the maximal ranges that its copies cover, in order."""
     in_order = Window.partitionBy("sequence").orderBy("at")
-    end = F.col("at") + F.col("needed")
+    end = F.col("at") + F.col("length")
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         copies.withColumn("start", F.when(F.coalesce(reach, F.lit(-1)) < F.col("at"), F.col("at")))

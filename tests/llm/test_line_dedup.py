@@ -25,7 +25,6 @@ def without_repeats(rows, min_lines=1, min_chars=50):
                 if len(run := "\n".join(lines[start:end])) + 1 >= min_chars:
                     removed |= set(range(start, end)) if run in seen else set()
                     seen.add(run)
-                    break
         kept = [line for at, line in enumerate(lines) if at not in removed]
         results.append((doc_id, "\n".join(kept), len(removed)))
     return results
@@ -66,6 +65,19 @@ def test_later_copies_go_as_in_a_sequential_pass(spark, rng, request, min_lines,
     assert_rows(found.select("doc_id", "text", "n_removed_lines"), expected)
 
 
+def test_a_repeat_goes_with_the_short_lines_at_its_end(spark, rng):
+    line = prose(rng, 20)
+    expected = [
+        (1, f"{line}\na\nb", f"{line}\na\nb"),
+        (2, f"{line}\na\n\nc\n", "\nc\n"),
+        (3, f"{line}\na\n\nc\n", ""),
+        (4, f"own\n{line}\na\n\nd", "own\nd"),
+        (5, f"{line}\na\nb", ""),
+    ]
+    found = remove_repeated_lines(documents(spark, [row[:2] for row in expected]))
+    assert_rows(found.select("doc_id", "text"), [(doc_id, text) for doc_id, _, text in expected])
+
+
 def test_odd_rows(spark, rng):
     line, other, long = prose(rng, 20), prose(rng, 20), "\n".join(map(str, range(30_000)))
     expected = [
