@@ -13,7 +13,9 @@ from offermill.sources.scratch import materialize, measure
 _RUNS = "array<struct<start: int, end: int>>"
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, *, min_lines: int = 1, min_chars: int = 50, shared_lines: bool = False
+) -> DataFrame:
     """Delete from ``text`` every long enough run of lines that also starts at an earlier place.
 
     Places are ordered by ``doc_id`` and line. A run is long enough with ``min_lines`` lines and
@@ -21,6 +23,10 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
     part of a longer repeat. Lines end at line feeds and compare exactly, by a 128-bit digest. No
     run crosses documents, and the first occurrence of any line stays.
 
+    With ``shared_lines``, a line that more than one document holds also loses its later copies,
+    however short it is. The minimum lengths then protect only blank lines and lines that repeat
+    within a single document.
+
     Every row is returned, with ``n_lines``, ``n_removed_lines`` and ``removed_runs``, the maximal
     deleted ``(start, end)`` ranges of lines, from 0 and with the end exclusive. Columns of these
     names are replaced. A null text stays null, and a text that loses all lines becomes empty. Rows
@@ -32,14 +38,20 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
     lines = docs.select(document_key().alias("sequence"), "text").select(
         "sequence", F.posexplode(F.split("text", "\n")).alias("at", "line")
     )
+    n_chars = F.length("line") + 1
+    is_short = (n_chars < min_chars) | F.lit(min_lines > 1)
     symbols = lines.select(
         "sequence",
         "at",
         F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("symbol"),
-        (F.length("line") + 1).alias("n_chars"),
+        n_chars.alias("n_chars"),
+        (is_short & F.col("line").rlike(r"(?U)\S")).alias("is_short_text"),
     )
-    suffixes = suffix_array(materialize(symbols.distinct()))
-    runs = measure(_merged(_later_copies(suffixes, min_lines, min_chars)))
+    symbols = materialize(symbols.distinct())
+    copies = _later_copies(suffix_array(symbols.drop("is_short_text")), min_lines, min_chars)
+    if shared_lines:
+        copies = copies.unionByName(_later_shared_lines(symbols.where("is_short_text")))
+    runs = measure(_merged(copies))
 
     rows = join_lookup(wrap(docs, sequence=document_key()), runs.df, "sequence", runs.n_bytes)
     text, removed = F.col("row.text"), F.coalesce("runs", F.array().cast(_RUNS))
@@ -84,6 +96,22 @@ def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFr
     return long_enough.join(firsts.select("run.*"), run, "anti").select(run)
 
 
+def _later_shared_lines(symbols: DataFrame) -> DataFrame:
+    """``(sequence, at, length)`` for all but the first place of each line in several documents."""
+    place = F.struct("sequence", "at")
+    shared = measure(
+        symbols.groupBy("symbol")
+        .agg(F.min(place).alias("first"), F.max("sequence").alias("last_sequence"))
+        .where(F.col("first.sequence") != F.col("last_sequence"))
+        .select("symbol", "first")
+    )
+    return (
+        join_lookup(symbols, shared.df, "symbol", shared.n_bytes, "inner")
+        .where(place != F.col("first"))
+        .select("sequence", "at", F.lit(1).alias("length"))
+    )
+
+
 def _merged(copies: DataFrame) -> DataFrame:
     """Each document's ``runs``: the maximal ranges that its copies cover, in order."""
     in_order = Window.partitionBy("sequence").orderBy("at")

@@ -66,7 +66,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occur earlier in the corpus."""
-    shortened = remove_repeated_lines(_documents(spark, data_dir))
+    shortened = remove_repeated_lines(_documents(spark, data_dir), shared_lines=True)
     return shortened.select("doc_id", "text", "n_lines", "n_removed_lines", "removed_runs")
 
 

@@ -15,12 +15,16 @@ from tests.llm.corpora import (
 )
 
 
-def without_repeats(rows, min_lines=1, min_chars=50):
+def without_repeats(rows, min_lines=1, min_chars=50, shared_lines=False):
     """Read the documents in order, and delete each long enough run that has been seen."""
-    seen, results = set(), []
+    holders = Counter(line for _, text in rows for line in set(text.split("\n")))
+    seen, seen_lines, results = set(), set(), []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
-        for start in range(len(lines)):
+        for start, line in enumerate(lines):
+            if shared_lines and line.strip() and holders[line] > 1 and line in seen_lines:
+                removed.add(start)
+            seen_lines.add(line)
             for end in range(start + min_lines, len(lines) + 1):
                 if len(run := "\n".join(lines[start:end])) + 1 >= min_chars:
                     removed |= set(range(start, end)) if run in seen else set()
@@ -78,6 +82,27 @@ def test_a_repeat_goes_with_the_short_lines_at_its_end(spark, rng):
     assert_rows(found.select("doc_id", "text"), [(doc_id, text) for doc_id, _, text in expected])
 
 
+@pytest.mark.parametrize(("min_lines", "large"), [(1, False), (2, True)])
+def test_shared_lines_go_however_short(spark, rng, request, min_lines, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    line = prose(rng, 20)
+    expected = [
+        (None, "Home\na\nHome\n\n \t", "Home\na\n\n \t"),
+        (1, "b\nHome\n\n \t", "b\n\n \t"),
+        (2, "Home", ""),
+        (3, "again\nc\nagain", "again\nc\nagain"),
+        (3, "again\nc\nagain", "again\nc\nagain"),
+        (4, f"{line}\n\nd", f"{line}\n\nd"),
+        (5, f"{line}\n\ne\nd", "e"),
+        (6, f"f\n{line}", "f"),
+        (7, None, None),
+    ]
+    docs = documents(spark, [row[:2] for row in expected])
+    found = remove_repeated_lines(docs, min_lines=min_lines, shared_lines=True)
+    assert_rows(found.select("doc_id", "text"), [(doc_id, text) for doc_id, _, text in expected])
+
+
 def test_odd_rows(spark, rng):
     line, other, long = prose(rng, 20), prose(rng, 20), "\n".join(map(str, range(30_000)))
     expected = [
@@ -98,5 +123,7 @@ def test_odd_rows(spark, rng):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "nothing\nrepeats")]])
-def test_tables_without_repeats_stay_as_they_are(spark, rows):
-    assert_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"), rows)
+@pytest.mark.parametrize("shared_lines", [False, True])
+def test_tables_without_repeats_stay_as_they_are(spark, rows, shared_lines):
+    found = remove_repeated_lines(documents(spark, rows), shared_lines=shared_lines)
+    assert_rows(found.select("doc_id", "text"), rows)
