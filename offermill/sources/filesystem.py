@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,11 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise OSError(f"cannot move {path} to {destination}")
 
 
-def files_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def files_matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths of a folder's own files whose names match a glob pattern."""
     filesystem, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
     found = filesystem.globStatus(location) or []
-    return [status.getPath().toString() for status in found if status.isFile()]
+    return (status.getPath().toString() for status in found if status.isFile())
 
 
 def literal_glob(path: str) -> str:

@@ -4,7 +4,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
+from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from offermill.sources.tables import ANY_FILE_AGE, small_table
 
 PAGES_SUBFOLDER = "data"
 FILES_PER_TASK = 1000
+_NAMES_PER_BATCH = 20_000
 
 # Spark hides names that start with '_' or '.', and a Hadoop path cannot hold every character.
 # Such names are written percent-encoded behind this prefix; all others are used as they are.
@@ -36,36 +38,49 @@ _AWKWARD_NAME = re.compile(rf"\A(?:[_.]|{_ENCODED}|\Z)|[\x00-\x1f/:\\*?\[\]{{}}]
 _BOOKKEEPING_NAME = re.compile(r"_SUCCESS|\..*\.crc|\.draft-[0-9a-f]{32}|.*\._COPYING_")
 
 _BINARY_FILE = record(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=BYTES)
+_MANIFEST = record(file_name=TEXT, path=TEXT)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file of a folder whole, also those that are empty or start with '_' or '.'."""
-    scan = _scan(spark, [folder, *_visible_copies(spark, folder)])
+    manifests, copies = _hidden_pages(spark, folder)
+    scan = _scan(spark, [folder, *copies])
     empty, n_files = _empty_files(scan)
-    return _as_page_files(scan, n_files).union(empty)
+    hidden = [_read_manifest(manifest, manifest.count()) for manifest in manifests]
+    return reduce(DataFrame.union, [_as_page_files(scan, n_files), empty, *hidden])
 
 
 def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, path)`` for the same files, without opening them. An empty one has no path."""
-    scan = _scan(spark, [folder, *_visible_copies(spark, folder)])
+    """``(file_name, path)`` for the same files, without opening them. One with no path is empty."""
+    manifests, copies = _hidden_pages(spark, folder)
+    scan = _scan(spark, [folder, *copies])
     filled = scan.select(_name_in_uri(F.col("_metadata.file_name")), "path")
-    return filled.union(_empty_files(scan)[0].select("file_name", F.lit(None)))
+    empty = _empty_files(scan)[0].select("file_name", F.lit(None))
+    return reduce(DataFrame.union, [filled, empty, *manifests])
 
 
 def read_listed_files(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
     """Read the files that some rows of :func:`list_page_files` name."""
     empty = small_table(spark, [(name, "") for name, path in listed if not path], PAGE_FILES)
-    paths = [path for _, path in listed if path]
+    paths = [path for _, path in listed if path and not _is_hidden(path)]
     # One projection over both kinds of files keeps later steps from being planned twice.
     files = _as_page_files(_scan(spark, paths), len(paths)).union(empty) if paths else empty
+    if hidden := [(name, path) for name, path in listed if path and _is_hidden(path)]:
+        files = files.union(_read_manifest(small_table(spark, hidden, _MANIFEST), len(hidden)))
     return files.coalesce(_n_tasks(spark, len(listed)))
 
 
-def read_unstreamed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder that :func:`stream_page_files` does not show."""
+def read_unstreamed_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
+    """The files that :func:`stream_page_files` does not show, less those named in ``known``."""
+
+    def new(files: DataFrame) -> DataFrame:
+        return files.join(known, "file_name", "left_anti")
+
+    manifests, copies = _hidden_pages(spark, folder)
     empty, _ = _empty_files(_scan(spark, [folder]))
-    hidden = [read_page_files(spark, copies) for copies in _visible_copies(spark, folder)]
-    return reduce(DataFrame.union, hidden, empty)
+    hidden = [_read_manifest(new(manifest), manifest.count()) for manifest in manifests]
+    copied = [new(read_page_files(spark, path)) for path in copies]
+    return reduce(DataFrame.union, [new(empty), *hidden, *copied])
 
 
 def listing_in_place(n_files: int) -> dict[str, str]:
@@ -86,10 +101,7 @@ def write_page_files(files: DataFrame, folder: str) -> None:
     A file gets its name only when it is whole, so a stream never reads half a page and a retried
     task does no harm.
     """
-    scheme, authority, path = re.fullmatch(
-        r"(\w+):(?://([^/]*))?(.*)", make_folder(files.sparkSession, folder)
-    ).groups()
-    uri = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}"
+    uri = _arrow_uri(make_folder(files.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = fs.FileSystem.from_uri(uri)
@@ -117,16 +129,59 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").load([literal_glob(path) for path in paths])
 
 
-def _visible_copies(spark: SparkSession, folder: str) -> list[str]:
-    """If Spark would hide some of a folder's pages, a scratch folder with renamed copies."""
-    hidden = {posixpath.basename(path): path for path in files_matching(spark, folder, "[_.]*")}
-    pages = [name for name in hidden if not _BOOKKEEPING_NAME.fullmatch(name)]
-    if not pages:
-        return []
-    copies = scratch_folder(spark)
-    for name in pages:
-        copy(spark, hidden[name], f"{copies}/{_name_on_disk(name)}")
-    return [copies]
+def _is_hidden(path: str) -> bool:
+    return posixpath.basename(path).startswith(("_", "."))
+
+
+def _arrow_uri(qualified: str) -> str:
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", qualified).groups()
+    return f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}"
+
+
+def _arrow_finds(qualified: str) -> bool:
+    try:
+        filesystem, path = fs.FileSystem.from_uri(_arrow_uri(qualified))
+        return filesystem.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _hidden_pages(spark: SparkSession, folder: str) -> tuple[list[DataFrame], list[str]]:
+    """The pages that Spark would hide, as at most one manifest or one folder of renamed copies.
+
+    Copies are made only where Arrow cannot open the folder, since then no task can read the pages.
+    """
+    paths = files_matching(spark, folder, "[_.]*")
+    pages = (path for path in paths if not _BOOKKEEPING_NAME.fullmatch(posixpath.basename(path)))
+    if not (first := next(pages, None)):
+        return [], []
+    named = ((posixpath.basename(path), path) for path in chain([first], pages))
+    scratch = scratch_folder(spark)
+    if not _arrow_finds(first):
+        for name, path in named:
+            copy(spark, path, f"{scratch}/{_name_on_disk(name)}")
+        return [], [scratch]
+    for batch in batched(named, _NAMES_PER_BATCH):
+        rows = [(name, _arrow_uri(path)) for name, path in batch]
+        small_table(spark, rows, _MANIFEST).coalesce(1).write.mode("append").parquet(scratch)
+    return [spark.read.schema(_MANIFEST).parquet(scratch)], []
+
+
+def _read_manifest(manifest: DataFrame, n_files: int) -> DataFrame:
+    """Read the files of a manifest on the executors. A task holds one file at a time."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_folder = cache(fs.FileSystem.from_uri)
+        for batch in batches:
+            for name, uri in zip(batch["file_name"].to_pylist(), batch["path"].to_pylist()):
+                filesystem, root = open_folder(uri[: uri.rindex("/") + 1])
+                path = posixpath.join(root, name)
+                with filesystem.open_input_stream(path, compression=None) as stream:
+                    yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
+
+    spread = manifest.repartition(_n_tasks(manifest.sparkSession, n_files))
+    contents = spread.mapInArrow(read, record(file_name=TEXT, content=BYTES))
+    return contents.select("file_name", F.col("content").cast(TEXT).alias("file_text"))
 
 
 def _empty_files(scan: DataFrame) -> tuple[DataFrame, int]:

@@ -53,8 +53,7 @@ class CatalogIngest(StreamJob):
         with session_options(self.spark, listing_in_place(files_per_batch)):
             query = self.catch_up(stream_page_files(self.spark, inbox, files_per_batch))
 
-        others = read_unstreamed_files(self.spark, inbox)
-        unrecorded = measure(others.join(self.unstreamed.read(), "file_name", "left_anti"))
+        unrecorded = measure(read_unstreamed_files(self.spark, inbox, self.unstreamed.read()))
         if unrecorded.n_rows:
             self.unstreamed.write(self._parsed(unrecorded.df), self.unstreamed.next_number())
         return query

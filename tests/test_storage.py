@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offermill.schemas import LONG, record
-from offermill.sources import scratch
+from offermill.sources import page_files, scratch
 from offermill.sources.filesystem import exists
 from offermill.sources.page_files import read_page_files, write_page_files
 from offermill.sources.parts import PartFolder, TieredParts
@@ -60,6 +60,36 @@ def test_a_folder_of_pages_is_read_whole_under_exact_names(spark, tmp_path):
     assert_rows(read_page_files(spark, str(tmp_path)), files.items())
 
 
+@pytest.mark.parametrize("arrow_opens", [True, False])
+def test_hidden_pages_are_copied_only_where_arrow_cannot_open_them(
+    spark, tmp_path, monkeypatch, arrow_opens
+):
+    if arrow_opens:
+        monkeypatch.setattr(page_files, "copy", lambda *_: pytest.fail("a page was copied"))
+        monkeypatch.setattr(page_files, "_NAMES_PER_BATCH", 2, raising=False)
+    else:
+        monkeypatch.setattr(page_files, "_arrow_uri", lambda path: f"other{path}")
+    hidden = {"_a+%41 é.json": "é\r\n", ".b.gz": "b", "_empty": "", "_c?#": "c", "_d": "d"}
+    files = {**hidden, "plain.json": "plain"}
+    (pages := tmp_path / "my 100% pages").mkdir()
+    for name, text in {**files, "_SUCCESS": ""}.items():
+        (pages / name).write_bytes(text.encode())
+    assert_rows(read_page_files(spark, str(pages)), files.items())
+    listed = page_files.list_page_files(spark, str(pages)).collect()
+    assert_rows(page_files.read_listed_files(spark, listed), files.items())
+    known = page_table(spark, {"_d": hidden.pop("_d")})
+    assert_rows(page_files.read_unstreamed_files(spark, str(pages), known), hidden.items())
+
+
+def test_a_known_hidden_page_is_not_opened_again(spark, tmp_path):
+    for name in ("_known", "_new"):
+        (tmp_path / name).write_text(name)
+    known = page_table(spark, {"_known": "_known"})
+    files = page_files.read_unstreamed_files(spark, str(tmp_path), known)
+    (tmp_path / "_known").unlink()
+    assert_rows(files, [("_new", "_new")])
+
+
 def test_any_file_name_survives_a_round_trip_and_stays_inside_the_folder(spark, tmp_path):
     names = ["plain+%41.json", "_a", ".b", "../c", "d:e", "", "f.gz", "g._COPYING_", "encoded~%41"]
     files = {name: name for name in names}
