@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.llm.decontamination import find_contamination
+from offermill.llm.graph_search import build_graph_index, nearest_neighbours
+from offermill.llm.hard_negatives import mine_hard_negatives
 from offermill.llm.jaccard import similarity_groups
 from offermill.llm.language import fit_language_model, identify_languages
 from offermill.llm.licence_model import fit_licence_model
@@ -14,6 +16,7 @@ from offermill.llm.packing import write_packed
 from offermill.llm.secrets import KNOWN_SHAPES, RANDOM, find_secrets
 from offermill.llm.tokenizer import Vocabulary
 from offermill.llm.vector_search import quantize, top_inner_products
+from offermill.llm.whitening import fit_whitening, whiten
 from offermill.sources.scratch import scratch_folder
 from offermill.sources.tables import read_table
 
@@ -94,5 +97,60 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner product found."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.col("embedding").alias("vector"))
+    asked = vectors.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(build_graph_index(vectors), asked, k=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16 strongest whitened components, fitted on the distinct quantized vectors.
+
+    A component is stored as ``floor(64 * x) + 1,000,000``. With ``n`` distinct vectors,
+    ``deviation`` is ``n`` squared times a vector's squared distance from their mean. It is exact,
+    and null where it does not fit in 64 bits.
+    """
+    stored = F.transform(quantize(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", stored.alias("vector")).dropna(subset="vector")
+    model = fit_whitening(vectors, 16)
+
+    n, sums = F.lit(model.n_vectors).cast("bigint"), F.lit(model.sums)
+    gaps = F.zip_with("vector", sums, lambda x, s: F.try_multiply(n, F.zeroifnull(x)) - s)
+    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whiten(vectors, model)
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding: five positives, each with three negatives just below it.
+
+    Every seventh row first moves on to the next of ten labels, which stands for label noise.
+    """
+    label, vec_id = F.col("label").cast("bigint"), F.col("vec_id")
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        vec_id,
+        quantize(F.col("embedding"), 256).alias("vector"),
+        F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+    )
+    return mine_hard_negatives(vectors, vectors.where(vec_id % 50 == 0))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread=True)
