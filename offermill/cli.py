@@ -72,6 +72,18 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{model.best_iteration} trees, cross-validated error {model.setting('cvScore'):.4f}"
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Compare tree settings on the same folds, by default for the ranking model; save the best."""
+    search = args.label, args.features, args.candidates
+    limits = {"numFolds": args.folds, "maxRounds": args.max_rounds}
+    trials = modelling.tune_and_save(_read(spark, args.table), *search, args.results, **limits)
+    return "\n".join(
+        f"{'*' if trial.is_chosen else ' '} {json.dumps(settings)}: error {trial.cv_mse:.4f} "
+        f"in round {trial.best_iteration} of {trial.last_round}"
+        for settings, trial in zip(args.candidates, sorted(trials.collect()))
+    )
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> str:
     """Score a table with a saved model and write the result as a new table."""
     scored = modelling.apply_saved(_read(spark, args.table), args.model, args.output)
@@ -88,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_crawl, _load, _backfill, _summary, _train, _predict):
+    for command in (_crawl, _load, _backfill, _summary, _train, _tune, _predict):
         name, about = command.__name__.removeprefix("_"), command.__doc__
         commands[name] = subparsers.add_parser(name, help=about, description=about)
         commands[name].set_defaults(command=command)
@@ -108,16 +120,24 @@ def _parser() -> argparse.ArgumentParser:
     how.add_argument("--rebuild", action="store_true", help="ignore a stored catalog")
     how.add_argument("--from-crawl", action="store_true", help="read the folder's crawl instead")
 
-    for name in ("summary", "train", "predict"):
+    for name in ("summary", "train", "tune", "predict"):
         commands[name].add_argument("table", help="a Parquet table, or the folder of a load")
     commands["summary"].add_argument("--width", type=int, default=REPORT_WIDTH)
 
     commands["train"].add_argument("model", help="a new path for the model")
-    commands["train"].add_argument("--folds", type=int, default=5)
-    commands["train"].add_argument("--max-rounds", type=int, default=MAX_ROUNDS)
     commands["train"].add_argument("--categorical", nargs="*", default=[], metavar="COLUMN")
     commands["train"].add_argument("--tree-settings", type=json.loads, default={}, metavar="JSON")
 
+    commands["tune"].add_argument("results", help="a new folder for the curves and the model")
+    commands["tune"].add_argument("--label", default=offer_models.RANKING_LABEL)
+    commands["tune"].add_argument("--features", nargs="+", default=offer_models.RANKING_FEATURES)
+    commands["tune"].add_argument(
+        "--candidates", type=json.loads, default=offer_models.RANKING_CANDIDATES, metavar="JSON"
+    )
+    for name in ("train", "tune"):
+        commands[name].add_argument("--folds", type=int, default=5)
+        commands[name].add_argument("--max-rounds", type=int, default=MAX_ROUNDS)
+
     commands["predict"].add_argument("model")
     commands["predict"].add_argument("output")
     return parser

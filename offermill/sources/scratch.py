@@ -67,14 +67,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return _stored_in(_new_folder(df.sparkSession), df)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeping the exact partitions, for MLlib to iterate over."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
-
-
 def measure(df: DataFrame, **totals: Column) -> Measured:
     """Materialize a table and, in the same pass, find its size and any named aggregates."""
     observation, folder = Observation(), _new_folder(df.sparkSession)
