@@ -26,11 +26,11 @@ _BLOCKS = frozenset(
     "figure footer form header hr li main menu nav ol p pre section ul".split()
 ).union(_TABLE_PARTS, _HEADINGS)
 _ONLY_IN_TABLES = _TABLE_PARTS - {"table"}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
 # For each start tag: the open elements that it ends, and those that shield them from it.
 _ITEM_SHIELDS = _BLOCKS - {"address", "div", "p"}
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _BLOCKS),
     "button": ({"button"}, _TABLE_PARTS),
     "option": ({"option"}, _BLOCKS),
     "li": ({"li"}, _ITEM_SHIELDS),
@@ -126,9 +126,11 @@ def _select(html: str, selectors: Sequence[Selector]) -> list[list[str]]:
         closing, name, text_only, raw_attributes, whole, text = markup.groups("")
         tag, position = name.lower(), markup.end()
         if closing:
-            _close(tags, tag)
+            _close(tags, attributes, tag)
         elif whole and (tag not in _ONLY_IN_TABLES or "table" in tags):
-            if tag in _IMPLIED_ENDS:
+            if tag == "a" and tag in tags:
+                _end_formatting(tags, attributes, tag)
+            elif tag in _IMPLIED_ENDS:
                 _end_nearest(tags, *_IMPLIED_ENDS[tag])
             if tag in _BLOCKS and "p" in tags:
                 _end_nearest(tags, ("p",), _BLOCKS)
@@ -147,12 +149,14 @@ def _select(html: str, selectors: Sequence[Selector]) -> list[list[str]]:
     return found
 
 
-def _close(tags: list[str], tag: str) -> None:
+def _close(tags: list[str], attributes: list[str], tag: str) -> None:
     """Apply an end tag. A stray one is ignored, and an inline one cannot end a block."""
     if tag in ("body", "html"):
         return
     if tag == tags[-1]:
         tags.pop()
+    elif tag in _FORMATTING:
+        _end_formatting(tags, attributes, tag)
     elif tag in _TABLE_PARTS:
         _end_nearest(tags, (tag,), ("table",))
     elif tag in _HEADINGS:
@@ -163,13 +167,30 @@ def _close(tags: list[str], tag: str) -> None:
         _end_nearest(tags, (tag,), _TABLE_PARTS if tag in _BLOCKS or tag == "button" else _BLOCKS)
 
 
+def _end_formatting(tags: list[str], attributes: list[str], tag: str) -> None:
+    """End a link or a text style. Blocks that are still open in it stay open, in its parent."""
+    if depth := _nearest(tags, (tag,), _TABLE_PARTS):
+        inside = range(depth + 1, len(tags))
+        blocks = {n for n in inside if tags[n] in _BLOCKS or tags[n] == "button"}
+        up_to_last = range(depth + 1, max(blocks, default=0) + 1)
+        staying = [n for n in up_to_last if n in blocks or tags[n] in _FORMATTING]
+        for stack in (tags, attributes):
+            stack[depth:] = [stack[n] for n in staying]
+
+
 def _end_nearest(tags: list[str], targets: Container[str], shields: Container[str]) -> None:
+    if depth := _nearest(tags, targets, shields):
+        del tags[depth:]
+
+
+def _nearest(tags: list[str], targets: Container[str], shields: Container[str]) -> int:
+    """The depth of the innermost open target, or 0 if there is none or a shield lies within it."""
     for depth in range(len(tags) - 1, 0, -1):
         if tags[depth] in targets:
-            del tags[depth:]
-            return
+            return depth
         if tags[depth] in shields:
-            return
+            break
+    return 0
 
 
 def _read(raw_attributes: str, name: str) -> str | None:

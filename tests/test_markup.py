@@ -89,6 +89,26 @@ def test_icons_and_misplaced_tags_hide_no_later_match(spark):
     check(spark, shop.NO_RESULTS_NOTICE, notices)
 
 
+def test_a_link_or_style_that_ends_inside_a_block_hides_no_later_match(spark):
+    misnested = ["<a href=x><div>y</a></div>", "<b><p>x</b></p>", "<b><i><p>x</b></i></p>"]
+    misnested += ["<em><span><div><p>x</em></div>", "<a><div><a>x</a></div>"]
+    listing = "<div id=fragment-listing>"
+    expected = {f"{listing}{tags}<script>a</script>": ["a"] for tags in misnested}
+    expected |= {
+        f"<b>{listing}</b><script>a</script></div><script>after</script>": ["a"],
+        f"{listing}<b><div></b><script>deep</script>": [],
+        f"{listing}<b><table><tr><td></b></table><script>in bold</script>": [],
+        f"{listing}<span><div></span></div><script>in the span</script>": [],
+    }
+    check(spark, shop.PAYLOAD_SCRIPTS, expected)
+    menus = {
+        "<div><ul><li><ul><li><b><p>x</b></p><a href=1>": ["1"],
+        "<div><ul><li><a href=top><ul></a><li><a href=1>": ["1"],
+        "<div><ul><li><a href=top><ul><li><a href=1>": ["1"],
+    }
+    check(spark, shop.GROUP_LINKS, menus)
+
+
 def test_a_slash_closes_no_ordinary_element(spark):
     listing = "<div id=fragment-listing>"
     expected = {
