@@ -9,10 +9,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offermill.functions.arrays import let, scan
 from offermill.functions.columns import quoted
 
-VARIANT = T.VariantType()
+# In a schema to decode, these stand for a value of any JSON type. The first gives null and so only
+# keeps the value's place; the second gives the name of its type.
+UNREAD = T.NullType()
+TYPE_NAME = T.VariantType()
 
 JSON_TYPES = ("null", "string", "number", "boolean", "array", "object")
 
@@ -33,16 +35,6 @@ _FITS = {
     "double": "NOT IN ('STRING', 'BOOLEAN')",
 }
 
-# Each is safely below what Spark's parser accepts.
-_MAX_DEPTH = 200
-_MAX_NUMBER_CHARS = 900
-_MAX_KEY_BYTES = 49_000
-_MAX_STRING_BYTES = 19_000_000
-
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[\w.+-]++|[^"\[\]{}\w.+-]++|.'
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys count; by default the document would be refused.
@@ -59,22 +51,10 @@ def parse_document(text: Column) -> Column:
     text is parsed as ``[text,seal]``, the seal being its own hash: only exactly one JSON value
     leaves the seal in second place.
 
-    Spark also refuses valid JSON that is very deep or has very long parts. A refused text that may
-    be such is parsed again as :func:`_within_limits` rewrites it.
+    Null is no proof of bad syntax: Spark also refuses JSON that is very deep or has very long
+    parts. ``unlimited_json`` reads such text.
     """
-    seal = F.concat(F.lit(","), F.xxhash64(text))
-    may_pass_limits = (
-        (F.octet_length(text) > _MAX_KEY_BYTES)
-        | (F.regexp_count(text, F.lit(r"[\[{]")) > 2 * _MAX_DEPTH)
-        | text.rlike(f"[0-9]{{{_MAX_NUMBER_CHARS // 3}}}")
-    )
-
-    def attempt(parsed: Column, is_retry: Column) -> Column:
-        sealed = F.when(~is_retry, F.concat(text, seal))
-        sealed = sealed.when(may_pass_limits, _within_limits(text, seal))
-        return F.coalesce(parsed, F.try_parse_json(F.concat(F.lit("["), sealed, F.lit("]"))))
-
-    return F.aggregate(F.lit([False, True]), F.lit(None).cast(VARIANT), attempt)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 
 def is_valid_document(document: Column, text: Column) -> Column:
@@ -99,63 +79,31 @@ def decode(path: str, kind: T.DataType) -> Column:
     return F.expr(_decoding_sql(path, kind))
 
 
-def json_type(value: Column) -> Column:
-    """Which of ``JSON_TYPES`` a variant holds."""
-    names = F.create_map(*[F.lit(word) for pair in _VARIANT_TYPES.items() for word in pair])
-    return F.coalesce(names[F.schema_of_variant(value).substr(1, 4)], F.lit("number"))
-
-
-def _within_limits(text: Column, seal: Column) -> Column:
-    """The sealed text in a form that is valid exactly if the text is, but shallow and short.
-
-    What lies ``_MAX_DEPTH`` levels down is replaced by an empty list and moved behind the seal,
-    where it is still checked but never read.
-    """
-
-    def descend(depth: Column, token: Column) -> Column:
-        return depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
-
-    def piece(layer: Column, place: Column, content: Column) -> Column:
-        return F.struct(layer.alias("layer"), place.alias("place"), content.alias("content"))
-
-    def rearranged(tokens: Column, depths: Column) -> Column:
-        def pieces(token: Column, i: Column) -> Column:
-            before, after = (F.floor(F.abs(depths[at]) / _MAX_DEPTH) for at in (i, i + 1))
-            opening = F.concat(F.lit(","), token)
-            moved = F.array(piece(before, i, F.lit("[]")), piece(after, i, opening))
-            return F.when(after > before, moved).otherwise(F.array(piece(before, i, _short(token))))
-
-        last = F.array(piece(F.lit(0), F.size(tokens), seal))
-        return F.sort_array(F.concat(F.flatten(F.transform(tokens, pieces)), last))["content"]
-
-    def rewritten(tokens: Column) -> Column:
-        return let(scan(tokens, F.lit(0), descend), lambda depths: rearranged(tokens, depths))
-
-    return F.array_join(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), rewritten), "")
-
-
-def _short(token: Column) -> Column:
-    """An overlong number as the nearest double, such a key as its digest, such a string as null."""
-    size = F.octet_length(token)
-    number = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
-    digest = F.concat(F.lit('"'), F.sha2(F.regexp_extract(token, _STRING, 0), 256), F.lit('":'))
-    return (
-        F.when((size > _MAX_NUMBER_CHARS) & token.rlike(rf"\A{_NUMBER}\z"), number)
-        .when((size > _MAX_KEY_BYTES) & token.rlike(rf"\A{_STRING}[ \t\r\n]*:\z"), digest)
-        .when((size > _MAX_STRING_BYTES) & token.rlike(rf"\A{_STRING}\z"), "null")
-        .otherwise(token)
-    )
+def decoded_type(kind: T.DataType) -> T.DataType:
+    """The type that :func:`decode` gives: ``kind``, with text in the place of ``TYPE_NAME``."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, decoded_type(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(decoded_type(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(kind.keyType, decoded_type(kind.valueType))
+    return T.StringType() if kind == TYPE_NAME else kind
 
 
 def _decoding_sql(value: str, kind: T.DataType) -> str:
-    if kind in (VARIANT, T.ArrayType(VARIANT), T.MapType(T.StringType(), VARIANT)):
-        return value
+    if kind == UNREAD:
+        return "NULL"
+    if kind == TYPE_NAME:
+        cases = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _VARIANT_TYPES.items())
+        return f"CASE left(schema_of_variant({value}), 4) {cases} ELSE 'number' END"
     if isinstance(kind, T.StructType):
         kinds = {quoted(field.name): field.dataType for field in kind}
         fields = [_decoding_sql(f"{value}.{name}", kinds[name]) + f" AS {name}" for name in kinds]
         return f"struct({', '.join(fields)})"
     if isinstance(kind, T.ArrayType):
         return f"transform({value}, element -> {_decoding_sql('element', kind.elementType)})"
+    if isinstance(kind, T.MapType):
+        return f"transform_values({value}, (key, item) -> {_decoding_sql('item', kind.valueType)})"
     target = kind.simpleString()
     return f"if(schema_of_variant({value}) {_FITS[target]}, try_cast({value} AS {target}), NULL)"
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill import shop
-from offermill.functions.columns import quoted
 from offermill.functions.lists import collection_size, count_containing, distinct_size, first_label
 from offermill.functions.numbers import nan_to_null
-from offermill.functions.strict_json import VARIANT, decode
+from offermill.functions.strict_json import UNREAD
 from offermill.functions.text import is_filled, strip_text
 from offermill.operators.dedup import keep_first
 from offermill.operators.payloads import is_rejected, judge_results
@@ -38,8 +37,8 @@ _JSON_HIT = record(
     T.StructType([f for f in CATALOG if f.name in PRODUCT_HITS.names and f.name != "object_id"]),
     objectID=TEXT,
     brand_image_path=TEXT,
-    thumbnails=T.ArrayType(VARIANT),
-    catalog_attribute_facet=T.MapType(TEXT, VARIANT),
+    thumbnails=T.ArrayType(UNREAD),
+    catalog_attribute_facet=T.MapType(TEXT, UNREAD),
     delivery_offers=record(min_fee=record(as_float=DOUBLE)),
     **_LABEL_GROUPS,
     **{f"{group}.{key}": TEXTS for group, kind in _LABEL_GROUPS.items() for key in kind.names},
@@ -62,15 +61,15 @@ def decode_hits(
     Spark cannot prune fields out of the parse, so a job that needs few names them in ``only``.
     """
     wanted = _JSON_HIT if only is None else _json_fields(only)
-    judged = judge_results(pages, wanted)
+    judged = judge_results(pages, wanted, original)
     if original is None:
         rows = judged.select(*keep, F.posexplode("hits").alias("hit_pos", "hit"))
     else:
-        reason, text = (F.when(is_rejected(), F.col(name)) for name in ("outcome", original))
-        rows = judged.select(*keep, reason.alias("reason"), text.alias("original_text"), "hits")
+        reason = F.when(is_rejected(), F.col("outcome"))
+        rows = judged.select(*keep, reason.alias("reason"), "original_text", "hits")
         rows = rows.select("*", F.posexplode_outer("hits").alias("hit_pos", "hit")).drop("hits")
 
-    fields = {f.name: decode(f"hit.{quoted(f.name)}", f.dataType) for f in wanted}
+    fields = {name: F.col("hit")[name] for name in wanted.names}
     fields["object_id"] = fields.pop("objectID")
     for group in _LABEL_GROUPS.keys() & fields:
         nested, keys = fields[group], _LABEL_GROUPS[group].names

@@ -1,6 +1,7 @@
 """From a page's script text to its list of product hits: cut, repair, parse and judge.
 
-The steps pass a ``payload`` column along. All of them run in the JVM without a shuffle.
+The steps pass a ``payload`` column along. None of them shuffles, and only a payload that Spark's
+parser refuses leaves the JVM.
 """
 
 import json
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill import shop
-from offermill.functions import strict_json
+from offermill.functions import strict_json, unlimited_json
 from offermill.functions.text import between_markers, character_escapes, replace_escapes
-from offermill.schemas import INT, TEXT, TEXTS, record
+from offermill.schemas import INT, TEXT, record
 from offermill.sources.scratch import measure
 
 ACCEPTED = "accepted"
@@ -45,28 +46,43 @@ def file_results(files: DataFrame) -> DataFrame:
     return repair_results(slice_results(files, "file_text"))
 
 
-def judge_results(pages: DataFrame, hit: T.DataType = ID_ONLY) -> DataFrame:
-    """Parse ``payload`` once and add ``outcome`` and the first result's ``hits``.
+def judge_results(
+    pages: DataFrame, hit: T.DataType = ID_ONLY, original: str | None = None
+) -> DataFrame:
+    """Parse ``payload`` and add ``outcome`` and the first result's ``hits``, decoded as ``hit``.
 
-    A page is judged whole: a syntax error anywhere rejects it and leaves ``hits`` null. Only the
-    fields in ``hit`` are taken, still undecoded; see :func:`strict_json.decode`.
+    A page is judged whole: a syntax error anywhere rejects it and leaves ``hits`` null. No size or
+    depth does. Naming the column with a page's ``original`` text adds ``original_text``, which is
+    null unless the page is rejected.
     """
     strict_json.allow_repeated_keys(pages.sparkSession)
-    payload, document, hits = F.col("payload"), F.col("_document"), F.col("_hits")
+    payload, document, kind = F.col("payload"), F.col("_document"), T.ArrayType(hit)
+    undecoded = F.when(F.col("_is_whole"), strict_json.document_get(document, "[0].hits", kind))
+    parsed = (
+        pages.withColumn("_document", strict_json.parse_document(payload))
+        .withColumn("_is_whole", strict_json.is_valid_document(document, payload))
+        .withColumn("_undecoded", undecoded)
+    )
+    # Rows wait while Python reads the refused ones, so an accepted page takes only its hits along.
+    first_reading = _computed_once(
+        _is_valid=F.when(payload.isNotNull(), F.col("_is_whole")),
+        _hits=strict_json.decode("_undecoded", kind),
+        _refused=F.when(document.isNull(), payload),
+        _original=F.when(F.isnull("_undecoded"), F.col(original) if original else None),
+    )
+    reread = unlimited_json.read_document(F.col("_refused"), [0, "hits"], kind)
+    hits = F.coalesce("_hits", "_reread.value")
     outcome = (
-        F.when(payload.isNull(), NO_PAYLOAD)
-        .when(~F.col("_valid"), BAD_JSON)
+        F.when(F.isnull("_is_valid"), NO_PAYLOAD)
+        .when(~F.col("_is_valid") & F.isnull("_reread"), BAD_JSON)
         .when(hits.isNull(), NO_HITS_LIST)
         .otherwise(ACCEPTED)
     )
-    judgement = F.struct(outcome.alias("outcome"), F.when(F.col("_valid"), hits).alias("hits"))
-    # A filter on a plain column would be pushed down with its own copy of the repair and the
-    # parse. Handing the judgement out through a one-row generator keeps later filters above it.
+    texts = {"original_text": F.when(hits.isNull(), F.col("_original"))} if original else {}
     return (
-        pages.withColumn("_document", strict_json.parse_document(payload))
-        .withColumn("_valid", strict_json.is_valid_document(document, payload))
-        .withColumn("_hits", strict_json.document_get(document, "[0].hits", T.ArrayType(hit)))
-        .select(*pages.columns, F.inline(F.array(judgement)))
+        parsed.select(*pages.columns, first_reading)
+        .withColumn("_reread", reread)
+        .select(*pages.columns, _computed_once(outcome=outcome, hits=hits, **texts))
     )
 
 
@@ -77,8 +93,7 @@ def is_rejected() -> Column:
 
 def hit_ids(pages: DataFrame) -> DataFrame:
     """Add ``hit_ids``, the offer ids of a page in order; null for a rejected page."""
-    ids = strict_json.decode("hits.objectID", TEXTS)
-    return judge_results(pages).withColumn("hit_ids", ids).drop("hits")
+    return judge_results(pages).withColumn("hit_ids", F.col("hits.objectID")).drop("hits")
 
 
 def syntax_errors(pages: DataFrame, context: int = ERROR_CONTEXT_CHARS) -> DataFrame:
@@ -122,11 +137,10 @@ def escape_counts(pages: DataFrame) -> DataFrame:
 def field_census(pages: DataFrame) -> DataFrame:
     """For each top-level key of any hit: how many hits lack it, and how many hold each type."""
     fields = (
-        judge_results(pages, T.MapType(TEXT, strict_json.VARIANT))
+        judge_results(pages, T.MapType(TEXT, strict_json.TYPE_NAME))
         .select(F.explode("hits").alias("hit"))
         .where(F.col("hit").isNotNull())
-        .select(F.posexplode_outer("hit").alias("pos", "field_name", "value"))
-        .withColumn("type", strict_json.json_type(F.col("value")))
+        .select(F.posexplode_outer("hit").alias("pos", "field_name", "type"))
     )
     by_type = {f"n_{name}": F.count_if(F.col("type") == name) for name in strict_json.JSON_TYPES}
     # Each hit is counted under its first key, so the total needs no second parse.
@@ -144,6 +158,14 @@ def field_census(pages: DataFrame) -> DataFrame:
     )
 
 
+def _computed_once(**columns: Column) -> Column:
+    """Columns that come from a one-row generator, which keeps later steps above it.
+
+    A filter on a plain column would be pushed down with its own copy of the repair and the parse.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
 def _first_error(payload: str) -> tuple[str, int | None]:
     # Python reads NaN and Infinity, which JSON does not have. Masked, they fail in the same place.
     masked = re.sub("NaN|Infinity", lambda word: "?" * len(word[0]), payload)

@@ -3,14 +3,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from offermill.operators import payloads
-from offermill.operators.catalog import catalog_from_files
+from offermill.operators.catalog import catalog_from_files, read_pages
 from offermill.operators.hits import decode_hits
 from offermill.plans import parsing
 from offermill.schemas import CATALOG
 from tests import brute_force as brute
-from tests.helpers import assert_rows, page_file, page_table, read_rows, tuples
+from tests.helpers import assert_rows, page_file, page_table, read_rows, table, tuples
 
 
 def outcomes(spark, results):
@@ -51,6 +52,33 @@ def test_valid_pages_beyond_the_parsers_limits_keep_their_hits(spark):
     assert_rows(hits.select("file_name", "object_id", "price"), expected)
 
 
+def test_no_value_is_changed_by_its_size(spark):
+    long_id, long_key = "é" * 21_000_000, "k" * 50_001
+    hit = {"objectID": long_id, "catalog_attribute_facet": {long_key + "a": 1, long_key + "b": 2}}
+    results = json.dumps([{"hits": [hit, {long_key: [1]}]}], ensure_ascii=False)
+    files = page_table(spark, {"a": page_file(results)})
+    offers = dict(tuples(catalog_from_files(files).select("object_id", "n_attributes")))
+    assert offers == {long_id: 2, None: 0}
+    census = payloads.field_census(payloads.file_results(files))
+    assert_rows(census.where("n_array > 0").select("field_name"), [(long_key,)])
+
+
+def test_refused_pages_are_read_just_as_the_others(spark, data_dir):
+    pages = payloads.file_results(parsing.page_files(spark, data_dir))
+    # A further result is never read, and this one is too long a number for Spark's parser.
+    lengthened = F.regexp_replace("payload", r"\}\]$", f"}},{'9' * 1001}]")
+    refused = pages.withColumn("payload", lengthened)
+    for read in (lambda rows: read_pages(rows, ["file_name"], "file_text"), payloads.field_census):
+        assert_rows(read(refused), tuples(read(pages)))
+
+
+def test_a_page_of_any_depth_is_judged_by_its_syntax(spark):
+    deep = '[{"hits":[{"x":' + '[{"a":' * 50_000 + "%s" + "}]" * 50_000 + ',"objectID":"1"}]}]'
+    texts = [deep % core for core in (r'"]\""', "1,", "[}", "[", "1]", '"')]
+    judged = payloads.hit_ids(table(spark, zip(texts), "payload string")).drop("payload")
+    assert tuples(judged) == [("accepted", ["1"]), *[("bad_json", None)] * 5]
+
+
 def test_only_a_list_under_the_first_results_last_hits_key_counts(spark):
     lacking = ["null", "[]", '{"hits":[]}', '[[{"hits":[]}]]', '[5,{"hits":[]}]', '[{"Hits":[]}]']
     lacking += ['[{"hits":[],"hits":5}]', '[{"hits":"[]"}]']

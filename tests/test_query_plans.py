@@ -25,7 +25,6 @@ def n_shuffles(plan):
     "query",
     [
         parsing.repair_payloads,
-        parsing.explode_hits,
         loading.flatten_records,
         loading.derive_hit_features,
         loading.union_batches,
@@ -37,6 +36,12 @@ def test_row_by_row_work_stays_in_the_jvm_and_does_not_shuffle(plan, query):
     assert n_shuffles(text := plan(query)) == 0 and "Python" not in text
 
 
+def test_parsing_does_not_shuffle_and_hands_python_only_the_refused_payloads(plan):
+    text = plan(parsing.explode_hits)
+    (step,) = [operator for operator in text.splitlines() if "Python" in operator]
+    assert n_shuffles(text) == 0 and set(re.findall(r"(\w+)#", step)) == {"_refused", "pythonUDF0"}
+
+
 @pytest.mark.parametrize(
     "query",
     [
