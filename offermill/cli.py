@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill import shop
-from offermill.jobs import load, modelling
+from offermill.jobs import load, modelling, refresh
 from offermill.jobs.chunked_load import FILES_PER_CHUNK
 from offermill.jobs.crawl import adopt_folder, crawl
 from offermill.ml import offer_models
@@ -54,6 +54,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{offers.where('is_recovered').count():,} of {offers.count():,} offers were recovered"
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Revise a store's pages from a folder or a later crawl, and bring its catalog up to date."""
+    n_pages = refresh.mirror_folder(spark, args.pages, args.folder) if args.pages else 0
+    if args.recrawl:
+        fetches = read_table(spark, args.recrawl, "listing_pages")
+        n_pages += refresh.recrawl(fetches, args.folder, args.max_pages)
+    offers = refresh.refresh_catalog(spark, args.folder, narrow=args.narrow)
+    counts = sorted(offers.groupBy("change_type").count().collect())
+    return ", ".join([f"{n_pages:,} pages revised", *(f"{n:,} {kind}" for kind, n in counts)])
+
+
 def _summary(spark: SparkSession, args: argparse.Namespace) -> str:
     """Profile a table in one line per column."""
     return summary_report(_read(spark, args.table), args.width)
@@ -100,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_crawl, _load, _backfill, _summary, _train, _tune, _predict):
+    for command in (_crawl, _load, _backfill, _refresh, _summary, _train, _tune, _predict):
         name, about = command.__name__.removeprefix("_"), command.__doc__
         commands[name] = subparsers.add_parser(name, help=about, description=about)
         commands[name].set_defaults(command=command)
@@ -113,9 +124,14 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--max-pages", type=int, default=shop.MAX_PAGES)
         commands[name].add_argument("--adopt", help="the folder of a crawl that was kept as files")
 
-    commands["load"].add_argument("folder")
+    commands["refresh"].add_argument("--pages", help="a folder of saved files to follow")
+    commands["refresh"].add_argument("--recrawl", help="a folder with later listing_pages")
+    commands["refresh"].add_argument("--max-pages", type=int, default=shop.MAX_PAGES)
+    for name in ("load", "refresh"):
+        commands[name].add_argument("folder")
+        commands[name].add_argument("--narrow", action="store_true", help="shrink integer types")
+
     commands["load"].add_argument("--files-per-chunk", type=int, default=FILES_PER_CHUNK)
-    commands["load"].add_argument("--narrow", action="store_true", help="shrink integer types")
     how = commands["load"].add_mutually_exclusive_group()
     how.add_argument("--rebuild", action="store_true", help="ignore a stored catalog")
     how.add_argument("--from-crawl", action="store_true", help="read the folder's crawl instead")

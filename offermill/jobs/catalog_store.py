@@ -1,4 +1,4 @@
-"""The folder in which a catalog's versions and rejects are kept."""
+"""The folder in which a catalog's versions, changes and rejects are kept."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,8 @@ from offermill.operators.compaction import (
     narrow_integers,
     with_categorical_marks,
 )
-from offermill.schemas import CATALOG, CATALOG_CHUNKS, REJECTED_PAGES
+from offermill.operators.records import conform
+from offermill.schemas import CATALOG, CATALOG_CHANGES, CATALOG_CHUNKS, REJECTED_PAGES
 from offermill.sources.parts import PartFolder
 
 
@@ -19,6 +20,7 @@ class CatalogStore:
         self.versions = PartFolder(spark, f"{folder}/catalog", CATALOG)
         self.rejected_pages = PartFolder(spark, f"{folder}/rejected_pages", REJECTED_PAGES)
         self.rejected_rows = PartFolder(spark, f"{folder}/rejected_rows", CATALOG_CHUNKS)
+        self._changes = PartFolder(spark, f"{folder}/changes", CATALOG_CHANGES)
 
     def has_catalog(self) -> bool:
         """Whether a version has been written to the end."""
@@ -44,3 +46,24 @@ class CatalogStore:
         typed = narrow_integers(offers) if narrow else offers
         self.versions.write(with_categorical_marks(typed, categoricals))
         return self.read()
+
+    def changes(self, version: int | None = None) -> DataFrame:
+        """The offers that a version, by default the current one, added, updated or removed.
+
+        Where the job that published it did not record them, they are worked out from the version
+        before and then kept.
+        """
+        paths = self.versions.finished()
+        version = max(paths, default=0) if version is None else version
+        if version not in paths:
+            raise LookupError(f"the catalog has no version {version}")
+        if version not in self._changes.finished():
+            read = self.versions.spark.read.parquet
+            before = read(paths[version - 1]) if version else self.versions.read_paths([])
+            self.record_changes(catalog.compare_offers(before, read(paths[version])), version)
+        return self._changes.read_paths([self._changes.finished()[version]])
+
+    def record_changes(self, compared: DataFrame, version: int) -> None:
+        """Keep the changed rows of :func:`catalog.compare_offers` for a published version."""
+        changed = compared.where(compared["change_type"] != catalog.UNCHANGED)
+        self._changes.write(conform(changed, CATALOG_CHANGES), version)

@@ -1,39 +1,65 @@
 """A load in chunks of files, which a restart continues instead of repeating."""
 
+import math
+import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import reduce
+from itertools import batched, groupby
+from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.jobs.catalog_store import CatalogStore
 from offermill.operators import catalog
+from offermill.operators.dedup import keep_first_in_partitions
 from offermill.operators.hits import first_hits
+from offermill.operators.joins import can_broadcast, join_lookup
 from offermill.operators.ordering import with_position
 from offermill.operators.payloads import file_results
-from offermill.schemas import CATALOG, INT, LONG, REJECTED_PAGES, TEXT, record
-from offermill.session import session_options, side_by_side
-from offermill.sources.page_files import list_page_files, listing_in_place, read_listed_files
+from offermill.operators.records import conform
+from offermill.schemas import CATALOG, INT, LONG, REJECTED_PAGES, record
+from offermill.sources.filesystem import make_folder
+from offermill.sources.page_files import LISTING, is_read_in_place, list_page_files, with_text
 from offermill.sources.parts import PartFolder
-from offermill.sources.scratch import materialize, measure, scratch_scope
-from offermill.sources.tables import name_table
+from offermill.sources.scratch import Measured, materialize, measure, scratch_scope
+from offermill.sources.tables import small_table
 
 FILES_PER_CHUNK = 1000
 
-# Each chunk is a Spark job of its own, with a thread that waits for it.
-MAX_CHUNKS_AT_ONCE = 64
+# Beyond this many chunks, a task takes several.
+MAX_TASKS = 100_000
 
-_PLAN = record(file_name=TEXT, chunk_no=LONG)
-_ROWS = record(record(chunk_no=LONG), REJECTED_PAGES, record(hit_pos=INT), CATALOG)
+# The most ranges of names that a table's scan is narrowed to.
+MAX_NAME_RANGES = 64
+
+# With these, a task writes one file and moves it into place itself, whatever becomes of its job.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2, "maxRecordsPerFile": 0}
+
+_PLAN = record(LISTING, chunk_no=LONG)
+_VERSION = record(chunk_no=LONG, stamp=LONG)
+_TASKS = record(_VERSION, task=INT)
+_ROWS = record(_VERSION, REJECTED_PAGES, record(hit_pos=INT), CATALOG)
+
+# What a row of a lookup takes in memory, besides any file name.
+_ROW_BYTES = 80
+
+# From some chunks and their planned files to the parsed rows, each chunk within one partition.
+type _Parser = Callable[[Sequence[Row], DataFrame], DataFrame]
 
 
 class ChunkedLoad:
     """The chunks of the load that will become a folder's next catalog.
 
-    Files are assigned to chunks once, in name order, and the assignment is stored: files that turn
-    up later form further chunks and shift nothing. Every chunk is committed by itself, so a crash
-    costs only the chunks that were being written. ``prepare`` is applied to each chunk's files
-    before they are parsed.
+    Files are assigned to chunks once, in name order, and the plan is stored: files that turn up
+    later form further chunks and shift nothing. A chunk is stored with a ``stamp`` of its files'
+    names, sizes and modification times, and is redone if one of them changes or goes.
+
+    One Spark job stores all unfinished chunks, and each task commits its own. If the job fails, the
+    chunks before the one at fault are still stored, in a number of jobs that is logarithmic.
+    ``prepare`` may change or filter the files before they are parsed, and must keep their columns.
     """
 
     def __init__(
@@ -45,86 +71,165 @@ class ChunkedLoad:
     ):
         self.spark = spark
         self.files_per_chunk = files_per_chunk
-        self.prepare = prepare or (lambda files: files)
+        self.prepare = prepare
         self.store = CatalogStore(spark, folder)
         work = f"{folder}/loads/{self.store.versions.last_number() + 1}"
         self.plan = PartFolder(spark, f"{work}/plan", _PLAN)
-        self.rows = PartFolder(spark, f"{work}/chunks", _ROWS)
+        self.chunks_path = f"{work}/chunks"
 
     @scratch_scope()
-    def run(self, files: DataFrame, max_chunks: int | None = None) -> list[int]:
-        """Store a table's unfinished chunks, or the first ``max_chunks``; gives their numbers.
+    def run_folder(self, folder: str, max_chunks: int | None = None) -> list[int]:
+        """Store a folder's unfinished chunks, or the first ``max_chunks``; gives their numbers.
 
-        A chunk's range of names reaches the scan, so a large table should be sorted by name.
+        A task opens, parses and stores its chunk's files without a shuffle, so even a lost driver
+        costs only the chunks that were under way.
         """
 
-        def read(chunk: Sequence[Row]) -> DataFrame:
-            names = [row.file_name for row in chunk]
-            nearby = files.where(F.col("file_name").between(min(names), max(names)))
-            own = F.broadcast(name_table(self.spark, "file_name", names))
-            return nearby.join(own, "file_name", "semi")
+        def parse(chunks: Sequence[Row], planned: DataFrame) -> DataFrame:
+            rows = self._parsed(with_text(_by_task(planned, chunks), folder), _TASKS.names)
+            return rows if is_read_in_place(self.spark, folder) else _by_task(rows, chunks)
 
-        return self._run(files.select("file_name"), read, max_chunks)
+        return self._run(list_page_files(self.spark, folder), parse, max_chunks)
 
     @scratch_scope()
-    def run_folder(self, folder: str, max_chunks: int | None = None) -> list[int]:
-        """Like :meth:`run` for a folder of page files. A chunk opens only its own files."""
-        listing = materialize(list_page_files(self.spark, folder))
-        with session_options(self.spark, listing_in_place(self.files_per_chunk)):
-            return self._run(listing, partial(read_listed_files, self.spark), max_chunks)
+    def run(self, files: DataFrame, max_chunks: int | None = None) -> list[int]:
+        """Like :meth:`run_folder` for a table of files, whose texts are taken not to change.
+
+        The table is scanned once, within the chunks' ranges of names, and only parsed rows are
+        shuffled to their chunks. No chunk is stored before that scan ends, so a long load should
+        go in steps of ``max_chunks``.
+        """
+
+        def parse(chunks: Sequence[Row], planned: DataFrame) -> DataFrame:
+            own = planned.select("file_name", *_TASKS.names)
+            nearby = files.where(_in_name_ranges(chunks))
+            if can_broadcast(sum(chunk.n_bytes for chunk in chunks)):
+                rows = self._parsed(nearby.join(F.broadcast(own), "file_name"), _TASKS.names)
+            else:
+                rows = self._parsed(nearby, []).join(own, "file_name")
+            return _by_task(rows, chunks)
+
+        return self._run(conform(files.select("file_name"), LISTING), parse, max_chunks)
 
     def unfinished(self) -> list[int]:
-        """The numbers of the planned chunks that are not stored."""
-        return sorted(set(range(self.plan.last_number() + 1)) - self.rows.finished().keys())
+        """The numbers of the planned chunks that are not stored, or whose files have changed."""
+        return [chunk.chunk_no for chunk in self._pending()]
 
     def chunks(self) -> DataFrame:
         """The stored rows: ``chunk_no``, where the hit was found, and the catalog columns."""
-        return catalog.hits_among(self.rows.read())
+        return catalog.hits_among(self._current_rows(measure(self._progress())))
 
     @scratch_scope()
     def publish(self, narrow: bool = False) -> DataFrame:
         """Merge the stored chunks into the folder's catalog, and return it."""
-        if self.unfinished():
+        progress = measure(self._progress(), n_unfinished=F.count_if(F.isnull("copy")))
+        if progress.totals["n_unfinished"]:
             raise RuntimeError("the load has unfinished chunks; run it to the end first")
-        self.store.rejected_pages.write(catalog.rejects_among(self.rows.read()))
-        offers = first_hits(self.chunks(), catalog.FILE_ORDER).select(*CATALOG.names)
+        rows = self._current_rows(progress)
+        self.store.rejected_pages.write(catalog.rejects_among(rows))
+        offers = first_hits(catalog.hits_among(rows), catalog.FILE_ORDER).select(*CATALOG.names)
         return self.store.publish(materialize(offers), narrow)
 
-    def _run(
-        self, listing: DataFrame, read: Callable[[Sequence[Row]], DataFrame], max_chunks: int | None
-    ) -> list[int]:
-        self._assign_new_files(listing)
-        pending = set(self.unfinished()[:max_chunks])
-        if not pending:
-            return []
-        # The names are fetched a partition at a time, as their chunks come up.
-        chunks = (
-            self.plan.read()
-            .where(F.col("chunk_no").between(min(pending), max(pending)))
-            .join(listing, "file_name", "left")
-            .groupBy("chunk_no")
-            .agg(F.collect_list(F.struct(*listing.columns)))
-            .toLocalIterator()
+    def _run(self, listing: DataFrame, parse: _Parser, max_chunks: int | None) -> list[int]:
+        self._update_plan(listing)
+        chunks = self._pending()[:max_chunks]
+        try:
+            self._store(chunks, parse)
+        except (PySparkException, Py4JJavaError):
+            self._store_up_to_fault(chunks[-1].chunk_no, parse)
+            raise
+        return [chunk.chunk_no for chunk in chunks]
+
+    def _store_up_to_fault(self, last_suspect: int, parse: _Parser) -> None:
+        """A failing task ends its job's other tasks, so the sound chunks are found by halving."""
+        while len(suspects := [c for c in self._pending() if c.chunk_no <= last_suspect]) > 1:
+            first_half = suspects[: math.ceil(len(suspects) / 2)]
+            try:
+                self._store(first_half, parse)
+            except (PySparkException, Py4JJavaError):
+                last_suspect = first_half[-1].chunk_no
+
+    def _store(self, chunks: Sequence[Row], parse: _Parser) -> None:
+        if not chunks:
+            return
+        numbered = [(chunk.chunk_no, chunk.stamp, task) for task, chunk in enumerate(chunks)]
+        tasks, n_bytes = small_table(self.spark, numbered, _TASKS), _ROW_BYTES * len(chunks)
+        rows = parse(chunks, join_lookup(self._planned(), tasks, "chunk_no", n_bytes, "inner"))
+        groups = ["chunk_no", "object_id", catalog.page_without_hits(catalog.FILE_ORDER)]
+        self._write(keep_first_in_partitions(rows, groups, catalog.FILE_ORDER))
+        if self.prepare:
+            # A chunk whose files were all filtered out has no other row to show that it is done.
+            self._write(tasks.coalesce(1))
+
+    def _write(self, rows: DataFrame) -> None:
+        writer = conform(rows, _ROWS).write.options(**_COMMIT_BY_TASK)
+        writer.parquet(f"{self.chunks_path}/{uuid.uuid4().hex}")
+
+    def _parsed(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+        pages = file_results(self.prepare(files) if self.prepare else files)
+        return catalog.read_pages(pages, [*keep, "file_name"], "file_text")
+
+    def _update_plan(self, listing: DataFrame) -> None:
+        """Store a new plan if files have come, gone or changed. Known files keep their chunks."""
+        now, before = F.col("now"), F.col("before")
+        listed = listing.select("file_name", F.struct(*LISTING.names).alias("now"))
+        planned = self._planned().withColumn("before", F.struct(*LISTING.names))
+        files = measure(
+            listed.join(planned, "file_name", "full").select("now", "before", "chunk_no"),
+            n_new=F.count_if(before.isNull()),
+            n_changed=F.count_if(~now.eqNullSafe(before)),
+            n_chunks=F.zeroifnull(F.max("chunk_no") + 1),
         )
+        plan = files.df.dropna().select("now.*", "chunk_no")
+        if files.totals["n_new"]:
+            new = with_position(files.df.where(before.isNull()).select("now.*"), ["file_name"], "n")
+            chunk_no = files.totals["n_chunks"] + F.floor(F.col("n") / self.files_per_chunk)
+            plan = plan.union(new.select(*LISTING.names, chunk_no))
+        if files.totals["n_changed"]:
+            self.plan.write(plan)
 
-        def store(number: int, chunk: Sequence[Row]) -> None:
-            files = self.prepare(read(chunk))
-            pages = file_results(files).withColumn("chunk_no", F.lit(number).cast(LONG))
-            rows = catalog.read_pages(pages, ["chunk_no", "file_name"], "file_text")
-            self.rows.write(catalog.without_later_hits(rows, catalog.FILE_ORDER), number)
-
-        steps = (partial(store, number, chunk) for number, chunk in chunks if number in pending)
-        at_once = min(self.spark.sparkContext.defaultParallelism, MAX_CHUNKS_AT_ONCE)
-        side_by_side(self.spark, steps, at_once)
-        return sorted(pending)
-
-    def _assign_new_files(self, files: DataFrame) -> None:
-        """A part of the plan is numbered by its last chunk, so its end is known without reading."""
-        names = measure(files.select("file_name").join(self.plan.read(), "file_name", "left_anti"))
-        if not names.n_rows:
-            return
-        start = (self.plan.last_number() + 1) * self.files_per_chunk
-        plan = with_position(names.df, ["file_name"], "file_no", start).select(
-            "file_name", F.floor(F.col("file_no") / self.files_per_chunk).alias("chunk_no")
+    def _planned(self) -> DataFrame:
+        return self.plan.read(after=self.plan.last_number() - 1)
+
+    def _pending(self) -> list[Row]:
+        """One row for each unfinished chunk, in order."""
+        return sorted(self._progress().where(F.isnull("copy")).collect())
+
+    def _progress(self) -> DataFrame:
+        """Each planned chunk's stamp and names, and the stored ``copy`` of it that counts, if any.
+
+        A task may commit after its job was given up, so a chunk can be stored more than once.
+        """
+        planned = self._planned().groupBy("chunk_no")
+        chunks = planned.agg(
+            F.bit_xor(F.xxhash64(*LISTING.names)).alias("stamp"),
+            F.min("file_name").alias("first_name"),
+            F.max("file_name").alias("last_name"),
+            F.sum(_ROW_BYTES + F.octet_length("file_name")).alias("n_bytes"),
         )
-        self.plan.write(plan, (start + names.n_rows - 1) // self.files_per_chunk)
+        fullest = F.max_by("copy", F.struct(F.isnotnull("file_name"), "copy")).alias("copy")
+        stored = self._stored_rows().groupBy(*_VERSION.names).agg(fullest)
+        return chunks.join(stored, _VERSION.names, "left")
+
+    def _stored_rows(self) -> DataFrame:
+        reader = self.spark.read.schema(_ROWS).option("recursiveFileLookup", True)
+        rows = reader.parquet(make_folder(self.spark, self.chunks_path))
+        return rows.withColumn("copy", F.concat_ws(":", "chunk_no", "_metadata.file_name"))
+
+    def _current_rows(self, progress: Measured) -> DataFrame:
+        copies = progress.df.select("copy")
+        rows = join_lookup(self._stored_rows(), copies, "copy", progress.n_bytes, "semi")
+        return rows.drop("stamp", "copy")
+
+
+def _by_task(rows: DataFrame, chunks: Sequence[Row]) -> DataFrame:
+    return rows.repartitionById(min(len(chunks), MAX_TASKS), "task")
+
+
+def _in_name_ranges(chunks: Sequence[Row]) -> Column:
+    """A test that reaches a scan: one range for each run of consecutive chunks, or a few runs."""
+    by_gaps = groupby(enumerate(chunks), lambda placed: placed[1].chunk_no - placed[0])
+    runs = [[name for _, c in run for name in (c.first_name, c.last_name)] for _, run in by_gaps]
+    groups = batched(runs, math.ceil(len(runs) / MAX_NAME_RANGES))
+    ranges = [(min(map(min, group)), max(map(max, group))) for group in groups]
+    return reduce(or_, [F.col("file_name").between(*ends) for ends in ranges])

@@ -1,62 +1,83 @@
 """The crawl: from tables of fetched pages to stored payloads and a ledger of finished work."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill import shop
-from offermill.operators import listings, navigation, payloads
-from offermill.operators.records import conform
-from offermill.schemas import CRAWL_LEDGER, INT, STORED_PAYLOADS, TEXT, record
+from offermill.operators import catalog, listings, navigation, payloads
+from offermill.operators.records import conform, stack_batches
+from offermill.schemas import (
+    CATALOG,
+    CRAWL_LEDGER,
+    FLAG,
+    INT,
+    LONG,
+    REJECTED_PAGES,
+    STORED_PAYLOADS,
+    TEXT,
+    record,
+)
 from offermill.sources.filesystem import exists
+from offermill.sources.key_index import KeyIndex
 from offermill.sources.page_files import PAGES_SUBFOLDER, read_page_files
-from offermill.sources.parts import PartFolder, TieredParts
+from offermill.sources.parts import PartFolder
 from offermill.sources.scratch import measure, scratch_scope
 from offermill.sources.tables import spread_if_small
 
 _PAGE_KEYS = record(file_name=TEXT, sub_category=TEXT, page=INT)
+_ORIGIN = record(sub_category=TEXT, fetch_id=LONG, revision=LONG, is_backfill=FLAG)
+_PARSED_PAGES = record(_ORIGIN, REJECTED_PAGES, record(hit_pos=INT), CATALOG)
 
 
 class CrawlStore:
     """A crawl's folder. Its tables only grow, by parts that appear whole.
 
-    A page in ``backfills`` takes the place of any unreadable one of its name in ``payloads``.
+    ``payloads`` has each page as it was first stored, with ``revision`` 0. An entry in
+    ``revisions`` takes the place of all earlier ones of its name, and deletes the page if it has no
+    payload. A deleted name still counts as stored, so that replayed fetches cannot bring it back.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.payloads = PartFolder(spark, f"{folder}/payloads", STORED_PAYLOADS)
-        self.backfills = PartFolder(spark, f"{folder}/backfills", STORED_PAYLOADS)
+        self.revisions = PartFolder(spark, f"{folder}/revisions", STORED_PAYLOADS)
         self.ledger = PartFolder(spark, f"{folder}/ledger", CRAWL_LEDGER)
-        # Only the keys are merged into tiers, so a payload is never rewritten.
-        self.keys = TieredParts(spark, self.payloads.path, _PAGE_KEYS)
+        self._keys = KeyIndex(self.payloads, _PAGE_KEYS)
+        self._revised_keys = KeyIndex(self.revisions, _PAGE_KEYS)
 
     def pages(self) -> DataFrame:
-        """The stored pages, less those that a backfill has replaced."""
-        return self.unreplaced(self.payloads.read()).unionByName(self.backfills.read())
+        """The stored pages as they are now."""
+        entries = self.payloads.read().union(self.revisions.read())
+        return self._current(entries).where(F.isnotnull("digest"))
 
-    def unreplaced(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``file_name`` has not been backfilled."""
-        return rows.join(self.backfills.read(), "file_name", "left_anti").select(rows.columns)
+    def parsed_pages(self) -> DataFrame:
+        """All hits and rejects of :meth:`pages`, as :func:`catalog.read_pages` gives them.
 
-    def results(self) -> DataFrame:
-        """Every entry, replaced or not, with ``is_backfill``, its ``script`` and its ``payload``.
-
-        The payload is the script's results array, repaired where the entry needs it.
+        They are kept beside the pages, in parts numbered by the last part of pages that they cover.
+        A call therefore parses only what was stored since the call before it.
         """
-        first = spread_if_small(self.payloads.read(), self.payloads.path)
-        later = self.backfills.read().withColumn("is_backfill", F.lit(True))
-        entries = first.withColumn("is_backfill", F.lit(False)).unionByName(later)
-        sliced = payloads.slice_results(entries.withColumnRenamed("payload", "script"), "script")
-        return payloads.repair_results(sliced, F.col("needs_repair"))
-
-    def stored_keys(self) -> DataFrame:
-        """The ``file_name``, ``sub_category`` and ``page`` of every entry."""
-        return self.keys.read().unionByName(self.backfills.read().select(_PAGE_KEYS.names))
+        tables = []
+        for source in (self.payloads, self.revisions):
+            parsed = PartFolder(source.spark, f"{source.path}.parsed", _PARSED_PAGES)
+            if (last := source.last_number()) > (last_parsed := parsed.last_number()):
+                new = source.read(after=last_parsed).where(F.isnotnull("digest"))
+                scripts = spread_if_small(new, source.path).withColumnRenamed("payload", "script")
+                sliced = payloads.slice_results(scripts, "script")
+                results = payloads.repair_results(sliced, F.col("needs_repair"))
+                rows = catalog.read_pages(results, ["file_name", *_ORIGIN.names], "script")
+                parsed.write(rows, last)
+            tables.append(parsed.read())
+        return self._current(stack_batches(tables))
+
+    def stored_keys(self, slots: Collection[int] | None = None) -> DataFrame:
+        """The ``file_name``, ``sub_category`` and ``page`` of all entries, or of some slots."""
+        return self._keys.read(slots).union(self._revised_keys.read(slots))
 
     def lacking(self, pages: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
-        """The pages, one per key, that are not stored yet."""
-        return pages.join(self.stored_keys(), list(keys), "left_anti")
+        """The pages, one per key, that are not stored yet. Only their own buckets are searched."""
+        offered = measure(pages, slots=self._keys.slots())
+        return offered.df.join(self.stored_keys(offered.totals["slots"]), list(keys), "left_anti")
 
     def add_fetches(self, chosen: DataFrame, listing_pages: DataFrame) -> None:
         """Store the payloads of new pages, whose ``chosen`` rows each name a ``fetch_id``."""
@@ -74,14 +95,28 @@ class CrawlStore:
 
     def adopt_files(self, files: DataFrame) -> None:
         """Take over an earlier crawl's saved files, except stored names, marked for repair."""
-        self._add(self.lacking(files).withColumnRenamed("file_text", "payload"), needs_repair=True)
+        new = files.join(self.stored_keys(), "file_name", "left_anti")
+        self._add(new.withColumnRenamed("file_text", "payload"), needs_repair=True)
+
+    def revise(self, pages: DataFrame, needs_repair: bool, is_backfill: bool = False) -> None:
+        """Store pages in the place of any of their names, all at once. A null payload deletes."""
+        number = self.revisions.last_number() + 1
+        marks = {"revision": F.lit(number + 1).cast(LONG), "is_backfill": F.lit(is_backfill)}
+        self.revisions.write(as_stored(pages, needs_repair).withColumns(marks), number)
 
     def record_finished(self, names: DataFrame) -> None:
         """Add ``(tree_level, href)`` lines to the ledger."""
         self.ledger.write(conform(names, CRAWL_LEDGER))
 
     def _add(self, pages: DataFrame, needs_repair: bool) -> None:
-        self.keys.write(_as_stored(pages, needs_repair), self.keys.next_number())
+        self.payloads.write(as_stored(pages, needs_repair), self._keys.catch_up())
+        self._keys.catch_up()
+
+    def _current(self, entries: DataFrame) -> DataFrame:
+        """The rows whose ``revision`` is the last of their ``file_name``."""
+        latest = self.revisions.read().groupBy("file_name").agg(F.max("revision").alias("latest"))
+        is_current = F.col("revision") == F.zeroifnull("latest")
+        return entries.join(latest, "file_name", "left").where(is_current).select(entries.columns)
 
 
 @scratch_scope()
@@ -145,17 +180,21 @@ def backfill(listing_pages: DataFrame, folder: str, max_pages: int = shop.MAX_PA
     Readable pages are never touched, so a second run stores nothing.
     """
     store = CrawlStore(listing_pages.sparkSession, folder)
-    last_part = store.backfills.last_number()
-    best_outcome = F.min_by("outcome", payloads.is_rejected()).alias("outcome")
-    judged = payloads.judge_results(store.results()).groupBy("file_name").agg(best_outcome)
+    last_part = store.revisions.last_number()
+    outcome = F.when(F.every(F.isnotnull("reason")), F.min("reason")).otherwise(payloads.ACCEPTED)
+    judged = store.parsed_pages().groupBy("file_name").agg(outcome.alias("outcome"))
     lost = measure(listings.lost_pages(judged, max_pages).select(*listings.PAGE_KEY))
     if lost.n_rows:
         chosen = measure(listings.readable_fetches(lost, listing_pages, max_pages))
         if chosen.n_rows:
             pages = listings.payloads_of(chosen, listing_pages)
-            store.backfills.write(_as_stored(pages, needs_repair=False))
-    return store.backfills.read(after=last_part)
+            store.revise(pages, needs_repair=False, is_backfill=True)
+    return store.revisions.read(after=last_part)
 
 
-def _as_stored(pages: DataFrame, needs_repair: bool) -> DataFrame:
-    return conform(pages.withColumn("needs_repair", F.lit(needs_repair)), STORED_PAYLOADS)
+def as_stored(pages: DataFrame, needs_repair: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """Pages as first entries of a store. Equal digests mean equal hits; no payload has none."""
+    digest = F.when(F.isnotnull("payload"), F.xxhash64("payload", F.lit(needs_repair)))
+    marks = {"needs_repair": needs_repair, "digest": digest, "revision": 0, "is_backfill": False}
+    marked = pages.withColumns({name: F.lit(value) for name, value in marks.items()})
+    return conform(marked, STORED_PAYLOADS, keep)

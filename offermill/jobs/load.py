@@ -10,6 +10,7 @@ from offermill.jobs.catalog_store import CatalogStore
 from offermill.jobs.chunked_load import FILES_PER_CHUNK, ChunkedLoad
 from offermill.jobs.crawl import CrawlStore, backfill, crawl
 from offermill.operators import catalog, payloads
+from offermill.operators.dedup import keep_first
 from offermill.operators.hits import first_hits
 from offermill.operators.records import conform, stack_batches
 from offermill.schemas import CATALOG, CATALOG_CHUNKS, REJECTED_PAGES
@@ -30,9 +31,9 @@ def load_folder(
 ) -> DataFrame:
     """The catalog of the page files in ``folder/data``, built once and then kept in ``folder``.
 
-    A build that was stopped goes on from its finished chunks. With ``narrow``, a new catalog's
-    integer columns get the narrowest types that hold them. ``prepare`` may clean or check each
-    chunk's ``(file_name, file_text)`` rows before they are parsed.
+    A build that was stopped goes on from those of its finished chunks whose files are unchanged.
+    With ``narrow``, a new catalog's integer columns get the narrowest types that hold them.
+    ``prepare`` may clean, check or filter the files' ``file_text`` before it is parsed.
     """
     job = ChunkedLoad(spark, folder, files_per_chunk, prepare)
     if job.store.has_catalog() and not rebuild:
@@ -44,7 +45,7 @@ def load_folder(
 @scratch_scope()
 def load_crawl(spark: SparkSession, folder: str, *, narrow: bool = False) -> DataFrame:
     """Build and store the catalog of the crawl in ``folder``; only adopted files are repaired."""
-    offers = _first_crawled_hits(spark, folder).select(*CATALOG.names)
+    offers = materialize(first_crawled_hits(spark, folder).select(*CATALOG.names))
     return CatalogStore(spark, folder).publish(offers, narrow)
 
 
@@ -59,7 +60,7 @@ def backfill_catalog(
     spark = listing_pages.sparkSession
     backfill(listing_pages, folder, max_pages)
     # An offer is down to two hits here, so the window is small however often it is listed.
-    hits = _first_crawled_hits(spark, folder, by=["is_backfill"])
+    hits = first_crawled_hits(spark, folder, by=["is_backfill"])
     is_recovered = F.min("is_backfill").over(Window.partitionBy("object_id"))
     offers = materialize(first_hits(hits.withColumn("is_recovered", is_recovered), _CRAWL_ORDER))
     CatalogStore(spark, folder).publish(offers.select(*CATALOG.names))
@@ -82,11 +83,8 @@ def quarantine_files(files: DataFrame, folder: str) -> DataFrame:
     """Judge each file, store the rejected ones, and return ``(file_name, outcome, n_hits)``."""
     rejects = CatalogStore(files.sparkSession, folder).rejected_pages
     judged = measure(
-        payloads.judge_results(payloads.file_results(files)).select(
-            "file_name",
-            "outcome",
-            F.array_size("hits").alias("n_hits"),
-            F.when(payloads.is_rejected(), F.col("file_text")).alias("original_text"),
+        payloads.judge_results(payloads.file_results(files), original="file_text").select(
+            "file_name", "outcome", F.array_size("hits").alias("n_hits"), "original_text"
         ),
         n_accepted=F.count_if(~payloads.is_rejected()),
     )
@@ -120,12 +118,11 @@ def upsert_load(chunks: DataFrame, folder: str) -> DataFrame:
     return merged
 
 
-def _first_crawled_hits(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
-    """Parse a stored crawl once, store its rejects, and give each offer's first hit per ``by``."""
-    store = CrawlStore(spark, folder)
-    origin = ["file_name", "sub_category", "fetch_id", "is_backfill"]
-    rows = catalog.read_pages(store.results(), origin, "script")
-    kept = materialize(catalog.without_later_hits(rows, _CRAWL_ORDER, by))
-    # A replaced page has no hits, so only the rejects need to be joined to leave it out.
-    CatalogStore(spark, folder).rejected_pages.write(store.unreplaced(catalog.rejects_among(kept)))
-    return catalog.hits_among(kept)
+def first_crawled_hits(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Store a crawl's rejects, and give each offer's first hit per ``by``.
+
+    Only pages that no earlier call has seen are parsed.
+    """
+    rows = CrawlStore(spark, folder).parsed_pages()
+    CatalogStore(spark, folder).rejected_pages.write(catalog.rejects_among(rows))
+    return keep_first(catalog.hits_among(rows), ["object_id", *by], _CRAWL_ORDER)

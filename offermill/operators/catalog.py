@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.aggregates import rows_where
@@ -11,7 +11,7 @@ from offermill.operators.dedup import keep_first
 from offermill.operators.hits import HIT_ORDER, catalog_rows, complete_hits, decode_hits, first_hits
 from offermill.operators.joins import join_lookup
 from offermill.operators.payloads import file_results
-from offermill.operators.records import nans_to_null, stack_batches
+from offermill.operators.records import conform, nans_to_null, stack_batches
 from offermill.schemas import CATALOG, REJECTED_PAGES
 from offermill.sources.scratch import measure
 from offermill.sources.tables import name_table
@@ -20,6 +20,8 @@ FILE_ORDER = ("file_name", "hit_pos")
 CHUNK_ORDER = ("chunk_no", "row_id")
 OFFER_FIELDS = [name for name in CATALOG.names if name != "object_id"]
 
+ADDED, UPDATED, UNCHANGED, REMOVED = "added", "updated", "unchanged", "removed"
+
 
 class InvalidCatalogError(ValueError):
     """A table is not fit to be stored as a catalog."""
@@ -39,11 +41,9 @@ def read_pages(pages: DataFrame, keep: Sequence[str], original: str) -> DataFram
     return catalog_rows(hits, [*keep, "reason", "original_text", "hit_pos"])
 
 
-def without_later_hits(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """From :func:`read_pages`, the rejects and each offer's first hit in each group of ``by``."""
-    # The one row of a page without hits is a group of its own.
-    grouped = rows.withColumn("_page", F.when(F.col("hit_pos").isNull(), F.struct(*order)))
-    return keep_first(grouped, ["object_id", "_page", *by], order).drop("_page")
+def page_without_hits(order: Sequence[str]) -> Column:
+    """For :func:`read_pages`: null for a hit, and a key of its own for any other page's row."""
+    return F.when(F.col("hit_pos").isNull(), F.struct(*order))
 
 
 def hits_among(rows: DataFrame) -> DataFrame:
@@ -95,6 +95,29 @@ def upsert_offers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def compare_offers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each offer of either catalog: its row in ``after``, its ``change_type`` and ``old_price``.
+
+    An offer is unchanged if all catalog columns agree, nulls being equal; other columns are only
+    carried along. A removed one has nothing but its id. Null ids are one offer.
+    """
+    old, new, key = F.col("old"), F.col("new"), F.struct("object_id").alias("key")
+    earlier = conform(before, CATALOG).select(key, F.struct("*").alias("old"))
+    later = after.select(key, F.struct("*").alias("new"))
+    change_type = (
+        F.when(old.isNull(), ADDED)
+        .when(new.isNull(), REMOVED)
+        .when(old == F.struct(*[f"new.{name}" for name in CATALOG.names]), UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    return earlier.join(later, "key", "full").select(
+        "key.object_id",
+        change_type.alias("change_type"),
+        old["price"].alias("old_price"),
+        *[f"new.{name}" for name in after.columns if name != "object_id"],
+    )
+
+
 def changes_by_seller(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per seller: the offers added, removed, common to both catalogs, made dearer and cheaper."""
     old, new = F.col("old"), F.col("new")

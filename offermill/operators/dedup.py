@@ -1,7 +1,9 @@
 """Choosing one whole row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,3 +16,23 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def keep_first_in_partitions(
+    df: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]
+) -> DataFrame:
+    """:func:`keep_first` without a shuffle, where the rows of a key already share a partition.
+
+    Spark forgets a partitioning when rows pass through Python, so a window would shuffle them.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            key = batch["_key"]
+            previous = pa.concat_arrays([pa.array([last], key.type), key[:-1]])
+            last = key[-1].as_py()
+            yield batch.filter(pc.not_equal(key, previous).fill_null(True)).drop_columns("_key")
+
+    keyed = df.withColumn("_key", F.to_json(F.struct(*keys)).cast("binary"))
+    return keyed.sortWithinPartitions("_key", *order).mapInArrow(drop_repeats, df.schema)

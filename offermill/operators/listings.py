@@ -117,11 +117,15 @@ def request_plan(fetches: DataFrame, site_url: str, max_pages: int = shop.MAX_PA
 
 def page_runs(fetches: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     """Per sub-category: its unbroken run of good pages, those beyond it and why the run ends."""
+    return judged_runs(with_verdict(fetches, max_pages), max_pages)
+
+
+def judged_runs(judged: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFrame:
+    """:func:`page_runs` for fetches that have their ``verdict`` already."""
     # Pages outside the limit share a null number, so the window has at most max_pages + 1 rows.
     in_limit = F.when(F.col("verdict") != OVER_LIMIT, F.col("page"))
     pages = (
-        with_verdict(fetches, max_pages)
-        .groupBy("sub_category", in_limit.alias("page"))
+        judged.groupBy("sub_category", in_limit.alias("page"))
         .agg(
             F.bool_or(is_accepted()).alias("good"),
             F.max_by("verdict", F.struct(*FETCH_ORDER)).alias("last_verdict"),
@@ -139,6 +143,23 @@ def page_runs(fetches: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFrame:
     )
 
 
+def fetches_in_runs(judged: DataFrame, runs: DataFrame) -> DataFrame:
+    """The earliest accepted fetch, with its ``file_name``, of each page of :func:`judged_runs`."""
+    name = addresses.page_file_name(*map(F.col, PAGE_KEY)).alias("file_name")
+    pages = earliest_fetches(judged.where(is_accepted())).join(runs, "sub_category")
+    return pages.where(F.col("page") <= F.col("n_pages")).select(*PAGE_KEY, name, *FETCH_ORDER)
+
+
+def files_past_the_end(
+    files: DataFrame, runs: DataFrame, max_pages: int = shop.MAX_PAGES
+) -> DataFrame:
+    """The ``file_name`` of each saved page beyond a run that the shop itself has ended."""
+    ended = runs.where(F.col("stop_reason").isin(NO_RESULTS, REDIRECTED))
+    saved = saved_pages(files, max_pages).withColumn("sub_category", F.concat(F.lit("/"), "stem"))
+    beyond = saved.join(ended, "sub_category").where(F.col("page") > F.col("n_pages"))
+    return beyond.select("file_name")
+
+
 def pages_to_store(
     paths: DataFrame, fetches: DataFrame, stored: DataFrame, max_pages: int = shop.MAX_PAGES
 ) -> DataFrame:

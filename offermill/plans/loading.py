@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill import shop
-from offermill.jobs import load
+from offermill.jobs import load, refresh
 from offermill.jobs.chunked_load import ChunkedLoad
 from offermill.jobs.crawl import CrawlStore
 from offermill.operators import catalog, hits, records
@@ -25,7 +25,7 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_chunks_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one chunk of files, stop, let a fresh job load the rest, and list the stored chunks."""
-    files, folder = read_table(spark, data_dir, "page_files"), scratch_folder(spark)
+    files, folder = page_files(spark, data_dir), scratch_folder(spark)
     ChunkedLoad(spark, folder).run(files, max_chunks=1)
     restarted = ChunkedLoad(spark, folder)
     restarted.run(files)
@@ -48,6 +48,22 @@ def backfill_lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.select(*kept_hit, "fetch_id", "is_recovered")
 
 
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a copy of the saved pages, revise it by a later crawl, and refresh its catalog.
+
+    One row per offer of the catalog before or after: whether it was added, updated, removed or
+    left unchanged, what it used to cost, and the hit that stands for it now.
+    """
+    folder = scratch_folder(spark)
+    write_page_files(page_files(spark, data_dir), pages_folder := f"{folder}/{PAGES_SUBFOLDER}")
+    refresh.mirror_folder(spark, pages_folder, folder)
+    load.load_crawl(spark, folder)
+    refresh.recrawl(read_table(spark, data_dir, "listing_pages"), folder)
+    offers = refresh.refresh_catalog(spark, folder)
+    kept_hit = ("file_name", "hit_pos", "title", "price", "seller_name")
+    return offers.select("object_id", "change_type", "old_price", *kept_hit)
+
+
 def merge_catalog_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a load's batches into a validated, stored catalog with one row per offer."""
     return load.merge_batches([_chunks(spark, data_dir)], scratch_folder(spark))

@@ -35,6 +35,9 @@ STORED_PAYLOADS = record(
     fetch_id=LONG,
     payload=TEXT,
     needs_repair=FLAG,
+    digest=LONG,
+    revision=LONG,
+    is_backfill=FLAG,
 )
 REJECTED_PAGES = record(file_name=TEXT, reason=TEXT, original_text=TEXT)
 
@@ -76,6 +79,7 @@ CATALOG = record(
     indexable=FLAG,
 )
 CATALOG_CHUNKS = record(record(row_id=LONG, chunk_no=LONG), CATALOG)
+CATALOG_CHANGES = record(record(change_type=TEXT, old_price=DOUBLE), CATALOG)
 
 _AMOUNT = record(as_float=DOUBLE)
 _TAXED_AMOUNT = record(with_vat=_AMOUNT, without_vat=_AMOUNT)

@@ -5,9 +5,7 @@ import uuid
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-
-_URIS_PER_TASK = 5000
+from pyspark.sql import SparkSession
 
 
 class TransientFolder:
@@ -42,6 +40,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder unless it exists, and return its path with the file system's scheme."""
     filesystem, location = _resolve(spark, path)
@@ -56,11 +60,13 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise OSError(f"cannot move {path} to {destination}")
 
 
-def files_matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The paths of a folder's own files whose names match a glob pattern."""
-    filesystem, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
-    found = filesystem.globStatus(location) or []
-    return (status.getPath().toString() for status in found if status.isFile())
+def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and modification time in nanoseconds of each file, a page at a time."""
+    filesystem, location = _resolve(spark, folder)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime() * 10**6
 
 
 def literal_glob(path: str) -> str:
@@ -74,19 +80,6 @@ def copy(spark: SparkSession, path: str, destination: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
 
 
-def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """The URIs that Spark listed for a file scan, as a table ``(uri)``, and their number.
-
-    Each task gets a slice of Spark's own list, so the names enter neither Python nor a query plan.
-    """
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    uris = jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
-    slices = spark._jsc.parallelize(uris, len(uris) // _URIS_PER_TASK + 1).rdd()
-    table = spark._jsparkSession.createDataset(slices, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(table.toDF(), spark).toDF("uri"), len(uris)
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,98 +1,111 @@
-"""Folders with one UTF-8 file per saved page, seen as tables ``(file_name, file_text)``."""
+"""Folders with one UTF-8 file per saved page, seen as tables ``(file_name, file_text)``.
 
-import posixpath
+Spark's file sources hold a whole listing on the driver, skip empty files and names that start with
+'_' or '.', and fail on a colon. Here a folder is first streamed into a table of its files, and
+tasks then open the files that their rows name. Every file of the folder is a page, whatever its
+name; sub-folders are not.
+"""
+
+import math
+import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import cache, reduce
-from itertools import batched, chain
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from hashlib import sha256
+from itertools import batched
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from offermill.schemas import BYTES, LONG, PAGE_FILES, TEXT, record
 from offermill.sources.filesystem import (
     copy,
-    files_matching,
-    listed_files,
+    exists,
+    files_in,
     literal_glob,
     make_folder,
+    qualified,
 )
-from offermill.sources.scratch import scratch_folder
-from offermill.sources.tables import ANY_FILE_AGE, small_table
+from offermill.sources.scratch import measure, scratch_folder
+from offermill.sources.tables import small_table
 
 PAGES_SUBFOLDER = "data"
 FILES_PER_TASK = 1000
-_NAMES_PER_BATCH = 20_000
 
-# Spark hides names that start with '_' or '.', and a Hadoop path cannot hold every character.
-# Such names are written percent-encoded behind this prefix; all others are used as they are.
-_ENCODED = "encoded~"
-_AWKWARD_NAME = re.compile(rf"\A(?:[_.]|{_ENCODED}|\Z)|[\x00-\x1f/:\\*?\[\]{{}}]|\._COPYING_\Z")
+# A path is relative to the folder, and in bytes because a disk's names need not be UTF-8.
+_ENTRIES = record(path=BYTES, n_bytes=LONG, modified_ns=LONG)
+LISTING = record(record(file_name=TEXT), _ENTRIES)
 
-# Markers, checksums and half-written files, which lie among pages but are none.
-_BOOKKEEPING_NAME = re.compile(r"_SUCCESS|\..*\.crc|\.draft-[0-9a-f]{32}|.*\._COPYING_")
+_NAMES_PER_BATCH = 20_000
+_BYTES_PER_BATCH = 4 * 1024 * 1024
 
-_BINARY_FILE = record(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=BYTES)
-_MANIFEST = record(file_name=TEXT, path=TEXT)
+# The writer's own sub-folder. A page whose name no file can have lies in its 'renamed' folder under
+# a digest, and the file of that digest in 'names' holds the true name.
+_OWN = ".offermill"
+_IMPOSSIBLE_NAME = re.compile(rb"(?s)\A(?:\.{0,2}|\.offermill|.{256,})\Z|[/\x00]")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each file of a folder whole, also those that are empty or start with '_' or '.'."""
-    manifests, copies = _hidden_pages(spark, folder)
-    scan = _scan(spark, [folder, *copies])
-    empty, n_files = _empty_files(scan)
-    hidden = [_read_manifest(manifest, manifest.count()) for manifest in manifests]
-    return reduce(DataFrame.union, [_as_page_files(scan, n_files), empty, *hidden])
+    """Read each file of a folder whole."""
+    listing = measure(list_page_files(spark, folder))
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(listing.n_rows / FILES_PER_TASK))
+    return with_text(listing.df.repartition(n_tasks), folder).select(PAGE_FILES.names)
 
 
 def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, path)`` for the same files, without opening them. One with no path is empty."""
-    manifests, copies = _hidden_pages(spark, folder)
-    scan = _scan(spark, [folder, *copies])
-    filled = scan.select(_name_in_uri(F.col("_metadata.file_name")), "path")
-    empty = _empty_files(scan)[0].select("file_name", F.lit(None))
-    return reduce(DataFrame.union, [filled, empty, *manifests])
-
-
-def read_listed_files(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
-    """Read the files that some rows of :func:`list_page_files` name."""
-    empty = small_table(spark, [(name, "") for name, path in listed if not path], PAGE_FILES)
-    paths = [path for _, path in listed if path and not _is_hidden(path)]
-    # One projection over both kinds of files keeps later steps from being planned twice.
-    files = _as_page_files(_scan(spark, paths), len(paths)).union(empty) if paths else empty
-    if hidden := [(name, path) for name, path in listed if path and _is_hidden(path)]:
-        files = files.union(_read_manifest(small_table(spark, hidden, _MANIFEST), len(hidden)))
-    return files.coalesce(_n_tasks(spark, len(listed)))
+    """A folder's files as ``LISTING`` rows, without opening them. Store it to read it twice.
 
+    Bytes of a name that are not UTF-8 stand as escapes in ``file_name``.
+    """
+    listing = _entries(spark, folder)
+    if not exists(spark, f"{folder}/{_OWN}/renamed"):
+        return listing
 
-def read_unstreamed_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
-    """The files that :func:`stream_page_files` does not show, less those named in ``known``."""
-
-    def new(files: DataFrame) -> DataFrame:
-        return files.join(known, "file_name", "left_anti")
-
-    manifests, copies = _hidden_pages(spark, folder)
-    empty, _ = _empty_files(_scan(spark, [folder]))
-    hidden = [_read_manifest(new(manifest), manifest.count()) for manifest in manifests]
-    copied = [new(read_page_files(spark, path)) for path in copies]
-    return reduce(DataFrame.union, [new(empty), *hidden, *copied])
+    def within(subfolder: str) -> Column:
+        return F.concat(F.lit(f"{_OWN}/{subfolder}/"), "file_name").cast(BYTES)
 
+    digests = _entries(spark, f"{folder}/{_OWN}/renamed").withColumn("path", within("names"))
+    named = with_text(digests, folder).withColumn("path", within("renamed"))
+    return listing.union(named.select("file_text", *_ENTRIES.names))
 
-def listing_in_place(n_files: int) -> dict[str, str]:
-    """The option that stops Spark from starting a task per named file just to find its size."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(n_files)}
 
+def with_text(listed: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_text`` to a table or stream of listed files; null for one that has gone since.
 
-def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A folder's files as a stream, however old, less the empty ones and those Spark hides."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_page_files(reader.load(folder), files_per_batch)
+    Each task reads the files of its own rows, a few megabytes at a time.
+    """
+    if not is_read_in_place(listed.sparkSession, folder):
+        return _with_scanned_text(listed, folder)
+    uri = _arrow_uri(qualified(listed.sparkSession, folder))
+
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_file, contents, n_bytes = _opener(uri), [], 0
+        for path in (path for paths in batches for path in paths.to_pylist()):
+            if n_bytes >= _BYTES_PER_BATCH:
+                yield pa.array(contents, pa.binary())
+                contents, n_bytes = [], 0
+            content = None
+            with suppress(FileNotFoundError), open_file(path) as stream:
+                n_bytes += len(content := stream.read())
+            contents.append(content)
+        if contents:
+            yield pa.array(contents, pa.binary())
+
+    return listed.withColumn("file_text", F.arrow_udf(read_files, BYTES)("path").cast(TEXT))
+
+
+def is_read_in_place(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow can open the folder. If only Spark can, :func:`with_text` needs a join."""
+    try:
+        filesystem, path = fs.FileSystem.from_uri(_arrow_uri(qualified(spark, folder)))
+        return filesystem.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
 
 
 def write_page_files(files: DataFrame, folder: str) -> None:
@@ -101,109 +114,83 @@ def write_page_files(files: DataFrame, folder: str) -> None:
     A file gets its name only when it is whole, so a stream never reads half a page and a retried
     task does no harm.
     """
-    uri = _arrow_uri(make_folder(files.sparkSession, folder))
+    uri = _arrow_uri(qualified(files.sparkSession, folder))
+    make_folder(files.sparkSession, f"{folder}/{_OWN}/drafts")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = fs.FileSystem.from_uri(uri)
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                target = f"{root}/{_name_on_disk(name)}"
-                if filesystem.get_file_info(target).type == fs.FileType.NotFound:
-                    with filesystem.open_output_stream(draft, compression=None) as stream:
-                        stream.write(content.as_py())
-                    filesystem.move(draft, target)
-            yield batch.select(["file_name"])
-
-    contents = files.select("file_name", F.col("file_text").cast(BYTES).alias("content"))
-    contents.mapInArrow(write, record(file_name=TEXT)).write.format("noop").mode("append").save()
-
-
-def _name_on_disk(name: str) -> str:
-    if _AWKWARD_NAME.search(name):
-        return _ENCODED + quote(name, safe="").replace(".", "%2E")
-    return name
-
-
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.format("binaryFile").load([literal_glob(path) for path in paths])
-
+        draft = f"{root}/{_OWN}/drafts/{uuid.uuid4().hex}"
 
-def _is_hidden(path: str) -> bool:
-    return posixpath.basename(path).startswith(("_", "."))
+        def put(path: str, content: bytes) -> None:
+            if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+                with filesystem.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content)
+                filesystem.move(draft, path)
 
-
-def _arrow_uri(qualified: str) -> str:
-    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", qualified).groups()
-    return f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}"
-
-
-def _arrow_finds(qualified: str) -> bool:
-    try:
-        filesystem, path = fs.FileSystem.from_uri(_arrow_uri(qualified))
-        return filesystem.get_file_info(path).is_file
-    except (OSError, pa.ArrowException):
-        return False
-
-
-def _hidden_pages(spark: SparkSession, folder: str) -> tuple[list[DataFrame], list[str]]:
-    """The pages that Spark would hide, as at most one manifest or one folder of renamed copies.
-
-    Copies are made only where Arrow cannot open the folder, since then no task can read the pages.
-    """
-    paths = files_matching(spark, folder, "[_.]*")
-    pages = (path for path in paths if not _BOOKKEEPING_NAME.fullmatch(posixpath.basename(path)))
-    if not (first := next(pages, None)):
-        return [], []
-    named = ((posixpath.basename(path), path) for path in chain([first], pages))
-    scratch = scratch_folder(spark)
-    if not _arrow_finds(first):
-        for name, path in named:
-            copy(spark, path, f"{scratch}/{_name_on_disk(name)}")
-        return [], [scratch]
-    for batch in batched(named, _NAMES_PER_BATCH):
-        rows = [(name, _arrow_uri(path)) for name, path in batch]
-        small_table(spark, rows, _MANIFEST).coalesce(1).write.mode("append").parquet(scratch)
-    return [spark.read.schema(_MANIFEST).parquet(scratch)], []
-
-
-def _read_manifest(manifest: DataFrame, n_files: int) -> DataFrame:
-    """Read the files of a manifest on the executors. A task holds one file at a time."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_folder = cache(fs.FileSystem.from_uri)
         for batch in batches:
-            for name, uri in zip(batch["file_name"].to_pylist(), batch["path"].to_pylist()):
-                filesystem, root = open_folder(uri[: uri.rindex("/") + 1])
-                path = posixpath.join(root, name)
-                with filesystem.open_input_stream(path, compression=None) as stream:
-                    yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
-
-    spread = manifest.repartition(_n_tasks(manifest.sparkSession, n_files))
-    contents = spread.mapInArrow(read, record(file_name=TEXT, content=BYTES))
-    return contents.select("file_name", F.col("content").cast(TEXT).alias("file_text"))
-
-
-def _empty_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """Spark lists an empty file but gives no row for it. Also gives the number of all files."""
-    listed, n_files = listed_files(scan)
-    names = listed.select(_name_in_uri(F.substring_index("uri", "/", -1)))
-    empty = names.join(_as_page_files(scan, n_files), "file_name", "left_anti")
-    return empty.withColumn("file_text", F.lit("")), n_files
-
-
-def _as_page_files(scan: DataFrame, n_files: int) -> DataFrame:
-    name = _name_in_uri(F.col("_metadata.file_name"))
-    files = scan.select(name, F.col("content").cast(TEXT).alias("file_text"))
-    return files.coalesce(_n_tasks(scan.sparkSession, n_files))
-
-
-def _n_tasks(spark: SparkSession, n_files: int) -> int:
-    # Spark prices opening a file at megabytes, which would give a task only a few dozen pages.
-    return max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
-
-
-def _name_in_uri(segment: Column) -> Column:
-    on_disk = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    decoded = F.try_url_decode(F.substr(on_disk, F.lit(len(_ENCODED) + 1)))
-    return F.coalesce(F.when(on_disk.startswith(_ENCODED), decoded), on_disk).alias("file_name")
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                if not (_IMPOSSIBLE_NAME.search(name) or b":" in name and uri.startswith("hdfs")):
+                    put(f"{root}/{name.decode()}", content.as_py())
+                    continue
+                for subfolder, data in (("names", name), ("renamed", content.as_py())):
+                    filesystem.create_dir(parent := f"{root}/{_OWN}/{subfolder}")
+                    put(f"{parent}/{sha256(name).hexdigest()}", data)
+            yield batch.select(["name"])
+
+    contents = files.selectExpr("binary(file_name) AS name", "binary(file_text) AS content")
+    contents.mapInArrow(write, record(name=BYTES)).write.format("noop").mode("append").save()
+
+
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
+    """A task scans a mounted folder. Others are listed in pages, each stored as it comes."""
+    uri = _arrow_uri(qualified(spark, folder))
+    if not uri.startswith("file:"):
+        pages = scratch_folder(spark)
+        for batch in batched(files_in(spark, folder), _NAMES_PER_BATCH):
+            rows = [(name, name.encode(), *stamps) for name, *stamps in batch]
+            small_table(spark, rows, LISTING).coalesce(1).write.mode("append").parquet(pages)
+        return spark.read.schema(LISTING).parquet(pages)
+
+    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batched(_mounted_files(fs.FileSystem.from_uri(uri)[1]), _NAMES_PER_BATCH):
+            yield pa.record_batch([*map(list, zip(*batch))], LISTING.names)
+
+    return spark.range(1, numPartitions=1).mapInArrow(scan, LISTING)
+
+
+def _mounted_files(root: str) -> Iterator[tuple[str, bytes, int, int]]:
+    with os.scandir(root.encode()) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    name, status = entry.name.decode(errors="backslashreplace"), entry.stat()
+                    yield name, entry.name, status.st_size, status.st_mtime_ns
+
+
+def _opener(uri: str) -> Callable[[bytes], BinaryIO]:
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    if uri.startswith("file:"):
+        return lambda path: open(f"{root}/".encode() + path, "rb")
+    return lambda path: filesystem.open_input_stream(f"{root}/{path.decode()}", compression=None)
+
+
+def _arrow_uri(path: str) -> str:
+    scheme, authority, rest = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", path).groups()
+    return f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(rest)}"
+
+
+def _with_scanned_text(listed: DataFrame, folder: str) -> DataFrame:
+    """Join Spark's scan of the folder, and of renamed copies of the files that it would hide."""
+    spark, copies = listed.sparkSession, scratch_folder(listed.sparkSession)
+    for name, *_ in files_in(spark, folder):
+        if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+            copy(spark, f"{folder}/{name}", f"{copies}/-{name}-")
+
+    def scanned(path: str, name_pattern: str) -> DataFrame:
+        on_disk = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        scan = spark.read.format("binaryFile").load(literal_glob(path))
+        return scan.select(F.regexp_extract(on_disk, name_pattern, 1).alias("file_name"), "content")
+
+    contents = scanned(folder, "(?s)(.*)").union(scanned(copies, "(?s)-(.*)-"))
+    text = F.when(F.col("n_bytes") == 0, "").otherwise(F.col("content").cast(TEXT))
+    return listed.join(contents, "file_name", "left").withColumn("file_text", text).drop("content")

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from itertools import batched, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +55,7 @@ class PartFolder:
         attempts = f"{self.path}/part-{number:0{_DIGITS}d}"
         if glob(self.spark, f"{attempts}-*/_SUCCESS"):
             return False
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{attempts}-{uuid.uuid4().hex}")
         return True
 
@@ -72,6 +72,9 @@ class PartFolder:
         finished = self.finished()
         return self.spark.read.parquet(finished[max(finished)]) if finished else self._no_rows()
 
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        return df.write
+
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)
@@ -82,7 +85,7 @@ class TieredParts:
 
     Every ten parts are merged into one part of the next tier. With n parts, a reader opens at most
     9 log10(n) and a row is rewritten log10(n) times. ``merge`` may reduce rows, but must give the
-    same result in steps as at once. The schema may name only some of the parts' columns.
+    same result in steps as at once.
     """
 
     def __init__(
@@ -91,10 +94,11 @@ class TieredParts:
         path: str,
         schema: T.StructType,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        folder_type: Callable[..., PartFolder] = PartFolder,
     ):
-        self.parts = PartFolder(spark, path, schema)
+        self.parts = folder_type(spark, path, schema)
         self.merge = merge
-        upper = (PartFolder(spark, f"{path}.tiers/{n}", schema) for n in range(1, _DIGITS))
+        upper = (folder_type(spark, f"{path}.tiers/{n}", schema) for n in range(1, _DIGITS))
         self._tiers = [self.parts, *upper]
 
     def write(self, rows: DataFrame, number: int) -> bool:
@@ -109,10 +113,13 @@ class TieredParts:
         first, paths = self._unmerged()[0]
         return first + len(paths)
 
+    def paths(self) -> list[str]:
+        """The fewest parts, of any tiers, that together hold all rows."""
+        return [path for _, own in self._unmerged() for path in own]
+
     def read(self) -> DataFrame:
         """The merged rows of all parts."""
-        paths = [path for _, own in self._unmerged() for path in own]
-        return self.merge(self.parts.read_paths(paths))
+        return self.merge(self.parts.read_paths(self.paths()))
 
     def superseded(self) -> list[str]:
         """The paths that :meth:`read` no longer needs, for whoever expires old files."""

@@ -23,10 +23,11 @@ from offermill.schemas import (
     TEXT,
     record,
 )
-from offermill.session import session_options
-from offermill.sources.page_files import listing_in_place, read_unstreamed_files, stream_page_files
+from offermill.sources.filesystem import make_folder
+from offermill.sources.page_files import LISTING, list_page_files, with_text
 from offermill.sources.parts import TieredParts
 from offermill.sources.scratch import measure, scratch_scope
+from offermill.sources.tables import ANY_FILE_AGE
 from offermill.streaming.base import StreamJob, UpsertTable
 
 FILES_PER_BATCH = 1000
@@ -44,30 +45,38 @@ class CatalogIngest(StreamJob):
         schema = record(record(file_name=TEXT, hit_pos=INT), CATALOG)
         self.hits = UpsertTable(spark, f"{folder}/ingested_hits", schema, self._first_hits)
         self.rejected_pages = TieredParts(spark, f"{folder}/ingest_rejects", REJECTED_PAGES)
-        parsed = record(REJECTED_PAGES, record(hit_pos=INT), CATALOG)
-        self.unstreamed = TieredParts(spark, f"{folder}/unstreamed_files", parsed)
 
     @scratch_scope()
-    def ingest(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Catch up with a folder's files, also the empty and hidden ones that no stream shows."""
-        with session_options(self.spark, listing_in_place(files_per_batch)):
-            query = self.catch_up(stream_page_files(self.spark, inbox, files_per_batch))
-
-        unrecorded = measure(read_unstreamed_files(self.spark, inbox, self.unstreamed.read()))
-        if unrecorded.n_rows:
-            self.unstreamed.write(self._parsed(unrecorded.df), self.unstreamed.next_number())
-        return query
+    def ingest(
+        self, inbox: str, files_per_batch: int = FILES_PER_BATCH, listing: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Catch up with a folder's files, whatever their names.
+
+        New names are appended to a log in files of one batch each, and the stream reads that log.
+        Whoever knows which files have arrived can pass their ``listing``, in the form of
+        :func:`list_page_files`, and so spare listing the whole folder.
+        """
+        log = make_folder(self.spark, f"{self.folder}/arrivals")
+        known = self.spark.read.schema(LISTING).parquet(log)
+        listing = list_page_files(self.spark, inbox) if listing is None else listing
+        if (new := measure(listing.join(known, "file_name", "left_anti"))).n_rows:
+            new.df.write.option("maxRecordsPerFile", files_per_batch).mode("append").parquet(log)
+
+        reader = self.spark.readStream.schema(LISTING)
+        arrivals = reader.options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE).parquet(log)
+        n_tasks = min(self.spark.sparkContext.defaultParallelism, files_per_batch)
+        return self.catch_up(with_text(arrivals.repartition(n_tasks), inbox))
 
     def rejects(self) -> DataFrame:
         """The files that could not be read, each with its reason and text."""
-        return self.rejected_pages.read().union(catalog.rejects_among(self.unstreamed.read()))
+        return self.rejected_pages.read()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._parsed(stream).writeStream.foreachBatch(self._store)
+        rows = catalog.read_pages(file_results(stream), ["file_name"], "file_text")
+        return rows.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        hits = self.hits.read().unionByName(catalog.hits_among(self.unstreamed.read()))
-        return self._first_hits(hits).select(*CATALOG.names)
+        return self.hits.read().select(*CATALOG.names)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
@@ -77,10 +86,6 @@ class CatalogIngest(StreamJob):
         finally:
             rows.unpersist()
 
-    @staticmethod
-    def _parsed(files: DataFrame) -> DataFrame:
-        return catalog.read_pages(file_results(files), ["file_name"], "file_text")
-
     @staticmethod
     def _first_hits(hits: DataFrame) -> DataFrame:
         return first_hits(hits, catalog.FILE_ORDER)

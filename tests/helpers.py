@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -91,6 +92,17 @@ def shuffled_columns(df):
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
 
 
+def count_jobs(spark, action):
+    """The number of Spark jobs that a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def file_stamps(folder):
     """Each file below a folder with its modification time, to show that none was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -92,9 +92,9 @@ def test_lost_pages_are_replaced_once_and_others_stay(spark, folder, store, fetc
     rejected = catalogs.rejected_pages.read_last().select("file_name")
     assert_rows(rejected, [("oak-page-4.json",), ("notes.txt",)])
 
-    backfilled = file_stamps(store.backfills.path)
+    backfilled = file_stamps(store.revisions.path)
     assert_rows(offers(), OFFERS)
-    assert file_stamps(store.backfills.path) == backfilled
+    assert file_stamps(store.revisions.path) == backfilled
     assert file_stamps(store.payloads.path) == adopted
 
 

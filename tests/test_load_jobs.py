@@ -1,5 +1,8 @@
 """Storing, reusing and restarting loads."""
 
+import os
+import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -11,13 +14,14 @@ from offermill.jobs.chunked_load import ChunkedLoad
 from offermill.operators.catalog import InvalidCatalogError, catalog_from_files
 from offermill.operators.compaction import categorical_columns, storage_report
 from offermill.operators.records import conform
-from offermill.schemas import CATALOG, CATALOG_CHUNKS
-from offermill.sources.parts import PartFolder
+from offermill.schemas import CATALOG, CATALOG_CHUNKS, TEXT
 from tests.helpers import (
     assert_rows,
+    count_jobs,
     file_stamps,
     hits_file,
     page_table,
+    plan_text,
     shuffled_columns,
     table,
     tuples,
@@ -54,6 +58,19 @@ def leave_unfinished(parts):
     Path(parts.finished()[parts.last_number()].removeprefix("file:"), "_SUCCESS").unlink()
 
 
+@pytest.fixture
+def chunk_writes(monkeypatch):
+    """The tables that chunked loads store, one for each job."""
+    written, write = [], ChunkedLoad._write
+
+    def watched(job, rows):
+        written.append(rows)
+        write(job, rows)
+
+    monkeypatch.setattr(ChunkedLoad, "_write", watched)
+    return written
+
+
 def test_a_stored_catalog_is_reused_until_a_rebuild_is_forced(spark, folder):
     save_files(folder, FILES)
     catalog = load.load_folder(spark, folder)
@@ -137,7 +154,10 @@ def test_a_restarted_chunked_load_neither_reads_nor_rewrites_finished_chunks(spa
 def test_a_half_written_chunk_is_redone_and_late_files_shift_no_chunk(spark, folder):
     job = ChunkedLoad(spark, folder, files_per_chunk=3)
     job.run(page_table(spark, FILES), max_chunks=1)
-    leave_unfinished(job.rows)
+    # A task writes its file below _temporary, and moves it out only when it is whole.
+    (stored,) = Path(job.chunks_path).glob("*/*.parquet")
+    (stored.parent / "_temporary").mkdir()
+    os.truncate(stored.rename(stored.parent / "_temporary" / stored.name), 100)
 
     assert job.run(page_table(spark, FILES | {"0.json": hits_file(offer("3", 9))})) == [0, 1, 2]
     assert_rows(job.chunks().groupBy("chunk_no").count(), [(0, 3), (1, 2), (2, 1)])
@@ -145,19 +165,12 @@ def test_a_half_written_chunk_is_redone_and_late_files_shift_no_chunk(spark, fol
 
 
 def test_a_crash_in_one_chunk_costs_no_other_and_no_text_is_shuffled(
-    spark, folder, as_if_large, monkeypatch
+    spark, folder, as_if_large, chunk_writes
 ):
-    shuffled, write = set(), PartFolder.write
-
-    def watched(parts, rows, number=None):
-        shuffled.update(shuffled_columns(rows))
-        return write(parts, rows, number)
-
     def unreadable(*names):
         text = F.when(F.col("file_name").isin(*names), F.raise_error("unreadable"))
         return files.withColumn("file_text", text.otherwise(F.col("file_text")))
 
-    monkeypatch.setattr(PartFolder, "write", watched)
     page_table(spark, FILES).write.parquet(f"{folder}/files")
     files = spark.read.parquet(f"{folder}/files")
     with pytest.raises(PySparkException, match="unreadable"):
@@ -167,17 +180,81 @@ def test_a_crash_in_one_chunk_costs_no_other_and_no_text_is_shuffled(
     assert job.run(unreadable(*list(FILES)[:4])) == [2]
     assert finished.items() < file_stamps(folder).items()
     assert_rows(prices(job.publish()), PRICES)
+    shuffled = set().union(*map(shuffled_columns, chunk_writes))
     assert "object_id" in shuffled and not {"file_text", "payload"} & shuffled
 
 
+@pytest.mark.parametrize("from_table", [False, True])
+def test_ten_times_the_chunks_take_no_more_jobs_or_scans(spark, folder, chunk_writes, from_table):
+    files = {f"{n:02}.json": hits_file(offer(str(n % 7), n)) for n in range(30)}
+    save_files(folder, files)
+    page_table(spark, files).write.parquet(f"{folder}/table")
+
+    def store(files_per_chunk):
+        job = ChunkedLoad(spark, f"{folder}/{files_per_chunk}", files_per_chunk)
+        source = spark.read.parquet(f"{folder}/table") if from_table else f"{folder}/data"
+        n_jobs = count_jobs(spark, lambda: (job.run if from_table else job.run_folder)(source))
+        assert len(list(Path(job.chunks_path).glob("*/*.parquet"))) == 30 // files_per_chunk
+        assert job.chunks().count() == min(30, 7 * 30 // files_per_chunk)
+        return n_jobs
+
+    assert store(10) == pytest.approx(store(1), abs=1) and len(chunk_writes) == 2
+    assert plan_text(chunk_writes[1]).count("file_text:string>") == from_table
+    assert ("object_id" in shuffled_columns(chunk_writes[1])) == from_table
+
+
+def test_a_task_commits_its_chunk_although_its_job_fails(spark, folder, monkeypatch):
+    def fail_after_the_others(names):
+        stored, deadline = Path(folder, "loads/0/chunks"), time.monotonic() + 120
+        while "e.json" in names.to_pylist():
+            if len(list(stored.glob("*/*.parquet"))) == 2 or time.monotonic() > deadline:
+                raise OSError("late failure")
+            time.sleep(0.05)
+        return names
+
+    def prepare(files):
+        return files.withColumn("file_name", F.arrow_udf(fail_after_the_others, TEXT)("file_name"))
+
+    monkeypatch.setattr(ChunkedLoad, "_store_up_to_fault", lambda *_: None)
+    save_files(folder, FILES)
+    with pytest.raises(PySparkException, match="late failure"):
+        ChunkedLoad(spark, folder, 2, prepare).run_folder(f"{folder}/data")
+    assert ChunkedLoad(spark, folder, 2).unfinished() == [2]
+
+
+def test_a_changed_or_removed_file_has_its_chunk_redone_and_no_other(spark, folder):
+    save_files(folder, FILES | {"f.json": hits_file(offer("4", 7)), "g.json": hits_file({})})
+    job = ChunkedLoad(spark, folder, files_per_chunk=2)
+    assert job.run_folder(f"{folder}/data") == [0, 1, 2, 3]
+
+    save_files(folder, {"a.json": FILES["a.json"].replace('"price": 1', '"price": 9')})
+    for name in ("f.json", "g.json"):
+        Path(folder, "data", name).unlink()
+    assert job.run_folder(f"{folder}/data", max_chunks=0) == [] and job.unfinished() == [0, 2]
+    catalog = load.load_folder(spark, folder, rebuild=True, files_per_chunk=2)
+    assert_rows(prices(catalog), [("1", 9.0), *PRICES[1:]])
+
+
+def test_a_chunk_counts_once_if_stored_twice_and_as_done_if_left_without_files(spark, folder):
+    job = ChunkedLoad(spark, folder, 2, prepare=lambda files: files.where("file_name < 'e'"))
+    job.run(page_table(spark, FILES))
+    for stored in list(Path(job.chunks_path).glob("*/*.parquet")):
+        shutil.copy(stored, stored.with_stem(f"{stored.stem}-again"))
+    assert_rows(prices(job.publish()), PRICES[:3])
+    assert_rows(job.store.rejected_pages.read_last(), REJECTS)
+
+
 def test_the_default_load_resumes_reads_any_name_and_can_narrow_integers(spark, folder):
     awkward = {
         "_a-page-1.json": hits_file(offer("8", 8)),
-        "z [1]{*} %41.json": hits_file(offer("9", 9)),
+        "z:[1]{*} %41.json": hits_file(offer("9", 9)),
     }
     save_files(folder, FILES | awkward)
     assert ChunkedLoad(spark, folder, 2).run_folder(f"{folder}/data", max_chunks=1) == [0]
-    save_files(folder, {"a.json": "changed after its chunk was finished"})
+    # With its size and time kept, the change shows only if the finished chunk is read again.
+    finished = Path(folder, "data", "a.json").stat()
+    save_files(folder, {"a.json": "?" * finished.st_size})
+    os.utime(Path(folder, "data", "a.json"), ns=(finished.st_atime_ns, finished.st_mtime_ns))
 
     catalog = load.load_folder(spark, folder, narrow=True, files_per_chunk=2)
     assert_rows(prices(catalog), [*PRICES, ("8", 8.0), ("9", 9.0)])

@@ -1,3 +1,5 @@
+import os
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offermill.schemas import LONG, record
-from offermill.sources import page_files, scratch
+from offermill.sources import key_index, page_files, scratch
 from offermill.sources.filesystem import exists
 from offermill.sources.page_files import read_page_files, write_page_files
 from offermill.sources.parts import PartFolder, TieredParts
@@ -53,51 +55,70 @@ def test_many_parts_are_read_through_few_and_old_tiers_are_not_rewritten(spark,
 
 def test_a_folder_of_pages_is_read_whole_under_exact_names(spark, tmp_path):
     files = {"a+b%20c&d.json": "one\r\ntwo\n", "é x.json": "", "Copy": "é", "copy": "é"}
-    files |= {"_a-page-1.json": "a", ".b-page-1.json": "b", "_empty": ""}
+    files |= {"_a-page-1.json": "a", ".b-page-1.json": "b", "_empty": "", "a:b-page-1.json": "c"}
+    files |= {"encoded~x%41-page-1.json": "d", ".x.crc": "e", "f._COPYING_": "f", "_SUCCESS": ""}
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
-    (tmp_path / "_SUCCESS").touch()
-    assert_rows(read_page_files(spark, str(tmp_path)), files.items())
+    (tmp_path / os.fsdecode(b"caf\xe9")).write_text("not UTF-8")
+    (tmp_path / "sub-folder").mkdir()
+    assert_rows(read_page_files(spark, str(tmp_path)), [*files.items(), (r"caf\xe9", "not UTF-8")])
 
 
 @pytest.mark.parametrize("arrow_opens", [True, False])
 def test_hidden_pages_are_copied_only_where_arrow_cannot_open_them(
     spark, tmp_path, monkeypatch, arrow_opens
 ):
+    monkeypatch.setattr(page_files, "_NAMES_PER_BATCH", 2)
+    monkeypatch.setattr(page_files, "_BYTES_PER_BATCH", 2)
     if arrow_opens:
         monkeypatch.setattr(page_files, "copy", lambda *_: pytest.fail("a page was copied"))
-        monkeypatch.setattr(page_files, "_NAMES_PER_BATCH", 2, raising=False)
+        monkeypatch.setattr(page_files, "files_in", lambda *_: pytest.fail("the driver listed"))
     else:
         monkeypatch.setattr(page_files, "_arrow_uri", lambda path: f"other{path}")
-    hidden = {"_a+%41 é.json": "é\r\n", ".b.gz": "b", "_empty": "", "_c?#": "c", "_d": "d"}
+    hidden = {"_a+%41 é.json": "é\r\n", ".b.gz": "b", "_empty": "", "_c?#": "c", "d._COPYING_": "d"}
     files = {**hidden, "plain.json": "plain"}
     (pages := tmp_path / "my 100% pages").mkdir()
-    for name, text in {**files, "_SUCCESS": ""}.items():
+    for name, text in files.items():
         (pages / name).write_bytes(text.encode())
     assert_rows(read_page_files(spark, str(pages)), files.items())
-    listed = page_files.list_page_files(spark, str(pages)).collect()
-    assert_rows(page_files.read_listed_files(spark, listed), files.items())
-    known = page_table(spark, {"_d": hidden.pop("_d")})
-    assert_rows(page_files.read_unstreamed_files(spark, str(pages), known), hidden.items())
+
+    listing = page_files.list_page_files(spark, str(pages)).coalesce(1)
+    read = page_files.with_text(listing, str(pages)).select("file_name", "file_text", "n_bytes")
+    assert_rows(read, [(name, text, len(text.encode())) for name, text in files.items()])
 
 
-def test_a_known_hidden_page_is_not_opened_again(spark, tmp_path):
-    for name in ("_known", "_new"):
+def test_a_file_that_goes_after_it_was_listed_has_no_text(spark, tmp_path):
+    for name in ("gone", "kept"):
         (tmp_path / name).write_text(name)
-    known = page_table(spark, {"_known": "_known"})
-    files = page_files.read_unstreamed_files(spark, str(tmp_path), known)
-    (tmp_path / "_known").unlink()
-    assert_rows(files, [("_new", "_new")])
+    files = read_page_files(spark, str(tmp_path))
+    (tmp_path / "gone").unlink()
+    assert_rows(files, [("gone", None), ("kept", "kept")])
 
 
 def test_any_file_name_survives_a_round_trip_and_stays_inside_the_folder(spark, tmp_path):
-    names = ["plain+%41.json", "_a", ".b", "../c", "d:e", "", "f.gz", "g._COPYING_", "encoded~%41"]
-    files = {name: name for name in names}
+    possible = ["plain+%41.json", "_a", ".b", "d:e", "f.gz", "g._COPYING_", "encoded~%41", "[h]\n"]
+    files = {name: name for name in [*possible, "../c", "", "..", ".offermill", "\0", "é" * 128]}
     write_page_files(page_table(spark, files), str(tmp_path / "my pages"))
-    write_page_files(page_table(spark, {names[0]: "later"}), str(tmp_path / "my pages"))
+    write_page_files(page_table(spark, dict.fromkeys(files, "later")), str(tmp_path / "my pages"))
     assert_rows(read_page_files(spark, str(tmp_path / "my pages")), files.items())
     assert [path.name for path in tmp_path.iterdir()] == ["my pages"]
-    assert (tmp_path / "my pages" / names[0]).read_text() == names[0]
+    assert all((tmp_path / "my pages" / name).read_text() == name for name in possible)
+
+
+def test_a_small_batch_reads_only_its_own_buckets_of_a_key_index(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 50)
+    parts = PartFolder(spark, str(tmp_path / "rows"), record(id=LONG, unindexed=LONG))
+    for start, stop in pairwise([*range(0, 501, 50), 1200]):
+        parts.write(spark.range(start, stop, 1, 1).withColumn("unindexed", F.col("id")))
+    # Nothing has been indexed yet, as after a stop between storing a part and indexing it.
+    index = key_index.KeyIndex(parts, record(id=LONG))
+    assert_rows(index.read(), zip(range(1200)))
+    assert len(index.read().inputFiles()) == 16 + 16
+
+    batch = table(spark, zip([7, 900, 5000]), "id long")
+    nearby = index.read(batch.agg(index.slots()).first()[0])
+    assert_rows(batch.join(nearby, "id", "anti"), [(5000,)])
+    assert len(nearby.inputFiles()) <= 3 + 3
 
 
 def test_measuring_counts_rows_and_uncompressed_bytes(spark):

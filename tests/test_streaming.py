@@ -8,6 +8,7 @@ import pytest
 
 from offermill.jobs.modelling import NotFittedError
 from offermill.schemas import LISTING_PAGES, PRODUCT_HITS
+from offermill.sources.page_files import list_page_files
 from offermill.sources.tables import stream_table
 from offermill.streaming.fetches import FetchHealth, PaginationProgress, PayloadLanding
 from offermill.streaming.offers import CatalogIngest, LatestOffers, PriceScoring, SellerEncodings
@@ -105,14 +106,25 @@ def test_a_late_file_with_an_earlier_name_takes_over_its_offers(spark, folder):
     assert deliver(b=priced("1", 2), c=priced("2", 3), d="[]") == [2, 1]
     assert deliver(a=priced("1", 1), e=priced("2", 5)) == [2]
     forget_last_commit(folder)
-    deliver(f="", _g=priced("3", 7))
-    assert deliver() == []
+    deliver(f="", _g=priced("3", 7), **{"h:i": priced("3", 8)})
+    assert deliver(_g="not read again") == []
 
     assert_rows(job.result().select("object_id", "price"), [("1", 1.0), ("2", 3.0), ("3", 7.0)])
-    assert_rows(job.hits.parts.read().select("file_name"), zip("abce"))
+    assert_rows(job.hits.parts.read().select("file_name"), zip([*"abce", "_g", "h:i"]))
     assert_rows(job.rejects(), [("d", "no_payload", "[]"), ("f", "no_payload", "")])
 
 
+def test_an_ingest_takes_only_the_announced_files_and_each_only_once(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name in "ab":
+        (inbox / name).write_text(hits_file({"objectID": name}))
+    job = CatalogIngest(spark, str(tmp_path))
+    job.ingest(str(inbox), listing=list_page_files(spark, str(inbox)).where("file_name = 'b'"))
+    assert_rows(job.result().select("object_id"), zip("b"))
+    job.ingest(str(inbox))
+    assert_rows(job.hits.parts.read().select("object_id"), zip("ab"))
+
+
 def test_scoring_refuses_to_start_without_a_model(spark, folder):
     with pytest.raises(NotFittedError):
         PriceScoring(spark, folder, f"{folder}/model")
