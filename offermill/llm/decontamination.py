@@ -6,12 +6,14 @@ weighted Jaccard similarity of their shingles is high enough.
 
 A shingle that no item has weighs the most. A window in which such shingles pass the share that the
 threshold allows cannot match anything, so it is skipped without a fingerprint and without loss.
-That leaves only the few tiles of text around benchmark wording. All steps are DataFrame
-expressions.
+That leaves only the few tiles of text around benchmark wording. Items of similar size share their
+tiles, so a long item costs the short ones nothing. All steps are DataFrame expressions.
 """
 
+from collections.abc import Sequence
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,29 @@ MAX_WEIGHT = 1 << _WEIGHT_BITS
 
 _MIN_TILE = 64
 
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff"
+    r"\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+)
+# Naming the commonest characters first spares them the slower tests.
+_WORD = rf"[a-z0-9[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
+
+
+class _Tiling(NamedTuple):
+    """How texts are cut for the items that have some ``sizes`` in shingles of ``width`` words."""
+
+    width: int
+    sizes: list[int]
+
+    @property
+    def stride(self) -> int:
+        return max(self.sizes[-1], _MIN_TILE) if self.sizes[-1] > 1 else 1
+
+    @property
+    def span(self) -> int:
+        return self.stride + self.sizes[-1] - 1
+
 
 def find_contamination(
     docs: DataFrame,
@@ -39,31 +64,40 @@ def find_contamination(
     min_similarity: float = 0.8,
     radius: int = 15,
     n_blocks: int = 4,
+    min_item_words: int = 1,
 ) -> DataFrame:
     """One row per document and ``(item_id, text)`` item that it holds, for its best window.
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``similarity``, ``hamming_distance``,
     and the window as ``first_word`` (from 0) and ``n_words``. Ties go to the earliest window.
 
-    Words are runs of letters and digits in lower case. A shingle weighs from ``MAX_WEIGHT`` down to
-    1 as more items share it, so the wording of a template counts for little. The default radius
-    always admits a verbatim copy, and about 97 in 100 windows that barely reach 0.8.
+    Words are runs of letters and digits in lower case, and single characters in the scripts that
+    are written without spaces. A shingle weighs from ``MAX_WEIGHT`` down to 1 as more items share
+    it, so the wording of a template counts for little. The default radius always admits a verbatim
+    copy, and about 97 in 100 windows that barely reach 0.8.
+
+    An item of fewer than ``shingle_words`` words is one shingle, and so is found wherever it stands
+    verbatim. Where such items occur by chance, ``min_item_words`` leaves the shorter ones out.
 
-    Null texts and texts of fewer than ``shingle_words`` words match nothing, on either side: so few
-    words occur by chance. Repeated rows count once, null ids are ids like any other, texts that
-    share an id differ in ``text_hash``, and other columns are ignored.
+    A text that is null or has no word matches nothing, on either side, and an empty table gives no
+    rows. Texts and items of any length are searched whole. Repeated rows count once, null ids are
+    ids like any other, texts that share an id differ in ``text_hash``, and other columns are
+    ignored.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    known, items = _weigh_benchmark(benchmark, shingle_words)
-    # Items with n shingles in all have at most sqrt(2n) different sizes.
-    sizes = sorted(items.totals["sizes"]) or [1]
-    tiles = materialize(_suspect_tiles(docs, known, sizes, shingle_words, min_similarity))
-
-    windows = tiles.select("tile", F.inline(_windows(sizes, min_similarity)))
+    if shingle_words < 1 or min_item_words < 1:
+        raise ValueError("shingle_words and min_item_words must be positive")
+    known, items = _weigh_benchmark(benchmark, shingle_words, min_item_words)
+    # Items with n words in all have at most sqrt(2n) different lengths.
+    tilings = _tilings(items.totals["lengths"] or [shingle_words], shingle_words)
+    tiles = materialize(_suspect_tiles(docs, known, tilings, min_similarity))
+
+    windows = tiles.select("tile", F.inline(_windows(tilings, min_similarity)))
     prints = items.df.select("size", "fingerprint", "item")
     near = within_radius(windows, prints, radius, n_blocks).join(tiles.drop("is_known"), "tile")
-    wordings = items.df.select("item", "item_id", _numbered(F.col("shingles")).alias("wanted"))
+    wanted = _numbered(F.col("shingles")).alias("wanted")
+    wordings = items.df.select("item", "item_id", "n_words", wanted)
     window = _numbered(F.slice("shingles", F.col("start") + 1, F.col("size")))
     scored = join_lookup(near, wordings, "item", items.n_bytes, "inner").select(
         "tile.doc.*",
@@ -71,7 +105,7 @@ def find_contamination(
         _weighted_jaccard(window, F.col("wanted")).alias("similarity"),
         "hamming_distance",
         (F.col("tile.first") + F.col("start")).alias("first_word"),
-        (F.col("size") + shingle_words - 1).alias("n_words"),
+        "n_words",
     )
     details = F.struct("similarity", "hamming_distance", "first_word", "n_words")
     best = F.min_by(details, F.struct(-F.col("similarity"), "first_word", "n_words"))
@@ -133,10 +167,18 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, n_blocks:
     )
 
 
-def _weigh_benchmark(benchmark: DataFrame, width: int) -> tuple[Measured, Measured]:
+def _weigh_benchmark(benchmark: DataFrame, width: int, min_words: int) -> tuple[Measured, Measured]:
     """The benchmark's ``(shingle, weight)``, and its items' weighted shingles and fingerprints."""
     texts = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
-    rows = measure(_shingle_rows(texts.distinct(), width), n_items=F.count_if(F.col("at") == 0))
+    shingles = (
+        texts.distinct()
+        .withColumn("text", _words(F.col("text")))
+        .withColumn("n_words", F.size("text"))
+        .where(F.col("n_words") >= min_words)
+        .withColumn("at", F.explode(indexes(F.greatest(F.col("n_words") - width + 1, F.lit(1)))))
+        .withColumn("shingle", _shingle(F.col("text"), F.col("at"), width))
+    )
+    rows = measure(shingles.drop("text"), n_items=F.count_if(F.col("at") == 0))
     n_items = F.lit(max(rows.totals["n_items"], 1))
     rarity = F.log1p(n_items / F.count_distinct("item")) / F.log1p(n_items)
     known = measure(rows.df.groupBy("shingle").agg(F.ceil(MAX_WEIGHT * rarity).alias("weight")))
@@ -145,45 +187,62 @@ def _weigh_benchmark(benchmark: DataFrame, width: int) -> tuple[Measured, Measur
     fingerprint = let(votes, lambda tally: ballot.fingerprint(tally, ballot.empty()))
     items = (
         join_lookup(rows.df, known.df, "shingle", known.n_bytes, "inner")
-        .groupBy("item", "item_id")
+        .groupBy("item", "item_id", "n_words")
         .agg(F.collect_list(_weighted(F.col("shingle"), F.col("weight"))).alias("shingles"))
         .withColumns({"size": F.size("shingles"), "fingerprint": fingerprint})
     )
-    return known, measure(items, sizes=F.collect_set("size"))
+    return known, measure(items, lengths=F.collect_set("n_words"))
+
+
+def _tilings(lengths: Sequence[int], width: int) -> list[_Tiling]:
+    """One tiling for each length below a shingle's, and one for each fourfold growth beyond it."""
+    sizes = sorted(n - width + 1 for n in lengths if n >= width)
+    similar = groupby(sizes, lambda size: (((size - 1) // _MIN_TILE).bit_length() + 1) // 2)
+    short = [_Tiling(n, [1]) for n in sorted(lengths) if n < width]
+    return short + [_Tiling(width, list(own)) for _, own in similar]
+
+
+def _setting(tilings: Sequence[_Tiling], number: Column, name: str) -> Column:
+    """An attribute of the tiling that has this number."""
+    return F.array(*[F.lit(getattr(tiling, name)) for tiling in tilings])[number]
 
 
 def _suspect_tiles(
-    docs: DataFrame, known: Measured, sizes: list[int], width: int, min_similarity: float
+    docs: DataFrame, known: Measured, tilings: Sequence[_Tiling], min_similarity: float
 ) -> DataFrame:
     """The overlapping stretches of text that have enough known shingles for a window to match."""
-    stride = _tile_stride(sizes)
-    span = stride + sizes[-1] - 1
     texts = docs.select(document_key().alias("doc"), "text")
-    hits = join_lookup(_shingle_rows(texts, width), known.df, "shingle", known.n_bytes, "inner")
-    own = (whole_quotient(F.col("at"), stride) * stride).cast("int")
+    widths = sorted({tiling.width for tiling in tilings})
+    hits = join_lookup(_shingle_rows(texts, widths), known.df, "shingle", known.n_bytes, "inner")
+    setting = partial(_setting, tilings, F.col("tiling"))
+    own = (whole_quotient(F.col("at"), setting("stride")) * setting("stride")).cast("int")
     offset = F.col("at") - F.col("first")
     suspects = measure(
-        hits.withColumn("first", F.explode(F.array(own, own - stride)))
-        .where((F.col("first") >= 0) & (offset < span))
-        .groupBy("doc", "first")
+        hits.withColumn("tiling", F.explode(indexes(F.lit(len(tilings)))))
+        .where(F.col("width") == setting("width"))
+        .withColumn("first", F.explode(F.array(own, own - setting("stride"))))
+        .where((F.col("first") >= 0) & (offset < setting("span")))
+        .groupBy("doc", "tiling", "first")
         .agg(F.map_from_entries(F.collect_set(F.struct(offset, "weight"))).alias("weights"))
-        .where(F.size("weights") / sizes[0] >= min_similarity)
+        .where(F.size("weights") / setting("sizes")[0] >= min_similarity)
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("first", "weights")).alias("tiles"))
+        .agg(F.collect_list(F.struct("tiling", "first", "weights")).alias("tiles"))
     )
 
     def cut_tiles(words: Column) -> Column:
         def cut(tile: Column) -> Column:
+            width, span = (_setting(tilings, tile["tiling"], name) for name in ("width", "span"))
+
             def shingle(i: Column) -> Column:
                 at = tile["first"] + i
+                hashed = F.coalesce(*[F.when(width == n, _shingle(words, at, n)) for n in widths])
                 # A window may pass the end of a text; what it lacks there matches nothing.
-                hashed = F.when(at + width <= F.size(words), _shingle(words, at, width))
-                weight = F.coalesce(tile["weights"][i], F.lit(MAX_WEIGHT))
-                return _weighted(F.coalesce(hashed, F.xxhash64(at)), weight)
+                hashed = F.when(at + width <= F.size(words), hashed).otherwise(F.xxhash64(at))
+                return _weighted(hashed, F.coalesce(tile["weights"][i], F.lit(MAX_WEIGHT)))
 
-            places = indexes(F.lit(span))
+            places, where = indexes(span), [tile[name].alias(name) for name in ("tiling", "first")]
             return F.struct(
-                F.struct("doc", tile["first"].alias("first")).alias("tile"),
+                F.struct("doc", *where).alias("tile"),
                 F.transform(places, shingle).alias("shingles"),
                 F.transform(places, lambda i: tile["weights"][i].isNotNull()).alias("is_known"),
             )
@@ -196,9 +255,17 @@ def _suspect_tiles(
     return tiles.repartition(shuffle_partitions(docs.sparkSession), "tile").dropDuplicates(["tile"])
 
 
-def _windows(sizes: list[int], min_similarity: float) -> Column:
-    """``(start, size, fingerprint)`` of a tile's windows, as differences of running votes."""
-    ballot = Ballot.holding(MAX_WEIGHT * (_tile_stride(sizes) + sizes[-1]))
+def _windows(tilings: Sequence[_Tiling], min_similarity: float) -> Column:
+    """``(start, size, fingerprint)`` of a tile's windows, with the narrowest counters that do."""
+    setting = partial(_setting, tilings, F.col("tile.tiling"))
+    spans = sorted(tiling.span for tiling in tilings)
+    longest = {Ballot.holding(MAX_WEIGHT * (span + 1)): span for span in spans}
+    windows = partial(_fingerprinted, setting("sizes"), setting("stride"), min_similarity)
+    return F.coalesce(*[F.when(setting("span") <= n, windows(b)) for b, n in longest.items()])
+
+
+def _fingerprinted(sizes: Column, stride: Column, min_similarity: float, ballot: Ballot) -> Column:
+    """The windows that start within a stride, fingerprinted as differences of running votes."""
     running = F.struct(
         scan(F.col("is_known"), F.lit(0), lambda n, known: n + known.cast("int")).alias("known"),
         scan(F.col("shingles"), ballot.empty(), partial(_vote, ballot)).alias("votes"),
@@ -214,31 +281,31 @@ def _windows(sizes: list[int], min_similarity: float) -> Column:
                 bits = ballot.fingerprint(before["votes"][start + size], before["votes"][start])
                 return F.struct(start.alias("start"), size.alias("size"), bits.alias("fingerprint"))
 
-            return F.transform(F.filter(indexes(F.lit(_tile_stride(sizes))), may_match), window)
+            return F.transform(F.filter(indexes(stride), may_match), window)
 
-        return F.flatten(F.transform(F.lit(sizes), of_size))
+        return F.flatten(F.transform(sizes, of_size))
 
     return let(running, all_sizes)
 
 
-def _tile_stride(sizes: list[int]) -> int:
-    return max(sizes[-1], _MIN_TILE)
-
-
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _shingle(words: Column, at: Column, width: int) -> Column:
-    return F.xxhash64(*[words[at + i] for i in range(width)])
+    """The hash of the words from a place on. Where they end early, that of a narrower shingle."""
+    return F.xxhash64(*[F.get(words, at + i) for i in range(width)])
 
 
-def _shingle_rows(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by a row for each ``shingle``, with the word ``at`` which it starts."""
+def _shingle_rows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Replace ``text`` by a row for each ``shingle`` of each ``width``, starting ``at`` a word."""
+    words, at, width = F.col("text"), F.col("at"), F.col("width")
+    hashed = F.coalesce(*[F.when(width == n, _shingle(words, at, n)) for n in widths])
     return (
-        texts.withColumn("text", _words(F.col("text")))
-        .withColumn("at", F.explode(indexes(F.size("text") - width + 1)))
-        .withColumn("shingle", _shingle(F.col("text"), F.col("at"), width))
+        texts.withColumn("text", _words(words))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("at", F.explode(indexes(F.size(words) - width + 1)))
+        .withColumn("shingle", hashed)
         .drop("text")
     )
 
