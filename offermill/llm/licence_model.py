@@ -5,7 +5,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from functools import partial
+from itertools import cycle, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.llm.batches import from_bytes, locate, run_sums, to_bytes
-from offermill.llm.licence_notices import UNKNOWN, non_notices, templates
+from offermill.llm.licence_notices import ASIDES, UNKNOWN, non_notices, templates
+from offermill.schemas import LONG, record
+from offermill.session import side_by_side
+from offermill.sources.scratch import measure
+from offermill.sources.tables import small_table
 
 LONGEST_NGRAM = 3
 
@@ -27,7 +32,6 @@ _FOLDED = np.array(
 )
 
 _VARIANTS_PER_FAMILY = 240
-_LONGEST_BACKGROUND_LINE = 2000
 _EXAMPLES_PER_PARTITION = 5000
 
 
@@ -85,13 +89,17 @@ class NgramFeatures:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """A softmax over ``families``, the first of which is ``UNKNOWN``, and each one's templates."""
+    """A softmax over ``families``, the first of which is ``UNKNOWN``, and each one's templates.
+
+    ``calibration_error`` is the mean gap between confidence and accuracy on held-out wordings.
+    """
 
     families: list[str]
     features: NgramFeatures
     weights: np.ndarray
     intercepts: np.ndarray
     template_phrases: Mapping[str, list[frozenset[int]]]
+    calibration_error: float = 0.0
 
     def logits(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The score of each paragraph (rows) for each family (columns)."""
@@ -114,14 +122,16 @@ def fit_licence_model(
     notices: Mapping[str, Sequence[str]] | None = None,
     *,
     max_background_lines: int = 3000,
+    max_background_bytes: int = 4 * 1024 * 1024,
     seed: int = 0,
 ) -> LicenceModel:
     """Learn to tell the ``notices`` of each family from each other and from a corpus's own prose.
 
     The notices, by default the usual ones, are varied by dropping words and adding prose around
-    them. The unknown class learns from look-alikes and from at most ``max_background_lines`` lines
-    of the corpus, drawn by hash, less those that resemble a notice. A fifth of the examples is held
-    out to calibrate the probabilities. The corpus may be empty, and null texts are ignored.
+    them. The unknown class learns from denials, look-alikes and whole lines of the corpus, drawn by
+    hash within ``max_background_lines`` and ``max_background_bytes``, less those that resemble a
+    notice. The probabilities are calibrated on a fifth of the wordings, by a second fit that saw no
+    variant of them. The corpus may be empty, and null texts are ignored.
     """
     notices = templates() if notices is None else notices
     families = [UNKNOWN, *notices]
@@ -133,44 +143,56 @@ def fit_licence_model(
     blank = np.zeros((len(features), len(families)), np.float32)
     model = LicenceModel(families, features, blank, np.zeros(len(families)), phrases)
 
-    lines = _background_lines(docs, max_background_lines, seed)
+    lines = _background_lines(docs, max_background_lines, max_background_bytes, seed)
     prose = [
         line
         for line, own in zip(lines, _each(features, lines))
         if all(model.template_match(family, own) < 0.5 for family in notices)
     ]
-    fitting, held_out = [], []
-    for text, family in _examples(notices, prose, random.Random(seed)):
-        part = fitting if zlib.crc32(text.encode()) % 5 else held_out
-        part.append((text, families.index(family)))
-    fitting += [(text, families.index(family)) for family in notices for text in notices[family]]
-    return _calibrated(_fitted(docs.sparkSession, model, fitting), held_out)
+    fitting, held_out, always_seen = [], [], {"", *(own[0] for own in notices.values())}
+    for wording, text, family in _examples(notices, prose, random.Random(seed)):
+        is_seen = wording in always_seen or zlib.crc32(wording.encode()) % 5
+        (fitting if is_seen else held_out).append((text, families.index(family)))
+    spark = docs.sparkSession
+    fits = [partial(_fitted, spark, model, own) for own in (fitting + held_out, fitting)]
+    return _calibrated(*side_by_side(spark, fits), held_out)
 
 
-def _background_lines(docs: DataFrame, limit: int, seed: int) -> list[str]:
-    """One line from each of the documents whose texts hash lowest."""
+def _background_lines(docs: DataFrame, limit: int, max_bytes: int, seed: int) -> list[str]:
+    """One whole line from each of the documents whose texts hash lowest, while there is room."""
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     # Without this cut every partition would send its own lowest lines, not just a few in all.
     is_low = draw / 2.0**64 + 0.5 < 2 * limit / max(docs.count(), 1)
     lines = F.split("text", "\n")
     line = lines[F.pmod("draw", F.size(lines)).cast("int")]
     drawn = docs.where(F.col("text").isNotNull() & is_low).select(draw.alias("draw"), "text")
-    short = drawn.select("draw", F.substring(line, 1, _LONGEST_BACKGROUND_LINE).alias("line"))
-    lowest = short.distinct().orderBy("draw", "line").limit(limit)
-    return sorted({row.line for row in lowest.collect()})
+    stored = measure(drawn.select("draw", F.make_valid_utf8(line).alias("line")).distinct())
+    lowest, chosen = stored.df.orderBy("draw").limit(limit), []
+    for own_draw, n_bytes in lowest.select("draw", F.octet_length("line")).collect():
+        if n_bytes <= max_bytes:
+            chosen.append((own_draw,))
+            max_bytes -= n_bytes
+    wanted = small_table(docs.sparkSession, chosen, record(draw=LONG))
+    rows = stored.df.join(wanted, "draw").collect()
+    stored.release()
+    return sorted({row.line for row in rows})
 
 
 def _examples(
     notices: Mapping[str, Sequence[str]], prose: list[str], rng: random.Random
-) -> Iterator[tuple[str, str]]:
+) -> Iterator[tuple[str, str, str]]:
+    """Each wording with a text that holds it, and its family."""
+
     def surrounding() -> str:
-        return rng.choice(prose) if prose and rng.random() < 0.3 else ""
+        return rng.choice(rng.choices([[""], prose or [""], ASIDES], [6, 3, 1])[0])
 
-    yield from ((line, UNKNOWN) for line in ["", *prose])
+    yield from ((line, line, UNKNOWN) for line in ["", *prose])
     for family, texts in {**notices, UNKNOWN: non_notices()}.items():
-        for i in range(max(_VARIANTS_PER_FAMILY, 8 * len(texts))):
-            words = [word for word in texts[i % len(texts)].split() if rng.random() > 0.04]
-            yield " ".join([surrounding(), *words, surrounding()]), family
+        yield from ((wording, wording, family) for wording in texts)
+        for wording in islice(cycle(texts), max(_VARIANTS_PER_FAMILY, 2 * len(texts))):
+            # A look-alike stays whole: without its "not", a denial would be a notice.
+            words = [word for word in wording.split() if family == UNKNOWN or rng.random() > 0.04]
+            yield wording, " ".join([surrounding(), *words, surrounding()]), family
 
 
 def _each(features: NgramFeatures, texts: Sequence[str]) -> list[np.ndarray]:
@@ -195,10 +217,12 @@ def _fitted(
     return replace(model, weights=weights, intercepts=fit.interceptVector.toArray())
 
 
-def _calibrated(model: LicenceModel, examples: list[tuple[str, int]]) -> LicenceModel:
-    """Choose the temperature and the shift of the unknown class by held-out log loss."""
-    texts, labels = zip(*examples)
-    logits = model.logits(*model.features.extract(pa.array(texts)))
+def _calibrated(
+    model: LicenceModel, partial_fit: LicenceModel, unseen: list[tuple[str, int]]
+) -> LicenceModel:
+    """Give a model the temperature and unknown shift that suit a partial fit on unseen examples."""
+    texts, labels = zip(*unseen)
+    logits = partial_fit.logits(*model.features.extract(pa.array(texts)))
     is_unknown = np.arange(len(model.families)) == 0
 
     def loss(setting: tuple[float, float]) -> float:
@@ -209,4 +233,12 @@ def _calibrated(model: LicenceModel, examples: list[tuple[str, int]]) -> Licence
     grid = product(np.geomspace(0.25, 4, 17).tolist(), np.linspace(-3, 3, 13).tolist())
     temperature, shift = min(grid, key=loss)
     intercepts = model.intercepts / temperature + shift * is_unknown
-    return replace(model, weights=model.weights / temperature, intercepts=intercepts)
+    probabilities = softmax(logits / temperature + shift * is_unknown)
+    confidence, is_right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
+    gaps = np.bincount(np.minimum(10 * confidence, 9).astype(int), confidence - is_right)
+    return replace(
+        model,
+        weights=model.weights / temperature,
+        intercepts=intercepts,
+        calibration_error=float(np.abs(gaps).sum() / len(labels)),
+    )

@@ -1,7 +1,13 @@
 """The wording by which works declare their licence, and look-alike wording that declares none."""
 
+import re
+from collections import defaultdict
+
 UNKNOWN = "unknown"
 
+# The family of notices that only reserve rights. Many licences start with one and then grant some.
+RESERVATION = "proprietary"
+
 # The names under which each family of licences is usually cited.
 NAMES = {
     "apache": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache-2.0"],
@@ -15,7 +21,13 @@ NAMES = {
         "GPL-2.0",
         "GPL-3.0",
     ],
-    "lgpl": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
+    "lgpl": [
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ],
     "agpl": ["the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0"],
     "mpl": ["the Mozilla Public License", "the Mozilla Public License, version 2.0", "MPL-2.0"],
     "cc-by": ["CC BY 3.0", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
@@ -46,6 +58,50 @@ DECLARATIONS = [
     "SPDX-License-Identifier: {}",
 ]
 
+# The words that turn such a sentence into a denial.
+NEGATIONS = ["not", "no longer", "never"]
+
+# The short names that follow "License:" in package metadata.
+SHORT_NAMES = {
+    "apache": ["Apache-2.0"],
+    "mit": ["MIT"],
+    "bsd": ["BSD", "BSD-2-Clause", "BSD-3-Clause"],
+    "gpl": ["GPL", "GPLv2", "GPLv3"],
+    "lgpl": ["LGPL", "LGPLv3"],
+    "agpl": ["AGPL", "AGPLv3"],
+    "mpl": ["MPL"],
+    "public-domain": ["CC0", "Unlicense"],
+}
+
+# The headings of the licences' full texts.
+TITLES = {
+    "apache": ["Apache License Version 2.0, January 2004"],
+    "gpl": [
+        "GNU General Public License Version 2, June 1991",
+        "GNU General Public License Version 3, 29 June 2007",
+    ],
+    "lgpl": [
+        "GNU Library General Public License Version 2, June 1991",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ],
+    "agpl": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "mpl": ["Mozilla Public License Version 1.1", "Mozilla Public License Version 2.0"],
+    "cc-by": ["Attribution 4.0 International"],
+    "cc-by-sa": ["Attribution-ShareAlike 4.0 International"],
+    "cc-by-nd": ["Attribution-NoDerivatives 4.0 International"],
+    "cc-by-nc": ["Attribution-NonCommercial 4.0 International"],
+    "public-domain": ["CC0 1.0 Universal"],
+}
+
+# Sentences that stand beside notices of every family, and deny nothing although they say "not".
+ASIDES = [
+    "You may not use this file except in compliance with the License.",
+    "If a copy was not distributed with this file, you can obtain one from the authors.",
+    "You should have received a copy along with this program; if not, write to us.",
+    "There is no warranty, including but not limited to fitness for a purpose.",
+]
+
 # Sentences from the standard headers and texts of the licences.
 STANDARD_WORDING = {
     "apache": [
@@ -77,7 +133,7 @@ STANDARD_WORDING = {
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
     ],
-    "proprietary": [
+    RESERVATION: [
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file is strictly prohibited.",
@@ -111,13 +167,25 @@ LOOK_ALIKES = [
 
 def templates() -> dict[str, list[str]]:
     """The notices of each family."""
-    families = sorted(NAMES.keys() | STANDARD_WORDING.keys())
-    return {f: _declared(NAMES.get(f, [])) + STANDARD_WORDING.get(f, []) for f in families}
+    notices = defaultdict(list)
+    declared = {family: _declared(names) for family, names in NAMES.items()}
+    labelled = {family: [f"License: {n}" for n in names] for family, names in SHORT_NAMES.items()}
+    for wordings in (declared, labelled, TITLES, STANDARD_WORDING):
+        for family, own in wordings.items():
+            notices[family] += own
+    return dict(sorted(notices.items()))
 
 
 def non_notices() -> list[str]:
     """Wording that must come out as ``UNKNOWN`` although it resembles a notice."""
-    return _declared(OTHER_NAMES) + LOOK_ALIKES
+    declared = _declared([name for own in NAMES.values() for name in own])
+    denials = [
+        re.sub(r"\w+ under", rf"{negation} \g<0>", sentence)
+        for sentence in declared
+        for negation in NEGATIONS
+        if " under " in sentence
+    ]
+    return _declared(OTHER_NAMES) + denials + LOOK_ALIKES + ASIDES
 
 
 def _declared(names: list[str]) -> list[str]:

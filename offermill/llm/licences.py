@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from offermill.llm.batches import from_bytes, offsets_of, text_slices, to_bytes
 from offermill.llm.documents import unwrap, valid_text, wrap
 from offermill.llm.licence_model import LicenceModel, softmax
-from offermill.llm.licence_notices import UNKNOWN
+from offermill.llm.licence_notices import RESERVATION, UNKNOWN
 
 # A line break ends a paragraph after a full sentence or before a blank line. Others only wrap.
 _PARAGRAPH_END = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)")
@@ -43,11 +43,13 @@ def scan_licences(
 
     ``notices`` lists the paragraphs for which the model gives a family ``min_probability``, with
     their range in code points. One is ``confirmed`` if it also has ``min_template_match`` of the
-    phrases of one of that family's templates. ``licence`` is the family of the most probable
-    confirmed notice, the first on a tie, or else ``unknown`` with a null probability.
+    phrases of one of that family's templates. ``licence`` is the family of the first confirmed
+    notice that grants rights, since a text names its own licence before any that it cites. Without
+    one it is that of the first that reserves them, or else ``unknown`` with a null probability.
 
-    A null or empty text has no notices. Rows are judged one by one, so repeats and null ids stay;
-    columns named like the results are replaced.
+    A null or empty text has no notices, a very long one is read whole, and an empty table stays
+    empty. Rows are judged one by one, so repeats and null ids stay; columns named like the results
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -59,8 +61,9 @@ def scan_licences(
     standings = F.transform(
         F.filter("notices", lambda notice: notice["confirmed"]),
         lambda notice: F.struct(
-            notice["probability"].alias("probability"),
+            (notice["family"] != RESERVATION).alias("grants"),
             (-notice["start"]).alias("earliness"),
+            notice["probability"].alias("probability"),
             notice["family"].alias("family"),
         ),
     )

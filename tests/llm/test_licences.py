@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from offermill.llm.licence_model import fit_licence_model
+from offermill.llm.licence_model import _background_lines, fit_licence_model
 from offermill.llm.licences import scan_licences
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
@@ -49,6 +49,40 @@ def test_unseen_notices_get_their_family_and_look_alikes_do_not(spark, model, rn
         assert 0.5 <= row.licence_probability == notice.probability <= 1
 
 
+def test_a_text_gets_its_own_licence_and_not_one_that_it_cites_denies_or_reserves(spark, model):
+    expected = {
+        "Copyright (c) The Authors.\nAll rights reserved.\n\nRedistribution and use in source and "
+        "binary forms, with or without\nmodification, are permitted provided that the following "
+        "conditions\nare met:": "bsd",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nCopyright (C) ____. All Rights Reserved.": "mpl",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nA modified version may be "
+        "distributed under the GNU GPL.": "lgpl",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nMost programs are released "
+        "under the GNU General Public License.": "lgpl",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": "public-domain",
+        "Name: tool\nLicense: MIT": "mit",
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this '
+        "file except in compliance with the License.": "apache",
+        "This work is not licensed under the MIT License.": "unknown",
+        "The data are not distributed under the Apache License 2.0": "unknown",
+        "Released under the MIT License.\nReleased under the BSD License.": "mit",
+        "Released under the BSD License.\nReleased under the MIT License.": "bsd",
+    }
+    found = scan_licences(documents(spark, [(0, text) for text in expected]), model).collect()
+    assert {row.text: row.licence for row in found} == expected
+
+
+def test_probabilities_are_calibrated_on_wordings_that_a_fit_has_not_seen(model):
+    assert 0 < model.calibration_error < 0.1
+
+
+def test_background_lines_are_whole_and_stay_within_their_budget(spark):
+    lines = [letter * 3000 for letter in "abcde"]
+    docs = documents(spark, enumerate([*lines, "z" * 20_000]))
+    drawn = _background_lines(docs, limit=10, max_bytes=10_000, seed=0)
+    assert len(drawn) == 3 and set(drawn) < set(lines)
+
+
 def test_a_prediction_that_no_template_confirms_decides_nothing(spark, model):
     docs = documents(spark, [(1, "Shared beneath the MIT License.")])
     (row,) = scan_licences(docs, model, min_template_match=0.9).collect()
