@@ -31,7 +31,8 @@ def remove_repeated_lines(
     deleted ``(start, end)`` ranges of lines, from 0 and with the end exclusive. Columns of these
     names are replaced. A null text stays null, and a text that loses all lines becomes empty. Rows
     with the same id and text are one document and get the same result. A null id comes first, and
-    texts that share an id are ordered by their hashes.
+    texts that share an id are ordered by their hashes. Texts and repeats may have any length, and
+    an empty table stays empty.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be positive")
@@ -39,7 +40,7 @@ def remove_repeated_lines(
         "sequence", F.posexplode(F.split("text", "\n")).alias("at", "line")
     )
     n_chars = F.length("line") + 1
-    is_short = (n_chars < min_chars) | F.lit(min_lines > 1)
+    is_short = ((n_chars < min_chars) | F.lit(min_lines > 1)) & F.lit(shared_lines)
     symbols = lines.select(
         "sequence",
         "at",
@@ -47,11 +48,8 @@ def remove_repeated_lines(
         n_chars.alias("n_chars"),
         (is_short & F.col("line").rlike(r"(?U)\S")).alias("is_short_text"),
     )
-    symbols = materialize(symbols.distinct())
-    copies = _later_copies(suffix_array(symbols.drop("is_short_text")), min_lines, min_chars)
-    if shared_lines:
-        copies = copies.unionByName(_later_shared_lines(symbols.where("is_short_text")))
-    runs = measure(_merged(copies))
+    suffixes = suffix_array(materialize(symbols.distinct()))
+    runs = measure(_merged(_later_copies(suffixes, min_lines, min_chars)))
 
     rows = join_lookup(wrap(docs, sequence=document_key()), runs.df, "sequence", runs.n_bytes)
     text, removed = F.col("row.text"), F.coalesce("runs", F.array().cast(_RUNS))
@@ -74,42 +72,38 @@ def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFr
 
     The suffixes that begin with the same such run are an interval of the suffix array, within
     which every ``lcp`` reaches the run's length. All but the earliest of them are later copies.
+    A line marked ``is_short_text`` is also tried alone, if its interval spans several sequences.
     """
     in_order = in_stretch().orderBy("at")
     before = F.sum("n_chars").over(in_order) - F.col("n_chars")
     opening = in_stretch().orderBy("before").rangeBetween(0, min_chars - 1)
     needed = F.greatest(F.count("*").over(opening).cast("int"), F.lit(min_lines))
     remaining = F.col("end") - F.col("at")
-    longest = F.greatest("needed", F.coalesce(F.lead("needed").over(in_order), remaining))
-    long_enough = materialize(
+    is_long_enough = (F.col("covered") >= min_chars) & (F.col("needed") <= remaining)
+    lengths = F.concat(
+        F.when(F.col("is_short_text"), F.array(F.lit(1))).otherwise(F.array()),
+        F.when(is_long_enough, F.sequence("needed", "longest")).otherwise(F.array()),
+    )
+    following = F.lead(F.when(is_long_enough, F.col("needed"))).over(in_order)
+    run = ["sequence", "at", "length"]
+    tried = materialize(
         suffixes.withColumn("before", before)
         .withColumns({"needed": needed, "covered": F.sum("n_chars").over(opening)})
-        .where((F.col("covered") >= min_chars) & (F.col("needed") <= remaining))
-        .withColumn("longest", longest)
-        .withColumn("length", F.explode(F.sequence("needed", "longest")))
-        .select("index", "sequence", "at", "length", F.expr("lcp < length").alias("opens"))
+        .withColumn("longest", F.greatest("needed", F.coalesce(following, remaining)))
+        .withColumn("length", F.explode(lengths))
+        .selectExpr("index", *run, "lcp < length AS opens", "is_short_text AND length = 1 AS alone")
     )
     opens = F.col("opens").cast("int")
-    intervals = with_running_totals(long_enough, ["length", "index"], interval=opens)
-    run = ["sequence", "at", "length"]
+    intervals = with_running_totals(tried, ["length", "index"], interval=opens)
     firsts = intervals.groupBy("interval").agg(F.min(F.struct(*run)).alias("run"))
-    return long_enough.join(firsts.select("run.*"), run, "anti").select(run)
-
-
-def _later_shared_lines(symbols: DataFrame) -> DataFrame:
-    """``(sequence, at, length)`` for all but the first place of each line in several documents."""
-    place = F.struct("sequence", "at")
-    shared = measure(
-        symbols.groupBy("symbol")
-        .agg(F.min(place).alias("first"), F.max("sequence").alias("last_sequence"))
-        .where(F.col("first.sequence") != F.col("last_sequence"))
-        .select("symbol", "first")
-    )
-    return (
-        join_lookup(symbols, shared.df, "symbol", shared.n_bytes, "inner")
-        .where(place != F.col("first"))
-        .select("sequence", "at", F.lit(1).alias("length"))
+    unshared = measure(
+        intervals.where("alone")
+        .groupBy("interval")
+        .agg((F.min("sequence") == F.max("sequence")).alias("is_unshared"))
+        .where("is_unshared")
     )
+    repeats = join_lookup(intervals, unshared.df, "interval", unshared.n_bytes, "anti")
+    return repeats.join(firsts.select("run.*"), run, "anti").select(run)
 
 
 def _merged(copies: DataFrame) -> DataFrame:

@@ -103,6 +103,13 @@ def test_shared_lines_go_however_short(spark, rng, request, min_lines, large):
     assert_rows(found.select("doc_id", "text"), [(doc_id, text) for doc_id, _, text in expected])
 
 
+def test_a_long_repeat_of_short_lines_goes_as_one_run(spark):
+    passage = "\n".join(map(str, range(500)))
+    found = remove_repeated_lines(documents(spark, [(1, passage), (2, f"a\n{passage}\nb")]))
+    expected = [(1, passage, []), (2, "a\nb", [{"start": 1, "end": 501}])]
+    assert_rows(found.select("doc_id", "text", "removed_runs"), expected)
+
+
 def test_odd_rows(spark, rng):
     line, other, long = prose(rng, 20), prose(rng, 20), "\n".join(map(str, range(30_000)))
     expected = [
