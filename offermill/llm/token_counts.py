@@ -4,6 +4,7 @@ A batch costs only the tokenizing of the rows that it changes: the corpus is nev
 """
 
 import hashlib
+import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from offermill.llm.batches import text_slices, to_lists
 from offermill.llm.documents import valid_text
 from offermill.llm.tokenizer import ColumnEncoder, Vocabulary
-from offermill.sources.filesystem import TransientFolder, exists, glob, make_folder, move
+from offermill.sources.filesystem import glob
 
 # What each kind of change does to the totals. A revision is its row before and its row after.
 SIGNS = {"insert": 1, "delete": -1, "update_before": -1, "update_after": 1}
@@ -34,7 +35,8 @@ def signed_counts(changes: DataFrame, vocabularies: Sequence[Vocabulary]) -> Dat
 
     A null source or language is a group of its own, and a null or empty text is a document without
     tokens. Every row counts, repeated or not, unless its type is null. A type outside ``SIGNS`` is
-    an error. Other columns are ignored.
+    an error. A very long text is counted whole, an empty table adds nothing, and other columns are
+    ignored.
     """
     kind, text = F.col("change_type"), valid_text()
     signs = F.create_map(*[F.lit(part) for entry in SIGNS.items() for part in entry])
@@ -57,9 +59,9 @@ def signed_counts(changes: DataFrame, vocabularies: Sequence[Vocabulary]) -> Dat
 class TokenRollup:
     """Totals in a folder, with one version per committed batch. It takes one writer at a time.
 
-    A version holds the batch's own changes and the totals after it. It is written aside and then
-    renamed to a name that carries the batch's id, so a batch that was cut off leaves no trace in
-    the totals and a batch that comes again is recognized.
+    A version holds the batch's own changes and the totals after it. It counts from the moment that
+    the totals' marker file is written, which needs no renaming of a folder. So a batch that was cut
+    off leaves no trace in the totals, and one that comes again is recognized by the version's name.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -74,19 +76,15 @@ class TokenRollup:
         if self._versions(_tag(batch_id)):
             return False
         spark, versions = self._spark, self._versions()
-        staged = TransientFolder(spark, f"{self._folder}/staging")
-        try:
-            _summed(deltas).write.parquet(f"{staged.path}/deltas")
-            tables = [f"{staged.path}/deltas", *[f"{last}/totals" for last in versions[-1:]]]
-            rows = reduce(DataFrame.unionByName, map(spark.read.parquet, tables))
-            _summed(rows).write.parquet(f"{staged.path}/totals")
-            parent = make_folder(spark, f"{self._folder}/versions")
-            version = f"{parent}/{len(versions):010d}-{_tag(batch_id)}"
-            if self._versions() != versions or exists(spark, version):
-                raise RuntimeError(f"another writer has changed {self._folder}")
-            move(spark, staged.path, version)
-        finally:
-            staged.remove()
+        name = f"{len(versions):010d}-{uuid.uuid4().hex}-{_tag(batch_id)}"
+        version = f"{self._folder}/versions/{name}"
+        _summed(deltas).write.parquet(f"{version}/deltas")
+        if self._versions() != versions:
+            raise RuntimeError(f"another writer has changed {self._folder}")
+        tables = [f"{version}/deltas", *[f"{last}/totals" for last in versions[-1:]]]
+        totals = _summed(reduce(DataFrame.unionByName, map(spark.read.parquet, tables)))
+        marked = totals.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.parquet(f"{version}/totals")
         return True
 
     def totals(self, as_of: str | None = None) -> DataFrame:

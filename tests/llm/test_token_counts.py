@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from offermill.llm import token_counts
 from offermill.llm.token_counts import TokenRollup, as_changes, signed_counts
 from offermill.llm.tokenizer import Vocabulary
 from tests.helpers import assert_rows
@@ -48,18 +47,12 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, folder, vocabulary,
     assert_rows(rollup.totals(as_of="day 1"), recount(rows + gone, both))
 
 
-def test_a_batch_that_is_cut_off_counts_only_when_it_is_redone(
-    spark, folder, vocabulary, monkeypatch
-):
-    rows, rollup = [(1, "some text", "en", "web")], TokenRollup(spark, folder)
+def test_a_batch_that_is_cut_off_counts_only_when_it_is_redone(spark, tmp_path, vocabulary):
+    rows, rollup = [(1, "some text", "en", "web")], TokenRollup(spark, str(tmp_path))
     batch = deltas(spark, [vocabulary], insert=rows)
-
-    def crash(*_):
-        raise OSError("lost")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(token_counts, "move", crash)
-        rollup.commit("first", batch)
+    # As after a crash in the last moment: everything is written but the marker.
+    rollup.commit("first", batch)
+    next(tmp_path.glob("versions/*/totals/_SUCCESS")).unlink()
     assert rollup.totals().isEmpty()
     assert rollup.commit("first", batch)
     assert_rows(rollup.totals(), recount(rows, [vocabulary]))
