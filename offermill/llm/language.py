@@ -7,6 +7,7 @@ belongs to the language whose frozen tree codes it in the fewest bits.
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,15 @@ from offermill.llm.documents import unwrap, valid_text, wrap
 from offermill.sources.scratch import measure
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
+
+# A text may cost this much beyond its language's rate, so that one odd word fails no short text.
+SPARE_BITS = 64
 
 # A context and the byte after it are packed into one signed 64-bit integer, called a gram.
 MAX_ORDER = 6
 
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
+_COUNTS = "lang string, is_aside boolean, gram long, n long"
 
 
 @dataclass(frozen=True)
@@ -76,10 +80,15 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context trees by language, in alphabetical order."""
+    """The context trees by language, in alphabetical order.
+
+    ``usual_rates`` has the bits per byte that a fifth of a language's texts cost under a tree of
+    the others, for each language that has texts on both sides.
+    """
 
     order: int
     trees: Mapping[str, ContextTree]
+    usual_rates: Mapping[str, float]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
@@ -101,28 +110,37 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, *, order: int = 4, max_training_bytes: int = 16 * 1024 * 1024
+    labelled: DataFrame,
+    *,
+    order: int = 4,
+    max_training_bytes: int = 16 * 1024 * 1024,
+    max_languages: int = 1000,
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from the lower-cased ``text`` of each ``lang``.
 
     The languages share ``max_training_bytes`` evenly, which bounds the model. Each takes whole
     texts in the order of their hashes until its share is full. Copies of a text count once, and
-    rows without a language or a text are ignored.
+    rows without a language or a text are ignored. More than ``max_languages`` labels are an error.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
     counts = (
-        _training_texts(labelled, max_training_bytes)
-        .mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
+        _training_texts(labelled, max_training_bytes, max_languages)
+        .withColumn("is_aside", F.pmod(F.hash("text"), 5) == 0)
+        .mapInArrow(partial(_count_grams, order=order), _COUNTS)
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum(F.expr("if(is_aside, n, 0)")).alias("n_aside"))
         .toArrow()
     )
-    trees = {}
+    trees, rates = {}, {}
     for language in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.equal(counts["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(order, trees)
+        grams, n, n_aside = (own[name].to_numpy() for name in ("gram", "n", "n_aside"))
+        trees[language] = ContextTree(grams, n, order)
+        if 0 < n_aside.sum() < n.sum():
+            others = ContextTree(grams[n > n_aside], (n - n_aside)[n > n_aside], order)
+            rates[language] = float(np.average(others.code_lengths(grams), weights=n_aside))
+    return LanguageModel(order, trees, rates)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,6 +149,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0 and no rate, and so is every text
     if the model knows no language. A tie goes to the first language in the alphabet. Rows are
     judged one by one, so repeats and null ids stay; columns named like the results are replaced.
+    A very long text is coded to its end, and an empty table stays empty.
     """
     verdict = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(f"struct<{_VERDICT}>")
     if model.trees:
@@ -149,26 +168,34 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.6, max_bits_per_byte: float = 8.0
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    min_score: float = 0.6,
+    max_bits_per_byte: float = 8.0,
+    max_rate_ratio: float = 2.5,
 ) -> DataFrame:
     """Drop the documents without a language, and fill a missing ``lang`` of the others.
 
-    A document goes if it is ``und``, if its language scores under ``min_score``, or if that
-    language cannot compress it to ``max_bits_per_byte``, which marks an unknown language or noise.
+    A document goes if it is ``und``, if its language scores under ``min_score``, or if it costs so
+    much that it is in an unknown language or noise: over ``max_bits_per_byte``, or over
+    ``max_rate_ratio`` times its language's usual rate plus ``SPARE_BITS``.
     """
     judged = identify_languages(wrap(docs, text=F.col("text")), model)
-    kept = judged.where(F.col("score") >= min_score).where(
-        F.col("bits_per_byte") <= max_bits_per_byte
-    )
+    rates = F.create_map(*[F.lit(part) for entry in model.usual_rates.items() for part in entry])
+    usual = rates.cast("map<string, double>")[F.col("lang_pred")]
+    allowed = max_rate_ratio * usual + F.try_divide(F.lit(SPARE_BITS), F.octet_length("text"))
+    is_cheap = F.col("bits_per_byte") <= F.least(allowed, F.lit(max_bits_per_byte))
+    kept = judged.where((F.col("score") >= min_score) & is_cheap)
     return unwrap(kept, lang=F.coalesce("row.lang", "lang_pred"))
 
 
-def _training_texts(labelled: DataFrame, max_bytes: int) -> DataFrame:
+def _training_texts(labelled: DataFrame, max_bytes: int, max_languages: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
     texts = usable.select(F.col("lang").cast("string"), "text")
     size, draw = F.octet_length("text"), F.xxhash64("text") / 2.0**64 + 0.5
     languages = measure(texts.groupBy("lang").agg(F.sum(size).alias("n"), F.min(draw).alias("low")))
-    if languages.n_rows > MAX_LANGUAGES:
+    if languages.n_rows > max_languages:
         raise ValueError(f"{languages.n_rows} labels are too many to be languages")
     share = max_bytes / max(languages.n_rows, 1)
     # The first filter leaves about twice the share, so the exact cut sorts a bounded group.
@@ -184,11 +211,12 @@ def _training_texts(labelled: DataFrame, max_bytes: int) -> DataFrame:
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+        for language, is_aside in product(batch["lang"].unique(), batch["is_aside"].unique()):
+            own = batch.filter(pc.equal(batch["lang"], language))
+            texts = own["text"].filter(pc.equal(own["is_aside"], is_aside))
             grams, counts = pc.value_counts(_grams(texts, order)[0]).flatten()
-            languages = pa.repeat(language, len(grams))
-            yield pa.record_batch([languages, grams, counts], ["lang", "gram", "n"])
+            keys = [pa.repeat(key, len(grams)) for key in (language, is_aside)]
+            yield pa.record_batch([*keys, grams, counts], ["lang", "is_aside", "gram", "n"])
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
