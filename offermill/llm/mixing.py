@@ -90,7 +90,8 @@ def mix_sources(
     blocks evenly. Columns of these names are replaced.
 
     A null source is a source of its own. A document without tokens, as with a null or empty text,
-    is never drawn. Rows with the same id and text each count, and are drawn or left together.
+    is never drawn. Rows with the same id and text each count, and are drawn or left together. A
+    very long text is drawn whole or not at all, and an empty table gives no draws.
     """
     size = word_count(F.col("text")) if tokens is None else tokens
     rows = wrap(

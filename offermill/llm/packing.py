@@ -85,7 +85,8 @@ def pack_sequences(
 
     Every document closes with the end id, so a null or empty text is that one token. Repeated rows
     are packed as often as they occur, a null id stays null, and other columns are ignored. Which
-    documents share a sequence depends on the input's partitions.
+    documents share a sequence depends on the input's partitions. A text that is longer than a
+    sequence goes on in further ones, and an empty table gives no sequences.
     """
     if not 0 < length <= np.iinfo(vocabulary.id_type).max + 1:
         raise ValueError(f"positions up to {length} do not fit the type {vocabulary.id_type}")

@@ -43,7 +43,8 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. Rows that share an id count as one, with
     the greatest of their vectors. A shorter vector is taken to end in zeros, and other columns are
-    ignored. Components so large that a score might not fit in 64 bits are an error.
+    ignored. An empty table gives no rows. Components so large that a score might not fit in 64 bits
+    are an error.
     """
     if k < 1:
         raise ValueError("k must be positive")

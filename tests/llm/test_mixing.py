@@ -65,6 +65,20 @@ def test_each_source_is_drawn_up_to_its_budget_in_whole_blocks(spark, rng, reque
     assert_rows(again, [(row.doc_id, row.epoch) for row in drawn])
 
 
+def test_a_mix_is_what_drawing_one_document_after_another_gives(spark, rng):
+    rows = [(n, prose(rng, rng.randint(1, 30)), None, rng.choice("aaab")) for n in range(120)]
+    docs = documents(spark, rows).withColumn("place", F.xxhash64(F.lit(0), "doc_id", "text"))
+    # Four whole epochs of every source show the order in which its documents come up.
+    queues = mix_sources(docs, budget_share=4, target_entropy=0).orderBy("mix_order", "place")
+    left = dict.fromkeys("ab", sum(len(row[1].split()) for row in rows) / 2)
+    expected = []
+    for row in queues.collect():
+        if left[row.source] > 0:
+            left[row.source] -= len(row.text.split())
+            expected.append((row.doc_id, row.epoch))
+    assert_rows(mix_sources(docs, target_entropy=1).select("doc_id", "epoch"), expected)
+
+
 def test_odd_rows(spark, rng):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (4, "a b"), (4, "c"), (None, "d")]
     rows += [(5, prose(rng, 300_000)), (6, None, None, "hollow")]
