@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. What a stage does with nulls, repeats and
-empty input is what its operator does; see the operators in ``offermill.llm``.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+texts of any length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +21,46 @@ from offermill.sources.tables import read_table, write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents in none of them."""
+    """Learn the languages from the labelled documents, and drop the documents in none of them.
+
+    Null, empty and letterless texts go, and so does one that ties between languages. A null
+    ``lang`` is filled in. Repeated rows and rows with other nulls stay.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Rows that share an id become one, with the greatest text. Null and empty texts, and rows without
+    an id, are copies of nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Each row is judged by its own text, so repeats stay or go together. Null and empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def draw_training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat the small ones; a document gets a row per draw."""
+    """Thin out the large sources and repeat the small ones; a document gets a row per draw.
+
+    A null source is a source of its own, null and empty texts are never drawn, and repeated rows
+    are drawn together.
+    """
     wrapped = wrap(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     return unwrap(mix_sources(wrapped, **TRAINING_MIX))
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack the ids into sequences."""
+    """Tokenize every row and pack the ids into sequences.
+
+    A null or empty text is one end token, a null id stays null, and repeats are packed each time.
+    """
     return pack_sequences(docs, Vocabulary.load())
 
 
