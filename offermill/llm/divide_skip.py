@@ -8,13 +8,18 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 
 from offermill.llm.batches import locate, offsets_of, ranges
 
-# Weighs the cost of probing a list against merging it; the value is the paper's.
-_PROBE_COST = 0.0085
+# Weighs the cost of probing a list against merging it. Probes go in batches and the heap does not,
+# so the value is far below the paper's 0.0085.
+_PROBE_COST = 0.0005
+
+# Candidates and long lists are both taken in batches that grow, since a search often ends early.
+_FIRST_BATCH = 8
 
 
 def merge_skip(entries: list[int], bounds: list[int], least: int) -> Iterator[tuple[int, int]]:
@@ -71,10 +76,19 @@ class InvertedLists:
         entries = self._members[ranges(self._starts[short], self._lengths[short])]
         is_wanted = wanted[entries]
         bounds = offsets_of(is_wanted)[offsets_of(self._lengths[short])]
-        for member, n in merge_skip(entries[is_wanted].tolist(), bounds.tolist(), least - n_long):
-            missing = required[member] - n
-            if missing <= n_long and missing <= self._probe(long, member):
-                yield member
+        merged = merge_skip(entries[is_wanted].tolist(), bounds.tolist(), least - n_long)
+        size = _FIRST_BATCH
+        while candidates := list(islice(merged, size)):
+            members, counts = np.array(candidates).T
+            yield from self._probed(long, members, required[members] - counts).tolist()
+            size *= 4
 
-    def _probe(self, lists: np.ndarray, member: int) -> int:
-        return len(locate(self._postings, lists * len(self.sizes) + member)[1])
+    def _probed(self, lists: np.ndarray, members: np.ndarray, missing: np.ndarray) -> np.ndarray:
+        """The members that binary search finds in their ``missing`` number of these lists."""
+        size = _FIRST_BATCH
+        while len(lists) and len(members):
+            asked, lists = lists[:size, None] * len(self.sizes) + members, lists[size:]
+            missing = missing - locate(self._postings, asked)[0].sum(axis=0)
+            members, missing = members[missing <= len(lists)], missing[missing <= len(lists)]
+            size *= 4
+        return members[missing <= 0]

@@ -90,8 +90,8 @@ def similarity_groups(
     to, the document's own included. ``block_shingles`` sizes a task and never changes the result.
 
     A text that is null or has no words links with nothing. Rows that share an id are one document,
-    with the greatest of their texts. A row without an id gets its size and no component. Other
-    columns are ignored.
+    with the greatest of their texts. A row without an id gets its size and no component. A very
+    long text is shingled whole, an empty table gives no rows, and other columns are ignored.
     """
     settings = _checked(shingle_words, min_similarity, block_shingles)
     members, distinct_sets = _classes(docs, settings)
