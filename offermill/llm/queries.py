@@ -139,17 +139,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth embedding: five positives, each with three negatives just below it.
+    """The :func:`training_triplets` of the folder's embeddings."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
 
-    Every seventh row first moves on to the next of ten labels, which stands for label noise.
-    """
-    label, vec_id = F.col("label").cast("bigint"), F.col("vec_id")
-    vectors = read_table(spark, data_dir, "embeddings").select(
-        vec_id,
-        quantize(F.col("embedding"), 256).alias("vector"),
-        F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
-    )
-    return mine_hard_negatives(vectors, vectors.where(vec_id % 50 == 0))
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth embedding: five positives, each with three negatives just below it."""
+    vectors = embeddings.withColumn("vector", quantize(F.col("embedding"), 256))
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
