@@ -136,18 +136,19 @@ class ChunkedLoad:
         try:
             self._store(chunks, parse)
         except (PySparkException, Py4JJavaError):
-            self._store_up_to_fault(chunks[-1].chunk_no, parse)
+            self._store_up_to_fault(chunks, parse)
             raise
         return [chunk.chunk_no for chunk in chunks]
 
-    def _store_up_to_fault(self, last_suspect: int, parse: _Parser) -> None:
+    def _store_up_to_fault(self, suspects: Sequence[Row], parse: _Parser) -> None:
         """A failing task ends its job's other tasks, so the sound chunks are found by halving."""
-        while len(suspects := [c for c in self._pending() if c.chunk_no <= last_suspect]) > 1:
-            first_half = suspects[: math.ceil(len(suspects) / 2)]
+        while len(suspects) > 1 and len(suspects := sorted({*suspects} & {*self._pending()})) > 1:
+            middle = math.ceil(len(suspects) / 2)
             try:
-                self._store(first_half, parse)
+                self._store(suspects[:middle], parse)
+                suspects = suspects[middle:]
             except (PySparkException, Py4JJavaError):
-                last_suspect = first_half[-1].chunk_no
+                suspects = suspects[:middle]
 
     def _store(self, chunks: Sequence[Row], parse: _Parser) -> None:
         if not chunks:

@@ -46,6 +46,10 @@ class CrawlStore:
         self._keys = KeyIndex(self.payloads, _PAGE_KEYS)
         self._revised_keys = KeyIndex(self.revisions, _PAGE_KEYS)
 
+    def is_empty(self) -> bool:
+        """Whether no page has ever been stored."""
+        return not (self.payloads.finished() or self.revisions.finished())
+
     def pages(self) -> DataFrame:
         """The stored pages as they are now."""
         entries = self.payloads.read().union(self.revisions.read())

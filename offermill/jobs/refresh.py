@@ -65,8 +65,11 @@ def mirror_folder(spark: SparkSession, pages_folder: str, folder: str) -> int:
     if n_revised := written.n_rows + deleted.n_rows:
         n_tasks = max(math.ceil(written.n_rows / FILES_PER_TASK), 1)
         files = with_text(written.df.repartition(n_tasks), pages_folder)
-        pages = files.withColumnRenamed("file_text", "payload")
-        store.revise(stack_batches([pages, deleted.df]), needs_repair=True)
+        if store.is_empty():
+            store.adopt_files(files)
+        else:
+            pages = files.withColumnRenamed("file_text", "payload")
+            store.revise(stack_batches([pages, deleted.df]), needs_repair=True)
         mirrored.write(listing)
     return n_revised
 

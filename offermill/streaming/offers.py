@@ -1,5 +1,7 @@
 """Jobs that keep offers, their statistics and their predicted prices current."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,6 +34,9 @@ from offermill.streaming.base import StreamJob, UpsertTable
 
 FILES_PER_BATCH = 1000
 
+# Each task that logs arrivals leaves one batch less than full, so it should get many.
+_BATCHES_PER_WRITER = 100
+
 
 class CatalogIngest(StreamJob):
     """Keep the catalog of a stream of page files.
@@ -58,9 +63,14 @@ class CatalogIngest(StreamJob):
         """
         log = make_folder(self.spark, f"{self.folder}/arrivals")
         known = self.spark.read.schema(LISTING).parquet(log)
-        listing = list_page_files(self.spark, inbox) if listing is None else listing
-        if (new := measure(listing.join(known, "file_name", "left_anti"))).n_rows:
-            new.df.write.option("maxRecordsPerFile", files_per_batch).mode("append").parquet(log)
+        if listing is None:
+            names = list_page_files(self.spark, inbox)
+        else:
+            names = listing.dropDuplicates(["file_name"])
+        if (new := measure(names.join(known, "file_name", "left_anti"))).n_rows:
+            n_writers = math.ceil(new.n_rows / files_per_batch / _BATCHES_PER_WRITER)
+            writer = new.df.coalesce(n_writers).write.option("maxRecordsPerFile", files_per_batch)
+            writer.mode("append").parquet(log)
 
         reader = self.spark.readStream.schema(LISTING)
         arrivals = reader.options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE).parquet(log)
