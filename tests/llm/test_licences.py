@@ -1,5 +1,8 @@
 import random
+import re
+from functools import reduce
 
+import numpy as np
 import pytest
 
 from offermill.llm.licence_model import _background_lines, fit_licence_model
@@ -72,6 +75,21 @@ def test_a_text_gets_its_own_licence_and_not_one_that_it_cites_denies_or_reserve
     assert {row.text: row.licence for row in found} == expected
 
 
+def test_probabilities_are_those_of_scoring_one_n_gram_after_another(spark, model):
+    digits = {word: n for n, word in enumerate(model.features._words.to_pylist(), start=1)}
+    weights = dict(zip(model.features._keys.tolist(), model.weights))
+    for row in scan_licences(documents(spark, [(0, text) for text in UNSEEN]), model).collect():
+        words = re.findall(r"[a-z0-9©]+", row.text.lower().replace("licence", "license"))
+        grams = {tuple(words[at : at + n]) for at in range(len(words)) for n in (1, 2, 3)}
+        known = (gram for gram in grams if digits.keys() >= set(gram))
+        keys = [reduce(lambda key, w: key * (len(digits) + 1) + digits[w], g, 0) for g in known]
+        odds = np.exp(model.intercepts + sum(weights.get(key, 0) for key in keys))
+        family, probability = model.families[odds.argmax()], odds.max() / odds.sum()
+        is_notice = bool(family != "unknown" and probability >= 0.5)
+        expected = [(family, pytest.approx(probability, rel=1e-4))] * is_notice
+        assert [(notice.family, notice.probability) for notice in row.notices] == expected
+
+
 def test_probabilities_are_calibrated_on_wordings_that_a_fit_has_not_seen(model):
     assert 0 < model.calibration_error < 0.1
 
