@@ -71,7 +71,7 @@ def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     digests = _entries(spark, f"{folder}/{_OWN}/renamed").withColumn("path", within("names"))
     named = with_text(digests, folder).withColumn("path", within("renamed"))
-    return listing.union(named.select("file_text", *_ENTRIES.names))
+    return listing.union(named.select(F.coalesce("file_text", F.lit("")), *_ENTRIES.names))
 
 
 def with_text(listed: DataFrame, folder: str) -> DataFrame:
@@ -186,11 +186,15 @@ def _with_scanned_text(listed: DataFrame, folder: str) -> DataFrame:
         if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
             copy(spark, f"{folder}/{name}", f"{copies}/-{name}-")
 
-    def scanned(path: str, name_pattern: str) -> DataFrame:
+    def scanned(path: str, name_pattern: str = "(.*)", prefix: str = "") -> DataFrame:
         on_disk = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        listed_as = F.concat(F.lit(prefix), F.regexp_extract(on_disk, f"(?s){name_pattern}", 1))
         scan = spark.read.format("binaryFile").load(literal_glob(path))
-        return scan.select(F.regexp_extract(on_disk, name_pattern, 1).alias("file_name"), "content")
-
-    contents = scanned(folder, "(?s)(.*)").union(scanned(copies, "(?s)-(.*)-"))
-    text = F.when(F.col("n_bytes") == 0, "").otherwise(F.col("content").cast(TEXT))
-    return listed.join(contents, "file_name", "left").withColumn("file_text", text).drop("content")
+        return scan.select(listed_as.cast(BYTES).alias("path"), "content")
+
+    contents = scanned(folder).union(scanned(copies, "-(.*)-"))
+    for own in (f"{_OWN}/names/", f"{_OWN}/renamed/"):
+        if exists(spark, f"{folder}/{own}"):
+            contents = contents.union(scanned(f"{folder}/{own}", prefix=own))
+    text = F.coalesce(F.col("content").cast(TEXT), F.when(F.col("n_bytes") == 0, ""))
+    return listed.join(contents, "path", "left").select(*listed.columns, text.alias("file_text"))

@@ -70,16 +70,18 @@ def test_hidden_pages_are_copied_only_where_arrow_cannot_open_them(
 ):
     monkeypatch.setattr(page_files, "_NAMES_PER_BATCH", 2)
     monkeypatch.setattr(page_files, "_BYTES_PER_BATCH", 2)
-    if arrow_opens:
-        monkeypatch.setattr(page_files, "copy", lambda *_: pytest.fail("a page was copied"))
-        monkeypatch.setattr(page_files, "files_in", lambda *_: pytest.fail("the driver listed"))
-    else:
-        monkeypatch.setattr(page_files, "_arrow_uri", lambda path: f"other{path}")
     hidden = {"_a+%41 é.json": "é\r\n", ".b.gz": "b", "_empty": "", "_c?#": "c", "d._COPYING_": "d"}
     files = {**hidden, "plain.json": "plain"}
     (pages := tmp_path / "my 100% pages").mkdir()
     for name, text in files.items():
         (pages / name).write_bytes(text.encode())
+    write_page_files(page_table(spark, renamed := {"": "no name", "a/b": ""}), str(pages))
+    files |= renamed
+    if arrow_opens:
+        monkeypatch.setattr(page_files, "copy", lambda *_: pytest.fail("a page was copied"))
+        monkeypatch.setattr(page_files, "files_in", lambda *_: pytest.fail("the driver listed"))
+    else:
+        monkeypatch.setattr(page_files, "_arrow_uri", lambda path: f"other{path}")
     assert_rows(read_page_files(spark, str(pages)), files.items())
 
     listing = page_files.list_page_files(spark, str(pages)).coalesce(1)
