@@ -23,7 +23,14 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that :func:`text_slices` bounds by their ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    yield from (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed working arrays back to the system; an idle worker would keep them for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offermill.functions.numbers import whole_quotient
-from offermill.llm.batches import SMALL_TRANSFERS, locate, offsets_of, small_batches, to_lists
+from offermill.llm.batches import (
+    SMALL_TRANSFERS,
+    locate,
+    offsets_of,
+    release_memory,
+    small_batches,
+    to_lists,
+)
 from offermill.llm.divide_skip import InvertedLists
 from offermill.llm.documents import one_row_per_id, without
 from offermill.llm.shingles import private_shingles, shingle_sets
@@ -227,7 +234,9 @@ def _crossing_prefixes(sets: DataFrame, settings: _Settings) -> DataFrame:
     by_block = join_lookup(held.df.drop("count"), crossing.df, "shingle", crossing.n_bytes, "inner")
 
     def cut_prefixes(members: pa.Table, shingles: pa.Table) -> pa.Table:
-        return _prefixes_of_block(members, shingles, settings.threshold)
+        prefixes = _prefixes_of_block(members, shingles, settings.threshold)
+        release_memory()
+        return prefixes
 
     columns = "doc_id long, size long, block long, shingle long, fullest_block long, rest long"
     paired = sets.groupBy("block").cogroup(by_block.groupBy("block"))
@@ -286,6 +295,7 @@ def _search(
 
     def search_block(rows: pa.Table) -> pa.Table:
         before, after = rows["group"].to_numpy(), _groups_after_search(rows, settings.threshold)
+        release_memory()
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
     tasks = _search_tasks(sets, visits, settings, at_home=at_home)

@@ -24,7 +24,7 @@ SEQUENCES = (
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
-_TOKENS_PER_OUTPUT_BATCH = 2**20
+_TOKENS_PER_OUTPUT_BATCH = 2**18
 
 
 class CapacityTree:

@@ -10,7 +10,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.llm.batches import locate, offsets_of, ranges, small_batches, to_lists
+from offermill.llm.batches import (
+    locate,
+    offsets_of,
+    ranges,
+    release_memory,
+    small_batches,
+    to_lists,
+)
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,6 +68,7 @@ def private_shingles(texts: DataFrame, width: int) -> DataFrame:
 
     def count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counts_by_bucket(_private_owners(batches), n_buckets)
+        release_memory()
 
     return (
         texts.mapInArrow(partial(_parcels, width=width, n_buckets=n_buckets), parcels)
