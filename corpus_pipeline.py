@@ -26,6 +26,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null, empty and letterless texts go, and so does one that ties between languages. A null
     ``lang`` is filled in. Repeated rows and rows with other nulls stay.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -35,6 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows that share an id become one, with the greatest text. Null and empty texts, and rows without
     an id, are copies of nothing and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -61,6 +63,7 @@ def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end token, a null id stays null, and repeats are packed each time.
     """
+    _use_small_batches(spark)
     return pack_sequences(docs, Vocabulary.load())
 
 
@@ -83,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send Python a megabyte at a time, since the JVM and each worker hold many times a batch.
+
+    Spark reads the setting only when a stage's result is computed, so it stays set in the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2**20))
