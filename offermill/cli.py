@@ -11,7 +11,7 @@ from offermill import shop
 from offermill.jobs import load, modelling, refresh
 from offermill.jobs.chunked_load import FILES_PER_CHUNK
 from offermill.jobs.crawl import adopt_folder, crawl
-from offermill.ml import offer_models
+from offermill.ml import lightgbm_params, offer_models
 from offermill.ml.early_stopping import MAX_ROUNDS
 from offermill.operators.profile import REPORT_WIDTH, summary_report
 from offermill.session import build_session
@@ -106,6 +106,13 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return store.read() if store.has_catalog() else spark.read.parquet(path)
 
 
+def _translated(params: str) -> dict[str, object]:
+    try:
+        return lightgbm_params.tree_settings(json.loads(params))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offermill", description=__doc__)
     parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
@@ -142,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
 
     commands["train"].add_argument("model", help="a new path for the model")
     commands["train"].add_argument("--categorical", nargs="*", default=[], metavar="COLUMN")
-    commands["train"].add_argument("--tree-settings", type=json.loads, default={}, metavar="JSON")
+    trees = commands["train"].add_mutually_exclusive_group()
+    trees.add_argument("--tree-settings", type=json.loads, default={}, metavar="JSON")
+    trees.add_argument("--lightgbm-params", type=_translated, dest="tree_settings", metavar="JSON")
 
     commands["tune"].add_argument("results", help="a new folder for the curves and the model")
     commands["tune"].add_argument("--label", default=offer_models.RANKING_LABEL)
