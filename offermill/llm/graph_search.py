@@ -55,6 +55,19 @@ class GraphIndex:
         last_shard, width = nodes.agg(F.max("shard"), F.max(F.size("vector"))).first()
         return cls(nodes, (last_shard or 0) + 1, width or 1)
 
+    def lacking(self, vectors: DataFrame) -> DataFrame:
+        """The rows whose ``vec_id`` is not indexed yet, for an index that is joined to this one."""
+        usable = _usable(vectors).df
+        return usable.join(self.nodes.select("vec_id"), "vec_id", "left_anti")
+
+    def union(self, other: Self) -> Self:
+        """One index with the shards of two that share no id. No graph is linked again."""
+        if not other.nodes.join(self.nodes, "vec_id", "left_semi").isEmpty():
+            raise ValueError("an id is in both indexes")
+        later = other.nodes.withColumn("shard", F.col("shard") + self.n_shards)
+        sizes = self.n_shards + other.n_shards, max(self.width, other.width)
+        return type(self)(self.nodes.unionByName(later), *sizes)
+
 
 def build_graph_index(
     vectors: DataFrame,

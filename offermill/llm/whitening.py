@@ -4,12 +4,14 @@ Tasks add up the covariance of their own rows. Only that matrix, whose size depe
 alone, reaches the driver, where its eigenvectors are found in single precision and then refined.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +19,7 @@ from offermill.llm.documents import unwrap, wrap
 from offermill.llm.eigen import refined_eigenpairs
 from offermill.llm.vectors import as_matrix, finite_doubles
 from offermill.sources.scratch import measure
+from offermill.sources.tables import name_table
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,18 @@ class Whitening:
         """Each component's share of the variance."""
         return self.eigenvalues / (self.total_variance or 1.0)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the projection exactly, at a new path, for vectors and queries that come later."""
+        fields = json.dumps(asdict(self), default=np.ndarray.tolist)
+        name_table(spark, "value", [fields]).coalesce(1).write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The projection that :meth:`save` stored at a path."""
+        fields = json.loads(spark.read.text(path).first().value)
+        arrays = {key: np.array(fields[key]) for key in ("mean_error", "eigenvalues", "components")}
+        return cls(**fields | arrays)
+
     def apply(self, vector: Column) -> Column:
         """The whitened vector; null for one that is null or has a null or non-finite component."""
         mean, mean_error = _mean(self.sums, self.n_vectors), self.mean_error

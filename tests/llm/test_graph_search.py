@@ -100,6 +100,18 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
     assert_rows(itself, [(2, 1, 2, 2.5e61)])
 
 
+def test_an_index_grows_by_the_graphs_of_new_vectors_alone(spark, rng):
+    rows = [(n, [rng.gauss(0, 1) for _ in range(3 + n // 40)]) for n in range(60)]
+    vectors = table(spark, rows, VECTORS)
+    first = build_graph_index(vectors.where("vec_id < 40"))
+    later = build_graph_index(first.lacking(vectors))
+    assert later.nodes.count() == 20
+    found = nearest_neighbours(first.union(later), vectors, 5)
+    assert_rows(found, top_by_all_products(rows, rows, 5))
+    with pytest.raises(ValueError, match="both indexes"):
+        first.union(first)
+
+
 def test_empty_tables(spark):
     nothing, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     for vectors, queries in [(nothing, one), (one, nothing), (one, one)]:

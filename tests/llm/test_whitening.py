@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from offermill.llm.eigen import refined_eigenpairs
-from offermill.llm.whitening import fit_whitening, whiten
+from offermill.llm.whitening import Whitening, fit_whitening, whiten
 from tests.helpers import table, tuples
 from tests.llm.corpora import assert_clashing_columns_survive, with_clashing_columns
 
@@ -91,3 +91,14 @@ def test_fewer_than_two_distinct_vectors_have_no_component(spark, vectors):
     model = fit_whitening(rows)
     assert (len(model.eigenvalues), model.identity_error) == (0, 0.0)
     assert tuples(whiten(rows, model)) == [(vector, []) for vector in vectors]
+
+
+@pytest.mark.parametrize("n_vectors", [1, 40])
+def test_a_saved_projection_whitens_later_vectors_exactly_alike(spark, folder, n_vectors):
+    points = (np.random.default_rng(0).integers(0, 99, (n_vectors + 5, 3)) + 10**6).tolist()
+    seen, later = (table(spark, zip(own), "vector array<long>") for own in (points[5:], points[:5]))
+    fitted = fit_whitening(seen)
+    fitted.save(spark, f"{folder}/projection")
+    loaded = Whitening.load(spark, f"{folder}/projection")
+    assert (loaded.sums, loaded.identity_error) == (fitted.sums, fitted.identity_error)
+    assert tuples(whiten(later, loaded)) == tuples(whiten(later, fitted))
