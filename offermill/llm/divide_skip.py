@@ -21,6 +21,9 @@ _PROBE_COST = 0.0005
 # Candidates and long lists are both taken in batches that grow, since a search often ends early.
 _FIRST_BATCH = 8
 
+# A probe is one step of work, and taking an entry through the heap costs about this many.
+_STEPS_PER_MERGE = 16
+
 
 def merge_skip(entries: list[int], bounds: list[int], least: int) -> Iterator[tuple[int, int]]:
     """Each value that ``least`` or more sorted lists hold, in order, with the number that do.
@@ -47,7 +50,10 @@ def merge_skip(entries: list[int], bounds: list[int], least: int) -> Iterator[tu
 
 
 class InvertedLists:
-    """For each token of some sets, the sorted numbers of the sets that have it."""
+    """For each token of some sets, the sorted numbers of the sets that have it.
+
+    ``n_steps`` adds up the work of all searches so far.
+    """
 
     def __init__(self, sets: Sequence[np.ndarray]):
         self.sizes = np.array([len(tokens) for tokens in sets])
@@ -57,6 +63,7 @@ class InvertedLists:
         # All lists in one sorted array, so that many can be probed by one call.
         self._postings = np.sort(list_of * len(sets) + np.repeat(np.arange(len(sets)), self.sizes))
         self._members = self._postings % len(sets)
+        self.n_steps = 0
 
     def lists_of(self, tokens: np.ndarray, is_member: bool) -> np.ndarray:
         """The lists of a query's tokens that hold a set other than the query, shortest first."""
@@ -77,6 +84,7 @@ class InvertedLists:
         is_wanted = wanted[entries]
         bounds = offsets_of(is_wanted)[offsets_of(self._lengths[short])]
         merged = merge_skip(entries[is_wanted].tolist(), bounds.tolist(), least - n_long)
+        self.n_steps += _STEPS_PER_MERGE * int(bounds[-1])
         size = _FIRST_BATCH
         while candidates := list(islice(merged, size)):
             members, counts = np.array(candidates).T
@@ -88,6 +96,7 @@ class InvertedLists:
         size = _FIRST_BATCH
         while len(lists) and len(members):
             asked, lists = lists[:size, None] * len(self.sizes) + members, lists[size:]
+            self.n_steps += asked.size
             missing = missing - locate(self._postings, asked)[0].sum(axis=0)
             members, missing = members[missing <= len(lists)], missing[missing <= len(lists)]
             size *= 4

@@ -4,9 +4,11 @@
 2. The other sets are cut into blocks of bounded size, with similar ones mostly side by side. Each
    block has inverted lists, on which DivideSkip finds the sets that overlap a query enough.
 3. Every set searches its own block, and the block that has most of one of its rarest shingles. That
-   joins up even a huge group of near copies with work in proportion to its size.
+   joins up even a huge group of near copies with work in proportion to its size. A task that keeps
+   searching in vain, as among variants of a template, hands the rest of its queries to step 4.
 4. Any link that is still missing joins two groups through a shingle in the prefix of both sets. So
-   for each such shingle, the sets outside its largest group search the blocks that hold it.
+   for each such shingle, the sets outside its largest group search the blocks that hold it. A block
+   that proved costly has its queries spread over more tasks, in proportion to that cost.
 
 For groups, a pair that is already connected is never compared, so their links are never all listed.
 For links, step 3 is left out and each set is a group of its own in step 4.
@@ -22,6 +24,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from offermill.functions.numbers import whole_quotient
 from offermill.llm.batches import (
@@ -47,8 +50,17 @@ _LEAST_LOAD = 64
 # One task answers queries of this many times a block's size; a busier block is copied.
 _QUERY_BLOCKS_PER_TASK = 4
 
+# The steps that a task may search in vain, per shingle of a full block.
+_STEPS_PER_SHINGLE = 50
+
+# This many of the sets that dispute a shingle meet its blocks under one salt.
+_OUTSIDERS_PER_SALT = 1000
+
 _MAX_BLOCKS = 2**40
 
+# A search gives merges of groups ``a`` and ``b``, and the visits that it has left undone.
+_OUTCOMES = pa.schema(dict.fromkeys(["a", "b", "doc_id", "size", "block", "weight"], pa.int64()))
+
 
 @dataclass(frozen=True)
 class _Settings:
@@ -211,9 +223,10 @@ def _merge_linked(sets: DataFrame, settings: _Settings) -> list[Measured]:
     prefixes = _crossing_prefixes(sets, settings)
     elsewhere = prefixes.where(F.col("fullest_block") != F.col("block"))
     nearby = elsewhere.groupBy("doc_id", "size").agg(F.min("fullest_block").alias("block"))
-    merges = _search(sets, nearby, settings, at_home=True)
+    merges, undone = _search(sets, nearby.withColumn("weight", F.lit(1)), settings, at_home=True)
     remaining = _remaining_visits(materialize(_regrouped(prefixes, merges)), settings)
-    return merges + _search(_regrouped(sets, merges), remaining, settings, at_home=False)
+    later, _ = _search(_regrouped(sets, merges), remaining.union(undone), settings, at_home=False)
+    return merges + later
 
 
 def _crossing_prefixes(sets: DataFrame, settings: _Settings) -> DataFrame:
@@ -260,7 +273,7 @@ def _prefixes_of_block(members: pa.Table, crossing: pa.Table, threshold: Fractio
 
 
 def _remaining_visits(prefixes: DataFrame, settings: _Settings) -> DataFrame:
-    """``(doc_id, size, block)`` for every other block in which a set may still find a new group."""
+    """``(doc_id, size, block, weight)`` for each other block where a set may find a new group."""
     part, whole = settings.threshold.as_integer_ratio()
     can_reach = (part + whole) * F.col("rest") >= part * (F.col("size") + F.col("smallest"))
     disputed = measure(
@@ -271,42 +284,54 @@ def _remaining_visits(prefixes: DataFrame, settings: _Settings) -> DataFrame:
             F.count("*").alias("n_groups"),
             F.max(F.struct("n", "group"))["group"].alias("largest"),
             F.min("size").alias("smallest"),
+            whole_quotient(F.sum("n") - F.max("n"), _OUTSIDERS_PER_SALT).alias("last_salt"),
         )
         .where(F.col("n_groups") > 1)
     )
     rows = join_lookup(prefixes, disputed.df, "shingle", disputed.n_bytes, "inner")
     outsiders = rows.where((F.col("group") != F.col("largest")) & can_reach).drop("smallest")
-    hosts = rows.groupBy("shingle", F.col("block").alias("host")).agg(
+    hosts = rows.groupBy("shingle", "last_salt", F.col("block").alias("host")).agg(
         F.min("size").alias("smallest"),
         F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
     )
     is_new = (F.col("host") != F.col("block")) & ~F.col("group").eqNullSafe(F.col("only_group"))
-    visits = outsiders.join(hosts, "shingle").where(is_new & can_reach)
-    return visits.select("doc_id", "size", F.col("host").alias("block"))
+    outsiders = outsiders.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("last_salt") + 1))
+    hosts = hosts.withColumn("salt", F.explode(F.sequence(F.lit(0), "last_salt")))
+    visits = outsiders.join(hosts, ["shingle", "salt"]).where(is_new & can_reach)
+    return visits.select("doc_id", "size", F.col("host").alias("block"), F.lit(1).alias("weight"))
 
 
 def _search(
     sets: DataFrame, visits: DataFrame, settings: _Settings, *, at_home: bool
-) -> list[Measured]:
-    """Let sets query the blocks that they visit, and ``at_home`` their own; gives the merges."""
-    visits = measure(visits.distinct())
+) -> tuple[list[Measured], DataFrame]:
+    """Let sets query the blocks that they visit; gives the merges, and the visits left undone.
+
+    ``at_home`` they also query their own, and only then may a task leave some queries undone.
+    """
+    visits = measure(visits.groupBy("doc_id", "size", "block").agg(F.max("weight").alias("weight")))
     if not visits.n_rows and not at_home:
-        return []
+        return [], visits.df
+    patience = _STEPS_PER_SHINGLE * settings.block_shingles if at_home else np.inf
 
     def search_block(rows: pa.Table) -> pa.Table:
-        before, after = rows["group"].to_numpy(), _groups_after_search(rows, settings.threshold)
+        outcomes = _outcomes_of_search(rows, settings.threshold, patience)
         release_memory()
-        return pa.table({"a": before[before != after], "b": after[before != after]})
+        return outcomes
 
     tasks = _search_tasks(sets, visits, settings, at_home=at_home)
-    return [connected_components(tasks.applyInArrow(search_block, "a long, b long"))]
+    outcomes = tasks.applyInArrow(search_block, from_arrow_schema(_OUTCOMES))
+    outcomes = materialize(outcomes) if at_home else outcomes
+    merged, undone = outcomes.select("a", "b").dropna(), outcomes.drop("a", "b").dropna()
+    return [connected_components(merged)], undone
 
 
 def _search_tasks(
     sets: DataFrame, visits: Measured, settings: _Settings, *, at_home: bool
 ) -> GroupedData:
     """Each block's indexed sets with a bounded share of its queries."""
-    last_shift = whole_quotient(F.sum(_load()), _QUERY_BLOCKS_PER_TASK * settings.block_shingles)
+    work = F.sum(_load()) * F.max("weight")
+    per_task = _QUERY_BLOCKS_PER_TASK * settings.block_shingles
+    last_shift = F.least(whole_quotient(work, per_task), F.count("*") - 1)
     shifts = measure(visits.df.groupBy("block").agg(last_shift.alias("last_shift")))
 
     indexed = (
@@ -329,29 +354,33 @@ class _Task:
 
     def __init__(self, rows: pa.Table):
         names = "doc_id", "size", "is_indexed", "is_query"
-        self.ids, self.sizes, is_indexed, self._is_query = (rows[name].to_numpy() for name in names)
+        self.ids, self.sizes, is_indexed, is_query = (rows[name].to_numpy() for name in names)
         postings = pc.list_flatten(rows["shingles"]).to_numpy()
         self.sets = np.split(postings, np.cumsum(self.sizes)[:-1])
         self.members = np.flatnonzero(is_indexed)
+        # Members ask first, so that a visitor finds them in few groups.
+        self.queries = (order := np.lexsort((self.ids, ~is_indexed)))[is_query[order]]
         self.index = InvertedLists([self.sets[row] for row in self.members])
 
-    def queries(self, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each query's row, its lists, and the overlap that it needs with each member."""
+    def query(self, row: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row's lists, the overlap that it needs with each member, and the members to look for.
+
+        Two members meet only when the one with the smaller id asks.
+        """
         part, whole = threshold.as_integer_ratio()
-        is_member = np.isin(self.ids, self.ids[self.members])
-        for row in np.flatnonzero(self._is_query):
-            required = -(-part * (self.sizes[row] + self.index.sizes) // (part + whole))
-            yield row, self.index.lists_of(self.sets[row], is_member[row]), required
+        own_id, member_ids = self.ids[row], self.ids[self.members]
+        is_member = own_id in member_ids
+        required = -(-part * (self.sizes[row] + self.index.sizes) // (part + whole))
+        wanted = (member_ids > own_id) | (not is_member)
+        return self.index.lists_of(self.sets[row], is_member), required, wanted
 
 
 def _links_found(rows: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Each query's links. Two members meet only when the one with the smaller id asks."""
+    """Each query's links."""
     task = _Task(rows)
-    member_ids = task.ids[task.members]
-    for row, lists, required in task.queries(threshold):
+    for row in task.queries:
         own_id = task.ids[row]
-        wanted = (member_ids > own_id) | (own_id not in member_ids)
-        found = task.members[list(task.index.search(lists, required, wanted))]
+        found = task.members[list(task.index.search(*task.query(row, threshold)))]
         if len(found):
             shared = np.array([locate(task.sets[row], task.sets[n])[0].sum() for n in found])
             yield pa.record_batch(
@@ -364,18 +393,42 @@ def _links_found(rows: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBatch
             )
 
 
-def _groups_after_search(rows: pa.Table, threshold: Fraction) -> np.ndarray:
-    """Each row's group once the queries have been answered. No query looks into its own group."""
-    task, groups = _Task(rows), rows["group"].to_numpy().copy()
-    index, members = task.index, task.members
-    for row, lists, required in task.queries(threshold):
-        wanted = groups[members] != groups[row]
-        while (found := next(index.search(lists, required, wanted), None)) is not None:
+def _outcomes_of_search(rows: pa.Table, threshold: Fraction, patience: float) -> pa.Table:
+    """Answer queries until those that merged nothing have taken more than ``patience`` steps.
+
+    The others come back with a ``weight``: how many tasks a full load of such queries would need.
+    """
+    task, before = _Task(rows), rows["group"].to_numpy()
+    groups, waiting, n_wasted, load = before.copy(), task.queries, 0, 0
+    while len(waiting) and n_wasted <= patience:
+        row, waiting, n_steps = waiting[0], waiting[1:], task.index.n_steps
+        if not _merge_with_found(task, groups, row, threshold):
+            n_wasted += task.index.n_steps - n_steps
+        load += max(task.sizes[row], _LEAST_LOAD)
+
+    merged = pa.table({"a": before[before != groups], "b": groups[before != groups]})
+    weight = 1 + _QUERY_BLOCKS_PER_TASK * n_wasted // max(_STEPS_PER_SHINGLE * load, 1)
+    undone = rows.select(["doc_id", "size", "block"]).take(waiting)
+    undone = undone.append_column("weight", [np.full(len(waiting), weight)])
+    return pa.concat_tables([merged, undone], promote_options="default").cast(_OUTCOMES)
+
+
+def _merge_with_found(task: _Task, groups: np.ndarray, row: int, threshold: Fraction) -> bool:
+    """Merge a query's group with every other that it links to, and say whether there was any."""
+    (lists, required, wanted), members, has_merged = task.query(row, threshold), task.members, False
+    wanted &= groups[members] != groups[row]
+    while n_wanted := np.count_nonzero(wanted):
+        for found in task.index.search(lists, required, wanted):
             lower, higher = sorted(groups[[row, members[found]]])
-            groups[groups == higher] = lower
+            groups[groups == higher], has_merged = lower, True
             wanted[:found] = False
             wanted &= groups[members] != lower
-    return groups
+            # A search goes on after a hit, and starts anew only once its lists would be halved.
+            if 2 * np.count_nonzero(wanted) <= n_wanted:
+                break
+        else:
+            break
+    return has_merged
 
 
 def _regrouped(rows: DataFrame, merges: list[Measured]) -> DataFrame:
