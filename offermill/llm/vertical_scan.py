@@ -11,13 +11,17 @@ ANY_SCORE: Window = (-(2**63), 2**63 - 1)
 
 DIMENSIONS_PER_STEP = 8
 
+# While more than this share of the rows are candidates, reading whole columns beats picking rows.
+_DENSE_SHARE = 0.2
+
 
 class ColumnScan:
     """Integer vectors stored one dimension after another, with each dimension's extremes."""
 
     def __init__(self, points: np.ndarray):
-        self._columns = np.ascontiguousarray(points.T)
         self._extremes = np.stack([points.min(axis=0), points.max(axis=0)])
+        self._magnitudes = np.abs(self._extremes, dtype=float).max(axis=0)
+        self._columns = np.ascontiguousarray(points.T, _integer_type(self._magnitudes.max()))
         self.n_read = 0
 
     def best_in_windows(
@@ -29,28 +33,55 @@ class ColumnScan:
         at least and at most bounds each candidate's score, and those that can no longer make any
         window's list are not read again. Ties go to the earlier row.
         """
-        if np.abs(anchor, dtype=float) @ np.abs(self._extremes, dtype=float).max(axis=0) >= 2.0**62:
+        if (largest := np.abs(anchor, dtype=float) @ self._magnitudes) >= 2.0**62:
             raise OverflowError("the vectors are too large for 64-bit inner products")
         order = np.argsort(-np.abs(anchor), kind="stable")[: np.count_nonzero(anchor)]
-        least, most = np.sort(anchor * self._extremes, axis=0)
+        weights = anchor.astype(_integer_type(max(largest, np.abs(anchor, dtype=float).max())))
+        contributions = np.sort(anchor * self._extremes, axis=0)
         rows = np.flatnonzero(is_candidate)
         scores = np.zeros(len(rows), np.int64)
         while len(order) and len(rows):
-            step, order = np.split(order, [DIMENSIONS_PER_STEP])
-            for dimension in step:
-                scores += anchor[dimension] * self._columns[dimension].take(rows)
-            self.n_read += len(step) * len(rows)
-            lower, upper = scores + least[order].sum(), scores + most[order].sum()
-            is_alive = np.zeros(len(rows), bool)
-            for low, high in windows:
-                # The k-th of those that are certain to be in the window raises its floor.
-                certain = lower[(lower >= low) & (upper <= high)]
-                floor = np.partition(certain, -k)[-k] if len(certain) >= k else low
-                is_alive |= (upper >= floor) & (lower <= high)
-            if not is_alive.all():
-                rows, scores = rows[is_alive], scores[is_alive]
+            step, order = order[:DIMENSIONS_PER_STEP], order[DIMENSIONS_PER_STEP:]
+            scores += self._products(weights[step], step, rows)
+            least, most = contributions[:, order].sum(axis=1).tolist()
+            if _may_prune(scores, least, most, windows):
+                alive = np.flatnonzero(_is_alive(scores, least, most, windows, k))
+                rows, scores = rows[alive], scores[alive]
 
         ranked = np.argsort(-scores, kind="stable")
         rows, scores = rows[ranked], scores[ranked]
         best = (np.flatnonzero((scores >= low) & (scores <= high))[:k] for low, high in windows)
         return [(rows[own], scores[own]) for own in best]
+
+    def _products(self, weights: np.ndarray, step: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        is_dense = len(rows) > _DENSE_SHARE * self._columns.shape[1]
+        values = self._columns[step] if is_dense else self._columns[step[:, None], rows]
+        self.n_read += values.size
+        sums = np.einsum("d,dn->n", weights, values)
+        return sums.take(rows) if is_dense else sums
+
+
+def _may_prune(scores: np.ndarray, least: int, most: int, windows: Sequence[Window]) -> bool:
+    """False if the extreme partial scores alone show that some window still needs every row."""
+    all_may_reach, one_must_reach = int(scores.min()) + most, int(scores.max()) + least
+    return all(
+        all_may_reach < max(low, one_must_reach) or one_must_reach > high for low, high in windows
+    )
+
+
+def _is_alive(
+    scores: np.ndarray, least: int, most: int, windows: Sequence[Window], k: int
+) -> np.ndarray:
+    """Which rows can still make a list, when each score will grow by ``least`` to ``most``."""
+    is_alive = np.zeros(len(scores), bool)
+    for low, high in windows:
+        # The k-th of those that are certain to be in the window raises its floor.
+        if high - low >= most - least:
+            certain = scores[(scores >= low - least) & (scores <= high - most)]
+            low = int(np.partition(certain, -k)[-k]) + least if len(certain) >= k else low
+        is_alive |= (scores >= low - most) & (scores <= high - least)
+    return is_alive
+
+
+def _integer_type(magnitude: float) -> type:
+    return np.int32 if magnitude < 2**30 else np.int64
