@@ -18,13 +18,14 @@ TYPE_NAME = T.VariantType()
 
 JSON_TYPES = ("null", "string", "number", "boolean", "array", "object")
 
-# How the name of each variant type begins; what is not listed is a number.
-_VARIANT_TYPES = {
-    "VOID": "null",
-    "STRI": "string",
-    "BOOL": "boolean",
-    "ARRA": "array",
-    "OBJE": "object",
+# How a JSON value of each type begins; what is not listed is a number.
+_FIRST_CHARACTERS = {
+    "n": "null",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "[": "array",
+    "{": "object",
 }
 
 # The variant types that each Spark type accepts. Lists and objects fail the cast to a double.
@@ -94,8 +95,9 @@ def _decoding_sql(value: str, kind: T.DataType) -> str:
     if kind == UNREAD:
         return "NULL"
     if kind == TYPE_NAME:
-        cases = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _VARIANT_TYPES.items())
-        return f"CASE left(schema_of_variant({value}), 4) {cases} ELSE 'number' END"
+        # A CASE would work out its operand again for every branch.
+        names = ", ".join(f"{ord(first)}, '{name}'" for first, name in _FIRST_CHARACTERS.items())
+        return f"coalesce(try_element_at(map({names}), ascii(to_json({value}))), 'number')"
     if isinstance(kind, T.StructType):
         kinds = {quoted(field.name): field.dataType for field in kind}
         fields = [_decoding_sql(f"{value}.{name}", kinds[name]) + f" AS {name}" for name in kinds]
