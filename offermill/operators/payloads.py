@@ -16,6 +16,7 @@ from offermill import shop
 from offermill.functions import strict_json, unlimited_json
 from offermill.functions.text import between_markers, character_escapes, replace_escapes
 from offermill.schemas import INT, TEXT, record
+from offermill.session import limit_page_batches
 from offermill.sources.scratch import measure
 
 ACCEPTED = "accepted"
@@ -56,6 +57,7 @@ def judge_results(
     null unless the page is rejected.
     """
     strict_json.allow_repeated_keys(pages.sparkSession)
+    limit_page_batches(pages.sparkSession)
     payload, document, kind = F.col("payload"), F.col("_document"), T.ArrayType(hit)
     undecoded = F.when(F.col("_is_whole"), strict_json.document_get(document, "[0].hits", kind))
     parsed = (
