@@ -38,14 +38,8 @@ def with_verdict(fetches: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFra
     the last page elsewhere, and paging would never end.
     """
     limit_page_batches(fetches.sparkSession)
-    verdict = (
-        F.when(~F.col("page").between(1, max_pages), OVER_LIMIT)
-        .when(~_answered().eqNullSafe(True), FAILED)
-        .when(has_match(F.col("html"), shop.NO_RESULTS_NOTICE), NO_RESULTS)
-        .when(~_stayed().eqNullSafe(True), REDIRECTED)
-        .otherwise(ACCEPTED)
-    )
-    return fetches.withColumn("verdict", verdict)
+    has_notice = has_match(F.col("html"), shop.NO_RESULTS_NOTICE)
+    return fetches.withColumn("verdict", _verdict(has_notice, max_pages))
 
 
 def is_accepted() -> Column:
@@ -72,6 +66,17 @@ def with_payload(fetches: DataFrame) -> DataFrame:
     return scripts.withColumns(columns).drop("html")
 
 
+def accepted_payloads(fetches: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataFrame:
+    """The accepted fetches with ``payload`` in the place of ``html``, from one scan of each."""
+    limit_page_batches(fetches.sparkSession)
+    matches = select_values(F.col("html"), shop.NO_RESULTS_NOTICE, shop.PAYLOAD_SCRIPTS)
+    notices, scripts = F.col("html")[0], F.col("html")[1]
+    # A filter on the notice would be pushed down with its own copy of the scan; a generator is not.
+    payload = F.explode(F.when(F.size(notices) == 0, F.array(F.array_join(scripts, "\n"))))
+    candidates = fetches.where(_verdict(F.lit(False), max_pages) == ACCEPTED)
+    return candidates.withColumn("html", matches).withColumn("payload", payload).drop("html")
+
+
 def payloads_of(wanted: Measured, fetches: DataFrame) -> DataFrame:
     """Add the payload to rows that each name the ``fetch_id`` of an accepted fetch.
 
@@ -226,7 +231,7 @@ def repeated_pages(fetches: DataFrame, max_pages: int = shop.MAX_PAGES) -> DataF
 
     Each fetch is reduced to a SHA-256 digest of its ids before anything is shuffled.
     """
-    contents = hit_ids(slice_results(with_payload(accepted_fetches(fetches, max_pages)))).select(
+    contents = hit_ids(slice_results(accepted_payloads(fetches, max_pages))).select(
         *PAGE_KEY,
         *FETCH_ORDER,
         F.sha2(F.to_json("hit_ids"), 256).alias("content"),
@@ -258,6 +263,16 @@ def redirect_ends(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _verdict(has_notice: Column, max_pages: int) -> Column:
+    return (
+        F.when(~F.col("page").between(1, max_pages), OVER_LIMIT)
+        .when(~_answered().eqNullSafe(True), FAILED)
+        .when(has_notice, NO_RESULTS)
+        .when(~_stayed().eqNullSafe(True), REDIRECTED)
+        .otherwise(ACCEPTED)
+    )
+
+
 def _answered() -> Column:
     return (F.col("status") < 400) & is_filled(F.col("html"))
 
