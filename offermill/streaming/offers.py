@@ -1,6 +1,8 @@
 """Jobs that keep offers, their statistics and their predicted prices current."""
 
 import math
+from contextlib import ExitStack
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from offermill.schemas import (
     TEXT,
     record,
 )
-from offermill.sources.filesystem import make_folder
+from offermill.sources.filesystem import glob, make_folder
 from offermill.sources.page_files import LISTING, list_page_files, with_text
 from offermill.sources.parts import TieredParts
 from offermill.sources.scratch import measure, scratch_scope
@@ -37,12 +39,20 @@ FILES_PER_BATCH = 1000
 # Each task that logs arrivals leaves one batch less than full, so it should get many.
 _BATCHES_PER_WRITER = 100
 
+# The driver plans the batches of all lanes, and starting a lane takes about as long as a batch.
+MAX_LANES = 16
+_MIN_BATCHES_PER_LANE = 2
+
 
 class CatalogIngest(StreamJob):
     """Keep the catalog of a stream of page files.
 
     Each hit is stored with the place where it was found. The first by file name then wins
     whenever it arrives, as in a single load, and the stream holds no state.
+
+    A batch is too small to keep a cluster busy, and a stream runs one at a time. A backlog is
+    therefore dealt to lanes that run side by side: this job, and others like it in its ``lanes``
+    folder. Each file belongs to one lane; :meth:`result` and :meth:`rejects` cover them all.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,38 +65,73 @@ class CatalogIngest(StreamJob):
     def ingest(
         self, inbox: str, files_per_batch: int = FILES_PER_BATCH, listing: DataFrame | None = None
     ) -> StreamingQuery:
-        """Catch up with a folder's files, whatever their names.
+        """Catch up with a folder's files, whatever their names, and give the first lane's query.
 
-        New names are appended to a log in files of one batch each, and the stream reads that log.
+        New names are appended to logs in files of one batch each, and each lane reads its log.
         Whoever knows which files have arrived can pass their ``listing``, in the form of
         :func:`list_page_files`, and so spare listing the whole folder.
         """
-        log = make_folder(self.spark, f"{self.folder}/arrivals")
-        known = self.spark.read.schema(LISTING).parquet(log)
         if listing is None:
             names = list_page_files(self.spark, inbox)
         else:
             names = listing.dropDuplicates(["file_name"])
-        if (new := measure(names.join(known, "file_name", "left_anti"))).n_rows:
-            n_writers = math.ceil(new.n_rows / files_per_batch / _BATCHES_PER_WRITER)
-            writer = new.df.coalesce(n_writers).write.option("maxRecordsPerFile", files_per_batch)
-            writer.mode("append").parquet(log)
-
-        reader = self.spark.readStream.schema(LISTING)
-        arrivals = reader.options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE).parquet(log)
-        n_tasks = min(self.spark.sparkContext.defaultParallelism, files_per_batch)
-        return self.catch_up(with_text(arrivals.repartition(n_tasks), inbox))
+        n_busy = self._log_new(names, files_per_batch)
+        lanes, cores = self.lanes(), self.spark.sparkContext.defaultParallelism
+        n_tasks = min(math.ceil(cores / (n_busy or len(lanes))), files_per_batch)
+
+        queries = []
+        with ExitStack() as running:
+            for lane in lanes:
+                files = with_text(lane._arrivals(n_tasks), inbox)
+                queries.append(lane.start(files, availableNow=True))
+                running.callback(queries[-1].stop)
+            for query in queries:
+                query.awaitTermination()
+        return queries[0]
+
+    def lanes(self) -> list[Self]:
+        """This job, and the further lanes that any backlog so far was dealt to."""
+        folders = glob(self.spark, f"{self.folder}/lanes/*")
+        return [self, *(type(self)(self.spark, folder) for folder in folders)]
 
     def rejects(self) -> DataFrame:
         """The files that could not be read, each with its reason and text."""
-        return self.rejected_pages.read()
+        paths = [path for lane in self.lanes() for path in lane.rejected_pages.paths()]
+        return self.rejected_pages.parts.read_paths(paths)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = catalog.read_pages(file_results(stream), ["file_name"], "file_text")
         return rows.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self.hits.read().select(*CATALOG.names)
+        paths = [path for lane in self.lanes() for path in lane.hits.paths()]
+        return self._first_hits(self.hits.parts.read_paths(paths)).select(*CATALOG.names)
+
+    def _lane(self, number: int) -> Self:
+        return type(self)(self.spark, f"{self.folder}/lanes/{number}") if number else self
+
+    def _log(self) -> str:
+        return make_folder(self.spark, f"{self.folder}/arrivals")
+
+    def _log_new(self, names: DataFrame, files_per_batch: int) -> int:
+        """Deal the names that are in no lane's log to some lanes, and say to how many."""
+        known = self.spark.read.schema(LISTING).parquet(*[lane._log() for lane in self.lanes()])
+        batch = F.floor(F.monotonically_increasing_id() / files_per_batch)
+        new = measure(names.join(known, "file_name", "left_anti").withColumn("_batch", batch))
+        n_batches = math.ceil(new.n_rows / files_per_batch)
+        cores = self.spark.sparkContext.defaultParallelism
+        n_lanes = min(math.ceil(n_batches / _MIN_BATCHES_PER_LANE), 2 * cores, MAX_LANES)
+        for number in range(n_lanes):
+            own = new.df.where(F.col("_batch") % n_lanes == number).drop("_batch")
+            n_writers = math.ceil(n_batches / n_lanes / _BATCHES_PER_WRITER)
+            writer = own.coalesce(n_writers).write.option("maxRecordsPerFile", files_per_batch)
+            writer.mode("append").parquet(self._lane(number)._log())
+        return n_lanes
+
+    def _arrivals(self, n_tasks: int) -> DataFrame:
+        reader = self.spark.readStream.schema(LISTING)
+        names = reader.options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE).parquet(self._log())
+        return names.repartition(n_tasks) if n_tasks > 1 else names
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()

@@ -4,6 +4,7 @@ import math
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from offermill.jobs.modelling import NotFittedError
@@ -125,6 +126,25 @@ def test_an_ingest_takes_only_the_announced_files_and_each_only_once(spark, tmp_
     assert_rows(job.hits.parts.read().select("object_id"), zip("ab"))
 
 
+def test_a_backlog_is_dealt_to_lanes_that_store_each_file_once(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for price, name in enumerate("bcde", start=2):
+        (inbox / name).write_text(hits_file({"objectID": "1", "price": price}))
+    (inbox / "f").write_text("[]")
+    CatalogIngest(spark, str(tmp_path)).ingest(str(inbox), files_per_batch=2)
+
+    (inbox / "a").write_text(hits_file({"objectID": "1", "price": 1}))
+    forget_last_commit(tmp_path / "lanes" / "1")
+    (job := CatalogIngest(spark, str(tmp_path))).ingest(str(inbox), files_per_batch=2)
+
+    first, second = (lane.hits.parts.read().select("file_name") for lane in job.lanes())
+    assert_rows(first.union(second), zip("abcde"))
+    assert_rows(job.result().select("object_id", "price"), [("1", 1.0)])
+    assert_rows(job.rejects(), [("f", "no_payload", "[]")])
+    batches = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("arrivals/*.parquet")]
+    assert max(batches) == 2 and sum(batches) == 6
+
+
 def test_scoring_refuses_to_start_without_a_model(spark, folder):
     with pytest.raises(NotFittedError):
         PriceScoring(spark, folder, f"{folder}/model")
