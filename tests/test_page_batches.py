@@ -64,3 +64,9 @@ def test_links_are_extracted_in_small_batches(spark, largest_batch, extract):
     pages = long_pages(spark, '<div><ul><li><ul><li><a href="/g">').select("fetch_id", "html")
     assert [row[-1] for row in extract(pages, group=shop.GROUP_LINKS).collect()] == ["/g"] * N_PAGES
     assert largest_batch() < SMALL_BATCH
+
+
+def test_payloads_are_extracted_whole_but_in_small_batches(spark, largest_batch):
+    found = listings.with_payload(long_pages(spark, '<div id="fragment-listing"><script>'))
+    assert tuples(found.select(F.length("payload"))) == [(PAGE_BYTES,)] * N_PAGES
+    assert largest_batch() < SMALL_BATCH
