@@ -4,9 +4,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from offermill.operators import compaction, profile
 from offermill.plans import profiling, profiling_sql
+from offermill.session import session_options
 from offermill.sources.tables import write_table
 from tests.helpers import assert_rows, read_rows, run_sql, table, tuples
 
@@ -149,3 +151,20 @@ def test_weekly_offer_estimates_are_within_a_tenth(spark, data_dir):
         )
         for row in run_sql(data_dir, exact).to_pylist()
     }
+
+
+def test_a_summary_counts_in_small_splits_whatever_the_session_reads(spark, folder, monkeypatch):
+    noise = F.concat(*[F.unhex(F.sha2(F.concat("id", F.lit(f"-{n}")), 512)) for n in range(8)])
+    spark.range(36_000, numPartitions=1).select(noise.alias("noise")).write.parquet(f"{folder}/t")
+    n_tasks, value_counts = [], profile.value_counts
+
+    def watched(df, columns):
+        n_tasks.append(df.select("*").rdd.getNumPartitions())
+        return value_counts(df, columns)
+
+    monkeypatch.setattr(profile, "value_counts", watched)
+    whole = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+    with session_options(spark, whole):
+        summary = profile.summarize(spark.read.parquet(f"{folder}/t"))
+        assert {option: spark.conf.get(option) for option in whole} == whole
+    assert n_tasks == [2] and summary.first().n_uniques == 36_000
