@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill import shop
+from offermill.functions.strict_json import UNREAD
 from offermill.jobs.catalog_store import CatalogStore
 from offermill.jobs.crawl import CrawlStore, as_stored
 from offermill.jobs.load import first_crawled_hits
@@ -36,7 +37,7 @@ def recrawl(listing_pages: DataFrame, folder: str, max_pages: int = shop.MAX_PAG
     runs = materialize(listings.judged_runs(judged, max_pages))
     pages = listings.payloads_of(measure(listings.fetches_in_runs(judged, runs)), listing_pages)
     scripts = pages.withColumnRenamed("payload", "script")
-    parsed = payloads.judge_results(payloads.slice_results(scripts, "script"))
+    parsed = payloads.judge_results(payloads.slice_results(scripts, "script"), UNREAD)
     readable = parsed.where(~payloads.is_rejected()).withColumn("payload", F.col("script"))
     offered = materialize(as_stored(readable, needs_repair=False, keep=["fetched_at"]))
 

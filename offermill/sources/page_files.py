@@ -9,9 +9,10 @@ name; sub-folders are not.
 import math
 import os
 import re
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from hashlib import sha256
 from itertools import batched
 from typing import BinaryIO
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.schemas import BYTES, LONG, PAGE_FILES, TEXT, record
+from offermill.session import limit_page_batches
 from offermill.sources.filesystem import (
     copy,
     exists,
@@ -116,26 +118,21 @@ def write_page_files(files: DataFrame, folder: str) -> None:
     """
     uri = _arrow_uri(qualified(files.sparkSession, folder))
     make_folder(files.sparkSession, f"{folder}/{_OWN}/drafts")
+    limit_page_batches(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = fs.FileSystem.from_uri(uri)
-        draft = f"{root}/{_OWN}/drafts/{uuid.uuid4().hex}"
-
-        def put(path: str, content: bytes) -> None:
-            if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content)
-                filesystem.move(draft, path)
-
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                if not (_IMPOSSIBLE_NAME.search(name) or b":" in name and uri.startswith("hdfs")):
-                    put(f"{root}/{name.decode()}", content.as_py())
-                    continue
-                for subfolder, data in (("names", name), ("renamed", content.as_py())):
-                    filesystem.create_dir(parent := f"{root}/{_OWN}/{subfolder}")
-                    put(f"{parent}/{sha256(name).hexdigest()}", data)
-            yield batch.select(["name"])
+        with _writer(uri) as put:
+            for batch in batches:
+                for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                    is_refused = b":" in name and uri.startswith("hdfs")
+                    if not (is_refused or _IMPOSSIBLE_NAME.search(name)):
+                        put(name.decode(), content.as_py())
+                        continue
+                    for subfolder, data in (("names", name), ("renamed", content.as_py())):
+                        filesystem.create_dir(f"{root}/{_OWN}/{subfolder}")
+                        put(f"{_OWN}/{subfolder}/{sha256(name).hexdigest()}", data)
+                yield batch.select(["name"])
 
     contents = files.selectExpr("binary(file_name) AS name", "binary(file_text) AS content")
     contents.mapInArrow(write, record(name=BYTES)).write.format("noop").mode("append").save()
@@ -174,6 +171,34 @@ def _opener(uri: str) -> Callable[[bytes], BinaryIO]:
     return lambda path: filesystem.open_input_stream(f"{root}/{path.decode()}", compression=None)
 
 
+@contextmanager
+def _writer(uri: str) -> Iterator[Callable[[str, bytes], None]]:
+    """A function that drafts a file and then renames it, unless the folder has that path."""
+    filesystem, root = fs.FileSystem.from_uri(uri)
+
+    def put_remote(path: str, content: bytes) -> None:
+        if filesystem.get_file_info(f"{root}/{path}").type == fs.FileType.NotFound:
+            draft = f"{root}/{_OWN}/drafts/{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            filesystem.move(draft, f"{root}/{path}")
+
+    if not uri.startswith("file:"):
+        yield put_remote
+        return
+
+    # A disk locks a folder while it makes a file there, so each task drafts in one of its own.
+    with tempfile.TemporaryDirectory(dir=f"{root}/{_OWN}/drafts".encode()) as drafts:
+
+        def put_mounted(path: str, content: bytes) -> None:
+            if not os.path.exists(destination := f"{root}/{path}".encode()):
+                with open(draft := drafts + b"/page", "wb") as stream:
+                    stream.write(content)
+                os.replace(draft, destination)
+
+        yield put_mounted
+
+
 def _arrow_uri(path: str) -> str:
     scheme, authority, rest = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", path).groups()
     return f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(rest)}"

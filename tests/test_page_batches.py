@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from offermill import shop
 from offermill.operators import listings, navigation, payloads
 from offermill.session import PAGE_BATCH_BYTES, limit_page_batches, session_options
+from offermill.sources.page_files import write_page_files
 from tests.helpers import tuples
 
 OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -95,3 +96,13 @@ def test_a_large_batch_is_never_python_text_all_at_once(spark, tmp_path, monkeyp
         rows = tuples(found.select("fetch_id", "payload"))
     assert rows == [(n, str(n).ljust(PAGE_BYTES, "x")) for n in range(N_PAGES)]
     assert max(int(path.name) for path in tmp_path.iterdir()) < PAGE_BATCH_BYTES
+
+
+def test_files_are_written_in_small_batches_and_leave_no_draft(spark, tmp_path):
+    files = long_pages(spark, "é", "file_text").withColumn("file_name", F.expr("string(fetch_id)"))
+    with session_options(spark, {OPTION: "64m"}):
+        write_page_files(files.repartition(3), str(tmp_path))
+        assert spark.conf.get(OPTION) == str(PAGE_BATCH_BYTES)
+    written = {path.name: path.read_bytes().decode() for path in tmp_path.glob("[0-9]*")}
+    assert written == dict(tuples(files.select("file_name", "file_text")))
+    assert not list(tmp_path.glob(".offermill/drafts/*"))
